@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from beatcast.workspace import materialize
+
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow lookup table and mark it for broadcast if it is small; otherwise it is shuffled.
+
+    Adaptive execution makes the same choice, but only after it has shuffled the large side too.
+    """
+    stored = materialize(lookup)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
