@@ -114,7 +114,7 @@ class NeighborsRegressor(TunableRegressor):
         # The more an indicator varies, the less it weighs once it is standardised.
         variance = F.col("size") * (F.col("n_rows") - F.col("size"))
         cheapest = [variance.desc(), "district"] if self.standardize else ["district"]
-        columns = ("held_out", "district", "size", F.inline("series"))
+        columns = ("held_out", "district", "size", "n_rows", F.inline("series"))
         if not self.exact:
             return top_rows_per_key(sized.where("size > 0"), self.k + 1, ["held_out"], cheapest).select(*columns)
         rank = F.dense_rank().over(Window.partitionBy("held_out", "day").orderBy(*cheapest))
