@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAYS_PER_WEEK = 7
+CALENDAR_PARTS = ("year", "month", "day_of_month")
 
 
 def format_day(day: Column | str) -> Column:
@@ -18,7 +19,7 @@ def week_end(day: Column | str) -> Column:
 
 def calendar_parts(day: Column | str) -> dict[str, Column]:
     """Year, month and day of month, ready for ``withColumns``."""
-    return {"year": F.year(day), "month": F.month(day), "day_of_month": F.dayofmonth(day)}
+    return dict(zip(CALENDAR_PARTS, (F.year(day), F.month(day), F.dayofmonth(day))))
 
 
 def date_range(first: Column, last: Column, step_days: int = 1) -> Column:

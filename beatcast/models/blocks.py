@@ -4,8 +4,8 @@ A district has one entry per day and era however many reports it has, so the cal
 all rows are about equally large. Spark spreads them over tasks, which work on a few at a time.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatcast.models.scaling import Scaling, fit_scalings
-from beatcast.models.splits import TEST, is_fitting
+from beatcast.models.splits import FOLDS, TEST, is_fitting
 from beatcast.workspace import materialize
 
 DISTRICTS_PER_BLOCK = 256
@@ -41,13 +41,13 @@ class Block:
         """The same districts with only some of their rows."""
         return Block(self.districts, self.owner[keep], self.day[keep], self.n[keep], self.fold[keep])
 
-    def fitting(self, held_out: int) -> "Block":
-        """The rows that a fit learns from."""
-        return self.where(is_fitting(self.fold, held_out))
+    def fitting(self, held_out: int) -> np.ndarray:
+        """The positions of the rows that a fit learns from."""
+        return np.flatnonzero(is_fitting(self.fold, held_out))
 
-    def scored(self, held_out: int) -> "Block":
-        """The rows that a fit is scored on: those it learns from and those it holds out."""
-        return self.where(is_fitting(self.fold, held_out) | (self.fold == held_out))
+    def scored(self, held_out: int) -> np.ndarray:
+        """The positions of the rows that a fit is scored on: those it learns from and those it holds out."""
+        return np.flatnonzero(is_fitting(self.fold, held_out) | (self.fold == held_out))
 
     def sizes(self) -> np.ndarray:
         """Each district's number of rows."""
@@ -59,11 +59,11 @@ class Block:
         return {"district": district, "day": pa.array(self.day, pa.date32())}
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a task's input into pieces that keep its working memory small."""
+def in_blocks(batches: Iterable[pa.RecordBatch], size: int = DISTRICTS_PER_BLOCK) -> Iterator[pa.RecordBatch]:
+    """Cut a task's input into pieces of at most ``size`` districts, which keep its working memory small."""
     for batch in batches:
-        for start in range(0, len(batch), DISTRICTS_PER_BLOCK):
-            yield batch.slice(start, DISTRICTS_PER_BLOCK)
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
 
 
 def pack(rows: DataFrame, column: str = "series") -> DataFrame:
@@ -77,38 +77,38 @@ def spread(packed: DataFrame) -> DataFrame:
     return packed.repartition(packed.sparkSession.sparkContext.defaultParallelism)
 
 
-def with_queries(rows: DataFrame, by_district: DataFrame) -> DataFrame:
-    """The distinct district-days of ``rows``, packed as ``queries`` beside what a model holds per district."""
-    asked = rows.select("district", "day").dropna().distinct().withColumns({"n": F.lit(0), "fold": F.lit(TEST)})
-    return spread(pack(asked, "queries").join(by_district, "district", "left"))
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """A packed series in the shared folder, which any number of fits and passes can read."""
+    """A packed series in the shared folder, which any number of fits and passes can read.
+
+    ``scalings`` describes the rows of each fit, under the fold that the fit holds out.
+    """
 
     packed: DataFrame
-    _scalings: dict[int, Scaling] = field(default_factory=dict, repr=False)
+    scalings: Mapping[int, Scaling]
 
     @classmethod
-    def of(cls, series: DataFrame) -> "TrainingSet":
+    def of(cls, series: DataFrame, folds: Sequence[int] = FOLDS) -> "TrainingSet":
         """Pack rows of ``(district, day, n)``. Without a ``fold`` column they are all training rows."""
-        folded = series if "fold" in series.columns else series.withColumn("fold", F.lit(0))
-        return cls(materialize(spread(pack(folded))))
+        if "fold" not in series.columns:
+            return cls.of(series.withColumn("fold", F.lit(0)), folds=())
+        packed = materialize(spread(pack(series)))
+        return cls(packed, fit_scalings(_unpack(packed), [TEST, *folds]))
+
+    @property
+    def folds(self) -> list[int]:
+        """The folds that can be held out and still leave rows to fit on."""
+        return [fold for fold in self.scalings if fold != TEST]
 
     def rows(self) -> DataFrame:
         """The series as rows of ``(district, day, n, fold)`` again."""
-        entries = self.packed.select("district", F.inline("series"))
-        return entries.withColumns({"day": F.date_from_unix_date("day"), "n": F.col("n").cast("long")})
+        return _unpack(self.packed)
 
     def districts(self) -> DataFrame:
         """The districts that have training rows."""
         return self.packed.where(F.array_max("series.fold") != TEST).select("district")
 
-    def scalings(self, held_out: Sequence[int]) -> dict[int, Scaling]:
-        """The scaling of each of these fits, leaving out fits without rows."""
-        if unknown := [fit for fit in held_out if fit not in self._scalings]:
-            self._scalings.update(fit_scalings(self.rows(), unknown))
-        if found := {fit: self._scalings[fit] for fit in held_out if fit in self._scalings}:
-            return found
-        raise ValueError("There are no training rows")
+
+def _unpack(packed: DataFrame) -> DataFrame:
+    entries = packed.select("district", F.inline("series"))
+    return entries.withColumns({"day": F.date_from_unix_date("day"), "n": F.col("n").cast("long")})

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatcast.models.blocks import Block
+
 ERROR_SUMS = "candidate long, fold long, is_valid boolean, n long, absolute double, squared double"
 
 # Beyond these decimals a score depends on the order in which tasks finish, which must not decide ties.
@@ -19,19 +21,27 @@ def regression_errors(estimate: str = "estimate", actual: str = "n") -> list[Col
     return [F.avg(F.abs(error)).alias("mae"), F.avg(error * error).alias("mse")]
 
 
-def sum_errors(candidates: Sequence[int], fold: int, is_valid: np.ndarray, errors: np.ndarray) -> pa.RecordBatch:
-    """Reduce a task's errors, one row of them per candidate, to sums over fitting and over held-out rows."""
-    sides = np.column_stack([~is_valid, is_valid]).astype(float)
-    return pa.record_batch(
-        {
-            "candidate": np.repeat(candidates, 2),
-            "fold": np.full(2 * len(candidates), fold),
-            "is_valid": np.tile([False, True], len(candidates)),
-            "n": np.tile(np.bincount(is_valid, minlength=2), len(candidates)),
-            "absolute": (np.abs(errors) @ sides).ravel(),
-            "squared": (np.square(errors) @ sides).ravel(),
-        }
-    )
+class ErrorSums:
+    """A task's running sums of errors on one fold, over the fitting rows and over the held-out rows."""
+
+    def __init__(self, n_candidates: int, held_out: int) -> None:
+        self.held_out = held_out
+        self.n, self.absolute, self.squared = np.zeros((3, 2, n_candidates))
+
+    def add(self, candidates: Sequence[int], estimates: np.ndarray, rows: Block) -> None:
+        """Score ``estimates``, which has a line for each of ``rows`` and a column for each of ``candidates``."""
+        errors, is_valid = estimates - rows.n[:, None], rows.fold == self.held_out
+        sides = np.array([~is_valid, is_valid], dtype=float)
+        self.n[:, candidates] += sides.sum(axis=1, keepdims=True)
+        self.absolute[:, candidates] += sides @ np.abs(errors)
+        self.squared[:, candidates] += sides @ np.square(errors)
+
+    def to_batch(self) -> pa.RecordBatch:
+        """The sums as rows of ``ERROR_SUMS``."""
+        side, candidate = np.indices(self.n.shape).reshape(2, -1)
+        keys = {"candidate": candidate, "fold": np.full(len(side), self.held_out), "is_valid": side == 1}
+        sums = {"n": self.n.astype(int), "absolute": self.absolute, "squared": self.squared}
+        return pa.record_batch(keys | {name: values.ravel() for name, values in sums.items()})
 
 
 def fold_scores(error_sums: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from beatcast.operators.joins import broadcast_if_small
 from beatcast.operators.ranking import index_keys
 
 SEASONAL_PARTS = ("month", "day_of_month")
-ALL_PARTS = ("year", *SEASONAL_PARTS)
 
 
 def one_hot(rows: DataFrame, districts: DataFrame) -> DataFrame:

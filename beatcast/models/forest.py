@@ -1,7 +1,8 @@
-"""The nodes of one tree per fold, as arrays that route many rows at once."""
+"""The nodes of one tree per fit, as arrays that route many rows at once."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,32 +10,37 @@ import pyarrow as pa
 from beatcast.models.scaling import Scaling, calendar_matrix
 
 FEATURE_NAMES = ("district", "year", "month", "day")
-LEAF, DISTRICT, YEAR = -1, 0, 1
+LEAF, DISTRICT, YEAR, MONTH, DAY = range(-1, len(FEATURE_NAMES))
+
+# The number of every district that no rule names.
+UNNAMED = -1
 
 # Node labels double with each level and must fit 64 bits.
 MAX_DEPTH = 62
 
 
-def feature_matrix(owner: np.ndarray, day: np.ndarray) -> np.ndarray:
-    """One column per entry of ``FEATURE_NAMES``. A district's number stands for all the indicators."""
-    days, position = np.unique(day, return_inverse=True)
-    return np.column_stack([owner, calendar_matrix(days)[position]])
+class Routes(NamedTuple):
+    """The different feature values that some rows have as far as the rules can tell, and which row has which."""
+
+    values: np.ndarray
+    of_row: np.ndarray
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The arrays have one entry per node, starting with the root of each of ``folds``.
+    """The arrays have one entry per node, starting with the root of each of ``fits``.
 
     ``left`` is the position of a node's left child, which the right child follows. A leaf points to itself.
+    Rows go right if their calendar part reaches ``threshold``, or if they are in ``names[threshold]``.
     """
 
-    folds: tuple[int, ...]
+    fits: list[int]
+    names: list[str]
     label: np.ndarray
     depth: np.ndarray
     n_rows: np.ndarray
     total: np.ndarray
     feature: np.ndarray
-    district: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
 
@@ -44,7 +50,7 @@ class Forest:
         ones = np.ones(len(scalings), dtype=int)
         n_rows = np.array([scaling.n_rows for scaling in scalings.values()])
         total = np.array([scaling.label_total for scaling in scalings.values()], dtype=float)
-        return cls(tuple(scalings), **_leaves(0, label=ones, depth=ones - 1, n_rows=n_rows, total=total))
+        return cls(list(scalings), [], **_leaves(0, label=ones, depth=ones - 1, n_rows=n_rows, total=total))
 
     @property
     def mean(self) -> np.ndarray:
@@ -67,54 +73,61 @@ class Forest:
             total=both(given["left_total"], self.total[node] - given["left_total"]),
         )
         grown = {name: np.concatenate([getattr(self, name), added]) for name, added in children.items()}
-        for name in ("feature", "district", "threshold"):
-            grown[name][node] = given[name]
+        numbers = self._numbers()
+        grown["feature"][node] = given["feature"]
+        grown["threshold"][node] = [
+            threshold if name is None else numbers.setdefault(name, len(numbers))
+            for name, threshold in zip(given["district"], given["threshold"])
+        ]
         grown["left"][node] = first + 2 * np.arange(len(node))
-        return replace(self, **grown)
-
-    def descend(self, root: int, districts: Sequence[str], features: np.ndarray) -> Iterator[np.ndarray]:
-        """The node of every row at depth 0, 1 and so on. A row that has reached its leaf stays there."""
-        numbers = {name: number for number, name in enumerate(districts)}
-        on_district = self.feature == DISTRICT
-        # A row goes right if its value lies from low to high: above a threshold, or on one district.
-        low, high = self.threshold.copy(), np.full(len(self.threshold), np.inf)
-        low[on_district] = high[on_district] = [numbers.get(name, -1) for name in self.district[on_district]]
-        rows, node = np.arange(len(features)), np.full(len(features), root)
+        return replace(self, names=list(numbers), **grown)
+
+    def routes(self, districts: Sequence[str], owner: np.ndarray, day: np.ndarray) -> Routes:
+        """Rows of one day take the same way unless a rule names their district, so they are routed together."""
+        numbers = self._numbers()
+        number = np.array([numbers.get(name, UNNAMED) for name in districts], dtype=int)[owner]
+        _, first, of_row = np.unique((number << 32) + day, return_index=True, return_inverse=True)
+        return Routes(np.column_stack([number[first], calendar_matrix(day[first])]), of_row)
+
+    def descend(self, root: int, routes: Routes) -> Iterator[np.ndarray]:
+        """The node of every route at depth 0, 1 and so on. A route that has reached its leaf stays there."""
+        each, node = np.arange(len(routes.values)), np.full(len(routes.values), root)
         yield node
         for _ in range(self.depth.max()):
-            value = features[rows, self.feature[node]]
-            node = self.left[node] + ((value >= low[node]) & (value <= high[node]))
+            feature, threshold = self.feature[node], self.threshold[node]
+            value = routes.values[each, feature]
+            node = self.left[node] + np.where(feature == DISTRICT, value == threshold, value >= threshold)
             yield node
 
-    def leaves(self, root: int, districts: Sequence[str], features: np.ndarray) -> np.ndarray:
-        """The leaf of every row."""
-        *_, last = self.descend(root, districts, features)
+    def leaves(self, root: int, routes: Routes) -> np.ndarray:
+        """The leaf of every route."""
+        *_, last = self.descend(root, routes)
         return last
 
     def to_table(self) -> pa.Table:
         """One readable row per node."""
-        is_leaf = self.feature == LEAF
-        names = (
-            None if feature == LEAF else FEATURE_NAMES[feature] + (f"={name}" if feature == DISTRICT else "")
-            for feature, name in zip(self.feature, self.district)
-        )
+        features, thresholds = zip(*map(self._rule, self.feature, self.threshold))
         return pa.table(
             {
                 "node": self.label,
                 "depth": self.depth.astype(np.int32),
                 "n_rows": self.n_rows,
                 "mean_n": self.mean,
-                "feature": pa.array(names, pa.string()),
-                "threshold": pa.array(self.threshold, mask=is_leaf),
+                "feature": pa.array(features, pa.string()),
+                "threshold": pa.array(thresholds, pa.float64()),
             }
         )
 
+    def _numbers(self) -> dict[str, int]:
+        return {name: number for number, name in enumerate(self.names)}
+
+    def _rule(self, feature: int, threshold: float) -> tuple[str | None, float | None]:
+        if feature == DISTRICT:
+            return f"district={self.names[int(threshold)]}", 0.5
+        return (None, None) if feature == LEAF else (FEATURE_NAMES[feature], threshold)
+
 
 def _leaves(first: int, **known: np.ndarray) -> dict[str, np.ndarray]:
     count = len(known["label"])
-    return known | {
-        "feature": np.full(count, LEAF),
-        "district": np.full(count, None),
-        "threshold": np.full(count, np.inf),
-        "left": np.arange(first, first + count),
-    }
+    unsplit = {"feature": np.full(count, LEAF), "threshold": np.full(count, np.inf)}
+    return known | unsplit | {"left": np.arange(first, first + count)}

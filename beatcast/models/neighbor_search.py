@@ -2,6 +2,7 @@
 
 Rows are never compared in pairs. Calendar days are sorted by distance once for the whole block; a query
 then walks outwards from its own day and stops as soon as no farther day can improve on what it has.
+A *cost* is a distance raised to the power ``p``, so that the costs of separate features add up.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,11 @@ TIE_DECIMALS = 6
 # The most day-to-day distances that a task holds at once.
 MAX_DAY_PAIRS = 4_000_000
 
+# A candidate is one integer: its rounded distance, then its row number in the low bits. Sorting integers
+# thus orders candidates and settles their ties.
+ROW_BITS = 26
+NO_ROW = 1 << 62
+
 
 @dataclass(frozen=True)
 class SearchSpace:
@@ -33,7 +39,7 @@ class SearchSpace:
         return 1 / self.scaling.indicator_deviation(sizes) if self.standardize else np.ones(len(sizes))
 
     def day_costs(self, days: np.ndarray, others: np.ndarray, p: int) -> np.ndarray:
-        """The calendar's share of the distance between two lists of days, raised to the power ``p``."""
+        """The calendar's cost between each of ``days`` and each of ``others``."""
         deviations = self.scaling.deviation if self.standardize else np.ones(3)
         costs = np.zeros((len(days), len(others)))
         for part, other, deviation in zip(calendar_matrix(days).T, calendar_matrix(others).T, deviations):
@@ -58,9 +64,8 @@ class Pool:
         self.space = space
         self.districts = sorted({*own.districts, *shortlist.districts})
         numbers = {name: number for number, name in enumerate(self.districts)}
-        self.own_numbers, listed_numbers = (
-            np.array([numbers[name] for name in block.districts]) for block in (own, shortlist)
-        )
+        self.own_numbers = np.array([numbers[name] for name in own.districts])
+        listed_numbers = np.array([numbers[name] for name in shortlist.districts])
         sizes = np.zeros(len(numbers), dtype=int)
         sizes[listed_numbers], sizes[self.own_numbers] = space.shortlist_sizes, own.sizes()
         self.steps = space.indicator_steps(sizes)
@@ -71,81 +76,81 @@ class Pool:
         self.n = np.concatenate([own.n, shortlist.n])[order]
         self.day = np.concatenate([own.day, shortlist.day])[order]
         self.calendar, self.slot = np.unique(self.day, return_inverse=True)
+        self.listed = self._by_day(np.flatnonzero(self.is_listed))
+        self.smallest_step = self.steps[listed_numbers].min()
 
     def nearest(self, queries: Block, k: int, p: int) -> Iterator[Neighbors]:
         """The ``k`` nearest rows, or all if fewer, for queries of the block's own districts."""
-        k = min(k, self.space.scaling.n_rows)
-        listed = self._by_day(np.flatnonzero(self.is_listed))
-        listed_costs = np.where(listed >= 0, self.steps[self.owner[listed]] ** p, np.inf)
-        query_days = np.unique(queries.day)
-        stride = max(MAX_DAY_PAIRS // len(self.calendar), 1)
+        query_days, stride = np.unique(queries.day), max(MAX_DAY_PAIRS // len(self.calendar), 1)
         for days in np.split(query_days, range(stride, len(query_days), stride)):
-            walk = _Walk(self.space.day_costs(days, self.calendar, p), p, len(self.day))
+            walk = _Walk(self.space.day_costs(days, self.calendar, p), p)
             asked = np.flatnonzero(np.isin(queries.day, days))
             bounds = np.searchsorted(queries.owner[asked], range(1, len(queries.districts)))
             for district, group in zip(self.own_numbers, np.split(asked, bounds)):
-                origins, step_cost = np.searchsorted(days, queries.day[group]), self.steps[district] ** p
-                rows = np.arange(*np.searchsorted(self.owner, [district, district + 1]))
-                own = self._by_day(rows[~self.is_listed[rows]])
-                best = walk.start(len(group), k)
-                walk.improve(best, origins, own, np.where(own >= 0, 0, np.inf))
-                if walk.can_improve(best, listed_costs.min() + step_cost).any():
-                    foreign_costs = np.where(self.owner[listed] == district, np.inf, listed_costs + step_cost)
-                    walk.improve(best, origins, listed, foreign_costs)
-                found = walk.rows(best)
-                crossing = np.where(self.owner[found] == district, 0, self.steps[self.owner[found]] ** p + step_cost)
-                yield Neighbors(group, found, (walk.costs[origins[:, None], self.slot[found]] + crossing) ** (1 / p))
+                origins = np.searchsorted(days, queries.day[group])
+                yield Neighbors(group, *self._search(walk, district, origins, min(k, self.space.scaling.n_rows)))
+
+    def _search(self, walk: "_Walk", district: int, origins: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Search the district's own rows, and then the shortlist if leaving the district can pay."""
+        best = np.full((len(origins), k), NO_ROW)
+        own = np.arange(*np.searchsorted(self.owner, [district, district + 1]))
+        walk.improve(best, origins, self._by_day(own[~self.is_listed[own]]))
+        tolls = self.steps**walk.p + self.steps[district] ** walk.p
+        tolls[district] = 0
+        if walk.rank(self.smallest_step**walk.p + self.steps[district] ** walk.p) <= best.max(initial=0):
+            owner = self.owner.take(self.listed, mode="clip")
+            foreign = np.where(owner == district, NO_ROW, self.listed)
+            walk.improve(best, origins, foreign, tolls[owner])
+        rows = best & ((1 << ROW_BITS) - 1)
+        costs = walk.costs.take(origins[:, None] * len(self.calendar) + self.slot[rows]) + tolls[self.owner[rows]]
+        return rows, costs ** (1 / walk.p)
 
     def _by_day(self, rows: np.ndarray) -> np.ndarray:
-        """These rows in a table with one line per calendar day, padded with -1."""
+        """These rows in a table with one line per calendar day, padded with ``NO_ROW``."""
         rows = rows[np.argsort(self.slot[rows], kind="stable")]
         slots = self.slot[rows]
         column = np.arange(len(rows)) - np.searchsorted(slots, slots)
-        table = np.full((len(self.calendar), column.max(initial=0) + 1), -1)
+        table = np.full((len(self.calendar), column.max(initial=0) + 1), NO_ROW)
         table[slots, column] = rows
         return table
 
 
 class _Walk:
-    """Visits calendar days from near to far.
-
-    A candidate is one integer, its rounded distance followed by its row number, so that sorting integers
-    orders candidates and settles their ties.
-    """
+    """For each of some days, the origins, the calendar's days from near to far."""
 
-    def __init__(self, costs: np.ndarray, p: int, n_rows: int) -> None:
-        self.costs, self.p, self.row_bits = costs, p, n_rows.bit_length()
-        self.unreachable = 1 << (62 - self.row_bits)
+    def __init__(self, costs: np.ndarray, p: int) -> None:
+        self.costs, self.p = costs, p
         self.route = np.argsort(costs, axis=1)
         self.route_costs = np.take_along_axis(costs, self.route, axis=1)
-
-    def start(self, n_queries: int, k: int) -> np.ndarray:
-        return np.full((n_queries, k), self.unreachable << self.row_bits)
-
-    def rows(self, best: np.ndarray) -> np.ndarray:
-        return best & ((1 << self.row_bits) - 1)
-
-    def can_improve(self, best: np.ndarray, lowest_cost: np.ndarray) -> np.ndarray:
-        return self._rank(lowest_cost) <= best[:, -1]
-
-    def improve(self, best: np.ndarray, origins: np.ndarray, table: np.ndarray, extra_costs: np.ndarray) -> None:
-        """Merge the rows of a by-day table into ``best``, taking twice as many days at every step."""
-        k, present = best.shape[1], np.isfinite(extra_costs).sum()
-        pending, lowest = np.arange(len(origins)), extra_costs.min()
-        start, width = 0, 1 + int(1.3 * k * len(table) / max(present, 1))
-        while present and start < len(table):
-            pending = pending[self.can_improve(best[pending], self.route_costs[origins[pending], start] + lowest)]
+        self.route_ranks = self.rank(self.route_costs)
+
+    def rank(self, costs: np.ndarray) -> np.ndarray:
+        """Candidates at these costs, still without their row numbers."""
+        return np.rint(costs ** (1 / self.p) * 10**TIE_DECIMALS).astype(np.int64) << ROW_BITS
+
+    def improve(
+        self, best: np.ndarray, origins: np.ndarray, table: np.ndarray, tolls: np.ndarray | None = None
+    ) -> None:
+        """Merge the rows of a by-day table into ``best``. ``tolls`` are their costs beyond the calendar's."""
+        k, present = best.shape[1], table != NO_ROW
+        if not present.any():
+            return
+        pending, lowest_toll = np.arange(len(origins)), 0 if tolls is None else tolls[present].min()
+        # The first stretch of days holds enough rows for most origins, and each further one doubles the reach.
+        start, end = 0, 1 + int(1.3 * k * len(table) / present.sum())
+        while start < len(table):
+            pending = pending[self.rank(self.route_costs[origins[pending], start] + lowest_toll) <= best[pending, -1]]
             if not len(pending):
                 return
-            stretch = (origins[pending], slice(start, start + width))
+            stretch = (origins[pending], slice(start, end))
             days = self.route[stretch]
-            met = self._rank(self.route_costs[stretch][..., None] + extra_costs[days]) + table[days]
-            best[pending] = np.sort(np.hstack([best[pending], met.reshape(len(pending), -1)]), axis=1)[:, :k]
-            start, width = start + width, 2 * width
-
-    def _rank(self, costs: np.ndarray) -> np.ndarray:
-        rounded = np.rint(costs ** (1 / self.p) * 10**TIE_DECIMALS)
-        return np.minimum(rounded, self.unreachable).astype(np.int64) << self.row_bits
+            if tolls is None:
+                ranks = self.route_ranks[stretch][..., None]
+            else:
+                ranks = self.rank(self.route_costs[stretch][..., None] + tolls.take(days, axis=0))
+            met = (ranks + table.take(days, axis=0)).reshape(len(pending), -1)
+            best[pending] = np.sort(np.hstack([best[pending], met]), axis=1)[:, :k]
+            start, end = end, 2 * end
 
 
 def running_estimates(labels: np.ndarray, distances: np.ndarray, weights: str) -> np.ndarray:

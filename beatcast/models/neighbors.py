@@ -2,25 +2,24 @@
 
 Rows of two districts differ in just two indicators, so leaving one's own district costs an amount that
 does not depend on the date. On any one day, all queries therefore rank the other districts' rows alike,
-and only the first ``k`` can be anyone's neighbour. Spark picks that shortlist, at most ``k + 1`` districts
-per calendar day, and broadcasts it. Each task then searches its own districts and the shortlist, so the
-work grows in line with the number of districts and no training row is shuffled.
+and only the first ``k`` can be anyone's neighbour. Spark picks that shortlist, which holds ``k + 1``
+districts per calendar day however large the data is, and sends it to every task. A task then searches its
+own districts and the shortlist, so the work grows in line with the number of districts.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatcast.models.base import CountModel, TunableRegressor
-from beatcast.models.blocks import Block, TrainingSet, in_blocks, with_queries
-from beatcast.models.errors import ERROR_SUMS, sum_errors
+from beatcast.models.blocks import Block, TrainingSet, in_blocks, pack, spread
+from beatcast.models.errors import ERROR_SUMS, ErrorSums
 from beatcast.models.neighbor_search import Pool, SearchSpace, running_estimates
 from beatcast.models.splits import TEST, is_fitting
 from beatcast.operators.ranking import top_rows_per_key
@@ -41,17 +40,19 @@ class NeighborsModel(CountModel):
 
     settings: "NeighborsRegressor"
     packed: DataFrame
-    spaces: Broadcast
+    space: SearchSpace
 
     def neighbors(self, rows: DataFrame) -> DataFrame:
         """One row per distinct district-day of ``rows`` and neighbour, with its ``place`` and ``distance``."""
-        search = partial(_list_neighbors, self.spaces, self.settings.k, self.settings.p)
-        return with_queries(rows, self.packed).mapInArrow(search, _NEIGHBORS)
+        return self._search(rows, partial(_list_neighbors, self.space, self.settings.k, self.settings.p), _NEIGHBORS)
 
     def estimates(self, rows: DataFrame, powers: Sequence[int]) -> DataFrame:
         """One row per distinct district-day of ``rows`` and distance ``p``, with a column per weighting."""
-        search = partial(_estimate, self.spaces, self.settings.k, powers)
-        return with_queries(rows, self.packed).mapInArrow(search, _ESTIMATES)
+        return self._search(rows, partial(_estimate, self.space, self.settings.k, powers), _ESTIMATES)
+
+    def _search(self, rows: DataFrame, search: Callable, schema: str) -> DataFrame:
+        asked = rows.select("district", "day").dropna().distinct().withColumns({"n": F.lit(0), "fold": F.lit(TEST)})
+        return spread(pack(asked, "queries").join(self.packed, "district", "left")).mapInArrow(search, schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         key, estimate = ["district", "day"], F.col(self.settings.weights).alias("estimate")
@@ -79,7 +80,7 @@ class NeighborsRegressor(TunableRegressor):
             raise ValueError(f"k and p must be at least 1, and weights one of {WEIGHTS}")
 
     def fit_packed(self, training: TrainingSet) -> NeighborsModel:
-        return NeighborsModel(training.districts(), self, training.packed, self._spaces(training, [TEST]))
+        return NeighborsModel(training.districts(), self, training.packed, self._spaces(training, [TEST])[TEST])
 
     @classmethod
     def error_sums(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int]) -> DataFrame:
@@ -90,40 +91,44 @@ class NeighborsRegressor(TunableRegressor):
         settings = [(candidate.p, candidate.weights, candidate.k) for candidate in candidates]
         return training.packed.mapInArrow(partial(_score, spaces, settings), ERROR_SUMS)
 
-    def _spaces(self, training: TrainingSet, folds: Sequence[int]) -> Broadcast:
-        scalings = training.scalings(folds)
-        n_rows = {fit: scaling.n_rows for fit, scaling in scalings.items()}
-        shortlists = self._shortlists(training.packed, n_rows).toArrow()
+    def _spaces(self, training: TrainingSet, fits: Sequence[int]) -> dict[int, SearchSpace]:
+        shortlists = self._shortlists(training, fits).toArrow()
         spaces = {}
-        for fit, scaling in scalings.items():
+        for fit in fits:
             rows = shortlists.filter(shortlists["held_out"].to_numpy() == fit)
             rows = rows.sort_by([(name, "ascending") for name in ("district", "day", "n")])
             names = rows["district"].combine_chunks().dictionary_encode()
             columns = (rows[name].to_numpy() for name in ("day", "n", "fold"))
             block = Block(names.dictionary.to_pylist(), names.indices.to_numpy(), *columns)
             sizes = rows["size"].to_numpy()[np.unique(block.owner, return_index=True)[1]]
-            spaces[fit] = SearchSpace(scaling, self.standardize, block, sizes)
-        return training.packed.sparkSession.sparkContext.broadcast(spaces)
+            spaces[fit] = SearchSpace(training.scalings[fit], self.standardize, block, sizes)
+        return spaces
 
-    def _shortlists(self, packed: DataFrame, n_rows: dict[int, int]) -> DataFrame:
+    def _shortlists(self, training: TrainingSet, fits: Sequence[int]) -> DataFrame:
         """Per fit and day, the rows of the ``k + 1`` cheapest districts: one may be the query's own."""
-        totals = F.create_map(*(F.lit(number) for pair in n_rows.items() for number in pair))
-        fits = packed.select("district", "series", F.explode(totals).alias("held_out", "n_rows"))
+        totals = F.map_from_arrays(F.lit(list(fits)), F.lit([training.scalings[fit].n_rows for fit in fits]))
+        by_fit = training.packed.select("district", "series", F.explode(totals).alias("held_out", "n_rows"))
         fitting = F.filter("series", lambda entry: is_fitting(entry["fold"], F.col("held_out")))
-        sized = fits.withColumn("series", fitting).withColumn("size", F.size("series").cast("long"))
+        sized = by_fit.withColumn("series", fitting).withColumn("size", F.size("series").cast("long"))
         # The more an indicator varies, the less it weighs once it is standardised.
         variance = F.col("size") * (F.col("n_rows") - F.col("size"))
         cheapest = [variance.desc(), "district"] if self.standardize else ["district"]
         columns = ("held_out", "district", "size", "n_rows", F.inline("series"))
         if not self.exact:
             return top_rows_per_key(sized.where("size > 0"), self.k + 1, ["held_out"], cheapest).select(*columns)
-        rank = F.dense_rank().over(Window.partitionBy("held_out", "day").orderBy(*cheapest))
+        rank = F.dense_rank().over(Window.partitionBy("day", "held_out").orderBy(*cheapest))
         return sized.select(*columns).withColumn("rank", rank).where(F.col("rank") <= self.k + 1).drop("rank")
 
 
-def _list_neighbors(spaces: Broadcast, k: int, p: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _asked(space: SearchSpace, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, Pool]]:
+    """Each block's queries, with the rows to search for them."""
     for batch in in_blocks(batches):
-        queries, pool = Block.of(batch, "queries"), Pool(spaces.value[TEST], Block.of(batch).fitting(TEST))
+        known = Block.of(batch)
+        yield Block.of(batch, "queries"), Pool(space, known.where(known.fitting(TEST)))
+
+
+def _list_neighbors(space: SearchSpace, k: int, p: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for queries, pool in _asked(space, batches):
         names = pa.array(pool.districts, pa.string())
         for found in pool.nearest(queries, k, p):
             rows, width = found.rows.ravel(), found.rows.shape[1]
@@ -138,10 +143,9 @@ def _list_neighbors(spaces: Broadcast, k: int, p: int, batches: Iterable[pa.Reco
 
 
 def _estimate(
-    spaces: Broadcast, k: int, powers: Sequence[int], batches: Iterable[pa.RecordBatch]
+    space: SearchSpace, k: int, powers: Sequence[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in in_blocks(batches):
-        queries, pool = Block.of(batch, "queries"), Pool(spaces.value[TEST], Block.of(batch).fitting(TEST))
+    for queries, pool in _asked(space, batches):
         for p in powers:
             for found in pool.nearest(queries, k, p):
                 columns = queries.where(found.queries).keys() | {"p": np.full(len(found.queries), p, np.int32)}
@@ -151,19 +155,19 @@ def _estimate(
 
 
 def _score(
-    spaces: Broadcast, settings: Sequence[tuple[int, str, int]], batches: Iterable[pa.RecordBatch]
+    spaces: Mapping[int, SearchSpace], settings: Sequence[tuple[int, str, int]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's errors for every ``(p, weights, k)`` on every fold."""
     powers, weightings, ks = map(np.array, zip(*settings))
     for block in map(Block.of, in_blocks(batches)):
-        for held_out, space in spaces.value.items():
-            rows, pool, sums = block.scored(held_out), Pool(space, block.fitting(held_out)), []
+        for held_out, space in spaces.items():
+            rows, pool = block.where(block.scored(held_out)), Pool(space, block.where(block.fitting(held_out)))
+            sums = ErrorSums(len(settings), held_out)
             for p in np.unique(powers).tolist():
+                alike = {weights: np.flatnonzero((powers == p) & (weightings == weights)) for weights in WEIGHTS}
                 for found in pool.nearest(rows, int(ks.max()), p):
-                    is_valid, actual = rows.fold[found.queries] == held_out, rows.n[found.queries]
-                    for weights in WEIGHTS:
-                        chosen = np.flatnonzero((powers == p) & (weightings == weights))
-                        by_k = running_estimates(pool.n[found.rows], found.distances, weights).T
-                        errors = by_k[np.minimum(ks[chosen], len(by_k)) - 1] - actual
-                        sums.append(sum_errors(chosen, held_out, is_valid, errors))
-            yield pa.concat_batches(sums)
+                    labels, asked = pool.n[found.rows], rows.where(found.queries)
+                    for weights, chosen in alike.items():
+                        by_k = running_estimates(labels, found.distances, weights)
+                        sums.add(chosen, by_k.take(ks[chosen] - 1, axis=1, mode="clip"), asked)
+            yield sums.to_batch()

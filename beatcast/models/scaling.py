@@ -4,18 +4,21 @@ An indicator's mean and deviation follow from its district's share of those rows
 per district: whoever holds a district's rows can scale its indicator.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from math import sqrt
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from beatcast.functions.calendar import calendar_parts
+from beatcast.functions.calendar import CALENDAR_PARTS, calendar_parts
 from beatcast.models.splits import TEST, is_fitting
 
-PARTS = ("year", "month", "day_of_month")
+
+class NoTrainingRowsError(ValueError):
+    """A model was asked to learn from a series without training rows."""
 
 
 def calendar_matrix(days: np.ndarray) -> np.ndarray:
@@ -28,10 +31,14 @@ def calendar_matrix(days: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Scaling:
-    """What a model needs to know about the rows of one fit. The arrays have one entry per calendar part."""
+    """What a model needs to know about the rows of one fit.
+
+    ``n_districts[i]`` districts have ``sizes[i]`` rows each. The other arrays have one entry per calendar part.
+    """
 
-    districts_by_size: dict[int, int]
-    label_total: float
+    sizes: np.ndarray
+    n_districts: np.ndarray
+    label_total: int
     mean: np.ndarray
     deviation: np.ndarray
     lowest: np.ndarray
@@ -40,24 +47,22 @@ class Scaling:
     @property
     def n_rows(self) -> int:
         """The number of fitting rows."""
-        return sum(size * count for size, count in self.districts_by_size.items())
+        return int(self.sizes @ self.n_districts)
 
     @property
     def n_features(self) -> int:
         """The number of indicators and calendar parts."""
-        return sum(self.districts_by_size.values()) + len(PARTS)
+        return int(self.n_districts.sum()) + len(CALENDAR_PARTS)
 
     @property
     def n_varying(self) -> int:
         """The number of features that are not constant."""
-        districts = sum(self.districts_by_size.values())
-        return (districts if districts > 1 else 0) + int(np.sum(self.lowest < self.highest))
+        return self.n_features - int(self.n_districts.sum() == 1) - int(np.sum(self.lowest == self.highest))
 
     @property
     def unset_length(self) -> float:
         """The sum of squares of all standardised indicators, for a row in which none is set."""
-        sizes, counts = np.array(list(self.districts_by_size.items())).T
-        return float(counts @ (sizes / self.n_rows / self.indicator_deviation(sizes)) ** 2)
+        return float(self.n_districts @ (self.sizes / self.n_rows / self.indicator_deviation(self.sizes)) ** 2)
 
     def indicator_deviation(self, sizes: np.ndarray) -> np.ndarray:
         """What the indicators of districts with these numbers of fitting rows are divided by."""
@@ -70,27 +75,26 @@ class Scaling:
 
 
 def fit_scalings(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Scaling]:
-    """The scaling of every fit that has rows, from one aggregation.
+    """The scaling of each of these fits that has rows, from one pass.
 
     Districts are grouped by their number of rows, so the calendar bounds what is collected.
     """
-    fits = rows.withColumns(calendar_parts("day")).withColumn("held_out", F.explode(F.lit(list(held_out))))
-    measures = {"label": (F.sum, F.col("n"))}
-    for part in PARTS:
-        value = F.col(part).cast("long")
-        measures |= {f"sum_{part}": (F.sum, value), f"squares_{part}": (F.sum, value * value)}
-        measures |= {f"min_{part}": (F.min, value), f"max_{part}": (F.max, value)}
+    measures = {"label": F.sum("n")}
+    for part, value in calendar_parts("day").items():
+        measures |= {f"sum_{part}": F.sum(value), f"squares_{part}": F.sum(value * value)}
+        measures |= {f"min_{part}": F.min(value), f"max_{part}": F.max(value)}
+    fits = rows.withColumn("held_out", F.explode(F.lit(list(held_out))))
     by_district = (
         fits.where(is_fitting(F.col("fold"), F.col("held_out")))
         .groupBy("held_out", "district")
-        .agg(F.count("*").alias("size"), *(merge(value).alias(name) for name, (merge, value) in measures.items()))
-    )
-    by_size = by_district.groupBy("held_out", "size").agg(
-        F.count("*").alias("districts"), *(merge(name).alias(name) for name, (merge, _) in measures.items())
+        .agg(F.count("*").alias("size"), *(measure.alias(name) for name, measure in measures.items()))
     )
-    groups = sorted(by_size.collect())
-    present = sorted({group.held_out for group in groups})
-    return {fit: _scaling([group for group in groups if group.held_out == fit]) for fit in present}
+    merges = {"min": F.min, "max": F.max}
+    merged = (merges.get(name.partition("_")[0], F.sum)(name).alias(name) for name in measures)
+    groups = sorted(by_district.groupBy("held_out", "size").agg(F.count("*").alias("districts"), *merged).collect())
+    if not groups:
+        raise NoTrainingRowsError("There are no training rows")
+    return {fit: _scaling(list(of_fit)) for fit, of_fit in groupby(groups, lambda group: group.held_out)}
 
 
 def standardize(rows: DataFrame) -> DataFrame:
@@ -99,9 +103,7 @@ def standardize(rows: DataFrame) -> DataFrame:
     ``z_district`` is the row's own indicator. The other indicators appear in ``squared_length``, the sum
     of squares of the whole vector.
     """
-    scaling = fit_scalings(rows, [TEST]).get(TEST)
-    if scaling is None:
-        raise ValueError("There are no training rows")
+    scaling = fit_scalings(rows, [TEST])[TEST]
     size = F.count_if(F.col("fold") != TEST).over(Window.partitionBy("district"))
     share = F.col("share")
     deviation = F.coalesce(F.nullif(F.sqrt(share * (1 - share)), F.lit(0.0)), F.lit(1.0))
@@ -114,14 +116,15 @@ def standardize(rows: DataFrame) -> DataFrame:
 
 
 def _scaling(groups: Sequence[Row]) -> Scaling:
-    def per_part(measure: str, merge=sum) -> list[int]:
-        return [merge(group[f"{measure}_{part}"] for group in groups) for part in PARTS]
+    def per_part(measure: str, merge: Callable = sum) -> list[int]:
+        return [merge(group[f"{measure}_{part}"] for group in groups) for part in CALENDAR_PARTS]
 
     n_rows = sum(group.size * group.districts for group in groups)
     # Integer arithmetic keeps the variance exact, although years are large beside their spread.
     spreads = (n_rows * squares - total**2 for total, squares in zip(per_part("sum"), per_part("squares")))
     return Scaling(
-        districts_by_size={group.size: group.districts for group in groups},
+        sizes=np.array([group.size for group in groups]),
+        n_districts=np.array([group.districts for group in groups]),
         label_total=sum(group.label for group in groups),
         mean=np.array(per_part("sum")) / n_rows,
         deviation=np.array([sqrt(spread) / n_rows or 1.0 for spread in spreads]),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from beatcast.models.base import CountModel, TunableRegressor
 from beatcast.models.blocks import TrainingSet
 from beatcast.models.errors import SCORE_DECIMALS, fold_scores
-from beatcast.models.splits import FOLDS, TEST
+from beatcast.models.splits import TEST
 from beatcast.operators.ranking import place, top_rows
 from beatcast.workspace import materialize
 
@@ -81,9 +81,9 @@ class Search:
         return Winner(self.grid.settings[best.candidate], best.valid_mae, model)
 
 
-def grid_search(training: TrainingSet, grid: Grid, folds: Sequence[int] = FOLDS) -> Search:
+def grid_search(training: TrainingSet, grid: Grid, folds: Sequence[int] | None = None) -> Search:
     """Score every candidate on each held-out fold, refitting the scaling each time. Test rows stay unseen."""
-    scores = fold_scores(grid.base.error_sums(training, grid.candidates(), folds))
+    scores = fold_scores(grid.base.error_sums(training, grid.candidates(), folds or training.folds))
     described = scores.join(grid.to_frame(scores.sparkSession), "candidate")
     return Search(training, grid, materialize(described))
 

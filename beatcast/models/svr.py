@@ -7,15 +7,17 @@ The fit is approximate in two controlled ways: kernel terms too weak to move an
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatcast.models.base import CountModel, TunableRegressor
-from beatcast.models.blocks import Block, TrainingSet, in_blocks, with_queries
-from beatcast.models.errors import ERROR_SUMS, sum_errors
+from beatcast.models.blocks import Block, TrainingSet, in_blocks
+from beatcast.models.errors import ERROR_SUMS, ErrorSums
 from beatcast.models.kernels import GaussianMap, PolynomialMap
 from beatcast.models.scaling import Scaling
 from beatcast.models.splits import TEST
@@ -37,10 +39,18 @@ class SvrModel(CountModel):
     shared_weights: np.ndarray
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        estimate = partial(_estimate, self.problem, self.shared_weights)
-        queries = with_queries(dataset, self.coefficients)
-        estimates = queries.mapInArrow(estimate, "district string, day date, estimate double")
-        return dataset.join(estimates, ["district", "day"], "left").select(*dataset.columns, "estimate")
+        problem = self.problem
+        unseen = problem.loadings(np.zeros(1)).shared * self.shared_weights
+
+        @F.arrow_udf("double")
+        def estimate(known: pa.Array, day: pa.Array) -> pa.Array:
+            coefficients = np.repeat(unseen, len(day), axis=0)
+            coefficients[np.asarray(known.is_valid())] = known.flatten().to_numpy().reshape(-1, problem.size)
+            days, slot = np.unique(day.fill_null(0), return_inverse=True)
+            return pa.array(np.vecdot(coefficients, problem.basis(days)[slot]), mask=np.asarray(day.is_null()))
+
+        matched = dataset.join(self.coefficients, "district", "left")
+        return matched.select(*dataset.columns, estimate("coefficients", F.unix_date("day")).alias("estimate"))
 
 
 @dataclass(eq=False)
@@ -66,7 +76,7 @@ class SvrRegressor(TunableRegressor):
             raise ValueError("c and degree must be positive, epsilon not negative, and coef0 above 1")
 
     def fit_packed(self, training: TrainingSet) -> SvrModel:
-        problem = self._problem(training.scalings([TEST])[TEST], TEST)
+        problem = self._problem(training.scalings[TEST], TEST)
         fitted, (shared_weights,) = train(training.packed, [problem])
         return SvrModel(training.districts(), problem, materialize(fitted.drop("series")), shared_weights)
 
@@ -76,10 +86,10 @@ class SvrRegressor(TunableRegressor):
         alike: dict[tuple, list[int]] = {}
         for number, candidate in enumerate(candidates):
             alike.setdefault(candidate._effective_settings(), []).append(number)
-        fits = [(numbers, *fit) for numbers in alike.values() for fit in training.scalings(folds).items()]
-        problems = [candidates[numbers[0]]._problem(scaling, fold) for numbers, fold, scaling in fits]
+        fits = list(product(alike.values(), folds))
+        problems = [candidates[numbers[0]]._problem(training.scalings[fold], fold) for numbers, fold in fits]
         fitted, _ = train(training.packed, problems)
-        return fitted.mapInArrow(partial(_score, problems, [numbers for numbers, *_ in fits]), ERROR_SUMS)
+        return fitted.mapInArrow(partial(_score, problems, [numbers for numbers, _ in fits]), ERROR_SUMS)
 
     def _effective_settings(self) -> tuple:
         shape = (self.coef0, self.degree) if self.kernel == "poly" else ()
@@ -95,22 +105,15 @@ class SvrRegressor(TunableRegressor):
         return Problem(features, self.c, self.epsilon, held_out)
 
 
-def _estimate(problem: Problem, shared: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_blocks(batches):
-        queries, known = Block.of(batch, "queries"), batch["coefficients"]
-        coefficients = problem.loadings(np.zeros(len(batch))).shared * shared
-        coefficients[np.asarray(known.is_valid())] = known.flatten().to_numpy().reshape(-1, problem.size)
-        yield pa.record_batch(queries.keys() | {"estimate": problem.estimate(coefficients, queries)})
-
-
 def _score(
     problems: Sequence[Problem], candidates: Sequence[list[int]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's errors for every problem, under the numbers of all the candidates that it stands for."""
+    n_candidates = 1 + max(map(max, candidates))
     for batch in in_blocks(batches):
-        block, sums = Block.of(batch), []
+        block = Block.of(batch)
+        sums = {problem.held_out: ErrorSums(n_candidates, problem.held_out) for problem in problems}
         for problem, numbers, coefficients in zip(problems, candidates, coefficients_of(batch, problems)):
-            rows = block.scored(problem.held_out)
-            errors = np.tile(problem.estimate(coefficients, rows) - rows.n, (len(numbers), 1))
-            sums.append(sum_errors(numbers, problem.held_out, rows.fold == problem.held_out, errors))
-        yield pa.concat_batches(sums)
+            rows = block.where(block.scored(problem.held_out))
+            sums[problem.held_out].add(numbers, problem.estimate(coefficients, rows)[:, None], rows)
+        yield from (of_fold.to_batch() for of_fold in sums.values())

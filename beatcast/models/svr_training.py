@@ -19,9 +19,16 @@ from beatcast.models.blocks import Block, in_blocks
 from beatcast.models.kernels import GaussianMap, Loadings, PolynomialMap
 from beatcast.workspace import materialize
 
-# One pass per entry: how far from its two kinks the loss is smoothed, in units of the count.
-SMOOTHING = (0.3, 0.1, 0.03, 0.01, 0.003)
-STEPS_PER_PASS = 4
+# One pass per entry: how far from its two kinks the loss is smoothed, as a share of a district's typical error.
+SMOOTHING = (1, 0.3, 0.15, 0.07, 0.03, 0.003)
+STEPS_PER_PASS = 3
+# Any step shorter than twice the way to the bound's minimum lowers the loss, and long ones lower it faster.
+STEP_LENGTH = 1.8
+# The typical error of a district that is fitted perfectly, which keeps its weights finite.
+LEAST_ERROR = 0.05
+
+# Few enough districts for a step's arrays to stay in the processor's cache.
+DISTRICTS_FITTED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -57,9 +64,10 @@ def train(packed: DataFrame, problems: Sequence[Problem]) -> tuple[DataFrame, li
     """The packed series with each district's ``coefficients`` for all problems, and their shared weights."""
     unset = F.lit(None).cast("array<double>")
     state, shared = packed.withColumns({"coefficients": unset, "equations": unset}), None
-    for smoothing in (SMOOTHING[0], *SMOOTHING[:-1]):
+    for smoothing in SMOOTHING[:-1]:
         state = materialize(state.mapInArrow(partial(_advance, problems, shared, smoothing), state.schema))
-        shared = _solve_shared(state, problems)
+        solved = _solve_shared(state, problems)
+        shared = list(map(_step, shared, solved)) if shared else solved
     last = state.mapInArrow(partial(_advance, problems, shared, SMOOTHING[-1]), state.schema)
     return last.drop("equations"), shared
 
@@ -70,6 +78,10 @@ def coefficients_of(batch: pa.RecordBatch, problems: Sequence[Problem]) -> list[
     return np.split(joined, np.cumsum([problem.size for problem in problems[:-1]], dtype=int), axis=1)
 
 
+def _step(current: np.ndarray, minimum: np.ndarray) -> np.ndarray:
+    return current + STEP_LENGTH * (minimum - current)
+
+
 def _solve_shared(state: DataFrame, problems: Sequence[Problem]) -> list[np.ndarray]:
     terms = state.select(F.posexplode("equations")).groupBy("pos").agg(F.sum("col").alias("total"))
     totals = terms.toArrow().sort_by("pos")["total"].to_numpy()
@@ -86,19 +98,16 @@ def _advance(
     problems: Sequence[Problem], shared: list[np.ndarray] | None, smoothing: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One pass. A block's first row carries the block's part of the shared ``equations``."""
-    for batch in in_blocks(batches):
+    for batch in in_blocks(batches, DISTRICTS_FITTED_AT_ONCE):
         block = Block.of(batch)
-        grids = {fit: _Grid(block.fitting(fit)) for fit in {problem.held_out for problem in problems}}
+        grids = {fit: _Grid(block.where(block.fitting(fit))) for fit in {problem.held_out for problem in problems}}
         before = coefficients_of(batch, problems) if shared else None
         coefficients, equations = [], []
         for number, problem in enumerate(problems):
             fit = _BlockFit(problem, grids[problem.held_out])
-            if shared:
-                coefficients.append(fit.refine(before[number], shared[number], smoothing))
-                equations.append(fit.shared_equations(coefficients[-1], smoothing))
-            else:
-                coefficients.append(fit.district_means())
-                equations.append(fit.shared_equations(coefficients[-1], fit.grid.spread() + smoothing))
+            fitted = fit.refine(before[number], shared[number], smoothing) if shared else fit.district_means()
+            coefficients.append(fitted)
+            equations.append(fit.shared_equations(fitted, smoothing))
         carried = [np.concatenate(equations, axis=None), *[None] * (len(batch) - 1)]
         updated = (pa.array(rows, pa.list_(pa.float64())) for rows in (list(np.hstack(coefficients)), carried))
         yield pa.record_batch([batch["district"], batch["series"], *updated], names=batch.schema.names)
@@ -119,11 +128,6 @@ class _Grid:
     def means(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows.owner, values, len(self.sizes)) / np.maximum(self.sizes, 1)
 
-    def spread(self) -> np.ndarray:
-        """For each row, how far its district's counts usually lie from their mean."""
-        owner, n = self.rows.owner, self.rows.n
-        return self.means(np.abs(n - self.means(n)[owner]))[owner]
-
 
 class _BlockFit:
     """One problem on one block. The first axis of every array runs over the districts."""
@@ -140,23 +144,26 @@ class _BlockFit:
     def refine(self, coefficients: np.ndarray, shared_weights: np.ndarray, smoothing: float) -> np.ndarray:
         """Improve every district's own weights while the shared ones stay as they are."""
         common = self.shared * shared_weights
-        for _ in range(STEPS_PER_PASS):
+        for step in range(STEPS_PER_PASS):
             gram, moment = self._bound(coefficients, smoothing)
-            coefficients = common + self._own_response(gram, moment - gram @ common[..., None])[..., 0]
+            minimum = common + self._own_response(gram, moment - gram @ common[..., None])[..., 0]
+            # The first step takes up the new shared weights, which must not be overshot.
+            coefficients = _step(coefficients, minimum) if step else minimum
         return coefficients
 
-    def shared_equations(self, coefficients: np.ndarray, smoothing: float | np.ndarray) -> np.ndarray:
+    def shared_equations(self, coefficients: np.ndarray, smoothing: float) -> np.ndarray:
         """The normal equations of the shared weights, once the districts' own have been eliminated."""
         gram, moment = self._bound(coefficients, smoothing)
         sides = np.concatenate([gram * self.shared[:, None, :], moment], axis=2)
         return (self.shared[..., None] * (sides - gram @ self._own_response(gram, sides))).sum(axis=0)
 
-    def _bound(self, coefficients: np.ndarray, smoothing: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _bound(self, coefficients: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
         """The squared-error bound. Up to a constant, the loss is the mean distance to the tube's two edges."""
         n, epsilon, half_c = self.grid.rows.n, self.problem.epsilon, self.problem.c / 2
         residual = n - (coefficients @ self.basis.T).ravel()[self.grid.cell]
-        lower = half_c / np.maximum(np.abs(residual - epsilon), smoothing)
-        upper = half_c / np.maximum(np.abs(residual + epsilon), smoothing)
+        width = np.repeat(smoothing * (self.grid.means(np.abs(residual)) + LEAST_ERROR), self.grid.sizes)
+        lower = half_c / np.maximum(np.abs(residual - epsilon), width)
+        upper = half_c / np.maximum(np.abs(residual + epsilon), width)
         gram = (self.grid.table(lower + upper)[:, None, :] * self.basis.T) @ self.basis
         moment = self.grid.table(lower * (n - epsilon) + upper * (n + epsilon)) @ self.basis
         return gram, moment[..., None]

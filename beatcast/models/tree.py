@@ -1,12 +1,7 @@
-"""Exact squared-error regression trees on district indicators and calendar parts.
+"""Squared-error regression trees on district indicators and calendar parts.
 
-Trees grow one level per Spark job, those of all folds together. Tasks route their districts' rows to
-the open nodes and count them by feature value; Spark merges the counts and picks each node's split.
-Only the splits are collected. A split on an indicator parts a single district from the rest, so a tree
-has at most ``2 * (depth + 1)`` nodes per calendar day, however many districts there are.
-
-MLlib's trees would not do: they lack a minimum size for splitting, settle ties their own way, and
-keep statistics for every indicator in every node.
+MLlib's trees would not do: they lack a minimum size for splitting, settle ties their own way, and keep
+statistics for every indicator in every node. See ``tree_growing`` for how these are fitted.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,19 +11,18 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatcast.models.base import CountModel, TunableRegressor
 from beatcast.models.blocks import Block, TrainingSet, in_blocks
-from beatcast.models.errors import ERROR_SUMS, sum_errors
-from beatcast.models.forest import DISTRICT, FEATURE_NAMES, MAX_DEPTH, YEAR, Forest, feature_matrix
+from beatcast.models.errors import ERROR_SUMS, ErrorSums
+from beatcast.models.forest import DAY, MAX_DEPTH, MONTH, YEAR, Forest
 from beatcast.models.splits import TEST
+from beatcast.models.tree_growing import grow
 
-# Splits whose error reductions differ by less than this share tie; the earlier feature and threshold win.
-TIE_TOLERANCE = 1e-9
-
-_HISTOGRAMS = "node long, feature long, district string, value long, n_rows long, total double, mixed boolean"
+# Scoring holds every candidate's error for every row of this many districts at once.
+DISTRICTS_SCORED_AT_ONCE = 32
 
 
 @dataclass(eq=False)
@@ -47,8 +41,8 @@ class TreeModel(CountModel):
         @F.arrow_udf("leaf long, estimate double")
         def route(district: pa.Array, day: pa.Array) -> pa.Array:
             names = district.dictionary_encode(null_encoding="encode")
-            features = feature_matrix(names.indices.to_numpy(), day.fill_null(0).to_numpy())
-            leaves = forest.leaves(0, names.dictionary.to_pylist(), features)
+            routes = forest.routes(names.dictionary.to_pylist(), names.indices.to_numpy(), day.fill_null(0).to_numpy())
+            leaves = forest.leaves(0, routes)[routes.of_row]
             scores = [forest.label[leaves], forest.mean[leaves]]
             return pa.StructArray.from_arrays(scores, ["leaf", "estimate"], mask=day.is_null())
 
@@ -77,112 +71,26 @@ class TreeRegressor(TunableRegressor):
         """Greedy trees nest, so one tree per fold is grown and each candidate is that tree cut short."""
         if len({candidate.use_year for candidate in candidates}) > 1:
             raise ValueError("All candidates must use the same features")
-        limits = [(candidate.max_depth, candidate.min_split) for candidate in candidates]
-        depths, sizes = zip(*limits)
+        depths, sizes = zip(*((candidate.max_depth, candidate.min_split) for candidate in candidates))
         forest = cls(max(depths), min(sizes), candidates[0].use_year)._grow(training, folds)
-        return training.packed.mapInArrow(partial(_score, forest, limits), ERROR_SUMS)
-
-    def _grow(self, training: TrainingSet, folds: Sequence[int]) -> Forest:
-        forest = Forest.of_roots(training.scalings(folds))
-        features = [feature for feature in range(len(FEATURE_NAMES)) if self.use_year or feature != YEAR]
-        for depth in range(self.max_depth):
-            is_open = (forest.depth == depth) & (forest.n_rows >= self.min_split)
-            if not is_open.any():
-                break
-            histograms = training.packed.mapInArrow(partial(_count, forest, is_open, features), _HISTOGRAMS)
-            forest = forest.split(_best_splits(histograms).toArrow())
-        return forest
-
-
-def _error_reduction[T](left_rows: T, left_total: T, n_rows: T, total: T) -> T:
-    """How much a split lowers the summed squared error, for columns or arrays. A useless split gives exactly 0."""
-    imbalance = left_total * n_rows - total * left_rows
-    return imbalance * imbalance / n_rows / left_rows / (n_rows - left_rows)
-
-
-def _best_splits(histograms: DataFrame) -> DataFrame:
-    """The best split of every node whose counts are not all equal, in one shuffle."""
-    feature = ("node", "feature", "district")
-    bins = (
-        histograms.repartition("node")
-        .groupBy(*feature, "value")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), F.max("mixed").alias("mixed"))
-    )
-    whole, node = Window.partitionBy(*feature), Window.partitionBy("node")
-    upto = whole.orderBy("value")
-    cuts = bins.select(
-        *feature,
-        "mixed",
-        ((F.col("value") + F.lead("value").over(upto)) / 2).alias("threshold"),
-        *(F.sum(name).over(upto).alias(alias) for name, alias in (("n_rows", "left_rows"), ("total", "left_total"))),
-        *(F.sum(name).over(whole).alias(name) for name in ("n_rows", "total")),
-    )
-    gain = _error_reduction(*map(F.col, ("left_rows", "left_total", "n_rows", "total")))
-    rated = cuts.withColumn("gain", F.when(F.isnotnull("threshold"), gain))
-    is_best = F.max("mixed").over(node) & (F.col("gain") >= F.max("gain").over(node) * (1 - TIE_TOLERANCE))
-    earliest = F.min(F.struct("feature", "district", "threshold", "left_rows", "left_total")).alias("split")
-    return rated.withColumn("is_best", is_best).where("is_best").groupBy("node").agg(earliest).select("node", "split.*")
-
-
-def _count(
-    forest: Forest, is_open: np.ndarray, features: Sequence[int], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A task's part of the histograms of the open nodes."""
-    for block in map(Block.of, in_blocks(batches)):
-        parts = []
-        for root, held_out in enumerate(forest.folds):
-            rows = block.fitting(held_out)
-            values = feature_matrix(rows.owner, rows.day)
-            node = forest.leaves(root, rows.districts, values)
-            routed = {"node": node, "n": rows.n, "mixed": rows.n != forest.mean[node]}
-            for feature in features:
-                table = pa.table({**routed, "value": values[:, feature]}).filter(is_open[node])
-                grouped = table.group_by(["node", "value"], use_threads=False)
-                bins = grouped.aggregate([("n", "count"), ("n", "sum"), ("mixed", "any")])
-                bins = bins.rename_columns({"n_count": "n_rows", "n_sum": "total", "mixed_any": "mixed"})
-                if feature == DISTRICT:
-                    parts += _indicator_bins(forest, rows.districts, bins)
-                else:
-                    parts.append(_histogram(bins, feature, pa.nulls(len(bins), pa.string())))
-        yield from pa.concat_tables(parts).combine_chunks().to_batches()
-
-
-def _indicator_bins(forest: Forest, districts: list[str], bins: pa.Table) -> list[pa.Table]:
-    """The bins 0 and 1 of the indicators that may be their node's best.
-
-    A district lies wholly in one block, so its gain is final here and all but the best can be left out.
-    """
-    bins = bins.filter(bins["n_rows"].to_numpy() < forest.n_rows[bins["node"].to_numpy()])
-    node, n_rows, total = (bins[name].to_numpy() for name in ("node", "n_rows", "total"))
-    gain = _error_reduction(n_rows, total, forest.n_rows[node], forest.total[node])
-    highest = np.zeros(len(forest.n_rows))
-    np.maximum.at(highest, node, gain)
-    best = gain >= highest[node] * (1 - 2 * TIE_TOLERANCE)
-    names = pa.array(districts, pa.string()).take(bins["value"])
-    others = {"n_rows": forest.n_rows[node] - n_rows, "total": forest.total[node] - total}
-    return [
-        _histogram(bins, DISTRICT, names, value=np.zeros_like(node), **others).filter(best),
-        _histogram(bins, DISTRICT, names, value=np.ones_like(node)).filter(best),
-    ]
-
-
-def _histogram(bins: pa.Table, feature: int, district: pa.Array, **replaced: np.ndarray) -> pa.Table:
-    measures = {name: replaced.get(name, bins[name]) for name in ("value", "n_rows", "total", "mixed")}
-    return pa.table({"node": bins["node"], "feature": np.full(len(bins), feature), "district": district, **measures})
+        return training.packed.mapInArrow(partial(_score, forest, depths, sizes), ERROR_SUMS)
+
+    def _grow(self, training: TrainingSet, fits: Sequence[int]) -> Forest:
+        parts = (YEAR, MONTH, DAY) if self.use_year else (MONTH, DAY)
+        return grow(training, fits, parts, self.max_depth, self.min_split)
 
 
 def _score(
-    forest: Forest, limits: Sequence[tuple[int, int]], batches: Iterable[pa.RecordBatch]
+    forest: Forest, max_depths: Sequence[int], min_splits: Sequence[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's errors for every ``(max_depth, min_split)``, from one walk down each fold's tree."""
-    for block in map(Block.of, in_blocks(batches)):
-        sums = []
-        for root, held_out in enumerate(forest.folds):
-            rows = block.scored(held_out)
-            paths = np.stack(list(forest.descend(root, rows.districts, feature_matrix(rows.owner, rows.day))))
-            errors, columns = forest.mean[paths] - rows.n, np.arange(len(rows.n))
-            reach = {size: (forest.n_rows[paths[:-1]] >= size).sum(axis=0) for size in {size for _, size in limits}}
-            for candidate, (max_depth, min_split) in enumerate(limits):
-                at_stop = errors[np.minimum(reach[min_split], max_depth), columns]
-                sums.append(sum_errors([candidate], held_out, rows.fold == held_out, at_stop[None]))
-        yield pa.concat_batches(sums)
+    """A task's errors for every pair of limits, from one walk down each fold's tree."""
+    for block in map(Block.of, in_blocks(batches, DISTRICTS_SCORED_AT_ONCE)):
+        routes = forest.routes(block.districts, block.owner, block.day)
+        for root, held_out in enumerate(forest.fits):
+            paths = np.stack(list(forest.descend(root, routes)))
+            reach = {size: (forest.n_rows[paths[:-1]] >= size).sum(axis=0) for size in set(min_splits)}
+            stops = np.stack([np.minimum(reach[size], depth) for depth, size in zip(max_depths, min_splits)])
+            estimates, scored = forest.mean[np.take_along_axis(paths, stops, axis=0).T], block.scored(held_out)
+            sums = ErrorSums(len(stops), held_out)
+            sums.add(range(len(stops)), estimates.take(routes.of_row[scored], axis=0), block.where(scored))
+            yield sums.to_batch()
