@@ -43,9 +43,13 @@ def drop_prefixed(rows: DataFrame, prefix: str = SYSTEM_PREFIX) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith(prefix)))
 
 
-def legacy_as_reports(records: DataFrame) -> DataFrame:
-    """Give the older system's records the current names, types and letter case; no row is dropped."""
-    renamed = drop_prefixed(records).withColumnsRenamed(LEGACY_NAMES)
+def rename_legacy(records: DataFrame) -> DataFrame:
+    """The older system's records under the current column names, without the portal's system columns."""
+    return drop_prefixed(records).withColumnsRenamed(LEGACY_NAMES)
+
+
+def convert_legacy(renamed: DataFrame) -> DataFrame:
+    """Give renamed records of the older system the current types and letter case; no row is dropped."""
     return renamed.withColumns(
         {
             "incident_datetime": parse_time(F.col("incident_datetime")),
@@ -62,5 +66,5 @@ def has_malformed_date() -> Column:
 
 def harmonize_legacy(records: DataFrame) -> DataFrame:
     """The older system's complete records as current reports, without those whose date is malformed."""
-    reports = legacy_as_reports(records.where(~has_malformed_date()))
-    return drop_incomplete(reports).select("case_no", *TRAINING_COLUMNS)
+    complete = drop_incomplete(rename_legacy(records.where(~has_malformed_date())))
+    return convert_legacy(complete).select("case_no", *TRAINING_COLUMNS)

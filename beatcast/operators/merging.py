@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date. Only what changes is written."""
+"""Working out what a new feed or batch changes in a stored table."""
 
 from collections.abc import Sequence
 

@@ -1,12 +1,15 @@
 """Selecting the newest reports exactly, without sorting the table.
 
 Reports are ordered as the portal serves them: by ``incident_date``, then ``row_id``, both descending,
-with missing dates last. Rows that share a ``row_id`` are copies.
+with missing dates last. Rows that share a ``row_id`` are copies. Histograms narrow the end of a window
+down to a date and then to a range of ids, in at most five small aggregations; the window is then a filter.
 """
 
+from dataclasses import dataclass
+from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from beatcast.operators.ranking import top_rows
@@ -14,47 +17,61 @@ from beatcast.operators.series import count_rows
 
 # A histogram of row ids has about two to this power of buckets, however wide the range of ids is.
 HISTOGRAM_BITS = 16
+# Ranking this many surplus rows is cheaper than another histogram.
+RANKED_SURPLUS = 100_000
 
 
-def newest_rows(reports: DataFrame, n: int) -> DataFrame:
-    """The ``n`` newest reports with their ``place``.
+@dataclass(frozen=True)
+class _Edge:
+    """Where a window ends: it takes ``wanted`` of the rows of ``day`` with ids from ``low`` through ``high``."""
 
-    Counts per date tell where the window ends, so older row groups are skipped rather than ranked.
-    """
-    last = _cut(reports, F.col("incident_date"), F.lit(n)).first()
-    if last is not None and last.bucket is not None:
-        reports = reports.where(F.col("incident_date") >= last.bucket)
+    day: date | None
+    low: int
+    high: int
+    wanted: int
+
+    def holds(self) -> Column:
+        return F.col("incident_date").eqNullSafe(self.day) & F.col("row_id").between(self.low, self.high)
+
+    def is_newer(self) -> Column:
+        day = F.col("incident_date")
+        on_newer_day = day.isNotNull() if self.day is None else day > self.day
+        return on_newer_day | (day.eqNullSafe(self.day) & (F.col("row_id") > self.high))
+
+
+def newest_rows(reports: DataFrame, n: int, ranked_surplus: int = RANKED_SURPLUS) -> DataFrame:
+    """The ``n`` newest reports with their ``place``. Older row groups are skipped rather than ranked."""
+    if edge := _find_edge(reports, F.lit(n), ranked_surplus):
+        reports = reports.where(edge.is_newer() | edge.holds())
     return top_rows(reports, n, [F.desc("incident_date"), F.desc("row_id")])
 
 
 def newest_share(reports: DataFrame, share: Fraction) -> DataFrame:
-    """The newest ``share`` of all reports, rounded down, in no particular order.
-
-    Histograms narrow the cut down to a date and then to one id, in at most five small aggregations.
-    The window itself is a filter: its rows are never shuffled.
-    """
-    date, row_id = F.col("incident_date"), F.col("row_id")
-    wanted = F.expr(f"sum(n) over () * {share.numerator} div {share.denominator}")
-    last = _cut(reports, date, wanted).first()
-    if last is None:
+    """The newest ``share`` of all reports, rounded down, in no particular order. Its rows are never shuffled."""
+    edge = _find_edge(reports, F.expr(f"sum(n) over () * {share.numerator} div {share.denominator}"))
+    if edge is None:
         return reports.limit(0)
+    return reports.where(edge.is_newer()).unionByName(_repeat_first(reports.where(edge.holds()), edge.wanted))
 
-    on_last_date = date.eqNullSafe(last.bucket)
-    on_newer_date = date.isNotNull() if last.bucket is None else date > last.bucket
-    while last.low < last.high:
-        shift = max((last.high - last.low).bit_length() - HISTOGRAM_BITS, 0)
-        undecided = reports.where(on_last_date & row_id.between(last.low, last.high))
-        last = _cut(undecided, F.shiftright(row_id, shift), F.lit(last.wanted)).first()
 
-    newer = reports.where(on_newer_date | (on_last_date & (row_id > last.low)))
-    return newer.unionByName(_repeat_first(reports.where(on_last_date & (row_id == last.low)), last.wanted))
+def _find_edge(reports: DataFrame, wanted: Column, max_rows: int = 0) -> _Edge | None:
+    """Narrow the window's end down to one id or ``max_rows`` rows. None if it falls on no row."""
+    last = _last_bucket(reports, F.col("incident_date"), wanted)
+    if last is None:
+        return None
+    edge = _Edge(last.bucket, last.low, last.high, last.wanted)
+    while last.n > max_rows and edge.low < edge.high:
+        shift = max((edge.high - edge.low).bit_length() - HISTOGRAM_BITS, 0)
+        last = _last_bucket(reports.where(edge.holds()), F.shiftright("row_id", shift), F.lit(edge.wanted))
+        edge = _Edge(edge.day, last.low, last.high, last.wanted)
+    return edge
 
 
-def _cut(reports: DataFrame, bucket: Column, wanted: Column) -> DataFrame:
-    """The bucket that holds the last wanted row: its range of ids, and how many of its rows are wanted."""
+def _last_bucket(reports: DataFrame, bucket: Column, wanted: Column) -> Row | None:
+    """The bucket that holds the last wanted row: its size, its range of ids, and how many of its rows are wanted."""
     sizes = count_rows(reports, bucket.alias("bucket"), low=F.min("row_id"), high=F.max("row_id"))
     newer = F.sum("n").over(Window.orderBy(F.desc("bucket"))) - F.col("n")
-    return sizes.withColumn("wanted", wanted - newer).where(F.col("wanted").between(1, F.col("n")))
+    return sizes.withColumn("wanted", wanted - newer).where(F.col("wanted").between(1, F.col("n"))).first()
 
 
 def _repeat_first(copies: DataFrame, times: int) -> DataFrame:

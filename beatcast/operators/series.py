@@ -25,11 +25,22 @@ def sum_counts(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def daily_counts(reports: DataFrame, by: Sequence[str] = (), **measures: Column) -> DataFrame:
+def daily_counts(reports: DataFrame, **measures: Column) -> DataFrame:
     """Reports per ``district`` and ``day``. Those without a district count under null, so totals are whole."""
     timed = reports.where(F.isnotnull("incident_datetime"))
     district, day = F.col("police_district").alias("district"), F.to_date("incident_datetime").alias("day")
-    return count_rows(timed, *by, district, day, **measures)
+    return count_rows(timed, district, day, **measures)
+
+
+def weekly_counts(reports: DataFrame, **measures: Column) -> DataFrame:
+    """Reports per ``district`` and Monday-to-Sunday week, which ``week_end`` names by its Sunday."""
+    district, week = F.col("police_district").alias("district"), week_end("incident_datetime").alias("week_end")
+    return count_rows(reports.where(is_placed()), district, week, **measures)
+
+
+def weeks_of(counts: DataFrame) -> DataFrame:
+    """The same weekly counts, rolled up from daily ones."""
+    return sum_counts(counts.where(F.isnotnull("district")), "district", week_end("day").alias("week_end"))
 
 
 def fill_gaps(counts: DataFrame, keys: Sequence[str], period: str = "day", step_days: int = 1) -> DataFrame:
@@ -44,15 +55,14 @@ def fill_gaps(counts: DataFrame, keys: Sequence[str], period: str = "day", step_
     return filled.select(*keys, period, F.when(F.col("step") == 0, F.col("n")).otherwise(0).alias("n"))
 
 
-def resample_daily(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The gap-free daily series ``(district, day, n)``, separately for each value of ``by``."""
-    return fill_gaps(daily_counts(reports.where(is_placed()), by), [*by, "district"])
+def resample_daily(reports: DataFrame) -> DataFrame:
+    """The gap-free daily series ``(district, day, n)`` of reports."""
+    return fill_gaps(daily_counts(reports.where(is_placed())), ["district"])
 
 
-def resample_weekly(counts: DataFrame) -> DataFrame:
-    """The gap-free weekly series ``(district, week_end, n)`` of daily counts."""
-    weekly = sum_counts(counts.where(F.isnotnull("district")), "district", week_end("day").alias("week_end"))
-    return fill_gaps(weekly, ["district"], "week_end", DAYS_PER_WEEK)
+def resample_weekly(weeks: DataFrame) -> DataFrame:
+    """The gap-free weekly series ``(district, week_end, n)`` of weekly counts."""
+    return fill_gaps(weeks, ["district"], "week_end", DAYS_PER_WEEK)
 
 
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:

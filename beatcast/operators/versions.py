@@ -11,9 +11,13 @@ from beatcast.operators.ranking import first_per_key, latest_per_key
 DELIVERY_ORDER = ("fetched_at", "delivery_id")
 
 
-def current_reports(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per report: the feed's version if there is one, else the history's."""
-    return history.dropDuplicates(["row_id"]).join(feed, "row_id", "left_anti").unionByName(feed)
+def current_reports(history: DataFrame, feed: DataFrame, keep: Column) -> DataFrame:
+    """The feed's version of each report if there is one, else the history's, where that version passes ``keep``.
+
+    The history's repeats are copies, so it is filtered before it is shuffled to remove them.
+    """
+    frozen = history.where(keep).dropDuplicates(["row_id"]).join(feed, "row_id", "left_anti")
+    return frozen.unionByName(feed.where(keep))
 
 
 def first_deliveries(deliveries: DataFrame, known: DataFrame) -> DataFrame:

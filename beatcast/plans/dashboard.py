@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatcast.models.seasonal import SeasonalRegressor
-from beatcast.operators.series import daily_counts, stack
+from beatcast.operators.series import daily_counts, stack, weekly_counts, weeks_of
 from beatcast.plans.defaults import RUN_DATE
+from beatcast.plans.inputs import feed_counts
 from beatcast.reports import dashboard, forecast
 from beatcast.sources.boundaries import boundary_features
 from beatcast.sources.sinks import write_dataset
-from beatcast.sources.tables import read_required, read_table
+from beatcast.sources.tables import read_required, read_table, read_tables
 from beatcast.workspace import map_concurrently, materialize, output_folder
 
 
@@ -27,17 +28,17 @@ def daily_refresh(
     boundaries = read_required(spark, data_dir, "boundary_files", ["file_id", "geojson"])
 
     counts = materialize(daily_counts(feed))
-    model = SeasonalRegressor().fit(forecast.production_series(history))
+    series = forecast.production_series(history)
     reports = {
-        "daily_trend": dashboard.daily_trend(counts),
-        "district_trends": dashboard.district_trends(counts),
-        "weekly_map": dashboard.weekly_map(counts, boundary_features(boundaries)),
-        "latest_reports": dashboard.latest_reports(feed),
-        "top_categories": dashboard.top_categories(dashboard.category_counts(feed)),
-        "forecast_overlay": forecast.forecast_overlay(counts, model, run_date),
+        "daily_trend": lambda: dashboard.daily_trend(counts),
+        "district_trends": lambda: dashboard.district_trends(counts),
+        "weekly_map": lambda: dashboard.weekly_map(weeks_of(counts), boundary_features(boundaries)),
+        "latest_reports": lambda: dashboard.latest_reports(feed),
+        "top_categories": lambda: dashboard.top_categories(dashboard.category_counts(feed)),
+        "forecast_overlay": lambda: forecast.forecast_overlay(counts, SeasonalRegressor().fit(series), run_date),
     }
     folder = output_folder(spark, output_dir, "daily_refresh")
-    written = map_concurrently(spark, lambda name: write_dataset(reports[name], f"{folder}/{name}"), reports)
+    written = map_concurrently(spark, lambda name: write_dataset(reports[name](), f"{folder}/{name}"), reports)
     return stack("report", {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in zip(reports, written)})
 
 
@@ -58,8 +59,8 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's count in its second-to-last week, with its outline and the top of the colour scale."""
-    features = boundary_features(read_table(spark, data_dir, "boundary_files"))
-    return dashboard.weekly_map(feed_counts(spark, data_dir), features)
+    feed, files = read_tables(spark, data_dir, "incident_feed", "boundary_files")
+    return dashboard.weekly_map(weekly_counts(feed), boundary_features(files))
 
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,3 @@ def chart_series_export(spark: SparkSession, data_dir: str, output_dir: str | No
     """Export every chart line as JSON lists with real nulls, replacing the earlier export."""
     series = dashboard.chart_series(materialize(feed_counts(spark, data_dir)))
     return write_dataset(series, f"{output_folder(spark, output_dir, 'charts')}/chart_series", "json")
-
-
-def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's reports per district and day; those without a district count under null."""
-    return daily_counts(read_table(spark, data_dir, "incident_feed"))

@@ -1,4 +1,4 @@
-"""Forecasts of daily counts. Every job trains its model anew."""
+"""Forecasts of daily counts. Every job trains its model anew unless it is given a saved one."""
 
 from datetime import date
 
@@ -6,35 +6,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatcast.functions.calendar import date_range
-from beatcast.models.base import CountModel, CountRegressor
 from beatcast.models.neighbors import NeighborsRegressor
 from beatcast.models.seasonal import FullTreeRegressor, SeasonalRegressor
+from beatcast.models.storage import load_model, save_model
+from beatcast.operators.cleaning import is_complete
 from beatcast.operators.versions import current_reports
-from beatcast.plans.dashboard import feed_counts
 from beatcast.plans.defaults import LISTED_DISTRICTS, RUN_DATE
+from beatcast.plans.inputs import feed_counts, train_on_history
 from beatcast.reports import forecast
 from beatcast.sources.tables import read_table, read_tables
+from beatcast.workspace import output_folder
 
 
-def train_on_history(spark: SparkSession, data_dir: str, regressor: CountRegressor | None = None) -> CountModel:
-    """Fit a regressor, by default that of the published forecast, on the frozen history."""
-    series = forecast.production_series(read_table(spark, data_dir, "incident_history"))
-    return (regressor or SeasonalRegressor()).fit(series)
+def production_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit and save the daily forecast's ``model``, and list what it predicts for each date that it has seen."""
+    model = train_on_history(spark, data_dir)
+    save_model(model, f"{output_folder(spark, output_dir, 'production')}/model")
+    return model.leaves()
 
 
-def production_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the daily forecast's model predicts for each district, month and day that it was trained on."""
-    return train_on_history(spark, data_dir).leaves()
-
-
-def district_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def district_forecast(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, model_dir: str | None = None
+) -> DataFrame:
     """Every district's forecast from ten days before the run date to the day after it."""
-    return forecast.predict_districts(train_on_history(spark, data_dir), forecast.forecast_days(run_date))
+    model = load_model(spark, model_dir) if model_dir else train_on_history(spark, data_dir)
+    return forecast.predict_districts(model, forecast.forecast_days(run_date))
 
 
 def forecast_pivot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The twelve-day forecast with one column per listed district and an overall total."""
-    return forecast.pivot_forecast(district_forecast(spark, data_dir, run_date), LISTED_DISTRICTS)
+    model = train_on_history(spark, data_dir)
+    return forecast.pivot_forecast(model, forecast.forecast_days(run_date), LISTED_DISTRICTS)
 
 
 def forecast_overlay(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -63,7 +65,7 @@ def full_tree_year_ahead(spark: SparkSession, data_dir: str, run_date: date = RU
 
 def retrained_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The district forecast from the history brought up to date with the feed, less its unsettled days."""
-    reports = current_reports(*read_tables(spark, data_dir, "incident_history", "incident_feed"))
+    reports = current_reports(*read_tables(spark, data_dir, "incident_history", "incident_feed"), is_complete())
     model = SeasonalRegressor().fit(forecast.settled_series(reports))
     predictions = forecast.predict_districts(model, forecast.forecast_days(run_date)).drop("seen")
     return predictions.withColumn("day_total", F.sum("prediction").over(Window.partitionBy("day")))

@@ -45,12 +45,12 @@ def resample_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_unsettled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series without each district's newest ten days, whose reports are still being approved."""
-    return forecast.settled_series(read_table(spark, data_dir, "incident_history"))
+    return forecast.settled_series(drop_incomplete(read_table(spark, data_dir, "incident_history")))
 
 
 def resample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district's gap-free weekly series of reports."""
-    return series.resample_weekly(_district_counts(spark, data_dir))
+    return series.resample_weekly(series.weekly_counts(read_table(spark, data_dir, "incident_history")))
 
 
 def district_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,8 @@ def latest_reports_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_map_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map's data for every week of the history, with a colour scale and a ranking per week."""
-    features = boundary_features(read_table(spark, data_dir, "boundary_files"))
-    return districts.weekly_map_history(_district_counts(spark, data_dir), features)
+    history, files = read_tables(spark, data_dir, "incident_history", "boundary_files")
+    return districts.weekly_map_history(series.weekly_counts(history), boundary_features(files))
 
 
 def stack_eras(spark: SparkSession, data_dir: str) -> DataFrame:

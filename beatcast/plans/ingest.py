@@ -10,6 +10,7 @@ from beatcast.operators.merging import classify_reports, refreshed_days
 from beatcast.operators.series import daily_counts, fill_gaps
 from beatcast.reports import dashboard, eras
 from beatcast.sources import boundaries, pages, snapshots
+from beatcast.sources.portal import Portal, RecordedPortal, scan_portal
 from beatcast.sources.sinks import write_dataset, write_with_quarantine
 from beatcast.sources.stored_table import StoredTable
 from beatcast.sources.tables import read_table, read_tables
@@ -18,6 +19,21 @@ from beatcast.workspace import materialize, output_folder
 logger = logging.getLogger(__name__)
 
 
+def portal_live_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, portal: Portal | None = None
+) -> DataFrame:
+    """Fetch a dataset page by page into a typed report table, asking again for the pages that fail.
+
+    Without a ``portal``, the responses recorded in the input folder answer the requests. Calling this again
+    with the same ``output_dir`` resumes the scan; ``missing_pages`` lists what is still outstanding.
+    """
+    folder = output_folder(spark, output_dir, "scan")
+    scanned = scan_portal(spark, portal or RecordedPortal(read_table(spark, data_dir, "portal_pages")), folder)
+    if n_missing := write_dataset(scanned.missing, f"{folder}/missing_pages").count():
+        logger.warning("%d pages could not be fetched; see %s/missing_pages", n_missing, folder)
+    return pages.load_pages(scanned.responses, f"{folder}/page_reports").accepted
+
+
 def portal_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the portal's raw responses into a typed report table, quarantining bad pages and records."""
     path = f"{output_folder(spark, output_dir, 'page_ingest')}/page_reports"
@@ -81,18 +97,18 @@ def boundary_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed into the stored history, which the first run creates, and tell each report's outcome.
+    """Merge the feed into the stored history, which the first run creates.
 
-    Only new and revised reports are written. Merging the same feed again changes no report.
+    ``outcome`` tells what the last feed that held a report did to it, and is ``kept`` if none has.
+    Only the feed's reports are written, and merging the same feed again changes none of them.
     """
     history, feed = read_tables(spark, data_dir, "incident_history", "incident_feed")
-    path = f"{output_folder(spark, output_dir, 'upsert')}/history"
-    table = StoredTable(spark, path, history.schema, ["row_id"])
+    frozen = history.dropDuplicates(["row_id"]).withColumn("outcome", F.lit("kept"))
+    table = StoredTable(spark, f"{output_folder(spark, output_dir, 'upsert')}/history", frozen.schema, ["row_id"])
     if not table.commits():
-        table.replace(history.dropDuplicates(["row_id"]), 0)
-    merged = materialize(classify_reports(feed, table.lookup(feed, "row_id")))
-    table.update(merged.where(F.col("outcome") != "unchanged"), table.next_commit())
-    return table.read().join(merged.select("row_id", "outcome"), "row_id", "left").fillna("kept", ["outcome"])
+        table.replace(frozen, 0)
+    table.update(classify_reports(feed, table.lookup(feed, "row_id")), table.next_commit())
+    return table.read()
 
 
 def daily_counts_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ Calling one again with the same ``output_dir`` resumes it, and picks up files ad
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatcast.plans.forecasts import train_on_history
+from beatcast.models.storage import has_model, load_model, save_model
+from beatcast.plans.inputs import train_on_history
 from beatcast.sources.tables import read_table
 from beatcast.streaming.base import StreamJob
 from beatcast.streaming.counts import DailyCounts, ForecastMonitor
@@ -38,9 +39,11 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_forecast_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set arriving daily counts against a model that is trained once, before the stream starts."""
-    job = ForecastMonitor(spark, output_folder(spark, output_dir, "monitor"), train_on_history(spark, data_dir))
-    return _run(job, data_dir, "incident_feed")
+    """Set arriving daily counts against a model that is trained once, before the stream first starts."""
+    folder = output_folder(spark, output_dir, "monitor")
+    if not has_model(spark, f"{folder}/model"):
+        save_model(train_on_history(spark, data_dir), f"{folder}/model")
+    return _run(ForecastMonitor(spark, folder, load_model(spark, f"{folder}/model")), data_dir, "incident_feed")
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatcast.functions.calendar import CALENDAR_PARTS
 from beatcast.models.base import CountModel, TunableRegressor
-from beatcast.models.blocks import TrainingSet
-from beatcast.models.features import ALL_PARTS, SEASONAL_PARTS, build_features, describe_features
+from beatcast.models.features import SEASONAL_PARTS, build_features, describe_features
 from beatcast.models.neighbors import EUCLIDEAN, MANHATTAN, NeighborsRegressor
 from beatcast.models.scaling import standardize
 from beatcast.models.splits import TEST, assign_folds
@@ -13,16 +13,12 @@ from beatcast.models.svr import SvrRegressor
 from beatcast.models.tree import TreeRegressor
 from beatcast.operators.series import drop_tail
 from beatcast.plans.history import resample_daily, stack_eras
+from beatcast.plans.inputs import history_training_set
 from beatcast.reports.eras import selection_series
 from beatcast.reports.forecast import UNSETTLED_ROWS
 from beatcast.workspace import materialize
 
 
-def history_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    """The history's daily series, split 70/30 with five folds, and packed for training."""
-    return TrainingSet.of(assign_folds(resample_daily(spark, data_dir)))
-
-
 def production_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecast's training table: district indicators, month and day, with the count as label."""
     series = materialize(resample_daily(spark, data_dir))
@@ -33,7 +29,7 @@ def production_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table for model selection: both record systems, with the year as a further feature."""
     series = materialize(stack_eras(spark, data_dir))
-    return describe_features(build_features(selection_series(series), series, ALL_PARTS), ALL_PARTS)
+    return describe_features(build_features(selection_series(series), series, CALENDAR_PARTS), CALENDAR_PARTS)
 
 
 def split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +96,7 @@ def _is_test() -> Column:
 
 
 def _fit(spark: SparkSession, data_dir: str, regressor: TunableRegressor) -> tuple[CountModel, DataFrame]:
-    training = history_training_set(spark, data_dir)
+    training = history_training_set(spark, data_dir, folds=())
     return regressor.fit_packed(training), training.rows()
 
 

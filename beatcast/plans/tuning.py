@@ -22,12 +22,13 @@ from beatcast.models.search import (
     validation_curve,
 )
 from beatcast.models.splits import SEED, assign_folds
+from beatcast.models.storage import save_model
 from beatcast.models.svr import KERNELS, SvrRegressor
 from beatcast.models.tree import TreeRegressor
 from beatcast.operators.cleaning import LEGACY_NAMES
 from beatcast.operators.ranking import place
 from beatcast.operators.series import stack
-from beatcast.plans.training import history_training_set
+from beatcast.plans.inputs import history_training_set
 from beatcast.reports import eras
 from beatcast.reports.forecast import SERIES_INPUTS
 from beatcast.sources.sinks import write_dataset
@@ -47,7 +48,7 @@ def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Tune trees, nearest neighbours and support vectors on both record systems, and compare the winners.
 
     All families share one split and the same folds, and the test rows only score the refitted winners.
-    Writes ``candidates`` (every setting's errors), ``tree_depth_curve`` and ``comparison``.
+    Writes ``candidates`` (every setting's errors), ``tree_depth_curve``, ``comparison`` and the ``winners``.
     """
     legacy_inputs = [name for name, current in LEGACY_NAMES.items() if current in SERIES_INPUTS]
     history = read_required(spark, data_dir, "incident_history", SERIES_INPUTS)
@@ -90,14 +91,14 @@ def svr_wide_grid_search(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def svr_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each fold's errors with the cubic and the Gaussian kernel; refits the better and writes it as ``winner``."""
+    """Each fold's errors with the cubic and the Gaussian kernel; refits the better and saves it as ``winner``."""
     search = grid_search(history_training_set(spark, data_dir), SVR_GRID)
     _refit_and_report(search, f"{output_folder(spark, output_dir, 'svr_search')}/winner")
     return search.scores.select("kernel", "fold", "n_train", "n_valid", *METRICS)
 
 
 def refit_best(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pick the best of 40 nearest-neighbour settings, refit it on all training rows and report its errors."""
+    """Pick the best of 40 nearest-neighbour settings, refit and save it as ``winner``, and report its errors."""
     grid = param_grid(NeighborsRegressor(), k=range(1, 21), weights=WEIGHTS)
     search = grid_search(history_training_set(spark, data_dir), grid)
     winner = _refit_and_report(search, f"{output_folder(spark, output_dir, 'refit')}/winner")
@@ -124,6 +125,12 @@ def knn_holdout_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     return scores.withColumn("place", place(F.round("test_mae", CHOICE_DECIMALS), "candidate")).drop("candidate")
 
 
+def svr_holdout_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score both support vector kernels on one 70/30 split, with ``gamma`` one over the number of all features."""
+    scores = _sweep(spark, data_dir, output_dir, param_grid(SvrRegressor(gamma="auto"), kernel=KERNELS))
+    return scores.withColumn("place", place("test_mae", "candidate")).drop("candidate")
+
+
 def _rank_candidates(spark: SparkSession, data_dir: str, output_dir: str | None, grid: Grid) -> DataFrame:
     search = grid_search(history_training_set(spark, data_dir), grid)
     write_dataset(search.scores, f"{output_folder(spark, output_dir, 'grid_search')}/fold_scores")
@@ -131,7 +138,7 @@ def _rank_candidates(spark: SparkSession, data_dir: str, output_dir: str | None,
 
 
 def _sweep(spark: SparkSession, data_dir: str, output_dir: str | None, grid: Grid) -> DataFrame:
-    scores = holdout_sweep(history_training_set(spark, data_dir), grid)
+    scores = holdout_sweep(history_training_set(spark, data_dir, folds=()), grid)
     best = stack("metric", {metric: best_candidates(scores, metric) for metric in ("train_mae", "test_mae")})
     write_dataset(best, f"{output_folder(spark, output_dir, 'sweep')}/best_settings")
     return scores
@@ -143,8 +150,9 @@ def _tune_family(training: TrainingSet, folder: str, family: str) -> tuple[Searc
 
 
 def _refit_and_report(search: Search, folder: str) -> DataFrame:
-    """Refit a search's best candidate, and write and return one row with its settings and errors."""
+    """Refit and save a search's best candidate, and write and return one row with its settings and errors."""
     winner = search.refit_best()
+    save_model(winner.model, f"{folder}/model")
     logger.info("Best settings %s have a cross-validated error of %s", winner.settings, winner.cv_mae)
     facts = {**winner.settings, "best_params": json.dumps(winner.settings), "candidates": len(search.grid.settings)}
     summary = holdout_errors(winner.model, search.training).withColumns(

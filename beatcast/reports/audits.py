@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from beatcast.operators.cleaning import has_location
 from beatcast.operators.series import count_rows, stack
 from beatcast.schemas import SYSTEM_PREFIX
-from beatcast.sources.pages import ANY_RECORD, drop_superseded, page_records, parse_pages
+from beatcast.sources.pages import ANY_RECORD, RECORDS_PER_PAGE, drop_superseded, page_records, parse_pages
 from beatcast.workspace import materialize
 
-RECORDS_PER_PAGE = 25
-
 # A report that differs in one of these columns counts as revised.
 REVISABLE = ("police_district", "incident_category", "resolution")
 
@@ -28,20 +26,21 @@ def missing_fields(sources: Mapping[str, DataFrame]) -> DataFrame:
     }
     reason = F.coalesce(*(F.when(applies, name) for name, applies in tests.items())).alias("reason")
     tallies = F.array(*(F.struct(F.lit(name), F.count_if(F.col("reason") == name), F.count("*")) for name in tests))
-    tallied = stack("origin", {name: rows.select(reason).agg(tallies.alias("tallies")) for name, rows in sources.items()})
-    rows = tallied.select("origin", F.inline("tallies").alias("reason", "n", "total"))
+    tallied = {name: rows.select(reason).agg(tallies.alias("tallies")) for name, rows in sources.items()}
+    rows = stack("origin", tallied).select("origin", F.inline("tallies").alias("reason", "n", "total"))
     return rows.select("origin", "reason", "n", F.try_divide("n", "total").alias("share"))
 
 
 def repeated_reports(reports: DataFrame) -> DataFrame:
     """Groups of rows that are equal apart from ``row_id``: one id means a repeated row, more a double filing.
 
-    Rows are compared by their SHA-256 digest, so the long texts are not shuffled.
+    Rows of one time and district are compared by a 128-bit fingerprint, so the long texts are not shuffled.
     """
     shown = ("incident_datetime", "police_district")
-    content = F.struct(*(name for name in reports.columns if name not in ("row_id", *shown)))
-    digested = reports.select("row_id", *shown, F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"))
-    groups = digested.groupBy("digest", *shown).agg(
+    # Spark's hashes skip nulls, so each value comes with a flag that tells whether it is there.
+    content = [part for name in reports.columns if name not in ("row_id", *shown) for part in (F.isnull(name), name)]
+    fingerprint = (F.xxhash64(*content).alias("forwards"), F.xxhash64(*reversed(content)).alias("backwards"))
+    groups = reports.groupBy(*shown, *fingerprint).agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("n_rows"), F.count_distinct("row_id").alias("n_ids")
     )
     return groups.where(F.col("n_rows") > 1).select("first_row_id", "n_rows", "n_ids", *shown)

@@ -77,13 +77,13 @@ def chart_series(counts: DataFrame) -> DataFrame:
     return series_arrays(stack("kind", lines), ["kind", "name"], "days", "points")
 
 
-def settled_week(counts: DataFrame) -> DataFrame:
+def settled_week(weeks: DataFrame) -> DataFrame:
     """Each district's count in the week before its last, whose reports are still being approved.
 
     ``scale_max``, the largest of these counts, is the top of the map's colour scale.
     """
-    weeks = nth_latest(resample_weekly(counts), 2, ["district"], ["week_end"])
-    return weeks.withColumn("scale_max", weeks.agg(F.max("n")).scalar())
+    settled = nth_latest(resample_weekly(weeks), 2, ["district"], ["week_end"])
+    return settled.withColumn("scale_max", settled.agg(F.max("n")).scalar())
 
 
 def attach_boundaries(rows: DataFrame, features: DataFrame) -> DataFrame:
@@ -92,15 +92,21 @@ def attach_boundaries(rows: DataFrame, features: DataFrame) -> DataFrame:
     return rows.withColumn("feature_id", F.upper("district")).join(outlines, "feature_id", "left")
 
 
-def weekly_map(counts: DataFrame, features: DataFrame) -> DataFrame:
+def weekly_map(weeks: DataFrame, features: DataFrame) -> DataFrame:
     """The settled week's counts with the outlines to draw them in."""
-    return attach_boundaries(settled_week(counts), features).select(
+    return attach_boundaries(settled_week(weeks), features).select(
         "district", "feature_id", "week_end", "n", "scale_max", "file_id", "feature_no", "geometry_type", "geometry"
     )
 
 
 def latest_reports(reports: DataFrame, k: int = 5) -> DataFrame:
-    """The newest reports under their display names."""
+    """The newest reports under their display names.
+
+    A first look at the times alone tells from which day on the other columns have to be read at all.
+    """
+    days = reports.orderBy(F.desc("incident_datetime")).limit(k).select(F.to_date("incident_datetime")).collect()
+    if days and (since := days[-1][0]):
+        reports = reports.where(F.col("incident_datetime") >= F.lit(since).cast("timestamp_ntz"))
     latest = top_rows(reports, k, [F.desc("incident_datetime"), F.desc("row_id")])
     return latest.select("place", *(F.col(name).alias(shown) for name, shown in DISPLAY_NAMES.items()))
 

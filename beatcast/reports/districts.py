@@ -56,9 +56,9 @@ def latest_by_district(history: DataFrame, feed: DataFrame, k: int = NEWEST_PER_
     """
     kth = nth_latest(feed.where(is_placed()), k, ["police_district"], ["incident_datetime"])
     cutoffs = broadcast_if_small(kth.select("police_district", F.col("incident_datetime").alias("cutoff")))
-    bounded = history.where(is_placed()).join(cutoffs, "police_district", "left")
+    bounded = history.join(cutoffs, "police_district", "left")
     contenders = bounded.where(F.isnull("cutoff") | (F.col("incident_datetime") >= F.col("cutoff"))).drop("cutoff")
-    return newest_by_district(current_reports(contenders, feed), k).select(
+    return newest_by_district(current_reports(contenders, feed, is_placed()), k).select(
         F.col("police_district").alias("district"),
         "place",
         "row_id",
@@ -70,10 +70,10 @@ def latest_by_district(history: DataFrame, feed: DataFrame, k: int = NEWEST_PER_
     )
 
 
-def weekly_map_history(counts: DataFrame, features: DataFrame) -> DataFrame:
+def weekly_map_history(weeks: DataFrame, features: DataFrame) -> DataFrame:
     """Every week's map: each district's count and rank, the week's colour scale, and whether it can be drawn."""
     week = Window.partitionBy("week_end").orderBy(F.desc("n"))
-    ranked = resample_weekly(counts).withColumns({"scale_max": F.first("n").over(week), "place": F.rank().over(week)})
+    ranked = resample_weekly(weeks).withColumns({"scale_max": F.first("n").over(week), "place": F.rank().over(week)})
     outlined = features.where(F.isnotnull("geometry")).select("feature_id").distinct()
     matched = ranked.join(outlined, F.upper("district") == F.col("feature_id"), "left")
     return matched.select(*ranked.columns, F.isnotnull("feature_id").alias("has_boundary"))

@@ -3,27 +3,46 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatcast.functions.parsing import parse_number, parse_time
+from beatcast.functions.parsing import parse_day
 from beatcast.functions.text import sentence_case
-from beatcast.operators.cleaning import LEGACY_NAMES, drop_incomplete, is_complete, legacy_as_reports
-from beatcast.operators.series import count_rows, daily_counts, drop_tail, resample_daily, resample_weekly, stack
+from beatcast.operators.cleaning import drop_incomplete, is_complete, rename_legacy
+from beatcast.operators.series import (
+    count_rows,
+    daily_counts,
+    drop_tail,
+    fill_gaps,
+    resample_weekly,
+    stack,
+    sum_counts,
+    weeks_of,
+)
 from beatcast.operators.smoothing import smooth
-from beatcast.reports.forecast import UNSETTLED_ROWS
-from beatcast.sources.snapshots import text_records
+from beatcast.reports.forecast import SERIES_INPUTS, UNSETTLED_ROWS
+from beatcast.sources.records import type_reports
+from beatcast.sources.snapshots import text_records, typed_legacy_records
 from beatcast.workspace import materialize
 
 CURRENT, LEGACY = "current", "legacy"
 SERIES_KEY = ("era", "district", "day")
 
 
-def both_eras(history: DataFrame, legacy: DataFrame) -> DataFrame:
-    """The complete reports of both systems under the current schema, marked by ``era``."""
-    return drop_incomplete(stack("era", {CURRENT: history, LEGACY: legacy_as_reports(legacy)}))
+def era_counts(history: DataFrame, legacy: DataFrame) -> DataFrame:
+    """The complete reports of both systems per ``era``, ``district`` and ``day``.
+
+    The older system's records are counted as they are written, so only each group's texts are converted.
+    """
+    as_written = count_rows(drop_incomplete(rename_legacy(legacy)), "police_district", "incident_datetime")
+    # Spark would push a filter on the parsed date down into the scan, and so parse every record after all.
+    valid_day = F.explode(F.array_compact(F.array(parse_day(F.col("incident_datetime")))))
+    older = as_written.select(sentence_case("police_district").alias("district"), valid_day.alias("day"), "n")
+    both = stack("era", {CURRENT: daily_counts(drop_incomplete(history)), LEGACY: older})
+    # Merging the spellings of a name shares its shuffle with the windows by district that follow.
+    return sum_counts(both.repartition("district"), *SERIES_KEY)
 
 
 def stack_eras(history: DataFrame, legacy: DataFrame) -> DataFrame:
     """One gap-free daily series per era and district. A day that both eras cover has two rows."""
-    return resample_daily(both_eras(history, legacy), by=["era"])
+    return fill_gaps(era_counts(history, legacy), ["era", "district"])
 
 
 def selection_series(stacked: DataFrame) -> DataFrame:
@@ -33,26 +52,23 @@ def selection_series(stacked: DataFrame) -> DataFrame:
 
 def tally_snapshots(files: DataFrame) -> DataFrame:
     """The records of CSV snapshots per era, district and day. Unusable ones count under a null day."""
-    current = text_records(files.where(F.col("dataset") == CURRENT), list(LEGACY_NAMES.values())).withColumns(
-        {"incident_datetime": parse_time(F.col("incident_datetime")), "latitude": parse_number(F.col("latitude"))}
-    )
-    legacy = text_records(files.where(F.col("dataset") == LEGACY), list(LEGACY_NAMES))
-    records = stack("era", {CURRENT: current, LEGACY: legacy_as_reports(legacy.withColumn("x", parse_number(F.col("x"))))})
+    current = type_reports(text_records(files.where(F.col("dataset") == CURRENT), SERIES_INPUTS))
+    records = stack("era", {CURRENT: current, LEGACY: typed_legacy_records(files.where(F.col("dataset") == LEGACY))})
     day = F.when(F.isnull("reason") & is_complete(), F.to_date("incident_datetime"))
     return count_rows(records, "era", F.col("police_district").alias("district"), day.alias("day"))
 
 
 def long_run_weekly_trend(history: DataFrame, legacy: DataFrame) -> DataFrame:
     """One smoothed weekly series per district. The older system counts only until the current one begins."""
-    counts = materialize(daily_counts(both_eras(history, legacy), by=["era"]))
+    counts = materialize(era_counts(history, legacy))
     handover = counts.agg(F.min(_in_era(CURRENT, "day"))).scalar()
     joined = counts.where((F.col("era") == CURRENT) | handover.isNull() | (F.col("day") < handover))
-    return smooth(resample_weekly(joined), "week_end", by=["district"]).drop("trailing_avg")
+    return smooth(resample_weekly(weeks_of(joined)), "week_end", by=["district"]).drop("trailing_avg")
 
 
 def overlap_check(history: DataFrame, legacy: DataFrame) -> DataFrame:
     """Both systems' counts side by side, for the period in which both were recording."""
-    counts = materialize(daily_counts(both_eras(history, legacy), by=["era"]))
+    counts = materialize(era_counts(history, legacy))
     shared = counts
     for era in (CURRENT, LEGACY):
         first, last = (counts.agg(bound(_in_era(era, "day"))).scalar() for bound in (F.min, F.max))

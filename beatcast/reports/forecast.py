@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from beatcast.functions.calendar import date_spine
@@ -41,9 +41,9 @@ def production_series(history: DataFrame) -> DataFrame:
     return drop_tail(complete_series(history), UNSETTLED_ROWS, ["district", "day"])
 
 
-def settled_series(reports: DataFrame) -> DataFrame:
-    """The series without each district's own last ten days."""
-    return drop_last_periods(complete_series(reports), UNSETTLED_ROWS, by=["district"])
+def settled_series(complete: DataFrame) -> DataFrame:
+    """The daily series of these complete reports without each district's own last ten days."""
+    return drop_last_periods(resample_daily(complete), UNSETTLED_ROWS, by=["district"])
 
 
 def forecast_days(run_date: date) -> Column:
@@ -59,19 +59,17 @@ def predict_districts(model: CountModel, days: Column) -> DataFrame:
 
 def total_forecast(model: CountModel, days: Column) -> DataFrame:
     """Per day, the sum of the districts' whole-number predictions (``forecast``) and estimates (``uncut``)."""
-    every_day = model.districts.sparkSession.range(1, numPartitions=1).select(F.explode(days).alias("day"))
-    predictions = predict_districts(model, days).unionByName(every_day, allowMissingColumns=True)
-    totals = predictions.groupBy("day").agg(F.sum("prediction").alias("forecast"), F.sum("estimate").alias("uncut"))
-    return totals.fillna(0)
+    totals = (F.sum("prediction").alias("forecast"), F.sum("estimate").alias("uncut"))
+    return _predictions_by_day(model, days).agg(*totals).fillna(0)
 
 
-def pivot_forecast(predictions: DataFrame, listed: Sequence[str]) -> DataFrame:
+def pivot_forecast(model: CountModel, days: Column, listed: Sequence[str]) -> DataFrame:
     """One row per day, with a column for each listed district, the ``unlisted`` rest and the ``total``."""
     district, prediction = F.col("district"), F.col("prediction")
-    return predictions.groupBy("day").agg(
+    return _predictions_by_day(model, days).agg(
         *(F.sum(F.when(district == name, prediction)).alias(name.lower().replace(" ", "_")) for name in listed),
-        F.sum(F.when(district.isin(*listed), 0).otherwise(prediction)).alias("unlisted"),
-        F.sum(prediction).alias("total"),
+        F.zeroifnull(F.sum(F.when(~district.isin(*listed), prediction))).alias("unlisted"),
+        F.zeroifnull(F.sum(prediction)).alias("total"),
     )
 
 
@@ -140,3 +138,9 @@ def seasonal_backtest(series: DataFrame, horizon_days: int = 12, warmup_days: in
         *((F.sum(F.col(name) * F.col("n_scored")) / F.sum("n_scored")).alias(name) for name in ("mae", "mse")),
         F.avg("total_error").alias("total_mae"),
     )
+
+
+def _predictions_by_day(model: CountModel, days: Column) -> GroupedData:
+    """One group for each of ``days``, even if the model knows no district."""
+    every_day = model.districts.sparkSession.range(1, numPartitions=1).select(F.explode(days).alias("day"))
+    return predict_districts(model, days).unionByName(every_day, allowMissingColumns=True).groupBy("day")

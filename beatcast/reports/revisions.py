@@ -1,11 +1,11 @@
 """How late reports and revisions change the published figures, from the log of deliveries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatcast.functions.calendar import DAYS_PER_WEEK, week_end
 from beatcast.operators.cleaning import is_placed
-from beatcast.operators.series import count_rows
+from beatcast.operators.series import count_rows, date_axis
 from beatcast.operators.versions import changes_by_fetch_day, first_deliveries
 from beatcast.workspace import materialize
 
@@ -35,29 +35,23 @@ def weekly_map_replay(deliveries: DataFrame) -> DataFrame:
 
     Deliveries are reduced to net changes per district, week and fetch day, and only those are replayed.
     """
-    changes = changes_by_fetch_day(
-        deliveries, district=F.col("police_district"), week_end=week_end("incident_datetime")
-    )
-    week = Window.partitionBy("district", "week_end")
-    levels = materialize(
-        changes.select(
-            "district",
-            "week_end",
-            F.col("fetch_day").alias("since"),
-            F.lead("fetch_day").over(week.orderBy("fetch_day")).alias("until"),
-            F.sum("delta").over(week.orderBy("fetch_day")).alias("n"),
-            F.sum("delta").over(week).alias("final_n"),
-        )
-    )
+    keys = {"district": F.col("police_district"), "week_end": week_end("incident_datetime")}
+    changes = materialize(changes_by_fetch_day(deliveries, **keys))
+    fetch_days = date_axis(deliveries.select(F.to_date("fetched_at").alias("day")).distinct())
+    shown = _weeks_shown(changes, fetch_days).withColumn("delta", F.lit(0))
+    week = Window.partitionBy(*keys)
+    counts = {"n": F.sum("delta").over(week.orderBy("fetch_day")), "final_n": F.sum("delta").over(week)}
+    return shown.unionByName(changes).withColumns(counts).where(F.col("delta") == 0).drop("delta")
+
+
+def _weeks_shown(changes: DataFrame, fetch_days: Column) -> DataFrame:
+    """Per fetch day and district with reports in several weeks, the week before the last of them."""
+    so_far = Window.partitionBy("district", "week_end").orderBy("since")
+    levels = changes.withColumnRenamed("fetch_day", "since").withColumn("n", F.sum("delta").over(so_far))
+    # Only the changes that fill an empty week, or that empty it again, decide which weeks have reports.
+    turns = levels.where((F.col("n") == F.col("delta")) | (F.col("n") == 0))
+    filled = turns.withColumn("until", F.lead("since").over(so_far)).where(F.col("n") > 0)
     stands = (F.col("since") <= F.col("fetch_day")) & (F.isnull("until") | (F.col("fetch_day") < F.col("until")))
-    fetch_days = deliveries.agg(F.collect_set(F.to_date("fetched_at"))).scalar()
-    occupied = levels.where(F.col("n") > 0).withColumn("fetch_day", F.explode(fetch_days)).where(stands)
-    spans = occupied.groupBy("fetch_day", "district").agg(
-        F.min("week_end").alias("first_week"), F.date_sub(F.max("week_end"), DAYS_PER_WEEK).alias("week_end")
-    )
-    shown = spans.where(F.col("week_end") >= F.col("first_week")).join(levels, ["district", "week_end"], "left")
-    return (
-        shown.groupBy("fetch_day", "district", "week_end")
-        .agg(F.max(F.when(stands, F.col("n"))).alias("n"), F.max("final_n").alias("final_n"))
-        .fillna(0)
-    )
+    occupied = filled.withColumn("fetch_day", F.explode(fetch_days)).where(stands)
+    week_before_last = F.date_sub(F.max("week_end"), DAYS_PER_WEEK)
+    return count_rows(occupied, "fetch_day", "district", week_end=week_before_last).where(F.col("n") > 1).drop("n")

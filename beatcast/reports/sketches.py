@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatcast.functions.calendar import seconds_between, week_end
-from beatcast.operators.cleaning import is_placed
+from beatcast.functions.calendar import seconds_between
 from beatcast.operators.ranking import top_rows
-from beatcast.operators.series import count_rows
+from beatcast.operators.series import count_rows, weekly_counts
 from beatcast.reports.revisions import new_reports
 from beatcast.workspace import materialize
 
 # A frequent-items sketch of this size miscounts by at most 0.022% of all rows.
 ITEMS_TRACKED = 10_000
+# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
+MERGE_GROUPS = 512
 # A HyperLogLog sketch with two to this power of registers has a standard error of 1.2%.
 REGISTER_BITS = 13
 # A quantile's rank is off by at most one part in this many.
@@ -25,8 +26,12 @@ def busiest_intersections(reports: DataFrame, k: int = 20, items_tracked: int =
     The sketch lists only what stands out from its own error. If fewer than ``k`` do, all are counted exactly.
     """
     located = reports.where(F.isnotnull("intersection"))
-    sketch = F.call_function("approx_top_k", F.col("intersection"), F.lit(k), F.lit(items_tracked))
-    summary = materialize(located.agg(sketch.alias("frequent"), F.count("*").alias("n_total")))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("intersection"), F.lit(items_tracked))
+    groups = count_rows(located.withColumn("group", F.spark_partition_id() % MERGE_GROUPS), "group", sketch=sketch)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items_tracked))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(k))
+    # Without a grouping key, an empty partition would hand on an empty sketch, which Spark cannot serialise.
+    summary = materialize(groups.groupBy(F.lit("all")).agg(frequent.alias("frequent"), F.sum("n").alias("n_total")))
     counts = summary.select(F.inline("frequent").alias("intersection", "n"))
     if len(counts.take(k)) < k:
         counts = count_rows(located, "intersection")
@@ -36,9 +41,8 @@ def busiest_intersections(reports: DataFrame, k: int = 20, items_tracked: int =
 
 def distinct_reports(deliveries: DataFrame) -> DataFrame:
     """Per district and week, the number of deliveries and an estimate of the different reports behind them."""
-    keys = (F.col("police_district").alias("district"), week_end("incident_datetime").alias("week_end"))
-    reports = F.hll_sketch_estimate(F.hll_sketch_agg("row_id", REGISTER_BITS))
-    return deliveries.where(is_placed()).groupBy(*keys).agg(F.count("*").alias("n_rows"), reports.alias("n_reports"))
+    n_reports = F.hll_sketch_estimate(F.hll_sketch_agg("row_id", REGISTER_BITS))
+    return weekly_counts(deliveries, n_reports=n_reports).withColumnRenamed("n", "n_rows")
 
 
 def delay_quantiles(deliveries: DataFrame, feed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +10,14 @@ from beatcast.operators.ranking import index_keys
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())
+    file_system, path = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
 
 
 def read_documents(spark: SparkSession, folder: str, column: str) -> DataFrame:
@@ -20,3 +26,9 @@ def read_documents(spark: SparkSession, folder: str, column: str) -> DataFrame:
     numbered = files.join(broadcast_if_small(index_keys(files, "path", "file_id")), "path")
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     return numbered.select("file_id", file_name, F.col("content").cast("string").alias(column))
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location; PySpark itself has no call that lists files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

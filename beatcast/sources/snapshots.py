@@ -13,13 +13,16 @@ from pyspark.sql.types import StructType
 
 from beatcast.functions.parsing import format_time, parse_number
 from beatcast.functions.text import null_if_missing
-from beatcast.operators.cleaning import LEGACY_NAMES, TRAINING_COLUMNS, legacy_as_reports
+from beatcast.operators.cleaning import LEGACY_NAMES, TRAINING_COLUMNS, convert_legacy, rename_legacy
 from beatcast.schemas import REPORT, REPORT_COLUMNS
 from beatcast.sources.files import read_documents
 from beatcast.sources.records import check_reports, text_record
 
 RECORD_POSITION = ("file_id", "record_no")
 
+# A file with line breaks inside its values can only be read by a single task, so none may grow large.
+RECORDS_PER_FILE = 500_000
+
 # Quotes are doubled, backslashes are plain, and neither blanks nor line breaks in a value are altered.
 CSV_DIALECT = {
     "header": True,
@@ -38,16 +41,16 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Replace the snapshot at ``path`` with CSV files that each have a header, one per task."""
+    """Replace the snapshot at ``path`` with CSV files that each have a header."""
     times = {name: format_time(F.col(name)) for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")}
-    rows.withColumns(times).write.options(**CSV_DIALECT).mode("overwrite").csv(path)
+    rows.withColumns(times).write.options(**CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE).mode("overwrite").csv(path)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: StructType = REPORT) -> DataFrame:
     """Read CSV files that all have the header of ``schema``; any other header fails the read."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
     texts = reader.schema(text_record(schema.fieldNames())).csv(path)
-    return texts.withColumns({field.name: null_if_missing(F.col(field.name)).cast(field.dataType) for field in schema})
+    return texts.withColumns({name: null_if_missing(F.col(name)).cast(schema[name].dataType) for name in schema.names})
 
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +88,15 @@ def current_records(files: DataFrame) -> DataFrame:
     return check_reports(text_records(files, REPORT_COLUMNS))
 
 
+def typed_legacy_records(files: DataFrame) -> DataFrame:
+    """The older system's records under the current names, types and case; a malformed value becomes null."""
+    records = text_records(files, list(LEGACY_NAMES)).withColumn("x", parse_number(F.col("x")))
+    return convert_legacy(rename_legacy(records))
+
+
 def legacy_records(files: DataFrame) -> DataFrame:
-    """The older system's records under the current names, with the ``reason`` to reject each, if any."""
-    reports = legacy_as_reports(text_records(files, list(LEGACY_NAMES)).withColumn("x", parse_number(F.col("x"))))
+    """The older system's records as training reports, with the ``reason`` to reject each, if any."""
+    reports = typed_legacy_records(files)
     needed = ("date", "category", "x", "pddistrict")
     unusable = (F.when(F.isnull(LEGACY_NAMES[name]), f"missing or invalid {name}") for name in needed)
     return reports.select(*RECORD_POSITION, *TRAINING_COLUMNS, F.coalesce("reason", *unusable).alias("reason"), "raw")

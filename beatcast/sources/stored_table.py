@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,20 +50,21 @@ class StoredTable:
         return max((commit.number + 1 for commit in self.commits()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows. The full copy is only filtered by the changed keys, not ranked."""
+        """The table's rows. Of the full copy, only the range in which keys have changed is shuffled."""
         commits = self.commits(before)
-        if not self.key or len(commits) <= 1:
-            return self._scan(commits).drop("commit")
-        oldest, later = self._scan(commits[:1]).drop("commit"), self._scan(commits[1:])
-        untouched = oldest.join(later.select(*self.key).distinct(), list(self.key), "left_anti")
-        return self._latest(later).unionByName(untouched)
+        if not self.key or len(commits) <= 1 or commits[0].kind != FULL:
+            return self._current(self._scan(commits), commits)
+        copy, changes = self._scan(commits[:1]).drop("commit"), self._scan(commits[1:])
+        in_range = _in_range_of(changes, self.key[0])
+        unchanged = copy.where(in_range).join(changes.select(*self.key).distinct(), list(self.key), "left_anti")
+        out_of_range = copy.where(~in_range.eqNullSafe(True))
+        return self._current(changes, commits[1:]).unionByName(unchanged).unionByName(out_of_range)
 
     def lookup(self, wanted: DataFrame, on: str, before: int | None = None) -> DataFrame:
         """The rows whose column ``on`` occurs in ``wanted``. Row groups outside its range are skipped."""
         commits = self.commits(before)
-        low, high = (wanted.agg(bound(on)).scalar() for bound in (F.min, F.max))
-        found = self._scan(commits).where(F.col(on).between(low, high)).join(wanted, on, "left_semi")
-        return self._latest(found) if self.key and len(commits) > 1 else found.drop("commit")
+        found = self._scan(commits).where(_in_range_of(wanted, on)).join(wanted.select(on).distinct(), on, "left_semi")
+        return self._current(found, commits)
 
     def replace(self, rows: DataFrame, commit: int) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -92,6 +93,13 @@ class StoredTable:
         reader = self.spark.read.schema(numbered).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits)).drop("kind")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _current(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """Of rows scanned from these commits, those that no later one of them replaces."""
+        if not self.key or len(commits) <= 1:
+            return rows.drop("commit")
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age", "commit")
+
+
+def _in_range_of(rows: DataFrame, column: str) -> Column:
+    return F.col(column).between(*(rows.agg(bound(column)).scalar() for bound in (F.min, F.max)))

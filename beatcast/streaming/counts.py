@@ -10,7 +10,7 @@ from beatcast.operators.series import daily_counts
 from beatcast.sources.stored_table import StoredTable
 from beatcast.streaming.base import StreamJob
 
-DISTRICT_DAY = ("district", "day")
+DAY_AND_DISTRICT = ("day", "district")
 
 
 class DailyCounts(StreamJob):
@@ -21,7 +21,7 @@ class DailyCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = StructType.fromDDL("district string, day date, n long, last_time timestamp_ntz")
-        self.counts = StoredTable(spark, f"{folder}/counts", schema, DISTRICT_DAY)
+        self.counts = StoredTable(spark, f"{folder}/counts", schema, DAY_AND_DISTRICT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return daily_counts(stream.where(is_placed()), last_time=F.max("incident_datetime"))
@@ -41,7 +41,7 @@ class ForecastMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: CountModel) -> None:
         super().__init__(spark, folder)
         schema = StructType.fromDDL("district string, day date, actual long, prediction long, excess long")
-        self.comparison = StoredTable(spark, f"{folder}/comparison", schema, DISTRICT_DAY)
+        self.comparison = StoredTable(spark, f"{folder}/comparison", schema, DAY_AND_DISTRICT)
         self.model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:

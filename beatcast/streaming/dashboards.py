@@ -5,7 +5,6 @@ current version instead, and carry a small summary forward by what each batch re
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +55,7 @@ class LiveReport(StreamJob):
 
     def _recount(self, revisions: DataFrame, number: int) -> DataFrame:
         """The number of current versions per tracked value."""
-        keys: Sequence[str] = list(self.tracked())
+        keys = list(self.tracked())
         counts = StoredTable(self.spark, f"{self.folder}/counts", subset(self.version_schema, keys).add("n", "long"))
         changes = net_changes(revisions, keys).withColumnRenamed("delta", "n")
         updated = sum_counts(changes.unionByName(counts.read(before=number)), *keys)
@@ -81,7 +80,7 @@ class WeeklyMap(LiveReport):
     input_columns = (*VERSION_COLUMNS, "incident_datetime", "police_district")
 
     def tracked(self) -> dict[str, Column]:
-        return {"district": F.col("police_district"), "day": week_end("incident_datetime")}
+        return {"district": F.col("police_district"), "week_end": week_end("incident_datetime")}
 
     def report(self, revisions: DataFrame, number: int) -> DataFrame:
         return dashboard.settled_week(self._recount(revisions, number))
@@ -116,6 +115,7 @@ class LatestReports(LiveReport):
         contenders = listed.unionByName(revisions.drop("previous"))
         if not disturbed.isEmpty():
             refills = self.versions.read(before=number + 1).join(disturbed, "police_district", "left_semi")
-            contenders = contenders.join(disturbed, "police_district", "left_anti").unionByName(refills.drop("previous"))
+            undisturbed = contenders.join(disturbed, "police_district", "left_anti")
+            contenders = undisturbed.unionByName(refills.drop("previous"))
         ranked = newest_by_district(lists.replace(newest_by_district(contenders), number))
         return ranked.select(F.col("police_district").alias("district"), "place", "row_id", *self.shown_columns)

@@ -72,7 +72,7 @@ class PageIngest(StreamJob):
         accepted = StructType([*position, *subset(DELIVERY, ["row_id", *SUMMARY_COLUMNS])])
         rejected = StructType([*position, *StructType.fromDDL("reason string, raw string")])
         self.reports = StoredTable(spark, f"{folder}/reports", accepted, ["row_id"])
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, ["page_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return checked_records(parse_pages(stream, ["row_id", *SUMMARY_COLUMNS]))

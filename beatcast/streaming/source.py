@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatcast.sources.files import find_paths
+from beatcast.sources.files import find_paths, is_folder
 from beatcast.sources.sinks import COMPLETION_MARKER, write_dataset
 from beatcast.sources.tables import read_table, table_path
 
@@ -26,7 +26,7 @@ def stream_table(
     file in parts; such a table is cut into several files under ``staging_dir``, once.
     """
     rows, path = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
-    if not find_paths(spark, f"{path}/*"):
+    if not is_folder(spark, path):
         path = staging_dir
         if not find_paths(spark, f"{path}/{COMPLETION_MARKER}"):
             write_dataset(rows, path, maxRecordsPerFile=ceil(rows.count() / batches))
