@@ -31,9 +31,11 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", dest="data_dir", help="folder of input tables")
-        command.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
+        command.add_argument("--result", help="write the result to RESULT/JOB instead of showing its first rows")
         if "output_dir" in takes:
             command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")
+        if "files_dir" in takes:
+            source.add_argument("--files", dest="files_dir", help="folder of raw files")
         if "run_date" in takes:
             command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
         if "seed" in takes:
@@ -60,6 +62,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = {name: value for name, value in vars(options).items() if name in inspect.signature(job).parameters}
     result = job(build_session(), **arguments)
     if options.result:
-        write_dataset(result, options.result)
+        write_dataset(result, f"{options.result}/{options.job}")
     else:
         result.show()

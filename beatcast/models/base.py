@@ -9,6 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from beatcast.models.blocks import TrainingSet
+from beatcast.models.splits import split_rows
 
 
 @dataclass(eq=False)
@@ -28,13 +29,17 @@ class CountRegressor(Estimator):
     def __post_init__(self) -> None:
         super().__init__()
 
+    def fit_packed(self, training: TrainingSet) -> CountModel:
+        """Fit on all training rows of a set that several fits share; test rows stay unseen."""
+        return self.fit(split_rows(training.rows())[0])
+
 
 class TunableRegressor(CountRegressor):
     """A regressor that can score a whole grid of settings, on all folds, in shared passes over the data."""
 
     @abstractmethod
     def fit_packed(self, training: TrainingSet) -> CountModel:
-        """Fit scaling and model on all training rows; test rows stay unseen."""
+        """Fit scaling and model on all training rows, straight from their packed form."""
 
     @classmethod
     @abstractmethod

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatcast.functions.calendar import calendar_parts
-from beatcast.operators.joins import broadcast_if_small
+from beatcast.operators.distribution import broadcast_if_small
 from beatcast.operators.ranking import index_keys
 
 SEASONAL_PARTS = ("month", "day_of_month")

@@ -29,6 +29,12 @@ def assign_folds(
     return drawn.withColumn("fold", fold.cast("int")).drop("draw")
 
 
+def hold_out_latest(rows: DataFrame, days: int) -> DataFrame:
+    """Add ``fold`` so that the series' last ``days`` dates are the test rows, as they would be for a forecast."""
+    is_ahead = F.col("day") > rows.agg(F.date_sub(F.max("day"), days)).scalar()
+    return rows.withColumn("fold", F.when(is_ahead, TEST).otherwise(0))
+
+
 def is_fitting[Folds](fold: Folds, held_out: Folds | int) -> Folds:
     """Whether a fit learns from rows of this fold; no fit sees test rows. Works on columns and arrays."""
     return (fold != TEST) & (fold != held_out)

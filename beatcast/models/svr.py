@@ -21,7 +21,7 @@ from beatcast.models.errors import ERROR_SUMS, ErrorSums
 from beatcast.models.kernels import GaussianMap, PolynomialMap
 from beatcast.models.scaling import Scaling
 from beatcast.models.splits import TEST
-from beatcast.models.svr_training import Problem, coefficients_of, train
+from beatcast.models.svr_training import Cells, Problem, coefficients_of, train
 from beatcast.workspace import materialize
 
 KERNELS = ("poly", "rbf")
@@ -111,9 +111,10 @@ def _score(
     """A task's errors for every problem, under the numbers of all the candidates that it stands for."""
     n_candidates = 1 + max(map(max, candidates))
     for batch in in_blocks(batches):
-        block = Block.of(batch)
-        sums = {problem.held_out: ErrorSums(n_candidates, problem.held_out) for problem in problems}
-        for problem, numbers, coefficients in zip(problems, candidates, coefficients_of(batch, problems)):
-            rows = block.where(block.scored(problem.held_out))
-            sums[problem.held_out].add(numbers, problem.estimate(coefficients, rows)[:, None], rows)
-        yield from (of_fold.to_batch() for of_fold in sums.values())
+        block, fitted = Block.of(batch), coefficients_of(batch, problems)
+        for held_out in {problem.held_out for problem in problems}:
+            cells, sums = Cells(block.where(block.scored(held_out))), ErrorSums(n_candidates, held_out)
+            for problem, numbers, coefficients in zip(problems, candidates, fitted):
+                if problem.held_out == held_out:
+                    sums.add(numbers, problem.estimate(coefficients, cells)[:, None], cells.rows)
+            yield sums.to_batch()

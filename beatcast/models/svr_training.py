@@ -27,9 +27,6 @@ STEP_LENGTH = 1.8
 # The typical error of a district that is fitted perfectly, which keeps its weights finite.
 LEAST_ERROR = 0.05
 
-# Few enough districts for a step's arrays to stay in the processor's cache.
-DISTRICTS_FITTED_AT_ONCE = 16
-
 
 @dataclass(frozen=True)
 class Problem:
@@ -54,10 +51,31 @@ class Problem:
         shared, own = self.features.loadings(sizes)
         return Loadings(np.column_stack([shared, np.ones(len(sizes))]), np.column_stack([own, np.zeros(len(sizes))]))
 
-    def estimate(self, coefficients: np.ndarray, rows: Block) -> np.ndarray:
-        """The estimates for a block's rows, from one row of coefficients per district."""
-        days, slot = np.unique(rows.day, return_inverse=True)
-        return (coefficients @ self.basis(days).T)[rows.owner, slot]
+    def estimate(self, coefficients: np.ndarray, cells: "Cells") -> np.ndarray:
+        """The estimates for some rows, from one row of coefficients per district."""
+        return cells.of_table(coefficients @ self.basis(cells.days).T)
+
+
+class Cells:
+    """Some of a block's rows as cells of a district-by-day table. The rows of two eras can share a cell."""
+
+    def __init__(self, rows: Block) -> None:
+        self.rows, self.sizes = rows, rows.sizes()
+        self.days, slot = np.unique(rows.day, return_inverse=True)
+        self.position = rows.owner * len(self.days) + slot
+
+    def of_table(self, table: np.ndarray) -> np.ndarray:
+        """Each row's value in a table."""
+        return table.take(self.position)
+
+    def to_table(self, values: np.ndarray) -> np.ndarray:
+        """The rows' values, summed by cell."""
+        shape = (len(self.sizes), len(self.days))
+        return np.bincount(self.position, values, shape[0] * shape[1]).reshape(shape)
+
+    def district_means(self, values: np.ndarray) -> np.ndarray:
+        """The mean of each district's values, or 0."""
+        return np.bincount(self.rows.owner, values, len(self.sizes)) / np.maximum(self.sizes, 1)
 
 
 def train(packed: DataFrame, problems: Sequence[Problem]) -> tuple[DataFrame, list[np.ndarray]]:
@@ -98,74 +116,62 @@ def _advance(
     problems: Sequence[Problem], shared: list[np.ndarray] | None, smoothing: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One pass. A block's first row carries the block's part of the shared ``equations``."""
-    for batch in in_blocks(batches, DISTRICTS_FITTED_AT_ONCE):
+    for batch in in_blocks(batches):
         block = Block.of(batch)
-        grids = {fit: _Grid(block.where(block.fitting(fit))) for fit in {problem.held_out for problem in problems}}
+        cells = {fit: Cells(block.where(block.fitting(fit))) for fit in {problem.held_out for problem in problems}}
         before = coefficients_of(batch, problems) if shared else None
         coefficients, equations = [], []
         for number, problem in enumerate(problems):
-            fit = _BlockFit(problem, grids[problem.held_out])
-            fitted = fit.refine(before[number], shared[number], smoothing) if shared else fit.district_means()
-            coefficients.append(fitted)
-            equations.append(fit.shared_equations(fitted, smoothing))
+            fit = _BlockFit(problem, cells[problem.held_out], smoothing)
+            coefficients.append(fit.refine(before[number], shared[number]) if shared else fit.start())
+            equations.append(fit.shared_equations(coefficients[-1]))
         carried = [np.concatenate(equations, axis=None), *[None] * (len(batch) - 1)]
         updated = (pa.array(rows, pa.list_(pa.float64())) for rows in (list(np.hstack(coefficients)), carried))
         yield pa.record_batch([batch["district"], batch["series"], *updated], names=batch.schema.names)
 
 
-class _Grid:
-    """A block's fitting rows as cells of a district-by-day table."""
-
-    def __init__(self, rows: Block) -> None:
-        self.rows, self.sizes = rows, rows.sizes()
-        self.days, slot = np.unique(rows.day, return_inverse=True)
-        self.cell = rows.owner * len(self.days) + slot
-
-    def table(self, values: np.ndarray) -> np.ndarray:
-        shape = (len(self.sizes), len(self.days))
-        return np.bincount(self.cell, values, shape[0] * shape[1]).reshape(shape)
-
-    def means(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows.owner, values, len(self.sizes)) / np.maximum(self.sizes, 1)
-
-
 class _BlockFit:
-    """One problem on one block. The first axis of every array runs over the districts."""
-
-    def __init__(self, problem: Problem, grid: _Grid) -> None:
-        self.problem, self.grid = problem, grid
-        self.basis = problem.basis(grid.days)
-        self.shared, self.own = problem.loadings(grid.sizes)
-
-    def district_means(self) -> np.ndarray:
-        """Coefficients to start from."""
-        return np.outer(self.grid.means(self.grid.rows.n), np.eye(self.problem.size)[-1])
-
-    def refine(self, coefficients: np.ndarray, shared_weights: np.ndarray, smoothing: float) -> np.ndarray:
+    """One problem on one block. The first axis of every argument and result runs over the districts."""
+
+    def __init__(self, problem: Problem, cells: Cells, smoothing: float) -> None:
+        self.problem, self.cells, self.smoothing = problem, cells, smoothing
+        self.shared, self.own = problem.loadings(cells.sizes)
+        self.basis = np.ascontiguousarray(problem.basis(cells.days).T)
+        # With the products of all pairs of basis functions, one multiplication gives every district's Gram matrix.
+        first, second = np.triu_indices(problem.size)
+        self.products = self.basis[first] * self.basis[second]
+        self.pair = np.empty((problem.size, problem.size), dtype=int)
+        self.pair[first, second] = self.pair[second, first] = np.arange(len(first))
+
+    def start(self) -> np.ndarray:
+        """Coefficients that estimate each district by its mean."""
+        return np.outer(self.cells.district_means(self.cells.rows.n), np.eye(self.problem.size)[-1])
+
+    def refine(self, coefficients: np.ndarray, shared_weights: np.ndarray) -> np.ndarray:
         """Improve every district's own weights while the shared ones stay as they are."""
         common = self.shared * shared_weights
         for step in range(STEPS_PER_PASS):
-            gram, moment = self._bound(coefficients, smoothing)
+            gram, moment = self._bound(coefficients)
             minimum = common + self._own_response(gram, moment - gram @ common[..., None])[..., 0]
             # The first step takes up the new shared weights, which must not be overshot.
             coefficients = _step(coefficients, minimum) if step else minimum
         return coefficients
 
-    def shared_equations(self, coefficients: np.ndarray, smoothing: float) -> np.ndarray:
-        """The normal equations of the shared weights, once the districts' own have been eliminated."""
-        gram, moment = self._bound(coefficients, smoothing)
+    def shared_equations(self, coefficients: np.ndarray) -> np.ndarray:
+        """The block's normal equations of the shared weights, once the districts' own have been eliminated."""
+        gram, moment = self._bound(coefficients)
         sides = np.concatenate([gram * self.shared[:, None, :], moment], axis=2)
         return (self.shared[..., None] * (sides - gram @ self._own_response(gram, sides))).sum(axis=0)
 
-    def _bound(self, coefficients: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    def _bound(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The squared-error bound. Up to a constant, the loss is the mean distance to the tube's two edges."""
-        n, epsilon, half_c = self.grid.rows.n, self.problem.epsilon, self.problem.c / 2
-        residual = n - (coefficients @ self.basis.T).ravel()[self.grid.cell]
-        width = np.repeat(smoothing * (self.grid.means(np.abs(residual)) + LEAST_ERROR), self.grid.sizes)
+        cells, n, epsilon, half_c = self.cells, self.cells.rows.n, self.problem.epsilon, self.problem.c / 2
+        residual = n - cells.of_table(coefficients @ self.basis)
+        width = np.repeat(self.smoothing * (cells.district_means(np.abs(residual)) + LEAST_ERROR), cells.sizes)
         lower = half_c / np.maximum(np.abs(residual - epsilon), width)
         upper = half_c / np.maximum(np.abs(residual + epsilon), width)
-        gram = (self.grid.table(lower + upper)[:, None, :] * self.basis.T) @ self.basis
-        moment = self.grid.table(lower * (n - epsilon) + upper * (n + epsilon)) @ self.basis
+        gram = (cells.to_table(lower + upper) @ self.products.T).take(self.pair, axis=1)
+        moment = cells.to_table(lower * (n - epsilon) + upper * (n + epsilon)) @ self.basis.T
         return gram, moment[..., None]
 
     def _own_response(self, gram: np.ndarray, moments: np.ndarray) -> np.ndarray:

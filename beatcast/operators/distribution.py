@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Choosing how rows reach the tasks, from the size that they turn out to have."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +15,9 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     """
     stored = materialize(lookup)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits for heavy per-row work. A large input is left as it is."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned

@@ -42,16 +42,14 @@ class _Edge:
 def newest_rows(reports: DataFrame, n: int, ranked_surplus: int = RANKED_SURPLUS) -> DataFrame:
     """The ``n`` newest reports with their ``place``. Older row groups are skipped rather than ranked."""
     if edge := _find_edge(reports, F.lit(n), ranked_surplus):
-        reports = reports.where(edge.is_newer() | edge.holds())
+        reports = _up_to(edge, reports)
     return top_rows(reports, n, [F.desc("incident_date"), F.desc("row_id")])
 
 
 def newest_share(reports: DataFrame, share: Fraction) -> DataFrame:
     """The newest ``share`` of all reports, rounded down, in no particular order. Its rows are never shuffled."""
     edge = _find_edge(reports, F.expr(f"sum(n) over () * {share.numerator} div {share.denominator}"))
-    if edge is None:
-        return reports.limit(0)
-    return reports.where(edge.is_newer()).unionByName(_repeat_first(reports.where(edge.holds()), edge.wanted))
+    return _up_to(edge, reports) if edge else reports.limit(0)
 
 
 def _find_edge(reports: DataFrame, wanted: Column, max_rows: int = 0) -> _Edge | None:
@@ -74,7 +72,11 @@ def _last_bucket(reports: DataFrame, bucket: Column, wanted: Column) -> Row | No
     return sizes.withColumn("wanted", wanted - newer).where(F.col("wanted").between(1, F.col("n"))).first()
 
 
-def _repeat_first(copies: DataFrame, times: int) -> DataFrame:
-    """``times`` of the identical rows. A plain ``limit`` would pass them all through one task."""
-    original = copies.limit(1).select(F.struct("*")).scalar()
-    return copies.sparkSession.range(times).select(original.alias("row")).select("row.*")
+def _up_to(edge: _Edge, reports: DataFrame) -> DataFrame:
+    """Exactly the window's rows if its edge is a single id, and otherwise the rest of the edge too."""
+    if edge.low < edge.high:
+        return reports.where(edge.is_newer() | edge.holds())
+    # One copy is repeated, because a limit would pass all the wanted ones through a single task.
+    original = reports.where(edge.holds()).limit(1).select(F.struct("*")).scalar()
+    copies = reports.sparkSession.range(edge.wanted).select(original.alias("row")).select("row.*")
+    return reports.where(edge.is_newer()).unionByName(copies)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatcast.operators.ranking import first_per_key, latest_per_key
+from beatcast.operators.ranking import drop_copies, first_per_key, latest_per_key
 
 # Of two deliveries of one report, the newer is the one that is higher in these columns.
 DELIVERY_ORDER = ("fetched_at", "delivery_id")
@@ -16,7 +16,7 @@ def current_reports(history: DataFrame, feed: DataFrame, keep: Column) -> DataFr
 
     The history's repeats are copies, so it is filtered before it is shuffled to remove them.
     """
-    frozen = history.where(keep).dropDuplicates(["row_id"]).join(feed, "row_id", "left_anti")
+    frozen = drop_copies(history.where(keep), "row_id").join(feed, "row_id", "left_anti")
     return frozen.unionByName(feed.where(keep))
 
 

@@ -1,4 +1,7 @@
-"""Loading raw portal responses, CSV snapshots and outlines, and keeping stored tables up to date."""
+"""Loading raw portal responses, CSV snapshots and outlines, and keeping stored tables up to date.
+
+A load that is given ``files_dir`` reads the raw files in that folder instead of the table that holds them.
+"""
 
 import logging
 
@@ -6,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatcast.operators import cleaning
+from beatcast.operators.distribution import use_all_cores
 from beatcast.operators.merging import classify_reports, refreshed_days
+from beatcast.operators.ranking import drop_copies
 from beatcast.operators.series import daily_counts, fill_gaps
 from beatcast.reports import dashboard, eras
 from beatcast.sources import boundaries, pages, snapshots
@@ -31,13 +36,16 @@ def portal_live_scan(
     scanned = scan_portal(spark, portal or RecordedPortal(read_table(spark, data_dir, "portal_pages")), folder)
     if n_missing := write_dataset(scanned.missing, f"{folder}/missing_pages").count():
         logger.warning("%d pages could not be fetched; see %s/missing_pages", n_missing, folder)
-    return pages.load_pages(scanned.responses, f"{folder}/page_reports").accepted
+    return pages.store_records(pages.parse_pages(scanned.responses), f"{folder}/page_reports").accepted
 
 
-def portal_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def portal_page_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Turn the portal's raw responses into a typed report table, quarantining bad pages and records."""
+    responses = pages.read_page_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "portal_pages")
     path = f"{output_folder(spark, output_dir, 'page_ingest')}/page_reports"
-    return pages.load_pages(read_table(spark, data_dir, "portal_pages"), path).accepted
+    return pages.store_records(pages.drop_superseded(pages.parse_pages(responses)), path).accepted
 
 
 def pages_to_daily_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,27 +61,32 @@ def pages_to_daily_trend(spark: SparkSession, data_dir: str, output_dir: str | N
 def snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Freeze the history as CSV files, and return it as read back from them."""
     path = f"{output_folder(spark, output_dir, 'export')}/snapshot"
-    snapshots.write_snapshot(read_table(spark, data_dir, "incident_history"), path)
+    snapshots.write_snapshot(use_all_cores(read_table(spark, data_dir, "incident_history")), path)
     return snapshots.read_snapshot(spark, path)
 
 
-def snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshot_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Load CSV snapshots with differing headers into one typed table, quarantining bad records."""
-    records = snapshots.current_records(_snapshot_files(spark, data_dir, eras.CURRENT))
+    records = snapshots.current_records(_snapshot_files(spark, data_dir, eras.CURRENT, files_dir))
     path = f"{output_folder(spark, output_dir, 'snapshot_load')}/snapshot_reports"
     return write_with_quarantine(records, path, snapshots.RECORD_POSITION).accepted
 
 
-def legacy_snapshot_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def legacy_snapshot_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """Load the older system's CSV snapshots under the current schema, quarantining unusable records."""
-    records = snapshots.legacy_records(_snapshot_files(spark, data_dir, eras.LEGACY))
+    records = snapshots.legacy_records(_snapshot_files(spark, data_dir, eras.LEGACY, files_dir))
     path = f"{output_folder(spark, output_dir, 'snapshot_load')}/legacy_reports"
     return write_with_quarantine(records, path, snapshots.RECORD_POSITION).accepted
 
 
 def snapshots_to_training_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both eras' daily series straight from CSV snapshots; ``record_counts`` tells what was dropped."""
-    tally = materialize(eras.tally_snapshots(read_table(spark, data_dir, "snapshot_files")))
+    current, legacy = (_snapshot_files(spark, data_dir, era) for era in (eras.CURRENT, eras.LEGACY))
+    tally = materialize(eras.tally_snapshots(current, legacy))
     folder, kept = output_folder(spark, output_dir, "training_series"), F.isnotnull("day")
     sides = {"n_kept": kept, "n_dropped": ~kept}
     totals = (F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for name, side in sides.items())
@@ -89,9 +102,15 @@ def harmonize_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
     return cleaning.harmonize_legacy(records)
 
 
-def boundary_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boundary_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
     """GeoJSON files as a table of features; ``boundary_problems`` lists bad documents and missing ids."""
-    parsed = boundaries.parse_boundaries(read_table(spark, data_dir, "boundary_files"))
+    if files_dir:
+        files = boundaries.read_boundary_files(spark, files_dir)
+    else:
+        files = read_table(spark, data_dir, "boundary_files")
+    parsed = boundaries.parse_boundaries(files)
     write_dataset(boundaries.problems_of(parsed), f"{output_folder(spark, output_dir, 'boundaries')}/boundary_problems")
     return boundaries.features_of(parsed)
 
@@ -103,7 +122,7 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     Only the feed's reports are written, and merging the same feed again changes none of them.
     """
     history, feed = read_tables(spark, data_dir, "incident_history", "incident_feed")
-    frozen = history.dropDuplicates(["row_id"]).withColumn("outcome", F.lit("kept"))
+    frozen = drop_copies(history, "row_id").withColumn("outcome", F.lit("kept"))
     table = StoredTable(spark, f"{output_folder(spark, output_dir, 'upsert')}/history", frozen.schema, ["row_id"])
     if not table.commits():
         table.replace(frozen, 0)
@@ -124,5 +143,7 @@ def daily_counts_overwrite(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read().where(F.isnotnull("district"))
 
 
-def _snapshot_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    return read_table(spark, data_dir, "snapshot_files").where(F.col("dataset") == dataset)
+def _snapshot_files(spark: SparkSession, data_dir: str, dataset: str, files_dir: str | None = None) -> DataFrame:
+    if files_dir:
+        return snapshots.read_snapshot_files(spark, files_dir)
+    return use_all_cores(read_table(spark, data_dir, "snapshot_files").where(F.col("dataset") == dataset))

@@ -21,19 +21,20 @@ from beatcast.models.search import (
     param_grid,
     validation_curve,
 )
-from beatcast.models.splits import SEED, assign_folds
+from beatcast.models.seasonal import SeasonalRegressor
+from beatcast.models.splits import SEED, assign_folds, hold_out_latest
 from beatcast.models.storage import save_model
 from beatcast.models.svr import KERNELS, SvrRegressor
 from beatcast.models.tree import TreeRegressor
-from beatcast.operators.cleaning import LEGACY_NAMES
+from beatcast.operators.cleaning import LEGACY_NAMES, drop_incomplete
 from beatcast.operators.ranking import place
 from beatcast.operators.series import stack
 from beatcast.plans.inputs import history_training_set
 from beatcast.reports import eras
-from beatcast.reports.forecast import SERIES_INPUTS
+from beatcast.reports.forecast import SERIES_INPUTS, settled_series
 from beatcast.sources.sinks import write_dataset
-from beatcast.sources.tables import read_required
-from beatcast.workspace import map_concurrently, output_folder
+from beatcast.sources.tables import read_required, read_table
+from beatcast.workspace import map_concurrently, materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,12 @@ KNN_GRID = param_grid(NeighborsRegressor(), k=range(1, 21), p=(MANHATTAN, EUCLID
 SVR_GRID = param_grid(SvrRegressor(), kernel=KERNELS, c=[100], coef0=[3], degree=[3])
 WIDE_SVR_GRID = param_grid(SvrRegressor(), kernel=KERNELS, c=(1, 50, 100), coef0=(2, 3, 4, 5), degree=(2, 3, 4))
 FAMILIES = {"tree": TREE_GRID, "knn": KNN_GRID, "svr": SVR_GRID}
+FORECASTERS = {
+    "seasonal": SeasonalRegressor(),
+    "tree": TreeRegressor(max_depth=10, min_split=4),
+    "knn": NeighborsRegressor(k=20),
+    "svr": SvrRegressor(),
+}
 
 
 def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
@@ -75,6 +82,18 @@ def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_dataset(comparison, f"{folder}/comparison")
 
 
+def forecast_model_comparison(spark: SparkSession, data_dir: str, days_ahead: int = 12) -> DataFrame:
+    """Rank the model families by how well they forecast the last settled days from everything before them.
+
+    A random split only measures how well a model fills gaps between known days, which flatters some of them.
+    """
+    series = materialize(settled_series(drop_incomplete(read_table(spark, data_dir, "incident_history"))))
+    training = TrainingSet.of(hold_out_latest(series, days_ahead), folds=())
+    models = map_concurrently(spark, lambda regressor: regressor.fit_packed(training), FORECASTERS.values())
+    errors = stack("family", {name: holdout_errors(model, training) for name, model in zip(FORECASTERS, models)})
+    return errors.withColumn("place", place("test_mae", "family"))
+
+
 def tree_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate and rank 60 tree settings; writes the scores of every fold."""
     return _rank_candidates(spark, data_dir, output_dir, TREE_GRID)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatcast.operators.cleaning import is_placed
-from beatcast.operators.joins import broadcast_if_small
+from beatcast.operators.distribution import broadcast_if_small
 from beatcast.operators.ranking import nth_latest, top_rows_per_key
 from beatcast.operators.series import count_rows, resample_weekly
 from beatcast.operators.versions import current_reports

@@ -50,10 +50,10 @@ def selection_series(stacked: DataFrame) -> DataFrame:
     return drop_tail(stacked, UNSETTLED_ROWS, SERIES_KEY)
 
 
-def tally_snapshots(files: DataFrame) -> DataFrame:
+def tally_snapshots(current_files: DataFrame, legacy_files: DataFrame) -> DataFrame:
     """The records of CSV snapshots per era, district and day. Unusable ones count under a null day."""
-    current = type_reports(text_records(files.where(F.col("dataset") == CURRENT), SERIES_INPUTS))
-    records = stack("era", {CURRENT: current, LEGACY: typed_legacy_records(files.where(F.col("dataset") == LEGACY))})
+    current = type_reports(text_records(current_files, SERIES_INPUTS))
+    records = stack("era", {CURRENT: current, LEGACY: typed_legacy_records(legacy_files)})
     day = F.when(F.isnull("reason") & is_complete(), F.to_date("incident_datetime"))
     return count_rows(records, "era", F.col("police_district").alias("district"), day.alias("day"))
 

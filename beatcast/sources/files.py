@@ -4,7 +4,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatcast.operators.joins import broadcast_if_small
+from beatcast.operators.distribution import broadcast_if_small
 from beatcast.operators.ranking import index_keys
 
 

@@ -68,9 +68,9 @@ def checked_records(parsed: DataFrame) -> DataFrame:
     return check_reports(records).withColumn("raw", raw).drop("body", "record")
 
 
-def load_pages(pages: DataFrame, path: str) -> Loaded:
-    """Store the records of the current responses at ``path``, and quarantine what is malformed."""
-    return write_with_quarantine(checked_records(drop_superseded(parse_pages(pages))), path, RECORD_POSITION)
+def store_records(parsed: DataFrame, path: str) -> Loaded:
+    """Store the records of parsed responses at ``path``, and quarantine what is malformed."""
+    return write_with_quarantine(checked_records(parsed), path, RECORD_POSITION)
 
 
 def tally_days(pages: DataFrame) -> DataFrame:

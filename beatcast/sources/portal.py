@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatcast.operators.joins import broadcast_if_small
-from beatcast.operators.ranking import first_per_key
+from beatcast.operators.distribution import broadcast_if_small
+from beatcast.operators.ranking import top_rows_per_key
 from beatcast.schemas import PORTAL_PAGE
 from beatcast.sources.pages import RECORDS_PER_PAGE, page_records
 from beatcast.sources.records import text_record
@@ -37,8 +37,8 @@ class Portal(Protocol):
     def plan(self, spark: SparkSession) -> Sequence[DataFrame]:
         """The ``scan_id`` and ``page_offset`` of all pages, in the portions after which progress is stored."""
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """At most one response per request, whose ``page_id`` exceeds the request's ``last_page_id``."""
+    def fetch(self, requests: DataFrame, pass_number: int) -> DataFrame:
+        """At most one response per request. Passes are numbered from 0, across portions and restarts."""
 
 
 class Scan(NamedTuple):
@@ -55,19 +55,18 @@ def scan_portal(spark: SparkSession, portal: Portal, folder: str, max_attempts:
     portions = portal.plan(spark)
     for planned in portions:
         for attempt in range(max_attempts):
-            requests = broadcast_if_small(_outstanding(planned, log.read()))
+            requests, pass_number = _outstanding(planned, log.read()), log.next_commit()
             if requests.isEmpty():
                 break
             if attempt:
                 sleep(portal.retry_pause_seconds * 2 ** (attempt - 1))
-            log.update(portal.fetch(requests).withColumn("is_good", is_good), log.next_commit())
+            log.update(portal.fetch(requests, pass_number).withColumn("is_good", is_good), pass_number)
     responses = log.read()
     return Scan(responses, _outstanding(reduce(DataFrame.unionByName, portions), responses).select(*PAGE))
 
 
 def _outstanding(planned: DataFrame, responses: DataFrame) -> DataFrame:
-    so_far = responses.groupBy(*PAGE).agg(F.bool_or("is_good").alias("is_done"), F.max("page_id").alias("last_page_id"))
-    return planned.join(so_far, PAGE, "left").where(~F.col("is_done").eqNullSafe(True)).drop("is_done")
+    return planned.join(responses.where("is_good"), PAGE, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -90,7 +89,8 @@ class RecordedPortal:
         expected = stretches.repartition("scan_id", "start").select("scan_id", F.explode(offsets))
         return [materialize(self.recorded.select(*PAGE).union(expected).distinct())]
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """The next recorded response to each request."""
-        is_unused = F.isnull("last_page_id") | (F.col("page_id") > F.col("last_page_id"))
-        return first_per_key(self.recorded.join(requests, PAGE).where(is_unused), PAGE, ["page_id"])
+    def fetch(self, requests: DataFrame, pass_number: int) -> DataFrame:
+        """The next recorded response to each request. They are chosen by id, so their bodies are not ranked."""
+        numbered = top_rows_per_key(self.recorded.select(*PAGE, "page_id"), pass_number + 1, PAGE, ["page_id"])
+        due = numbered.where(F.col("place") > pass_number).join(requests, PAGE, "left_semi").select("page_id")
+        return self.recorded.join(broadcast_if_small(due), "page_id")

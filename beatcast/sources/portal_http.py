@@ -20,8 +20,8 @@ TIMEOUT_SECONDS = 60
 # Client errors that another attempt can get past. Any other one, such as a refused token, fails the scan.
 PASSING_CLIENT_ERRORS = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
-# A response's id is its offset, plus this much for every earlier response to the same page.
-IDS_PER_ATTEMPT = 2**48
+# A response's id is its offset plus this much for every earlier pass, so that later responses have higher ids.
+IDS_PER_PASS = 2**40
 
 _RESPONSES = "page_id long, scan_id long, page_offset long, fetched_at timestamp_ntz, body string"
 
@@ -64,9 +64,9 @@ class HttpPortal:
         starts = range(0, max(wanted, 1), stride)
         return [spark.range(start, min(start + stride, wanted), self.page_size).select(*columns) for start in starts]
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, pass_number: int) -> DataFrame:
         """One response per request. Its body is null if the connection or the server failed."""
-        page_id = F.coalesce(F.col("last_page_id") + IDS_PER_ATTEMPT, "page_offset")
+        page_id = F.col("page_offset") + pass_number * IDS_PER_PASS
         numbered = requests.select(page_id.alias("page_id"), "scan_id", "page_offset", "page_limit")
         return numbered.repartition(self.connections).mapInArrow(self._download, _RESPONSES)
 

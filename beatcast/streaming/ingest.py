@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatcast.operators.merging import newer_versions
+from beatcast.operators.ranking import drop_copies
 from beatcast.operators.versions import DELIVERY_ORDER
 from beatcast.schemas import DELIVERY, REPORT_COLUMNS, subset
 from beatcast.sources.pages import RECORD_POSITION, checked_records, parse_pages
@@ -30,7 +31,7 @@ class DeliveryArchive(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         resent = self.archive.lookup(batch, "delivery_id", before=number)
-        new = batch.dropDuplicates(["delivery_id"]).join(resent, "delivery_id", "left_anti")
+        new = drop_copies(batch, "delivery_id").join(resent, "delivery_id", "left_anti")
         self.archive.update(new.withColumn("fetch_day", F.to_date("fetched_at")), number)
 
     def result(self) -> DataFrame:

@@ -12,9 +12,9 @@ from tests.comparing import rows_of
 def test_a_model_saved_by_one_command_is_used_by_the_next(spark, sample_dir, empty_dir, tmp_path, capsys):
     cli.main(["production_model", "--input", sample_dir, "--output", str(tmp_path)])
     assert "n_samples" in capsys.readouterr().out
-    options = ["--model", f"{tmp_path}/model", "--run-date", "2025-03-11", "--result", f"{tmp_path}/forecast"]
+    options = ["--model", f"{tmp_path}/model", "--run-date", "2025-03-11", "--result", str(tmp_path)]
     cli.main(["district_forecast", "--input", empty_dir, *options])
-    days = rows_of(spark.read.parquet(f"{tmp_path}/forecast").select("day").distinct())
+    days = rows_of(spark.read.parquet(f"{tmp_path}/district_forecast").select("day").distinct())
     assert days == [(day,) for day in days_from("2025-03-01", 12)]
 
 
@@ -34,6 +34,22 @@ def test_a_scan_gets_its_address_token_and_limit(spark, tmp_path, monkeypatch):
     assert [(portal.url, portal.token, portal.limit) for portal in portals] == [(options[1], "not-a-real-token", 15000)]
 
 
+@pytest.mark.parametrize(
+    ("job", "name", "text"),
+    [
+        ("portal_page_ingest", "scan-1_offset-0_page-1.json", '[{"row_id": "1", "police_district": "North"}]'),
+        ("snapshot_load", "a.csv", "police_district,row_id\nNorth,1\n"),
+        ("legacy_snapshot_load", "a.csv", "date,pddistrict,category,x\n2021-01-01T00:00:00.000,NORTH,THEFT,1\n"),
+        ("boundary_features", "a.geojson", '{"features": [{"properties": {"DISTRICT": "North"}}]}'),
+    ],
+)
+def test_loads_read_folders_of_raw_files(spark, tmp_path, capsys, job, name, text):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / name).write_text(text)
+    cli.main([job, "--files", f"{tmp_path}/raw", "--output", f"{tmp_path}/out"])
+    assert "North" in capsys.readouterr().out
+
+
 def test_defaults_are_today_and_the_usual_seed():
     folders = ["--input", "in", "--output", "out"]
     assert cli.build_parser().parse_args(["daily_refresh", *folders]).run_date == date.today()

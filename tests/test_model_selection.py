@@ -1,9 +1,12 @@
 """The comparison of model families, and what all models have in common."""
 
 import json
+import subprocess
+import sys
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from beatcast.models.svr import SvrRegressor
 from beatcast.models.tree import TreeRegressor
 from beatcast.plans import history, tuning
 from beatcast.reports.eras import SERIES_KEY, selection_series
-from tests.builders import days_from, series
+from tests.builders import days_from, report, series, write_tables
 from tests.comparing import assert_same, by_key, rows_of
 
 REGRESSORS = [
@@ -62,6 +65,22 @@ def test_families_are_tuned_on_the_same_rows_and_beat_baselines(spark, larger_sa
         assert scored.agg(F.avg(F.abs(F.col("estimate") - F.col("n")))).first()[0] == pytest.approx(winner.test_mae)
 
 
+def test_forecasters_are_compared_on_days_that_none_has_seen(spark, tmp_path):
+    per_day = [2] * 30 + [5] * 12 + [50] * 10
+    reports = [report(str(day)) for day, n in zip(days_from("2024-01-01", len(per_day)), per_day) for _ in range(n)]
+    errors = by_key(tuning.forecast_model_comparison(spark, write_tables(tmp_path, incident_history=reports)), "place")
+    assert set(errors.family) == {"seasonal", "tree", "knn", "svr"}
+    assert errors.test_mae.is_monotonic_increasing
+    assert list(errors.train_mae) == pytest.approx([0] * 4, abs=0.1)
+    assert list(errors.test_mae) == pytest.approx([3] * 4, abs=0.1)
+
+
+def test_task_code_runs_where_the_package_is_not_installed(counts, tmp_path):
+    parts = (TreeRegressor(1).fit(counts).forest, NeighborsRegressor().fit(counts).space)
+    program = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'beatcast' not in sys.modules"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(parts), cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize(
     "grid",
     [

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from beatcast.cli import JOBS
-from beatcast.operators.joins import broadcast_if_small
+from beatcast.operators.distribution import broadcast_if_small
 from beatcast.reports.forecast import production_series
 from beatcast.sources.tables import read_table
 from beatcast.workspace import shared_folder

@@ -91,9 +91,11 @@ def test_page_files_load_once_however_often_the_load_runs(spark, tmp_path):
     for (offset, page_id), body in bodies.items():
         (tmp_path / "pages" / f"scan-1_offset-{offset}_page-{page_id}.json").write_text(body)
     for _ in range(2):
-        loaded = pages.load_pages(pages.read_page_files(spark, f"{tmp_path}/pages"), f"{tmp_path}/reports")
-        assert rows_of(loaded.accepted, "page_id", "record_no", "row_id") == [(2, 1, 2)]
-        assert rows_of(loaded.quarantined) == [(2, 2, "missing row_id", "{}"), (3, None, "malformed page", "<html>")]
+        accepted = ingest.portal_page_ingest(spark, None, f"{tmp_path}/out", files_dir=f"{tmp_path}/pages")
+        assert rows_of(accepted, "page_id", "record_no", "row_id") == [(2, 1, 2)]
+        quarantined = spark.read.parquet(f"{tmp_path}/out/page_reports/status=quarantined")
+        expected = [(2, 2, "missing row_id", "{}"), (3, None, "malformed page", "<html>")]
+        assert rows_of(quarantined, "page_id", "record_no", "reason", "raw") == expected
 
 
 def test_plain_json_records_are_typed(spark, tmp_path):
