@@ -50,4 +50,5 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     Parsing the text as the first of exactly two array elements rules out both.
     """
     enclosed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), _STRICT_JSON)
+    # The one-element array gives the parsed value a name, so that the text is parsed only once.
     return F.transform(F.array(enclosed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]

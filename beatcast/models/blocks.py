@@ -6,6 +6,7 @@ all rows are about equally large. Spark spreads them over tasks, which work on a
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from beatcast.models.splits import FOLDS, TEST, is_fitting
 from beatcast.workspace import materialize
 
 DISTRICTS_PER_BLOCK = 256
+# With fewer districts than this, a task would spend longer on starting up than on its work.
+LEAST_DISTRICTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,8 @@ class TrainingSet:
         if "fold" not in series.columns:
             return cls.of(series.withColumn("fold", F.lit(0)), folds=())
         packed = materialize(spread(pack(series)))
-        return cls(packed, fit_scalings(_unpack(packed), [TEST, *folds]))
+        scalings = fit_scalings(_unpack(packed), [TEST, *folds])
+        return cls(packed.coalesce(ceil(scalings[TEST].n_districts.sum() / LEAST_DISTRICTS_PER_TASK)), scalings)
 
     @property
     def folds(self) -> list[int]:

@@ -102,12 +102,11 @@ def weekly_map(weeks: DataFrame, features: DataFrame) -> DataFrame:
 def latest_reports(reports: DataFrame, k: int = 5) -> DataFrame:
     """The newest reports under their display names.
 
-    A first look at the times alone tells from which day on the other columns have to be read at all.
+    Their ids are found first, so that the long texts are read only from the row groups that hold them.
     """
-    days = reports.orderBy(F.desc("incident_datetime")).limit(k).select(F.to_date("incident_datetime")).collect()
-    if days and (since := days[-1][0]):
-        reports = reports.where(F.col("incident_datetime") >= F.lit(since).cast("timestamp_ntz"))
-    latest = top_rows(reports, k, [F.desc("incident_datetime"), F.desc("row_id")])
+    newest_first = [F.desc("incident_datetime"), F.desc("row_id")]
+    row_ids = [row.row_id for row in reports.orderBy(*newest_first).select("row_id").take(k)]
+    latest = top_rows(reports.where(F.col("row_id").isin(row_ids)), k, newest_first)
     return latest.select("place", *(F.col(name).alias(shown) for name, shown in DISPLAY_NAMES.items()))
 
 

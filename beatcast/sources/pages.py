@@ -37,6 +37,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def page_records(record_type: DataType) -> Column:
     """The records in ``body``, or null unless it is a well-formed JSON array of objects."""
     parsed = parse_json(F.col("body"), ArrayType(record_type))
+    # Testing the result inside a one-element array parses the body once; a conditional would parse it twice.
     return F.get(F.filter(F.array(parsed), lambda records: F.forall(records, F.isnotnull)), 0)
 
 

@@ -73,14 +73,15 @@ def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     }
     body = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "raw")
     records = headed.withColumns(layout).select("file_id", *layout, body).withColumn("fields", _fields("raw"))
-    values = records.select(
+    # Repeating these steps for each column would generate a method too long for the JVM to compile.
+    values = F.transform(F.transform("places", lambda place: _unquote(F.get("fields", place))), null_if_missing)
+    return records.withColumn("values", values).select(
         "file_id",
         (F.col("at") + 1).alias("record_no"),
-        *(_unquote(F.get("fields", F.col("places")[at])).alias(name) for at, name in enumerate(columns)),
+        *(F.col("values")[at].alias(name) for at, name in enumerate(columns)),
         F.when(F.size("fields") > F.col("width"), "surplus fields").alias("reason"),
         "raw",
     )
-    return values.withColumns({name: null_if_missing(F.col(name)) for name in columns})
 
 
 def current_records(files: DataFrame) -> DataFrame:

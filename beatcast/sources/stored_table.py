@@ -25,9 +25,9 @@ class Commit(NamedTuple):
 class StoredTable:
     """The latest full copy under ``path``, overlaid with the changes committed since.
 
-    A commit replaces all rows of the keys it holds; without a ``key`` it only appends. It counts once
-    Spark has marked its folder complete and never touches an earlier one, so a stop at any point loses
-    nothing, and writing the same commit number again doubles nothing. One writer at a time is assumed.
+    A commit replaces all rows of the keys it holds, which must not be null; without a ``key`` it only appends.
+    It counts once Spark has marked its folder complete and never touches an earlier one, so a stop at any point
+    loses nothing, and writing the same commit number again doubles nothing. One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -57,13 +57,14 @@ class StoredTable:
         copy, changes = self._scan(commits[:1]).drop("commit"), self._scan(commits[1:])
         in_range = _in_range_of(changes, self.key[0])
         unchanged = copy.where(in_range).join(changes.select(*self.key).distinct(), list(self.key), "left_anti")
-        out_of_range = copy.where(~in_range.eqNullSafe(True))
-        return self._current(changes, commits[1:]).unionByName(unchanged).unionByName(out_of_range)
+        return self._current(changes, commits[1:]).unionByName(unchanged).unionByName(copy.where(~in_range))
 
     def lookup(self, wanted: DataFrame, on: str, before: int | None = None) -> DataFrame:
         """The rows whose column ``on`` occurs in ``wanted``. Row groups outside its range are skipped."""
         commits = self.commits(before)
-        found = self._scan(commits).where(_in_range_of(wanted, on)).join(wanted.select(on).distinct(), on, "left_semi")
+        found = self._scan(commits)
+        if commits:
+            found = found.where(_in_range_of(wanted, on)).join(wanted.select(on).distinct(), on, "left_semi")
         return self._current(found, commits)
 
     def replace(self, rows: DataFrame, commit: int) -> DataFrame:
@@ -102,4 +103,6 @@ class StoredTable:
 
 
 def _in_range_of(rows: DataFrame, column: str) -> Column:
-    return F.col(column).between(*(rows.agg(bound(column)).scalar() for bound in (F.min, F.max)))
+    """The bounds are fetched now, because Parquet skips row groups for literals but not for a pair of subqueries."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return F.lit(False) if low is None else F.col(column).between(low, high)

@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from beatcast.models import neighbor_search
+from beatcast.models.blocks import in_blocks
 from beatcast.models.neighbors import WEIGHTS, NeighborsRegressor
 from beatcast.models.storage import load_model
 from beatcast.plans import training, tuning
@@ -82,7 +84,9 @@ def test_approximate_neighbours_are_nearly_all_near_enough(spark, dirty_dir, dir
 
 
 @pytest.mark.parametrize(("p", "scale"), list(product((1, 2), (True, False))))
-def test_many_short_districts_draw_on_each_other(spark, p, scale):
+def test_many_short_districts_draw_on_each_other_across_blocks(spark, monkeypatch, p, scale):
+    monkeypatch.setattr(in_blocks, "__defaults__", (7,))
+    monkeypatch.setattr(neighbor_search, "MAX_DAY_PAIRS", 50)
     random, calendar = Random(p), days_from("2023-12-25", 12)
     cells = sorted({(f"D{random.randrange(60)}", random.choice(calendar)) for _ in range(200)})
     rows = pd.DataFrame([(*cell, 0) for cell in cells], columns=["district", "day", "n"])

@@ -7,18 +7,28 @@ import pytest
 
 from beatcast.cli import JOBS
 from beatcast.operators.distribution import broadcast_if_small
+from beatcast.operators.recency import newest_rows
+from beatcast.reports.dashboard import latest_reports
 from beatcast.reports.forecast import production_series
+from beatcast.sources.stored_table import StoredTable
 from beatcast.sources.tables import read_table
 from beatcast.workspace import shared_folder
+from tests.builders import days_from, frame, report
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir):
+def static_session(spark):
+    """A session that plans as it would for large inputs, and does not change its plans while running."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    return lambda job: job(session, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    return session
+
+
+@pytest.fixture
+def plan_of(static_session, sample_dir):
+    return lambda job: job(static_session, sample_dir)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_reports_are_filtered_pruned_and_counted_before_any_shuffle(plan_of):
@@ -52,10 +62,24 @@ def test_hot_keys_are_cut_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name]))
 
 
-@pytest.mark.parametrize("name", ["recent_window", "recent_share_window", "latest_reports"])
-def test_the_newest_rows_are_found_by_a_pushed_filter(larger_sample_dir, plan_of, name):
-    plan = plan_of(lambda session, _: JOBS[name](session, larger_sample_dir))
-    assert re.search(r"PushedFilters: .*GreaterThan\w*\(incident_date", plan)
+@pytest.mark.parametrize(
+    "select",
+    [
+        lambda table: newest_rows(table.read(), 30),
+        lambda table: latest_reports(table.read()),
+        lambda table: table.lookup(table.spark.range(510, 520).toDF("row_id"), "row_id"),
+    ],
+    ids=["newest_rows", "latest_reports", "lookup"],
+)
+def test_row_groups_that_cannot_matter_are_not_read(static_session, tmp_path, select):
+    rows = frame(static_session, (report(str(day), row_id=at) for at, day in enumerate(days_from("2020-01-01", 1000))))
+    static_session.conf.set("spark.sql.files.maxRecordsPerFile", 100)
+    table = StoredTable(static_session, str(tmp_path), rows.schema, ["row_id"])
+    table.replace(rows.coalesce(1), 0)
+    selected = select(table)
+    assert selected.collect()
+    scan = selected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
 
 
 def test_only_a_small_lookup_table_is_broadcast(plan_of):
