@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from beatcast.models.scaling import Scaling, fit_scalings
 from beatcast.models.splits import FOLDS, TEST, is_fitting
@@ -93,6 +94,8 @@ class TrainingSet:
     @classmethod
     def of(cls, series: DataFrame, folds: Sequence[int] = FOLDS) -> "TrainingSet":
         """Pack rows of ``(district, day, n)``. Without a ``fold`` column they are all training rows."""
+        if not isinstance(series.schema["n"].dataType, IntegralType):
+            raise TypeError("n must be a column of whole counts")
         if "fold" not in series.columns:
             return cls.of(series.withColumn("fold", F.lit(0)), folds=())
         packed = materialize(spread(pack(series)))

@@ -8,7 +8,7 @@ WITH sources(origin, moment, category, location, district) AS (
     UNION ALL SELECT 'feed', incident_datetime, incident_category, latitude, police_district FROM incident_feed
     UNION ALL SELECT 'legacy', {strict_time("date")}, category, x, pddistrict FROM legacy_incidents
 ),
-judged AS (
+tested AS (
     SELECT origin, CASE
         WHEN moment IS NULL THEN 'time'
         WHEN category IS NULL THEN 'category'
@@ -22,8 +22,8 @@ grid AS (
     SELECT origin, unnest(['time', 'category', 'location', 'district', 'complete']) AS reason
     FROM unnest(['history', 'feed', 'legacy']) origins(origin)
 )
-SELECT origin, reason, count(judged.origin) AS n, n / nullif(sum(n) OVER (PARTITION BY origin), 0) AS share
-FROM grid LEFT JOIN judged USING (origin, reason) GROUP BY origin, reason
+SELECT origin, reason, count(tested.origin) AS n, n / nullif(sum(n) OVER (PARTITION BY origin), 0) AS share
+FROM grid LEFT JOIN tested USING (origin, reason) GROUP BY origin, reason
 """
 
 REPEATED_REPORT_AUDIT = """

@@ -118,6 +118,11 @@ def test_saving_again_leaves_a_loaded_model_usable(spark, tmp_path):
     assert [model.transform(rows[0]).first().estimate for model in loaded] == [1, 2]
 
 
+def test_fractional_labels_are_refused(counts):
+    with pytest.raises(TypeError):
+        TreeRegressor().fit(counts.withColumn("n", F.col("n") / 2))
+
+
 def test_a_regressor_is_a_pipeline_stage(counts):
     doubling = SQLTransformer(statement="SELECT district, day, 2 * n AS n FROM __THIS__")
     scored = Pipeline(stages=[doubling, NeighborsRegressor(k=1)]).fit(counts).transform(counts)

@@ -7,9 +7,13 @@ import pytest
 
 from beatcast.cli import JOBS
 from beatcast.operators.distribution import broadcast_if_small
+from beatcast.operators.ranking import drop_copies
 from beatcast.operators.recency import newest_rows
 from beatcast.reports.dashboard import latest_reports
+from beatcast.reports.districts import newest_by_district
 from beatcast.reports.forecast import production_series
+from beatcast.reports.revisions import count_revisions
+from beatcast.sources.pages import drop_superseded, parse_pages
 from beatcast.sources.stored_table import StoredTable
 from beatcast.sources.tables import read_table
 from beatcast.workspace import shared_folder
@@ -57,9 +61,18 @@ def test_legacy_texts_are_converted_after_counting(plan_of):
     assert not re.search("RLIKE|upper", before_shuffle)
 
 
-@pytest.mark.parametrize("name", ["count_revisions", "reporting_delay_profile", "latest_reports_by_district"])
-def test_hot_keys_are_cut_down_before_the_shuffle(plan_of, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name]))
+@pytest.mark.parametrize(
+    ("table", "step"),
+    [
+        ("incident_history", lambda rows: drop_copies(rows, "row_id")),
+        ("incident_feed", newest_by_district),
+        ("portal_pages", lambda rows: drop_superseded(parse_pages(rows))),
+        ("feed_deliveries", count_revisions),
+    ],
+)
+def test_hot_keys_are_cut_down_before_the_first_shuffle(plan_of, table, step):
+    plan = plan_of(lambda spark, data_dir: step(read_table(spark, data_dir, table)))
+    assert re.search(r"WindowGroupLimit .* Partial", plan.rpartition("Exchange")[2])
 
 
 @pytest.mark.parametrize(

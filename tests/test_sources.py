@@ -19,7 +19,7 @@ from beatcast.sources.sinks import write_with_quarantine
 from tests.builders import frame, report, write_tables
 from tests.comparing import assert_same, rows_of
 
-awkward_text = st.text(alphabet=',"\\\r\n \t#aé \U0001d400', max_size=6) | st.sampled_from(MISSING_MARKERS)
+awkward_text = st.text(alphabet=',"\\\r\n \t#aé\u2028\U0001d400', max_size=6) | st.sampled_from(MISSING_MARKERS)
 few_examples = settings(max_examples=10, deadline=None, derandomize=True, database=None)
 
 
@@ -33,7 +33,7 @@ def page(page_id: int, offset: int, body: str | list | None) -> dict:
 def test_csv_is_cut_as_pythons_reader_cuts_it(spark, records):
     text = io.StringIO()
     csv.writer(text).writerows([["b", ":id", "a"], *records])
-    files = frame(spark, [{"file_id": 1, "csv_text": f"﻿{text.getvalue()}"}], SNAPSHOT_FILE)
+    files = frame(spark, [{"file_id": 1, "csv_text": f"\ufeff{text.getvalue()}"}], SNAPSHOT_FILE)
     cut = snapshots.text_records(files, ["a", "b", "absent"])
     padded = [[None if field in MISSING_MARKERS else field for field in [*fields, "", ""]] for fields in records]
     assert rows_of(cut, "record_no", "a", "b", "absent", "reason") == [
