@@ -29,8 +29,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose, takes = inspect.getdoc(job).replace("``", ""), inspect.signature(job).parameters
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--input", dest="data_dir", help="folder of input tables")
+        # A job that can do without the input tables takes either them or its other source.
+        needs_tables = takes["data_dir"].annotation is str
+        source = command if needs_tables else command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", dest="data_dir", required=needs_tables, help="folder of input tables")
         command.add_argument("--result", help="write the result to RESULT/JOB instead of showing its first rows")
         if "output_dir" in takes:
             command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")

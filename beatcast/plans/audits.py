@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatcast.operators.cleaning import convert_legacy, rename_legacy
 from beatcast.reports import audits, eras
 from beatcast.sources.boundaries import boundary_features
 from beatcast.sources.tables import read_table, read_tables
@@ -10,8 +9,7 @@ from beatcast.sources.tables import read_table, read_tables
 
 def missing_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that cleaning would drop, by source and first reason."""
-    history, feed, legacy = read_tables(spark, data_dir, "incident_history", "incident_feed", "legacy_incidents")
-    return audits.missing_fields({"history": history, "feed": feed, "legacy": convert_legacy(rename_legacy(legacy))})
+    return audits.missing_fields(*read_tables(spark, data_dir, "incident_history", "incident_feed", "legacy_incidents"))
 
 
 def repeated_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from beatcast.models.seasonal import SeasonalRegressor
 from beatcast.operators.series import daily_counts, stack, weekly_counts, weeks_of
+from beatcast.plans import ingest
 from beatcast.plans.defaults import RUN_DATE
 from beatcast.plans.inputs import feed_counts
 from beatcast.reports import dashboard, forecast
 from beatcast.sources.boundaries import boundary_features
+from beatcast.sources.portal import Portal
 from beatcast.sources.sinks import write_dataset
 from beatcast.sources.tables import read_required, read_table, read_tables
 from beatcast.workspace import map_concurrently, materialize, output_folder
 
+BOUNDARY_INPUTS = ("file_id", "geojson")
+
 
 def daily_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
@@ -25,21 +29,30 @@ def daily_refresh(
     """
     feed = read_required(spark, data_dir, "incident_feed", list(dashboard.DISPLAY_NAMES))
     history = read_required(spark, data_dir, "incident_history", forecast.SERIES_INPUTS)
-    boundaries = read_required(spark, data_dir, "boundary_files", ["file_id", "geojson"])
+    boundaries = read_required(spark, data_dir, "boundary_files", BOUNDARY_INPUTS)
+    return _publish(feed, history, boundaries, output_folder(spark, output_dir, "daily_refresh"), run_date)
 
-    counts = materialize(daily_counts(feed))
-    series = forecast.production_series(history)
-    reports = {
-        "daily_trend": lambda: dashboard.daily_trend(counts),
-        "district_trends": lambda: dashboard.district_trends(counts),
-        "weekly_map": lambda: dashboard.weekly_map(weeks_of(counts), boundary_features(boundaries)),
-        "latest_reports": lambda: dashboard.latest_reports(feed),
-        "top_categories": lambda: dashboard.top_categories(dashboard.category_counts(feed)),
-        "forecast_overlay": lambda: forecast.forecast_overlay(counts, SeasonalRegressor().fit(series), run_date),
-    }
-    folder = output_folder(spark, output_dir, "daily_refresh")
-    written = map_concurrently(spark, lambda name: write_dataset(reports[name](), f"{folder}/{name}"), reports)
-    return stack("report", {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in zip(reports, written)})
+
+def daily_refresh_from_raw(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    portal: Portal | None = None,
+) -> DataFrame:
+    """Publish the same six reports with the portal's responses as the feed and the CSV snapshots as the history.
+
+    Given a ``portal``, the responses are fetched from it, in one resumable scan per run date. What was
+    loaded and what was quarantined is kept under ``loaded``.
+    """
+    folder = output_folder(spark, output_dir, "raw_refresh")
+    boundaries = read_required(spark, data_dir, "boundary_files", BOUNDARY_INPUTS)
+    history = ingest.snapshot_load(spark, data_dir, f"{folder}/loaded")
+    if portal:
+        feed = ingest.portal_live_scan(spark, data_dir, f"{folder}/loaded/scan-{run_date}", portal)
+    else:
+        feed = ingest.portal_page_ingest(spark, data_dir, f"{folder}/loaded")
+    return _publish(feed, history, boundaries, folder, run_date)
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +90,20 @@ def chart_series_export(spark: SparkSession, data_dir: str, output_dir: str | No
     """Export every chart line as JSON lists with real nulls, replacing the earlier export."""
     series = dashboard.chart_series(materialize(feed_counts(spark, data_dir)))
     return write_dataset(series, f"{output_folder(spark, output_dir, 'charts')}/chart_series", "json")
+
+
+def _publish(feed: DataFrame, history: DataFrame, boundaries: DataFrame, folder: str, run_date: date) -> DataFrame:
+    """Write the six reports side by side, and count their rows as read back."""
+    counts = materialize(daily_counts(feed))
+    series = forecast.production_series(history)
+    reports = {
+        "daily_trend": lambda: dashboard.daily_trend(counts),
+        "district_trends": lambda: dashboard.district_trends(counts),
+        "weekly_map": lambda: dashboard.weekly_map(weeks_of(counts), boundary_features(boundaries)),
+        "latest_reports": lambda: dashboard.latest_reports(feed),
+        "top_categories": lambda: dashboard.top_categories(dashboard.category_counts(feed)),
+        "forecast_overlay": lambda: forecast.forecast_overlay(counts, SeasonalRegressor().fit(series), run_date),
+    }
+    spark = feed.sparkSession
+    written = map_concurrently(spark, lambda name: write_dataset(reports[name](), f"{folder}/{name}"), reports)
+    return stack("report", {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in zip(reports, written)})

@@ -2,6 +2,7 @@
 
 from beatcast.plans.common_sql import FEATURES, FEED_TREND, settled_weeks
 from beatcast.plans.forecasts_sql import FORECAST_OVERLAY
+from beatcast.plans.ingest_sql import PORTAL_PAGE_INGEST, SNAPSHOT_LOAD
 
 _DISTRICT_LINES = f"""
 {FEED_TREND},
@@ -67,3 +68,8 @@ UNION ALL SELECT 'latest_reports', count(*) FROM ({LATEST_REPORTS})
 UNION ALL SELECT 'top_categories', count(*) FROM ({TOP_CATEGORIES})
 UNION ALL SELECT 'forecast_overlay', count(*) FROM ({FORECAST_OVERLAY})
 """
+
+DAILY_REFRESH_FROM_RAW = f"""
+WITH incident_feed AS MATERIALIZED ({PORTAL_PAGE_INGEST}), incident_history AS MATERIALIZED ({SNAPSHOT_LOAD})
+FROM ({DAILY_REFRESH})
+"""

@@ -14,6 +14,8 @@ from beatcast.operators.versions import current_reports
 from beatcast.plans.defaults import LISTED_DISTRICTS, RUN_DATE
 from beatcast.plans.inputs import feed_counts, train_on_history
 from beatcast.reports import forecast
+from beatcast.reports.dashboard import chart_lists, overall_lines
+from beatcast.sources.sinks import write_dataset
 from beatcast.sources.tables import read_table, read_tables
 from beatcast.workspace import output_folder
 
@@ -44,6 +46,14 @@ def forecast_overlay(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return forecast.forecast_overlay(feed_counts(spark, data_dir), train_on_history(spark, data_dir), run_date)
 
 
+def forecast_series_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Export the overlay's actual and forecast lines as JSON lists for the chart, replacing the earlier export."""
+    lists = chart_lists(overall_lines(forecast_overlay(spark, data_dir, run_date)))
+    return write_dataset(lists, f"{output_folder(spark, output_dir, 'charts')}/forecast_series", "json")
+
+
 def backcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted total for every date of the trend's axis, beside the observed one."""
     return forecast.backcast(feed_counts(spark, data_dir), train_on_history(spark, data_dir))

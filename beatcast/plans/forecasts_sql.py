@@ -48,6 +48,12 @@ eve AS (SELECT max(day) FROM observed WHERE day < (SELECT min(day) FROM forecast
 SELECT day, n AS actual, if(day = (FROM eve), n, total) AS forecast FROM observed FULL JOIN totals USING (day)
 """
 
+FORECAST_SERIES_EXPORT = f"""
+SELECT unnest(['actual', 'forecast']) AS kind, 'all' AS name, list(day::VARCHAR ORDER BY day) AS days,
+    unnest([list(actual::DOUBLE ORDER BY day), list(forecast::DOUBLE ORDER BY day)]) AS points
+FROM ({FORECAST_OVERLAY})
+"""
+
 BACKCAST = f"""
 WITH {PRODUCTION_SERIES}, {FEED_TREND}, {seasonal_estimates("trend")}
 SELECT day, n AS actual, coalesce(sum(prediction), 0)::BIGINT AS forecast, coalesce(sum(estimate), 0) AS uncut

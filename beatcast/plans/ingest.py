@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 
 def portal_live_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portal: Portal | None = None
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, portal: Portal | None = None
 ) -> DataFrame:
     """Fetch a dataset page by page into a typed report table, asking again for the pages that fail.
 
@@ -40,7 +40,7 @@ def portal_live_scan(
 
 
 def portal_page_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Turn the portal's raw responses into a typed report table, quarantining bad pages and records."""
     responses = pages.read_page_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "portal_pages")
@@ -66,7 +66,7 @@ def snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def snapshot_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Load CSV snapshots with differing headers into one typed table, quarantining bad records."""
     records = snapshots.current_records(_snapshot_files(spark, data_dir, eras.CURRENT, files_dir))
@@ -75,7 +75,7 @@ def snapshot_load(
 
 
 def legacy_snapshot_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Load the older system's CSV snapshots under the current schema, quarantining unusable records."""
     records = snapshots.legacy_records(_snapshot_files(spark, data_dir, eras.LEGACY, files_dir))
@@ -103,7 +103,7 @@ def harmonize_legacy(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def boundary_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """GeoJSON files as a table of features; ``boundary_problems`` lists bad documents and missing ids."""
     if files_dir:

@@ -1,34 +1,47 @@
 """Checks on the input data that explain why a published figure may be off."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatcast.operators.cleaning import has_location
+from beatcast.functions.parsing import parse_time
+from beatcast.operators.cleaning import has_location, rename_legacy
 from beatcast.operators.series import count_rows, stack
 from beatcast.schemas import SYSTEM_PREFIX
 from beatcast.sources.pages import ANY_RECORD, RECORDS_PER_PAGE, drop_superseded, page_records, parse_pages
 from beatcast.workspace import materialize
 
+# What a report can lack, in the order in which it is tested.
+REASONS = ("time", "category", "location", "district", "complete")
+
 # A report that differs in one of these columns counts as revised.
 REVISABLE = ("police_district", "incident_category", "resolution")
 
 
-def missing_fields(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """For each named source of reports, how many rows cleaning drops for each reason, the first that applies."""
-    tests = {
-        "time": F.isnull("incident_datetime"),
-        "category": F.isnull("incident_category"),
-        "location": ~has_location(),
-        "district": F.isnull("police_district"),
-        "complete": F.lit(True),
+def missing_fields(history: DataFrame, feed: DataFrame, legacy: DataFrame) -> DataFrame:
+    """For each source of reports, how many rows cleaning drops for each reason, the first that applies."""
+    time = F.col("incident_datetime")
+    lacking = (
+        F.when(F.isnull("incident_category"), "category")
+        .when(~has_location(), "location")
+        .when(F.isnull("police_district"), "district")
+        .otherwise("complete")
+        .alias("lacking")
+    )
+    # The older system's records are counted first, so that each distinct date text is parsed only a few times.
+    weighted = {
+        "history": history.select(time, lacking, F.lit(1).alias("n")),
+        "feed": feed.select(time, lacking, F.lit(1).alias("n")),
+        "legacy": count_rows(rename_legacy(legacy), time, lacking).withColumn("incident_datetime", parse_time(time)),
     }
-    reason = F.coalesce(*(F.when(applies, name) for name, applies in tests.items())).alias("reason")
-    tallies = F.array(*(F.struct(F.lit(name), F.count_if(F.col("reason") == name), F.count("*")) for name in tests))
-    tallied = {name: rows.select(reason).agg(tallies.alias("tallies")) for name, rows in sources.items()}
-    rows = stack("origin", tallied).select("origin", F.inline("tallies").alias("reason", "n", "total"))
-    return rows.select("origin", "reason", "n", F.try_divide("n", "total").alias("share"))
+    return stack("origin", {origin: _tally_reasons(rows) for origin, rows in weighted.items()})
+
+
+def _tally_reasons(rows: DataFrame) -> DataFrame:
+    """One row for each reason, whether or not it occurs."""
+    reason = F.when(F.isnull("incident_datetime"), "time").otherwise(F.col("lacking"))
+    sums = (F.zeroifnull(F.sum(F.when(reason == name, F.col("n")))).alias(name) for name in REASONS)
+    tallies = rows.agg(F.sum("n").alias("total"), *sums).unpivot("total", list(REASONS), "reason", "n")
+    return tallies.select("reason", "n", F.try_divide("n", "total").alias("share"))
 
 
 def repeated_reports(reports: DataFrame) -> DataFrame:
@@ -59,6 +72,7 @@ def scan_health(pages: DataFrame, page_size: int = RECORDS_PER_PAGE) -> DataFram
     records = offsets.select("*", F.posexplode_outer("row_ids").alias("at", "row_id"))
 
     def per_offset(value: Column) -> Column:
+        """The sum of a value that is repeated on each of an offset's records."""
         return F.sum(F.when(F.col("at") > 0, 0).otherwise(value.cast("long")))
 
     expected = F.greatest(F.floor(F.max("page_offset") / page_size) + 1, F.lit(0))

@@ -17,7 +17,6 @@ from beatcast.operators.series import (
     extend_horizon,
     resample_weekly,
     series_arrays,
-    stack,
     sum_counts,
 )
 from beatcast.operators.smoothing import smooth
@@ -67,14 +66,22 @@ def top_districts(counts: DataFrame, k: int = 3, outside: str = OUTSIDE_DISTRICT
 
 def chart_series(counts: DataFrame) -> DataFrame:
     """The total, its moving average and each district as lists of ``points`` over the same ``days``."""
-    trend = daily_trend(counts).withColumn("name", F.lit("all"))
-    districts = extend_horizon(district_trends(counts), by=["district"]).withColumnRenamed("district", "name")
-    sources = {"total": (trend, "n"), "average": (trend, "moving_avg"), "district": (districts, "n")}
-    lines = {
-        kind: rows.select("name", format_day("day").alias("days"), F.col(value).cast("double").alias("points"))
-        for kind, (rows, value) in sources.items()
-    }
-    return series_arrays(stack("kind", lines), ["kind", "name"], "days", "points")
+    trend = daily_trend(counts).withColumnsRenamed({"n": "total", "moving_avg": "average"})
+    districts = extend_horizon(district_trends(counts), by=["district"]).select(
+        F.lit("district").alias("kind"), F.col("district").alias("name"), "day", F.col("n").alias("value")
+    )
+    return chart_lists(overall_lines(trend).unionByName(districts))
+
+
+def overall_lines(by_day: DataFrame) -> DataFrame:
+    """Each column beside ``day`` as a chart line of that ``kind`` for the whole region."""
+    return by_day.unpivot("day", None, "kind", "value").withColumn("name", F.lit("all"))
+
+
+def chart_lists(lines: DataFrame) -> DataFrame:
+    """Rows of ``(kind, name, day, value)`` as one row per line, with its ``days`` and ``points`` in order."""
+    points = lines.withColumns({"days": format_day("day"), "points": F.col("value").cast("double")})
+    return series_arrays(points, ["kind", "name"], "days", "points")
 
 
 def settled_week(weeks: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from beatcast.schemas import LEGACY_RECORD, REPORT_COLUMNS
 
 NAN = float("nan")
 
-# The last two sort one way by code point and the other way by UTF-16 unit.
-DISTRICTS = ["Corvath", "corvath", "Out of Town", "", "Élan ", *(f"Ward {n}" for n in range(19)), "\uff5a", "\U0001d400"]
+# These sort one way by code point and the other way by UTF-16 unit.
+WIDE_LETTERS = ["\uff5a", "\U0001d400"]
+DISTRICTS = ["Corvath", "corvath", "Out of Town", "", "Élan ", *(f"Ward {n}" for n in range(19)), *WIDE_LETTERS]
 CATEGORIES = ["Theft", "theft", "Theft ", "", "Café", "Cafe\u0301", "NA", *(f"Kind {n}" for n in range(7))]
 TEXTS = ["plain", 'a "quoted", text', "back\\slash\\", " padded ", "two\nlines", "cr\r\nlf\r", "null", "", '"', "\t#"]
 BAD_TIMES = ["2023-02-30T00:00:00.000", "2024-01-05", "2024-01-05T24:00:00.000", " 2024-01-05T00:00:00.000", "soon"]

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import Counter
+from datetime import date
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -12,6 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from beatcast.plans.common_sql import PAGES
+from beatcast.plans.dashboard import daily_refresh_from_raw
 from beatcast.plans.ingest import portal_live_scan
 from beatcast.plans.ingest_sql import PORTAL_PAGE_INGEST
 from beatcast.schemas import PORTAL_PAGE
@@ -82,6 +84,14 @@ def test_a_refusal_stops_the_scan_and_keeps_the_finished_portions(spark, tmp_pat
     assert requests_made(tmp_path / "notes") == {0: 1, 5: 1, 10: 1, 15: 1, 20: 2}
 
 
+def test_a_live_refresh_scans_once_per_run_date(spark, dirty_dir, tmp_path):
+    portal = fake_portal(tmp_path / "notes", {}, n_records=3)
+    for day in (1, 1, 2):
+        daily_refresh_from_raw(spark, dirty_dir, f"{tmp_path}/out", date(2024, 6, day), portal)
+    assert requests_made(tmp_path / "notes") == {0: 2}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/latest_reports"), "place", "row_id") == [(1, 3), (2, 2), (3, 1)]
+
+
 def test_a_body_is_decoded_as_utf8():
     assert http_get(Request("data:application/json,%5B%22%C3%A9%22%5D")) == '["é"]'
 
