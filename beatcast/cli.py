@@ -27,7 +27,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="beatcast", description="Incident analytics and forecasting on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        purpose, takes = inspect.getdoc(job).replace("``", ""), inspect.signature(job).parameters
+        purpose = inspect.getdoc(job).replace("``", "")
+        takes = inspect.signature(job).parameters
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         # A job that can do without the input tables takes either them or its other source.
         needs_tables = takes["data_dir"].annotation is str

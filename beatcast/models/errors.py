@@ -30,7 +30,8 @@ class ErrorSums:
 
     def add(self, candidates: Sequence[int], estimates: np.ndarray, rows: Block) -> None:
         """Score ``estimates``, which has a line for each of ``rows`` and a column for each of ``candidates``."""
-        errors, is_valid = estimates - rows.n[:, None], rows.fold == self.held_out
+        errors = estimates - rows.n[:, None]
+        is_valid = rows.fold == self.held_out
         sides = np.array([~is_valid, is_valid], dtype=float)
         self.n[:, candidates] += sides.sum(axis=1, keepdims=True)
         self.absolute[:, candidates] += sides @ np.abs(errors)

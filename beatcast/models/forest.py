@@ -91,10 +91,12 @@ class Forest:
 
     def descend(self, root: int, routes: Routes) -> Iterator[np.ndarray]:
         """The node of every route at depth 0, 1 and so on. A route that has reached its leaf stays there."""
-        each, node = np.arange(len(routes.values)), np.full(len(routes.values), root)
+        each = np.arange(len(routes.values))
+        node = np.full(len(routes.values), root)
         yield node
         for _ in range(self.depth.max()):
-            feature, threshold = self.feature[node], self.threshold[node]
+            feature = self.feature[node]
+            threshold = self.threshold[node]
             value = routes.values[each, feature]
             node = self.left[node] + np.where(feature == DISTRICT, value == threshold, value >= threshold)
             yield node

@@ -67,7 +67,8 @@ class PolynomialMap:
         used in its place is exact if either is as small as the smallest district, and off by the product
         of two small differences otherwise.
         """
-        half, typical = self._half(sizes), self._half(self.scaling.sizes.min(keepdims=True))
+        half = self._half(sizes)
+        typical = self._half(self.scaling.sizes.min(keepdims=True))
         across = (half + typical) / np.sqrt(2 * typical)
         within = 2 * half + self.gamma / self.scaling.indicator_deviation(sizes) ** 2
         remaining = self.degree - self.exponents.sum(axis=1)

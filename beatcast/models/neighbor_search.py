@@ -20,7 +20,7 @@ TIE_DECIMALS = 6
 MAX_DAY_PAIRS = 4_000_000
 
 # A candidate is one integer: its rounded distance, then its row number in the low bits. Sorting integers
-# thus orders candidates and settles their ties.
+# thus orders candidates and settles their ties. The high bits hold the distances among a billion district-days.
 ROW_BITS = 26
 NO_ROW = 1 << 62
 
@@ -67,12 +67,14 @@ class Pool:
         self.own_numbers = np.array([numbers[name] for name in own.districts])
         listed_numbers = np.array([numbers[name] for name in shortlist.districts])
         sizes = np.zeros(len(numbers), dtype=int)
-        sizes[listed_numbers], sizes[self.own_numbers] = space.shortlist_sizes, own.sizes()
+        sizes[listed_numbers] = space.shortlist_sizes
+        sizes[self.own_numbers] = own.sizes()
         self.steps = space.indicator_steps(sizes)
 
         owner = np.concatenate([self.own_numbers[own.owner], listed_numbers[shortlist.owner]])
         order = np.argsort(owner, kind="stable")
-        self.owner, self.is_listed = owner[order], order >= len(own.day)
+        self.owner = owner[order]
+        self.is_listed = order >= len(own.day)
         self.n = np.concatenate([own.n, shortlist.n])[order]
         self.day = np.concatenate([own.day, shortlist.day])[order]
         self.calendar, self.slot = np.unique(self.day, return_inverse=True)
@@ -81,7 +83,8 @@ class Pool:
 
     def nearest(self, queries: Block, k: int, p: int) -> Iterator[Neighbors]:
         """The ``k`` nearest rows, or all if fewer, for queries of the block's own districts."""
-        query_days, stride = np.unique(queries.day), max(MAX_DAY_PAIRS // len(self.calendar), 1)
+        query_days = np.unique(queries.day)
+        stride = max(MAX_DAY_PAIRS // len(self.calendar), 1)
         for days in np.split(query_days, range(stride, len(query_days), stride)):
             walk = _Walk(self.space.day_costs(days, self.calendar, p), p)
             asked = np.flatnonzero(np.isin(queries.day, days))
@@ -135,9 +138,11 @@ class _Walk:
         k, present = best.shape[1], table != NO_ROW
         if not present.any():
             return
-        pending, lowest_toll = np.arange(len(origins)), 0 if tolls is None else tolls[present].min()
+        pending = np.arange(len(origins))
+        lowest_toll = 0 if tolls is None else tolls[present].min()
         # The first stretch of days holds enough rows for most origins, and each further one doubles the reach.
-        start, end = 0, 1 + int(1.3 * k * len(table) / present.sum())
+        start = 0
+        end = 1 + int(1.3 * k * len(table) / present.sum())
         while start < len(table):
             pending = pending[self.rank(self.route_costs[origins[pending], start] + lowest_toll) <= best[pending, -1]]
             if not len(pending):

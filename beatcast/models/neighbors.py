@@ -55,7 +55,8 @@ class NeighborsModel(CountModel):
         return spread(pack(asked, "queries").join(self.packed, "district", "left")).mapInArrow(search, schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        key, estimate = ["district", "day"], F.col(self.settings.weights).alias("estimate")
+        key = ["district", "day"]
+        estimate = F.col(self.settings.weights).alias("estimate")
         estimates = self.estimates(dataset, [self.settings.p]).select(*key, estimate)
         return dataset.join(estimates, key, "left").select(*dataset.columns, "estimate")
 
@@ -161,12 +162,14 @@ def _score(
     powers, weightings, ks = map(np.array, zip(*settings))
     for block in map(Block.of, in_blocks(batches)):
         for held_out, space in spaces.items():
-            rows, pool = block.where(block.scored(held_out)), Pool(space, block.where(block.fitting(held_out)))
+            rows = block.where(block.scored(held_out))
+            pool = Pool(space, block.where(block.fitting(held_out)))
             sums = ErrorSums(len(settings), held_out)
             for p in np.unique(powers).tolist():
                 alike = {weights: np.flatnonzero((powers == p) & (weightings == weights)) for weights in WEIGHTS}
                 for found in pool.nearest(rows, int(ks.max()), p):
-                    labels, asked = pool.n[found.rows], rows.where(found.queries)
+                    labels = pool.n[found.rows]
+                    asked = rows.where(found.queries)
                     for weights, chosen in alike.items():
                         by_k = running_estimates(labels, found.distances, weights)
                         sums.add(chosen, by_k.take(ks[chosen] - 1, axis=1, mode="clip"), asked)

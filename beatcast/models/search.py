@@ -106,7 +106,8 @@ def validation_curve(results: DataFrame, *settings: str) -> DataFrame:
 
 def holdout_errors(model: CountModel, training: TrainingSet) -> DataFrame:
     """One row with a fitted model's ``train_mae`` and ``test_mae``."""
-    error, is_test = F.abs(F.col("estimate") - F.col("n")), F.col("fold") == TEST
+    error = F.abs(F.col("estimate") - F.col("n"))
+    is_test = F.col("fold") == TEST
     return model.transform(training.rows()).agg(
         F.avg(F.when(~is_test, error)).alias("train_mae"), F.avg(F.when(is_test, error)).alias("test_mae")
     )

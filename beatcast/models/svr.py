@@ -111,9 +111,11 @@ def _score(
     """A task's errors for every problem, under the numbers of all the candidates that it stands for."""
     n_candidates = 1 + max(map(max, candidates))
     for batch in in_blocks(batches):
-        block, fitted = Block.of(batch), coefficients_of(batch, problems)
+        block = Block.of(batch)
+        fitted = coefficients_of(batch, problems)
         for held_out in {problem.held_out for problem in problems}:
-            cells, sums = Cells(block.where(block.scored(held_out))), ErrorSums(n_candidates, held_out)
+            cells = Cells(block.where(block.scored(held_out)))
+            sums = ErrorSums(n_candidates, held_out)
             for problem, numbers, coefficients in zip(problems, candidates, fitted):
                 if problem.held_out == held_out:
                     sums.add(numbers, problem.estimate(coefficients, cells)[:, None], cells.rows)

@@ -81,7 +81,8 @@ class Cells:
 def train(packed: DataFrame, problems: Sequence[Problem]) -> tuple[DataFrame, list[np.ndarray]]:
     """The packed series with each district's ``coefficients`` for all problems, and their shared weights."""
     unset = F.lit(None).cast("array<double>")
-    state, shared = packed.withColumns({"coefficients": unset, "equations": unset}), None
+    state = packed.withColumns({"coefficients": unset, "equations": unset})
+    shared = None
     for smoothing in SMOOTHING[:-1]:
         state = materialize(state.mapInArrow(partial(_advance, problems, shared, smoothing), state.schema))
         solved = _solve_shared(state, problems)
@@ -134,7 +135,9 @@ class _BlockFit:
     """One problem on one block. The first axis of every argument and result runs over the districts."""
 
     def __init__(self, problem: Problem, cells: Cells, smoothing: float) -> None:
-        self.problem, self.cells, self.smoothing = problem, cells, smoothing
+        self.problem = problem
+        self.cells = cells
+        self.smoothing = smoothing
         self.shared, self.own = problem.loadings(cells.sizes)
         self.basis = np.ascontiguousarray(problem.basis(cells.days).T)
         # With the products of all pairs of basis functions, one multiplication gives every district's Gram matrix.
@@ -165,7 +168,10 @@ class _BlockFit:
 
     def _bound(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The squared-error bound. Up to a constant, the loss is the mean distance to the tube's two edges."""
-        cells, n, epsilon, half_c = self.cells, self.cells.rows.n, self.problem.epsilon, self.problem.c / 2
+        cells = self.cells
+        n = self.cells.rows.n
+        epsilon = self.problem.epsilon
+        half_c = self.problem.c / 2
         residual = n - cells.of_table(coefficients @ self.basis)
         width = np.repeat(self.smoothing * (cells.district_means(np.abs(residual)) + LEAST_ERROR), cells.sizes)
         lower = half_c / np.maximum(np.abs(residual - epsilon), width)

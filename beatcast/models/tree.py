@@ -90,7 +90,8 @@ def _score(
             paths = np.stack(list(forest.descend(root, routes)))
             reach = {size: (forest.n_rows[paths[:-1]] >= size).sum(axis=0) for size in set(min_splits)}
             stops = np.stack([np.minimum(reach[size], depth) for depth, size in zip(max_depths, min_splits)])
-            estimates, scored = forest.mean[np.take_along_axis(paths, stops, axis=0).T], block.scored(held_out)
+            estimates = forest.mean[np.take_along_axis(paths, stops, axis=0).T]
+            scored = block.scored(held_out)
             sums = ErrorSums(len(stops), held_out)
             sums.add(range(len(stops)), estimates.take(routes.of_row[scored], axis=0), block.where(scored))
             yield sums.to_batch()

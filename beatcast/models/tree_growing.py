@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from beatcast.models.blocks import Block, TrainingSet, in_blocks
-from beatcast.models.forest import DISTRICT, Forest
+from beatcast.models.forest import DISTRICT, Forest, Routes
 
 # Splits whose error reductions differ by less than this share tie; the earlier feature and threshold win.
 TIE_TOLERANCE = 1e-9
@@ -70,9 +70,7 @@ def _count(
     """A task's part of the open nodes' bins. ``mixed`` tells that it saw a count other than the node's mean."""
     for block in map(Block.of, in_blocks(batches)):
         routes = forest.routes(block.districts, block.owner, block.day)
-        fitting = [block.fitting(fit) for fit in forest.fits]
-        node = np.concatenate([forest.leaves(root, routes)[routes.of_row[at]] for root, at in enumerate(fitting)])
-        row, node = np.concatenate(fitting)[is_open[node]], node[is_open[node]]
+        row, node = _rows_in_open_nodes(forest, is_open, block, routes)
         mixed = np.bincount(node, block.n[row] != forest.mean[node], len(is_open)) > 0
         rows = pa.table({"node": node, "n_rows": np.ones_like(node), "total": block.n[row]})
 
@@ -85,6 +83,15 @@ def _count(
         yield from bins.append_column("mixed", [mixed[bins["node"].to_numpy()]]).to_batches()
 
 
+def _rows_in_open_nodes(
+    forest: Forest, is_open: np.ndarray, block: Block, routes: Routes
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of rows and of their nodes. A row is listed once for each tree that is fitted on it."""
+    fitting = [block.fitting(fit) for fit in forest.fits]
+    node = np.concatenate([forest.leaves(root, routes)[routes.of_row[row]] for root, row in enumerate(fitting)])
+    return np.concatenate(fitting)[is_open[node]], node[is_open[node]]
+
+
 def _sum_by(rows: pa.Table, value: np.ndarray) -> pa.Table:
     """One bin per node and value."""
     grouped = rows.select(["node", "n_rows", "total"]).append_column("value", [value])
@@ -103,7 +110,8 @@ def _indicator_bins(forest: Forest, districts: list[str], bins: pa.Table) -> lis
     A district lies wholly in one block, so its gain is final here and all but the best can be left out.
     """
     node, n_rows, total = (bins[name].to_numpy() for name in ("node", "n_rows", "total"))
-    other_rows, other_total = forest.n_rows[node] - n_rows, forest.total[node] - total
+    other_rows = forest.n_rows[node] - n_rows
+    other_total = forest.total[node] - total
     gain = (total * other_rows - other_total * n_rows) ** 2 / n_rows / other_rows
     highest = np.zeros(len(forest.n_rows))
     np.maximum.at(highest, node, gain)

@@ -28,13 +28,15 @@ def sum_counts(counts: DataFrame, *keys: Column | str) -> DataFrame:
 def daily_counts(reports: DataFrame, **measures: Column) -> DataFrame:
     """Reports per ``district`` and ``day``. Those without a district count under null, so totals are whole."""
     timed = reports.where(F.isnotnull("incident_datetime"))
-    district, day = F.col("police_district").alias("district"), F.to_date("incident_datetime").alias("day")
+    district = F.col("police_district").alias("district")
+    day = F.to_date("incident_datetime").alias("day")
     return count_rows(timed, district, day, **measures)
 
 
 def weekly_counts(reports: DataFrame, **measures: Column) -> DataFrame:
     """Reports per ``district`` and Monday-to-Sunday week, which ``week_end`` names by its Sunday."""
-    district, week = F.col("police_district").alias("district"), week_end("incident_datetime").alias("week_end")
+    district = F.col("police_district").alias("district")
+    week = week_end("incident_datetime").alias("week_end")
     return count_rows(reports.where(is_placed()), district, week, **measures)
 
 

@@ -87,7 +87,8 @@ def snapshots_to_training_series(spark: SparkSession, data_dir: str, output_dir:
     """Write both eras' daily series straight from CSV snapshots; ``record_counts`` tells what was dropped."""
     current, legacy = (_snapshot_files(spark, data_dir, era) for era in (eras.CURRENT, eras.LEGACY))
     tally = materialize(eras.tally_snapshots(current, legacy))
-    folder, kept = output_folder(spark, output_dir, "training_series"), F.isnotnull("day")
+    folder = output_folder(spark, output_dir, "training_series")
+    kept = F.isnotnull("day")
     sides = {"n_kept": kept, "n_dropped": ~kept}
     totals = (F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for name, side in sides.items())
     write_dataset(tally.groupBy("era").agg(*totals), f"{folder}/record_counts")

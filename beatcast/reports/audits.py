@@ -61,7 +61,8 @@ def repeated_reports(reports: DataFrame) -> DataFrame:
 
 def scan_health(pages: DataFrame, page_size: int = RECORDS_PER_PAGE) -> DataFrame:
     """Per scan, its failed responses, the pages that never arrived and the records that came twice."""
-    is_good, on_grid = F.isnotnull("records"), (F.col("page_offset") % page_size == 0) & (F.col("page_offset") >= 0)
+    is_good = F.isnotnull("records")
+    on_grid = (F.col("page_offset") % page_size == 0) & (F.col("page_offset") >= 0)
     offsets = count_rows(
         parse_pages(pages, ["row_id"]),
         "scan_id",

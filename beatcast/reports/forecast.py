@@ -65,7 +65,8 @@ def total_forecast(model: CountModel, days: Column) -> DataFrame:
 
 def pivot_forecast(model: CountModel, days: Column, listed: Sequence[str]) -> DataFrame:
     """One row per day, with a column for each listed district, the ``unlisted`` rest and the ``total``."""
-    district, prediction = F.col("district"), F.col("prediction")
+    district = F.col("district")
+    prediction = F.col("prediction")
     return _predictions_by_day(model, days).agg(
         *(F.sum(F.when(district == name, prediction)).alias(name.lower().replace(" ", "_")) for name in listed),
         F.zeroifnull(F.sum(F.when(~district.isin(*listed), prediction))).alias("unlisted"),

@@ -55,7 +55,8 @@ def scan_portal(spark: SparkSession, portal: Portal, folder: str, max_attempts:
     portions = portal.plan(spark)
     for planned in portions:
         for attempt in range(max_attempts):
-            requests, pass_number = _outstanding(planned, log.read()), log.next_commit()
+            requests = _outstanding(planned, log.read())
+            pass_number = log.next_commit()
             if requests.isEmpty():
                 break
             if attempt:

@@ -55,7 +55,8 @@ class HttpPortal:
         """Asks the portal for its number of records, and lists the pages that cover the wanted ones."""
         (counted,) = json.loads(self.get(self._request(select="count(*) AS n")))
         wanted = int(counted["n"]) if self.limit is None else min(int(counted["n"]), self.limit)
-        stride, offset = self.page_size * self.pages_per_portion, F.col("id")
+        stride = self.page_size * self.pages_per_portion
+        offset = F.col("id")
         columns = (
             F.lit(self.scan_id).cast("long").alias("scan_id"),
             offset.alias("page_offset"),

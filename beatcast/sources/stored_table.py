@@ -54,7 +54,8 @@ class StoredTable:
         commits = self.commits(before)
         if not self.key or len(commits) <= 1 or commits[0].kind != FULL:
             return self._current(self._scan(commits), commits)
-        copy, changes = self._scan(commits[:1]).drop("commit"), self._scan(commits[1:])
+        copy = self._scan(commits[:1]).drop("commit")
+        changes = self._scan(commits[1:])
         in_range = _in_range_of(changes, self.key[0])
         unchanged = copy.where(in_range).join(changes.select(*self.key).distinct(), list(self.key), "left_anti")
         return self._current(changes, commits[1:]).unionByName(unchanged).unionByName(copy.where(~in_range))

@@ -25,7 +25,8 @@ def stream_table(
     A folder is read in place, so files that are added to it later arrive too. Spark cannot stream a single
     file in parts; such a table is cut into several files under ``staging_dir``, once.
     """
-    rows, path = read_table(spark, data_dir, table).select(*columns), table_path(data_dir, table)
+    rows = read_table(spark, data_dir, table).select(*columns)
+    path = table_path(data_dir, table)
     if not is_folder(spark, path):
         path = staging_dir
         if not find_paths(spark, f"{path}/{COMPLETION_MARKER}"):

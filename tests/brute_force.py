@@ -41,7 +41,8 @@ def grow_tree(matrix: np.ndarray, labels: np.ndarray, max_depth: int, min_split:
         for feature in np.flatnonzero(np.ptp(matrix, axis=0)):
             values = np.unique(matrix[:, feature])
             for threshold in (values[1:] + values[:-1]) / 2:
-                left, right = labels[matrix[:, feature] < threshold], labels[matrix[:, feature] > threshold]
+                left = labels[matrix[:, feature] < threshold]
+                right = labels[matrix[:, feature] > threshold]
                 cuts.append((len(left) * len(right) * (left.mean() - right.mean()) ** 2, feature, threshold))
     if not cuts:
         return {node: (len(labels), labels.mean(), None, None)}
@@ -65,7 +66,8 @@ def tree_estimates(nodes: dict, matrix: np.ndarray) -> np.ndarray:
 
 def kernel_matrix(rows: np.ndarray, known: np.ndarray, kernel: str, coef0: float = 3, degree: int = 3) -> np.ndarray:
     """The kernel between all pairs, with gamma one over the number of features that vary among the known rows."""
-    gamma, dots = 1 / np.count_nonzero(np.ptp(known, axis=0)), rows @ known.T
+    gamma = 1 / np.count_nonzero(np.ptp(known, axis=0))
+    dots = rows @ known.T
     if kernel == "poly":
         return (gamma * dots + coef0) ** degree
     return np.exp(-gamma * ((rows**2).sum(axis=1)[:, None] + (known**2).sum(axis=1) - 2 * dots))
@@ -76,7 +78,10 @@ def svr_estimates(kernel: np.ndarray, fitting: np.ndarray, labels: np.ndarray, c
 
     ``kernel`` has a line for every row and a column for every fitting row. Stops at a duality gap of 0.1%.
     """
-    gram, target, epsilon, step = kernel[fitting], labels[fitting], 0.1, c
+    gram = kernel[fitting]
+    target = labels[fitting]
+    epsilon = 0.1
+    step = c
     ones = np.ones((len(target), 1))
     solver = np.linalg.inv(np.block([[gram + np.eye(len(target)) / step, ones], [ones.T, 0]]))[:, :-1]
     residual, multiplier = np.zeros((2, len(target)))

@@ -29,7 +29,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert _layout(actual) == _layout(expected)
     assert len(actual) == len(expected)
     for name in actual.column_names:
-        found, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
+        found = actual[name].combine_chunks()
+        wanted = expected[name].combine_chunks()
         if pa.types.is_list(found.type):
             assert found.value_lengths() == wanted.value_lengths(), name
             found, wanted = found.flatten(), wanted.flatten()

@@ -1,8 +1,12 @@
 """Every job whose result SQL can state, against DuckDB on sample, dirty and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from beatcast.cli import JOBS
@@ -17,26 +21,32 @@ RESTATED = {
 }
 
 NEED_TRAINING_ROWS = ("knn_forecast", "knn_regression", "nearest_neighbors", "standardize_features")
+REFUSED = [("empty_dir", name) for name in NEED_TRAINING_ROWS]
+COMPARED = [case for case in product(("sample_dir", "dirty_dir", "empty_dir"), RESTATED) if case not in REFUSED]
 
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same(JOBS[name](spark, sample_dir), run_sql(RESTATED[name], sample_dir))
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Spark's and DuckDB's result for each selected case. They run side by side, as each leaves most cores idle."""
 
+    def run(data_dir: str, name: str) -> tuple[pa.Table, pa.Table]:
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(RESTATED[name], data_dir)
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_dirty_tables(spark, dirty_dir, name):
-    expected = run_sql(RESTATED[name], dirty_dir)
-    assert len(expected) > 0
-    assert_same(JOBS[name](spark, dirty_dir), expected)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["tables"], params["name"]) for params in selected]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(tables, name): pool.submit(run, request.getfixturevalue(tables), name) for tables, name in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in RESTATED if name not in NEED_TRAINING_ROWS])
-def test_empty_tables(spark, empty_dir, name):
-    assert_same(JOBS[name](spark, empty_dir), run_sql(RESTATED[name], empty_dir))
+@pytest.mark.parametrize(("tables", "name"), COMPARED)
+def test_a_job_returns_what_its_sql_does(results, tables, name):
+    actual, expected = results[tables, name].result()
+    assert len(expected) > 0 or tables != "dirty_dir"
+    assert_same(actual, expected)
 
 
-@pytest.mark.parametrize("name", NEED_TRAINING_ROWS)
-def test_scaling_refuses_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize(("tables", "name"), REFUSED)
+def test_scaling_refuses_empty_tables(results, tables, name):
     with pytest.raises(NoTrainingRowsError):
-        JOBS[name](spark, empty_dir)
+        results[tables, name].result()

@@ -29,7 +29,8 @@ def score_all(rows: pd.DataFrame, fitting: pd.Series, valid: pd.Series, p: int,
     labels, scores = rows.n[fitting].to_numpy()[found], {}
     for k, weights in product(range(1, 21), WEIGHTS):
         errors = brute_force.neighbor_estimates(labels[:, :k], distances[:, :k], weights) - rows.n
-        sides, loss = {"train": fitting, "valid": valid}, {"mae": errors.abs(), "mse": errors**2}
+        sides = {"train": fitting, "valid": valid}
+        loss = {"mae": errors.abs(), "mse": errors**2}
         scores[k, p, weights] = {f"{side}_{name}": loss[name][sides[side]].mean() for side in sides for name in loss}
     return pd.DataFrame(scores).T.rename_axis(["k", "p", "weights"])
 

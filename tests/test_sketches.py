@@ -21,7 +21,8 @@ def data_dir(request) -> str:
 
 def test_busiest_intersections_are_within_the_error_bound(spark, data_dir):
     names = run_sql("SELECT intersection FROM incident_history WHERE intersection IS NOT NULL", data_dir)
-    exact, listed = Counter(names["intersection"].to_pylist()), rows_of(approx_busiest_intersections(spark, data_dir))
+    exact = Counter(names["intersection"].to_pylist())
+    listed = rows_of(approx_busiest_intersections(spark, data_dir))
     assert len({name for _, name, *_ in listed}) == min(len(exact), 20)
     for (_, name, estimate, n_total), (_, at_this_place) in zip(listed, exact.most_common()):
         assert n_total == exact.total()
@@ -61,10 +62,12 @@ def test_delay_quantiles_have_nearly_the_right_rank(spark, data_dir):
         SELECT police_district AS district, list(date_diff('second', incident_datetime, fetched_at)) AS delays
         FROM ({NEW_REPORTS}) GROUP BY ALL
     """
-    estimated, expected = by_key(approx_delay_quantiles(spark, data_dir), "district"), run_sql(exact, data_dir)
+    estimated = by_key(approx_delay_quantiles(spark, data_dir), "district")
+    expected = run_sql(exact, data_dir)
     assert len(estimated) == len(expected)
     for district in expected.to_pylist():
-        delays, row = np.array(district["delays"]), estimated.loc[district["district"]]
+        delays = np.array(district["delays"])
+        row = estimated.loc[district["district"]]
         assert row.n == len(delays)
         for name, share in QUANTILES.items():
             assert row[name] in delays

@@ -25,9 +25,11 @@ def delivery(delivery_id: int, row_id: int, time: str, district: str = "North")
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_job_that_stops_in_the_middle_of_a_batch_resumes_exactly(spark, tmp_path, monkeypatch, name):
-    tables, streamed = dirty_tables(seed=8), STREAMED_TABLES[name]
+    tables = dirty_tables(seed=8)
+    streamed = STREAMED_TABLES[name]
     rows = tables.pop(streamed)
-    data_dir, output_dir = write_tables(tmp_path, **tables), f"{tmp_path}/out"
+    data_dir = write_tables(tmp_path, **tables)
+    output_dir = f"{tmp_path}/out"
     add_file(tmp_path, streamed, rows[2::3])
     JOBS[name](spark, data_dir, output_dir)
 

@@ -24,7 +24,8 @@ def exact_estimates(rows: pd.DataFrame, fitting: pd.Series, kernel: str, c: floa
 @pytest.fixture(scope="module")
 def seasonal_rows() -> pd.DataFrame:
     """Districts of different lengths and levels, whose counts rise and fall within each month."""
-    random, spans = np.random.default_rng(1), {"A": (150, 40), "B": (150, 8), "C": (90, 15), "D": (6, 2)}
+    random = np.random.default_rng(1)
+    spans = {"A": (150, 40), "B": (150, 8), "C": (90, 15), "D": (6, 2)}
     rows = [
         (name, day, int(random.poisson(level * (1.5 + np.sin(day.day / 5)))), random.random() < 0.3)
         for name, (length, level) in spans.items()
@@ -58,7 +59,8 @@ def test_held_out_error_is_that_of_the_exact_solution(spark, dirty_dir, dirty_se
 @pytest.mark.parametrize("kernel", KERNELS)
 def test_held_out_error_keeps_up_with_district_medians(spark, larger_sample_dir, kernel):
     scored = by_key(REGRESSIONS[kernel](spark, larger_sample_dir), "district", "day").reset_index()
-    test, medians = scored[scored.is_test], scored[~scored.is_test].groupby("district").n.median()
+    test = scored[scored.is_test]
+    medians = scored[~scored.is_test].groupby("district").n.median()
     assert (test.n - test.prediction).abs().mean() <= 1.05 * (test.n - test.district.map(medians)).abs().mean()
 
 
@@ -67,8 +69,10 @@ def test_grid_search_scores_each_fold_and_refits_the_better_kernel(spark, dirty_
     scores = by_key(tuning.svr_grid_search(spark, dirty_dir, str(tmp_path)), "kernel", "fold")
     assert list(scores.index) == [(kernel, fold) for kernel in KERNELS for fold in range(5)]
     for kernel, fold in [("poly", 0), ("rbf", 3)]:
-        fitting, valid = ~rows.is_test & (rows.fold != fold), rows.fold == fold
-        errors, score = (rows.n - exact_estimates(rows, fitting, kernel)).abs(), scores.loc[kernel, fold]
+        fitting = ~rows.is_test & (rows.fold != fold)
+        valid = rows.fold == fold
+        errors = (rows.n - exact_estimates(rows, fitting, kernel)).abs()
+        score = scores.loc[kernel, fold]
         assert (score.n_train, score.n_valid) == (fitting.sum(), valid.sum())
         assert score.train_mae == pytest.approx(errors[fitting].mean(), rel=0.03)
         assert score.valid_mae == pytest.approx(errors[valid].mean(), rel=0.03)
@@ -85,7 +89,8 @@ def test_wide_grid_ranks_all_settings(spark, dirty_dir):
 
 
 def test_holdout_sweep_scores_both_kernels(spark, dirty_dir, dirty_series):
-    rows, scores = dirty_series, by_key(tuning.svr_holdout_sweep(spark, dirty_dir), "kernel")
+    rows = dirty_series
+    scores = by_key(tuning.svr_holdout_sweep(spark, dirty_dir), "kernel")
     for kernel in KERNELS:
         errors = (rows.n - exact_estimates(rows, ~rows.is_test, kernel)).abs()
         assert scores.test_mae[kernel] == pytest.approx(errors[rows.is_test].mean(), rel=0.03)

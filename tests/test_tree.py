@@ -16,7 +16,8 @@ LIMITS = [(1, 2), (5, 3), (12, 4), (20, 2), (20, 4)]
 
 
 def errors_of_tree(rows: pd.DataFrame, fitting: pd.Series, max_depth: int, min_split: int) -> np.ndarray:
-    matrix, labels = brute_force.features(rows).to_numpy(), rows.n.to_numpy()
+    matrix = brute_force.features(rows).to_numpy()
+    labels = rows.n.to_numpy()
     nodes = brute_force.grow_tree(matrix[fitting], labels[fitting], max_depth, min_split)
     return brute_force.tree_estimates(nodes, matrix) - labels
 
