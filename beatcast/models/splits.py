@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED = 42
 TEST = -1
-FOLDS = range(5)
+
+# The usual split: its seed, three test rows in ten, and five folds.
+SEED = 42
 TEST_TENTHS = 3
+FOLDS = range(5)
 
 
 def assign_folds(

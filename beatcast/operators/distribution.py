@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatcast.workspace import materialize
 
+# For rows of a key and a value or two, this is a few tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 

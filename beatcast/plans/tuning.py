@@ -38,11 +38,14 @@ from beatcast.workspace import map_concurrently, materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+# The settings that each model family is tuned over.
 TREE_GRID = param_grid(TreeRegressor(), max_depth=range(1, 21), min_split=(2, 3, 4))
 KNN_GRID = param_grid(NeighborsRegressor(), k=range(1, 21), p=(MANHATTAN, EUCLIDEAN), weights=WEIGHTS)
 SVR_GRID = param_grid(SvrRegressor(), kernel=KERNELS, c=[100], coef0=[3], degree=[3])
 WIDE_SVR_GRID = param_grid(SvrRegressor(), kernel=KERNELS, c=(1, 50, 100), coef0=(2, 3, 4, 5), degree=(2, 3, 4))
 FAMILIES = {"tree": TREE_GRID, "knn": KNN_GRID, "svr": SVR_GRID}
+
+# One usual setting per family, for comparing them as forecasters.
 FORECASTERS = {
     "seasonal": SeasonalRegressor(),
     "tree": TreeRegressor(max_depth=10, min_split=4),

@@ -44,8 +44,9 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def add_file(folder: Path, table: str, rows: Sequence[dict]) -> None:
-    """Add one more file to an input table that is a folder of files."""
+    """Add one more file to an input table that is a folder of files. It appears only once it is complete."""
     parts = Path(table_path(str(folder), table))
     parts.mkdir(exist_ok=True)
     name = f"part-{len(list(parts.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), parts / name)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), folder / name)
+    (folder / name).rename(parts / name)

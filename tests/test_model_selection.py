@@ -5,6 +5,7 @@ import subprocess
 import sys
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline
@@ -23,6 +24,7 @@ from beatcast.models.svr import SvrRegressor
 from beatcast.models.tree import TreeRegressor
 from beatcast.plans import history, tuning
 from beatcast.reports.eras import SERIES_KEY, selection_series
+from tests import brute_force
 from tests.builders import days_from, report, series, write_tables
 from tests.comparing import assert_same, by_key, rows_of
 
@@ -65,6 +67,29 @@ def test_families_are_tuned_on_the_same_rows_and_beat_baselines(spark, larger_sa
         assert scored.agg(F.avg(F.abs(F.col("estimate") - F.col("n")))).first()[0] == pytest.approx(winner.test_mae)
 
 
+def test_the_winners_errors_are_those_of_brute_force_on_both_eras(spark, dirty_dir):
+    comparison = by_key(tuning.model_selection(spark, dirty_dir), "family")
+    tree, knn, svr = map(json.loads, comparison.best_params[["tree", "knn", "svr"]])
+    folded = assign_folds(selection_series(history.stack_eras(spark, dirty_dir)), SERIES_KEY)
+    rows = by_key(folded, "district", "day", "n", "era").reset_index()
+    assert rows.duplicated(["district", "day"]).any()
+
+    fitting = (rows.fold != TEST).to_numpy()
+    labels = rows.n.to_numpy(float)
+    matrix = brute_force.features(rows).to_numpy()
+    scaled = brute_force.standardized(matrix, fitting)
+    nearest, distances = brute_force.neighbors(scaled, scaled[fitting], knn["k"], knn["p"])
+    kernel = brute_force.kernel_matrix(scaled, scaled[fitting], svr["kernel"])
+    estimates = {
+        "tree": brute_force.tree_estimates(brute_force.grow_tree(matrix[fitting], labels[fitting], **tree), matrix),
+        "knn": brute_force.neighbor_estimates(labels[fitting][nearest], distances, knn["weights"]),
+        "svr": brute_force.svr_estimates(kernel, fitting, labels),
+    }
+    for family, values in estimates.items():
+        expected = np.abs(values - labels)[~fitting].mean()
+        assert comparison.test_mae[family] == pytest.approx(expected, rel=0.03 if family == "svr" else 1e-9)
+
+
 def test_forecasters_are_compared_on_days_that_none_has_seen(spark, tmp_path):
     per_day = [2] * 30 + [5] * 12 + [50] * 10
     reports = [report(str(day)) for day, n in zip(days_from("2024-01-01", len(per_day)), per_day) for _ in range(n)]

@@ -1,5 +1,6 @@
 """Stream jobs that are stopped, resumed and sent the same rows again."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from beatcast.cli import JOBS
 from beatcast.plans import streams, streams_sql
-from beatcast.sources.stored_table import StoredTable
+from beatcast.schemas import DELIVERY
+from beatcast.sources.stored_table import CHANGES, FULL, Commit, StoredTable
+from beatcast.streaming.dashboards import TopCategories
 from tests.builders import add_file, report, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.dirty_tables import dirty_tables
@@ -53,6 +56,25 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, dirty
     assert len(list(tmp_path.glob("counts/commit=*"))) == 3
 
 
+def test_a_running_job_follows_new_files_through_a_compaction(spark, tmp_path):
+    rows = dirty_tables()["feed_deliveries"]
+    job = TopCategories(spark, f"{tmp_path}/out")
+    job.versions = replace(job.versions, compact_after=2)
+    add_file(tmp_path, "feed_deliveries", rows[::4])
+    query = job.writer(spark.readStream.schema(DELIVERY).parquet(f"{tmp_path}/feed_deliveries.parquet")).start()
+    try:
+        query.processAllAvailable()
+        for start in (1, 2, 3):
+            add_file(tmp_path, "feed_deliveries", rows[start::4])
+            # The first call can return on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same(job.result(), run_sql(streams_sql.STREAM_TOP_CATEGORIES, str(tmp_path)))
+    finally:
+        query.stop()
+    assert job.versions.commits() == [Commit(2, FULL), Commit(3, CHANGES)]
+
+
 def test_the_next_report_moves_up_when_a_listed_one_moves_away(spark, tmp_path):
     def listed() -> list[tuple]:
         published = streams.stream_latest_reports(spark, str(tmp_path), f"{tmp_path}/out")

@@ -80,12 +80,21 @@ def test_grid_search_scores_each_fold_and_refits_the_better_kernel(spark, dirty_
     assert winner.kernel == scores.groupby("kernel").valid_mae.mean().idxmin()
 
 
-def test_wide_grid_ranks_all_settings(spark, dirty_dir):
+def test_wide_grid_ranks_all_settings(spark, dirty_dir, dirty_series):
     results = by_key(tuning.svr_wide_grid_search(spark, dirty_dir), "place")
     assert list(results.index) == list(range(1, 73))
     assert results.valid_mae.is_monotonic_increasing
     assert results.groupby("kernel").valid_mae.nunique().to_dict() == {"poly": 36, "rbf": 3}
-    assert results.groupby("c").train_mae.mean().is_monotonic_decreasing
+
+    rows = dirty_series
+    by_settings = results.set_index(["kernel", "c", "coef0", "degree"]).valid_mae
+    for kernel, c, coef0, degree in [("poly", 1, 2, 2), ("poly", 50, 5, 4), ("rbf", 1, 4, 3)]:
+        errors = [
+            (rows.n - exact_estimates(rows, ~rows.is_test & ~valid, kernel, c, coef0=coef0, degree=degree))[valid]
+            for valid in (rows.fold == fold for fold in range(5))
+        ]
+        exact = np.mean([of_fold.abs().mean() for of_fold in errors])
+        assert by_settings[kernel, c, coef0, degree] == pytest.approx(exact, rel=0.03)
 
 
 def test_holdout_sweep_scores_both_kernels(spark, dirty_dir, dirty_series):
