@@ -1,8 +1,9 @@
 """The nearest-neighbour search that runs inside a task, on one block of districts.
 
-Rows are never compared in pairs. Calendar days are sorted by distance once for the whole block; a query
-then walks outwards from its own day and stops as soon as no farther day can improve on what it has.
-A *cost* is a distance raised to the power ``p``, so that the costs of separate features add up.
+Rows are never compared in pairs. Dates are cells of a year-month-day lattice, on which a move costs the
+same wherever it starts, so all moves are sorted by cost once. A query tries them in that order and stops
+as soon as no dearer move can improve on what it has. A *cost* is a distance raised to the power ``p``,
+so that the costs of separate features add up; a *toll* is the cost of changing district.
 """
 
 from collections.abc import Iterator
@@ -16,8 +17,12 @@ from beatcast.models.scaling import Scaling, calendar_matrix
 
 # Distances that are equal at this many decimals tie, and are then ordered by district and day.
 TIE_DECIMALS = 6
-# The most day-to-day distances that a task holds at once.
-MAX_DAY_PAIRS = 4_000_000
+# A search takes as many stretches as it needs, but holds about this many candidates at most in each.
+CANDIDATES_PER_STRETCH = 1_000_000
+
+# Cells are numbered with room for all moves of -30 to 30 days and -11 to 11 months, so none spills onto a date.
+MONTH_WIDTH = 61
+YEAR_WIDTH = 23
 
 # A candidate is one integer: its rounded distance, then its row number in the low bits. Sorting integers
 # thus orders candidates and settles their ties. The high bits hold the distances among a billion district-days.
@@ -38,14 +43,12 @@ class SearchSpace:
         """The distance between 0 and 1 on the indicators of districts with these numbers of fitting rows."""
         return 1 / self.scaling.indicator_deviation(sizes) if self.standardize else np.ones(len(sizes))
 
-    def day_costs(self, days: np.ndarray, others: np.ndarray, p: int) -> np.ndarray:
-        """The calendar's cost between each of ``days`` and each of ``others``."""
-        deviations = self.scaling.deviation if self.standardize else np.ones(3)
-        costs = np.zeros((len(days), len(others)))
-        for part, other, deviation in zip(calendar_matrix(days).T, calendar_matrix(others).T, deviations):
-            values, position = np.unique(part, return_inverse=True)
-            costs += ((np.abs(values[:, None] - other) / deviation) ** p)[position]
-        return costs
+    def move_costs(self, moves: np.ndarray, p: int) -> np.ndarray:
+        """The calendar's cost between cells whose numbers differ by ``moves``."""
+        months = np.rint(moves / MONTH_WIDTH)
+        years = np.rint(months / YEAR_WIDTH)
+        parts = np.abs(np.column_stack([years, months - years * YEAR_WIDTH, moves - months * MONTH_WIDTH]))
+        return ((parts / self.scaling.deviation if self.standardize else parts) ** p).sum(axis=1)
 
 
 class Neighbors(NamedTuple):
@@ -56,6 +59,32 @@ class Neighbors(NamedTuple):
     distances: np.ndarray
 
 
+class _Moves:
+    """All moves of up to ``reach`` cells, from cheap to dear."""
+
+    def __init__(self, space: SearchSpace, reach: int, p: int) -> None:
+        self.reach, self.p = reach, p
+        self._by_offset = space.move_costs(np.arange(-reach, reach + 1), p)
+        self.offsets = np.argsort(self._by_offset) - reach
+        self.costs = self.cost(self.offsets)
+
+    def cost(self, offsets: np.ndarray) -> np.ndarray:
+        """The costs of these moves."""
+        return self._by_offset[offsets + self.reach]
+
+    def rank(self, costs: np.ndarray) -> np.ndarray:
+        """Candidates at these costs, still without their row numbers."""
+        return np.rint(costs ** (1 / self.p) * 10**TIE_DECIMALS).astype(np.int64) << ROW_BITS
+
+
+class _Lattice(NamedTuple):
+    """Row numbers with one line per cell from ``first_cell`` on. Gaps and both outer lines hold ``NO_ROW``."""
+
+    rows: np.ndarray
+    first_cell: int
+    rows_per_day: float
+
+
 class Pool:
     """A block's fitting rows and the shortlist, numbered in the order that settles ties."""
 
@@ -65,97 +94,75 @@ class Pool:
         self.districts = sorted({*own.districts, *shortlist.districts})
         numbers = {name: number for number, name in enumerate(self.districts)}
         self.own_numbers = np.array([numbers[name] for name in own.districts])
-        listed_numbers = np.array([numbers[name] for name in shortlist.districts])
+        self.listed_numbers = np.array([numbers[name] for name in shortlist.districts])
         sizes = np.zeros(len(numbers), dtype=int)
-        sizes[listed_numbers] = space.shortlist_sizes
+        sizes[self.listed_numbers] = space.shortlist_sizes
         sizes[self.own_numbers] = own.sizes()
         self.steps = space.indicator_steps(sizes)
 
-        owner = np.concatenate([self.own_numbers[own.owner], listed_numbers[shortlist.owner]])
+        owner = np.concatenate([self.own_numbers[own.owner], self.listed_numbers[shortlist.owner]])
         order = np.argsort(owner, kind="stable")
         self.owner = owner[order]
         self.is_listed = order >= len(own.day)
         self.n = np.concatenate([own.n, shortlist.n])[order]
         self.day = np.concatenate([own.day, shortlist.day])[order]
-        self.calendar, self.slot = np.unique(self.day, return_inverse=True)
-        self.listed = self._by_day(np.flatnonzero(self.is_listed))
-        self.smallest_step = self.steps[listed_numbers].min()
+        self.cell = _cells(self.day)
+        self.listed = self._lattice(np.flatnonzero(self.is_listed))
 
     def nearest(self, queries: Block, k: int, p: int) -> Iterator[Neighbors]:
         """The ``k`` nearest rows, or all if fewer, for queries of the block's own districts."""
-        query_days = np.unique(queries.day)
-        stride = max(MAX_DAY_PAIRS // len(self.calendar), 1)
-        for days in np.split(query_days, range(stride, len(query_days), stride)):
-            walk = _Walk(self.space.day_costs(days, self.calendar, p), p)
-            asked = np.flatnonzero(np.isin(queries.day, days))
-            bounds = np.searchsorted(queries.owner[asked], range(1, len(queries.districts)))
-            for district, group in zip(self.own_numbers, np.split(asked, bounds)):
-                origins = np.searchsorted(days, queries.day[group])
-                yield Neighbors(group, *self._search(walk, district, origins, min(k, self.space.scaling.n_rows)))
-
-    def _search(self, walk: "_Walk", district: int, origins: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Search the district's own rows, and then the shortlist if leaving the district can pay."""
+        origins = _cells(queries.day)
+        moves = _Moves(self.space, np.ptp(np.concatenate([origins, self.cell])), p)
+        groups = np.split(np.arange(len(origins)), queries.sizes().cumsum()[:-1])
+        for district, group in zip(self.own_numbers, groups):
+            yield Neighbors(group, *self._search(moves, district, origins[group], min(k, self.space.scaling.n_rows)))
+
+    def _search(self, moves: _Moves, district: int, origins: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Search the district's own rows, and then the shortlist as far as leaving the district can pay."""
         best = np.full((len(origins), k), NO_ROW)
-        own = np.arange(*np.searchsorted(self.owner, [district, district + 1]))
-        walk.improve(best, origins, self._by_day(own[~self.is_listed[own]]))
-        tolls = self.steps**walk.p + self.steps[district] ** walk.p
+        of_district = np.arange(*np.searchsorted(self.owner, [district, district + 1]))
+        if len(own := of_district[~self.is_listed[of_district]]):
+            self._improve(best, origins, moves, self._lattice(own))
+        tolls = self.steps**moves.p + self.steps[district] ** moves.p
         tolls[district] = 0
-        if walk.rank(self.smallest_step**walk.p + self.steps[district] ** walk.p) <= best.max(initial=0):
-            owner = self.owner.take(self.listed, mode="clip")
-            foreign = np.where(owner == district, NO_ROW, self.listed)
-            walk.improve(best, origins, foreign, tolls[owner])
+        if tolls[self.listed_numbers].any():
+            self._improve(best, origins, moves, self.listed, tolls)
         rows = best & ((1 << ROW_BITS) - 1)
-        costs = walk.costs.take(origins[:, None] * len(self.calendar) + self.slot[rows]) + tolls[self.owner[rows]]
-        return rows, costs ** (1 / walk.p)
-
-    def _by_day(self, rows: np.ndarray) -> np.ndarray:
-        """These rows in a table with one line per calendar day, padded with ``NO_ROW``."""
-        rows = rows[np.argsort(self.slot[rows], kind="stable")]
-        slots = self.slot[rows]
-        column = np.arange(len(rows)) - np.searchsorted(slots, slots)
-        table = np.full((len(self.calendar), column.max(initial=0) + 1), NO_ROW)
-        table[slots, column] = rows
-        return table
-
-
-class _Walk:
-    """For each of some days, the origins, the calendar's days from near to far."""
-
-    def __init__(self, costs: np.ndarray, p: int) -> None:
-        self.costs, self.p = costs, p
-        self.route = np.argsort(costs, axis=1)
-        self.route_costs = np.take_along_axis(costs, self.route, axis=1)
-        self.route_ranks = self.rank(self.route_costs)
-
-    def rank(self, costs: np.ndarray) -> np.ndarray:
-        """Candidates at these costs, still without their row numbers."""
-        return np.rint(costs ** (1 / self.p) * 10**TIE_DECIMALS).astype(np.int64) << ROW_BITS
+        return rows, (moves.cost(self.cell[rows] - origins[:, None]) + tolls[self.owner[rows]]) ** (1 / moves.p)
 
-    def improve(
-        self, best: np.ndarray, origins: np.ndarray, table: np.ndarray, tolls: np.ndarray | None = None
+    def _improve(
+        self, best: np.ndarray, origins: np.ndarray, moves: _Moves, lattice: _Lattice, tolls: np.ndarray | None = None
     ) -> None:
-        """Merge the rows of a by-day table into ``best``. ``tolls`` are their costs beyond the calendar's."""
-        k, present = best.shape[1], table != NO_ROW
-        if not present.any():
-            return
+        """Merge a lattice's rows into ``best``. Given each district's toll, only rows that charge one are taken."""
+        k = best.shape[1]
+        lowest_toll = 0 if tolls is None else min(filter(None, tolls[self.listed_numbers]))
         pending = np.arange(len(origins))
-        lowest_toll = 0 if tolls is None else tolls[present].min()
-        # The first stretch of days holds enough rows for most origins, and each further one doubles the reach.
         start = 0
-        end = 1 + int(1.3 * k * len(table) / present.sum())
-        while start < len(table):
-            pending = pending[self.rank(self.route_costs[origins[pending], start] + lowest_toll) <= best[pending, -1]]
+        while start < len(moves.offsets):
+            pending = pending[moves.rank(moves.costs[start] + lowest_toll) <= best[pending, -1]]
             if not len(pending):
                 return
-            stretch = (origins[pending], slice(start, end))
-            days = self.route[stretch]
-            if tolls is None:
-                ranks = self.route_ranks[stretch][..., None]
-            else:
-                ranks = self.rank(self.route_costs[stretch][..., None] + tolls.take(days, axis=0))
-            met = (ranks + table.take(days, axis=0)).reshape(len(pending), -1)
+            # The first stretch of moves meets enough rows for most origins, and each further one doubles the reach.
+            wanted = max(start, 1.5 * k / lattice.rows_per_day)
+            end = start + 1 + int(min(wanted, CANDIDATES_PER_STRETCH / len(pending) / lattice.rows.shape[1]))
+            cells = (origins[pending, None] - lattice.first_cell) + moves.offsets[start:end]
+            rows = lattice.rows.take(cells, axis=0, mode="clip")
+            costs = moves.costs[start:end, None]
+            if tolls is not None:
+                toll = tolls[self.owner.take(rows, mode="clip")]
+                rows, costs = np.where(toll > 0, rows, NO_ROW), costs + toll
+            met = (moves.rank(costs) + rows).reshape(len(pending), -1)
             best[pending] = np.sort(np.hstack([best[pending], met]), axis=1)[:, :k]
-            start, end = end, 2 * end
+            start = end
+
+    def _lattice(self, rows: np.ndarray) -> _Lattice:
+        rows = rows[np.argsort(self.cell[rows], kind="stable")]
+        first_cell = self.cell[rows[0]] - 1
+        line = self.cell[rows] - first_cell
+        column = np.arange(len(rows)) - np.searchsorted(line, line)
+        table = np.full((line[-1] + 2, column.max() + 1), NO_ROW)
+        table[line, column] = rows
+        return _Lattice(table, first_cell, len(rows) / (np.ptp(self.day[rows]) + 1))
 
 
 def running_estimates(labels: np.ndarray, distances: np.ndarray, weights: str) -> np.ndarray:
@@ -164,3 +171,7 @@ def running_estimates(labels: np.ndarray, distances: np.ndarray, weights: str) -
         return labels.cumsum(axis=1) / np.arange(1, labels.shape[1] + 1)
     weight = np.divide(1, distances, out=(distances == 0).astype(float), where=distances[:, :1] > 0)
     return (weight * labels).cumsum(axis=1) / weight.cumsum(axis=1)
+
+
+def _cells(days: np.ndarray) -> np.ndarray:
+    return calendar_matrix(days) @ [YEAR_WIDTH * MONTH_WIDTH, MONTH_WIDTH, 1]

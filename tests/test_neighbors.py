@@ -35,6 +35,15 @@ def score_all(rows: pd.DataFrame, fitting: pd.Series, valid: pd.Series, p: int,
     return pd.DataFrame(scores).T.rename_axis(["k", "p", "weights"])
 
 
+def assert_finds_the_nearest(spark, rows: pd.DataFrame, fitting: pd.Series, regressor: NeighborsRegressor) -> None:
+    model = regressor.fit(series(spark, rows[fitting].to_numpy().tolist()))
+    found = by_key(model.neighbors(series(spark, rows.to_numpy().tolist())), "district", "day", "place")
+    expected, distances = nearest(rows, fitting, regressor.k, regressor.p, regressor.standardize)
+    known = rows.loc[fitting, ["district", "day"]].to_numpy()
+    np.testing.assert_array_equal(found[["neighbor_district", "neighbor_day"]], known[expected.ravel()])
+    np.testing.assert_allclose(found.distance, distances.ravel(), atol=1e-9)
+
+
 @pytest.fixture(scope="module")
 def fold_scores(dirty_series):
     rows = dirty_series
@@ -87,17 +96,21 @@ def test_approximate_neighbours_are_nearly_all_near_enough(spark, dirty_dir, dir
 @pytest.mark.parametrize(("p", "scale"), list(product((1, 2), (True, False))))
 def test_many_short_districts_draw_on_each_other_across_blocks(spark, monkeypatch, p, scale):
     monkeypatch.setattr(in_blocks, "__defaults__", (7,))
-    monkeypatch.setattr(neighbor_search, "MAX_DAY_PAIRS", 50)
+    monkeypatch.setattr(neighbor_search, "CANDIDATES_PER_STRETCH", 50)
     random, calendar = Random(p), days_from("2023-12-25", 12)
     cells = sorted({(f"D{random.randrange(60)}", random.choice(calendar)) for _ in range(200)})
     rows = pd.DataFrame([(*cell, 0) for cell in cells], columns=["district", "day", "n"])
     fitting = pd.Series([random.random() < 0.7 for _ in cells])
-    model = NeighborsRegressor(k=4, p=p, standardize=scale).fit(series(spark, rows[fitting].to_numpy().tolist()))
-    found = by_key(model.neighbors(series(spark, rows.to_numpy().tolist())), "district", "day", "place")
-    expected, distances = nearest(rows, fitting, 4, p, scale)
-    known = rows.loc[fitting, ["district", "day"]].to_numpy()
-    np.testing.assert_array_equal(found[["neighbor_district", "neighbor_day"]], known[expected.ravel()])
-    np.testing.assert_allclose(found.distance, distances.ravel(), atol=1e-9)
+    assert_finds_the_nearest(spark, rows, fitting, NeighborsRegressor(k=4, p=p, standardize=scale))
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_dates_decades_apart_and_at_the_ends_of_months(spark, p):
+    ends = [(1, 1), (1, 31), (2, 28), (3, 1), (12, 1), (12, 31)]
+    days = [date(year, *end) for year in (1900, 1970, 2023, 2024, 2090) for end in ends]
+    rows = pd.DataFrame([(name, day, 0) for name in "AB" for day in days], columns=["district", "day", "n"])
+    fitting = pd.Series([at % 4 > 0 and day.year != 2090 for at, day in enumerate(rows.day)])
+    assert_finds_the_nearest(spark, rows, fitting, NeighborsRegressor(k=20, p=p))
 
 
 def test_rows_at_distance_zero_take_all_the_weight(spark):
