@@ -50,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--token-file", type=Path, help="local file that holds your application token")
             command.add_argument("--order", default=HttpPortal.order, help="default: %(default)s")
             command.add_argument("--limit", type=int, help="number of records to fetch; default: all")
+        if "legacy" in takes:
+            command.add_argument("--legacy", action="store_true", help="the older system's data; give --order :id")
     return parser
 
 

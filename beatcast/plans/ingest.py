@@ -25,17 +25,24 @@ logger = logging.getLogger(__name__)
 
 
 def portal_live_scan(
-    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, portal: Portal | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    portal: Portal | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Fetch a dataset page by page into a typed report table, asking again for the pages that fail.
 
     Without a ``portal``, the responses recorded in the input folder answer the requests. Calling this again
     with the same ``output_dir`` resumes the scan; ``missing_pages`` lists what is still outstanding.
+    With ``legacy``, the dataset is the older system's and keeps that system's columns.
     """
     folder = output_folder(spark, output_dir, "scan")
     scanned = scan_portal(spark, portal or RecordedPortal(read_table(spark, data_dir, "portal_pages")), folder)
     if n_missing := write_dataset(scanned.missing, f"{folder}/missing_pages").count():
         logger.warning("%d pages could not be fetched; see %s/missing_pages", n_missing, folder)
+    if legacy:
+        return pages.store_legacy_records(scanned.responses, f"{folder}/legacy_records").accepted
     return pages.store_records(pages.parse_pages(scanned.responses), f"{folder}/page_reports").accepted
 
 

@@ -36,7 +36,7 @@ def complete_series(reports: DataFrame) -> DataFrame:
 def production_series(history: DataFrame) -> DataFrame:
     """What the published forecast trains on: the series less its last ten rows by district and day.
 
-    Those rows all belong to the last district. ``settled_series`` trims every district instead.
+    That usually trims only the district whose name sorts last. ``settled_series`` trims every district instead.
     """
     return drop_tail(complete_series(history), UNSETTLED_ROWS, ["district", "day"])
 

@@ -1,6 +1,6 @@
 """Raw responses of the open-data portal: JSON arrays of records, one per page of a scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from beatcast.functions.parsing import parse_day, parse_json
 from beatcast.operators.ranking import latest_per_key
-from beatcast.schemas import REPORT_COLUMNS
-from beatcast.sources.records import check_reports, text_record, type_reports
+from beatcast.schemas import LEGACY_RECORD, REPORT_COLUMNS
+from beatcast.sources.records import check_reports, text_record, type_legacy, type_reports
 from beatcast.sources.sinks import Loaded, write_with_quarantine
 
 RECORDS_PER_PAGE = 25
@@ -53,8 +53,8 @@ def drop_superseded(parsed: DataFrame) -> DataFrame:
     return latest_per_key(parsed, ["scan_id", "page_offset", on_its_own], ["page_id"])
 
 
-def checked_records(parsed: DataFrame) -> DataFrame:
-    """One row per record and per malformed page, typed, with the ``reason`` to reject it, if any."""
+def checked_records(parsed: DataFrame, check: Callable[[DataFrame], DataFrame] = check_reports) -> DataFrame:
+    """One row per record and per malformed page, typed by ``check``, with the ``reason`` to reject it, if any."""
     malformed = F.isnull("records").alias("malformed")
     entries = parsed.select("page_id", "body", malformed, F.posexplode_outer("records").alias("at", "record"))
     records = entries.where(F.col("malformed") | F.isnotnull("record")).select(
@@ -66,7 +66,7 @@ def checked_records(parsed: DataFrame) -> DataFrame:
         "record",
     )
     raw = F.when(F.isnotnull("reason"), F.coalesce("body", F.to_json("record")))
-    return check_reports(records).withColumn("raw", raw).drop("body", "record")
+    return check(records).withColumn("raw", raw).drop("body", "record")
 
 
 def store_records(parsed: DataFrame, path: str) -> Loaded:
@@ -74,6 +74,12 @@ def store_records(parsed: DataFrame, path: str) -> Loaded:
     return write_with_quarantine(checked_records(parsed), path, RECORD_POSITION)
 
 
+def store_legacy_records(pages: DataFrame, path: str) -> Loaded:
+    """Store the records of the older system's responses at ``path``, and quarantine malformed pages."""
+    records = checked_records(parse_pages(pages, LEGACY_RECORD.names), type_legacy)
+    return write_with_quarantine(records, path, RECORD_POSITION)
+
+
 def tally_days(pages: DataFrame) -> DataFrame:
     """The current responses' records ``n`` per ``day``, which is null for those without a valid time.
 

@@ -17,6 +17,9 @@ PARSERS = {
     "longitude": parse_number,
 }
 
+# The older system's columns that are not text. Its date stays text until the records are harmonised.
+LEGACY_PARSERS = {"case_no": parse_integer, "x": parse_number, "y": parse_number}
+
 
 def text_record(keys: Sequence[str]) -> StructType:
     """The declared schema of a record of which only these keys are read."""
@@ -28,6 +31,12 @@ def type_reports(records: DataFrame) -> DataFrame:
     return records.withColumns({name: PARSERS[name](F.col(name)) for name in _typed_columns(records)})
 
 
+def type_legacy(records: DataFrame) -> DataFrame:
+    """Convert whichever of the older system's columns are present to their types; a malformed value becomes null."""
+    present = (name for name in LEGACY_PARSERS if name in records.columns)
+    return records.withColumns({name: LEGACY_PARSERS[name](F.col(name)) for name in present})
+
+
 def check_reports(records: DataFrame) -> DataFrame:
     """Type the records and state in ``reason`` why one must be rejected, unless it already has a reason.
 

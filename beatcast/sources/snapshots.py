@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatcast.functions.parsing import format_time, parse_number
+from beatcast.functions.parsing import format_time
 from beatcast.functions.text import null_if_missing
 from beatcast.operators.cleaning import LEGACY_NAMES, TRAINING_COLUMNS, convert_legacy, rename_legacy
 from beatcast.schemas import REPORT, REPORT_COLUMNS
 from beatcast.sources.files import read_documents
-from beatcast.sources.records import check_reports, text_record
+from beatcast.sources.records import check_reports, text_record, type_legacy
 
 RECORD_POSITION = ("file_id", "record_no")
 
@@ -91,8 +91,7 @@ def current_records(files: DataFrame) -> DataFrame:
 
 def typed_legacy_records(files: DataFrame) -> DataFrame:
     """The older system's records under the current names, types and case; a malformed value becomes null."""
-    records = text_records(files, list(LEGACY_NAMES)).withColumn("x", parse_number(F.col("x")))
-    return convert_legacy(rename_legacy(records))
+    return convert_legacy(rename_legacy(type_legacy(text_records(files, list(LEGACY_NAMES)))))
 
 
 def legacy_records(files: DataFrame) -> DataFrame:

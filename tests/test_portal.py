@@ -16,7 +16,7 @@ from beatcast.plans.common_sql import PAGES
 from beatcast.plans.dashboard import daily_refresh_from_raw
 from beatcast.plans.ingest import portal_live_scan
 from beatcast.plans.ingest_sql import PORTAL_PAGE_INGEST
-from beatcast.schemas import PORTAL_PAGE
+from beatcast.schemas import LEGACY_RECORD, PORTAL_PAGE
 from beatcast.sources.portal import PAGES_PER_STRETCH, RecordedPortal, scan_portal
 from beatcast.sources.portal_http import HttpPortal, http_get
 from tests.builders import frame, write_tables
@@ -92,6 +92,13 @@ def test_a_live_refresh_scans_once_per_run_date(spark, dirty_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/latest_reports"), "place", "row_id") == [(1, 3), (2, 2), (3, 1)]
 
 
+def test_the_older_systems_dataset_is_fetched_with_its_own_columns(spark, tmp_path):
+    record = {"case_no": "7", "date": "2021-01-01T00:00:00.000", "pddistrict": "PARK", "x": "1.5", ":id": "row-1"}
+    portal = fake_portal(tmp_path / "notes", {0: ["<html>", json.dumps([record])]}, n_records=1)
+    fetched = portal_live_scan(spark, None, f"{tmp_path}/out", portal, legacy=True)
+    assert_same(fetched.drop("page_id", "record_no"), frame(spark, [record | {"case_no": 7, "x": 1.5}], LEGACY_RECORD))
+
+
 def test_a_body_is_decoded_as_utf8():
     assert http_get(Request("data:application/json,%5B%22%C3%A9%22%5D")) == '["é"]'
 
