@@ -5,9 +5,7 @@ token that falls on such a position leaves the seed unchanged. Seeds of the corp
 benchmark, and the tokens around each hit are compared one by one.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -77,12 +75,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     hits = likely.select("doc_id", "seed", "span", "position", around.alias("tokens")).join(
         broadcast_if_small(index, BROADCAST_SEEDS), "seed"
     )
-
-    same = [(F.col("tokens")[place] == F.col("item_tokens")[place]).cast("long") for place in range(length)]
-    compared = hits.withColumn("same", reduce(operator.add, (F.shiftleft(bit, at) for at, bit in enumerate(same))))
-    windows = [F.shiftright("same", start).bitwiseAND(2**overlap.window - 1) for start in range(overlap.lead + 1)]
     return (
-        compared.withColumn("agreement", F.array_max(F.array(*map(F.bit_count, windows))))
+        hits.withColumn("agreement", _agreement("tokens", "item_tokens", overlap))
         .where(F.col("agreement") >= F.col("needed"))
         .groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(
@@ -110,6 +104,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return keyed.join(leaked, "key", "left_anti").select("row.*")
 
 
+def _agreement(left: str, right: str, overlap: Overlap) -> Column:
+    """The most places in one window at which two lists of tokens agree, counted on one bit per place."""
+
+    def best_window(bits: Column) -> Column:
+        windows = (F.shiftright(bits, start).bitwiseAND(2**overlap.window - 1) for start in range(overlap.lead + 1))
+        return F.array_max(F.array(*map(F.bit_count, windows)))
+
+    same = F.zip_with(left, right, lambda one, other: (one == other).cast("long"))
+    return F.aggregate(same, F.lit(0).cast("long"), lambda bits, bit: 2 * bits + bit, best_window)
+
+
 def _seeds(texts: DataFrame, overlap: Overlap, padding: str) -> DataFrame:
     """A row per token and mask. ``tokens`` is padded, so that ``position`` is where the seed's surroundings start."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)

@@ -1,6 +1,6 @@
 """Document fingerprints by a homomorphic multiset hash (Bellare and Micciancio, 1997).
 
-Each paragraph, that is each line that is not empty, is hashed to a wide vector of 16-bit numbers. A fingerprint is
+Each paragraph, that is each line that is not blank, is hashed to a wide vector of 16-bit numbers. A fingerprint is
 the sum of these vectors modulo 2^32, written in Base64. So the order of paragraphs does not matter, their number
 does, and a paragraph can be added or removed without reading the rest of the text.
 
@@ -26,7 +26,7 @@ def fingerprint(text: Column | str = "text", lanes: int = LANES) -> Column:
 
     def total(value: str) -> str:
         vector = np.zeros(lanes, np.int64)
-        for paragraph, count in Counter(filter(None, value.encode().splitlines())).items():
+        for paragraph, count in Counter(filter(bytes.strip, value.encode().splitlines())).items():
             vector += np.frombuffer(hashlib.shake_128(paragraph).digest(2 * lanes), "<i2") * np.int64(count)
         return _written(vector)
 

@@ -29,9 +29,10 @@ def log_stirling(discount: float, most: int = TABULATED) -> np.ndarray:
 
 def draw_tables(keys: np.ndarray, customers: np.ndarray, rate: np.ndarray, discount: float) -> np.ndarray:
     """The number of tables for each dish, from its customers and its rate of new tables."""
-    tables, stirling = np.minimum(customers, 1), log_stirling(discount)
+    widest = min(1 << int(customers.max(initial=1)).bit_length(), TABULATED)
+    tables, stirling = np.minimum(customers, 1), log_stirling(discount, widest)
     log_rate = np.log(np.maximum(rate, 1e-100))
-    for width in 2 ** np.arange(1, TABULATED.bit_length()):
+    for width in 2 ** np.arange(1, widest.bit_length()):
         dishes = np.flatnonzero((customers > width // 2) & (customers <= width))
         for part in np.array_split(dishes, len(dishes) * width // CELLS_AT_ONCE + 1):
             log_weights = stirling[customers[part], 1 : width + 1] + np.outer(log_rate[part], np.arange(width))

@@ -47,7 +47,7 @@ def fit_toxicity(
     max_terms: int = 2048,
     factors: int = 8,
     steps: int = 500,
-    penalty: float = 0.3,
+    penalty: float = 0.03,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
@@ -62,13 +62,13 @@ def fit_toxicity(
     hashed = sample["features"].combine_chunks()
     terms, evidence = _telling_terms(hashed, targets > 0, max_terms)
     texts = _known(hashed, terms)
-    # The less evidence there is for a term, the more its weight costs (the adaptive lasso of Zou, 2006).
+    # The less evidence there is for a term, the more its parameters cost (the adaptive lasso of Zou, 2006).
     cost = penalty * (1 + (np.log(len(hashed.values) + 1) / np.maximum(evidence, 1)) ** 2)
 
     def slopes(parameters: Parameters, batch: np.ndarray) -> Parameters:
         found = gradient(parameters, texts.take(batch), targets[batch], weights[batch] / len(batch))
         found["weights"] += cost / len(texts) * np.sign(parameters["weights"])
-        found["vectors"] += penalty / len(texts) * parameters["vectors"]
+        found["vectors"] += cost / len(texts) * parameters["vectors"]
         return found
 
     vectors = np.random.default_rng(seed).normal(0, 0.1, (factors, len(terms)))
