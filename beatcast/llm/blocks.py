@@ -107,20 +107,13 @@ def map_blocks(
     return blocks.groupBy("block").cogroup(inbox.groupBy("block")).applyInArrow(answered, schema)
 
 
-def sum_by_key(
+def send_offers(
     blocks: DataFrame,
     answers: Mapping[str, DataFrame],
     offer: Callable[[pa.Table, Arrays, Answers], Sequence[np.ndarray]],
     shards: int,
-    finish: Callable[[np.ndarray, Arrays], tuple[Arrays, Sequence[float]]] | None = None,
-    mark_first: bool = False,
 ) -> DataFrame:
-    """Sum over all blocks what ``offer`` returns for each: ascending distinct keys, then columns of counts.
-
-    The result is a table of answers for ``map_blocks``. ``finish`` may turn a shard's keys and sums into other
-    columns, and report figures for ``grand_totals``. ``mark_first`` adds a column that is 1 in exactly one of the
-    blocks that sent a key.
-    """
+    """Messages to the shards from what ``offer`` returns for each block: ascending distinct keys, then their counts."""
 
     def send(block: pa.Table, arrays: Arrays, received: Answers) -> pa.Table:
         keys, *columns = offer(block, arrays, received)
@@ -135,6 +128,20 @@ def sum_by_key(
             }
         )
 
+    return map_blocks(blocks, answers, send, "block long, shard long, keys binary, values array<binary>")
+
+
+def sum_by_key(
+    offers: DataFrame,
+    finish: Callable[[np.ndarray, Arrays], tuple[Arrays, Sequence[float]]] | None = None,
+    mark_first: bool = False,
+) -> DataFrame:
+    """Answers for ``map_blocks`` that hold, for each key that a block offered, the sums over all blocks.
+
+    ``finish`` may turn a shard's keys and sums into other columns, and report figures for ``grand_totals``.
+    ``mark_first`` adds a column that is 1 in exactly one of the blocks that offered a key.
+    """
+
     def answer(messages: pa.Table) -> pa.Table:
         messages = messages.sort_by("block")
         sent = [keys_of(unpack(packed)) for packed in messages["keys"].to_pylist()]
@@ -155,9 +162,13 @@ def sum_by_key(
             }
         )
 
-    requests = map_blocks(blocks, answers, send, "block long, shard long, keys binary, values array<binary>")
     schema = "block long, shard long, values array<binary>, figures array<double>"
-    return requests.groupBy("shard").applyInArrow(answer, schema)
+    return offers.groupBy("shard").applyInArrow(answer, schema)
+
+
+def look_up(asked: DataFrame, given: DataFrame) -> DataFrame:
+    """Answer offers of zeros with the values that other offers give for the same keys."""
+    return sum_by_key(asked.union(given.withColumn("block", F.lit(-1)))).where("block >= 0")
 
 
 def grand_totals(answers: DataFrame, n_figures: int) -> list[float]:

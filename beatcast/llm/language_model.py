@@ -8,8 +8,10 @@ No word or bigram is pruned, and the model is never in one place: each bigram is
 hold it, and a sweep exchanges only the sums of tables by word.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,7 @@ from beatcast.llm.seating import ROOT_DISCOUNT, draw_openness, draw_root_mass, d
 from beatcast.llm.text import owners
 from beatcast.workspace import materialize
 
+PACKED = "block long, arrays array<binary>"
 SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 # The keys of the token between two texts, and of the root restaurant and its unknown word.
 BOUNDARY, ROOT = np.zeros(1, np.uint64), np.ones(1, np.uint64)
@@ -72,6 +75,34 @@ class Bigrams(NamedTuple):
     text: np.ndarray
 
 
+class Menu(NamedTuple):
+    """Some words of a block, and its bigrams that occur more than once in training.
+
+    A bigram that occurs once always has one table, so those are only summed: by the word whose restaurant they are in,
+    and by the word that they serve. Counts are 0 where another block accounts for the word or bigram.
+    """
+
+    steps: np.ndarray
+    count: np.ndarray
+    lone_in_restaurant: np.ndarray
+    lone_serving: np.ndarray
+    context: np.ndarray
+    dish: np.ndarray
+    customers: np.ndarray
+
+    def words(self) -> np.ndarray:
+        """The words' keys."""
+        return corpus.keys_of(self.steps)
+
+    def bigrams(self) -> np.ndarray:
+        """The bigrams' keys."""
+        return _pair_keys(self.words(), self.context, self.dish)
+
+    def packed(self, block: pa.Table) -> pa.Table:
+        """The menu as a row that stands in for this block."""
+        return pa.table({"block": block["block"], "arrays": [[corpus.pack(column) for column in self]]})
+
+
 def score_documents(docs: DataFrame, train: Column, model: PitmanYor = PitmanYor()) -> DataFrame:
     """Learn from the rows of ``docs`` (``doc_id``, ``text``) where ``train`` is true, and score every row.
 
@@ -86,26 +117,30 @@ def score_documents(docs: DataFrame, train: Column, model: PitmanYor = PitmanYor
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(train, F.lit(False)).alias("trained"), "text")
     with Scratch(docs.sparkSession) as scratch:
         blocks = scratch.store(corpus.word_blocks(texts, pc.ascii_lower))
-        shards = corpus.measure(blocks)[1]
+        offers = partial(corpus.send_offers, shards=corpus.measure(blocks)[1])
+        bigrams = scratch.store(corpus.sum_by_key(offers(blocks, {}, _count_bigrams), mark_first=True))
+        tallies = scratch.store(corpus.map_blocks(blocks, {"bigrams": bigrams}, _tally, PACKED))
+        words = scratch.store(corpus.sum_by_key(offers(tallies, {}, _word_sums), _vocabulary_size, mark_first=True))
+        n_tokens, n_words = corpus.grand_totals(words, 2)
+        menus = scratch.store(corpus.map_blocks(tallies, {"words": words}, _menu, PACKED))
+        scratch.release(words)
+
+        sweeps, seatings = _sample(partial(offers, menus), n_words, model, scratch)
+        tables = offers(menus, seatings, partial(_sampled_tables, model, sweeps[:-1]))
+        states = offers(menus, seatings, partial(_sampled_words, sweeps[1:]))
         answers = {
-            "bigrams": scratch.store(corpus.sum_by_key(blocks, {}, _count_bigrams, shards, mark_first=True)),
-            "words": scratch.store(corpus.sum_by_key(blocks, {}, _count_words, shards, _vocabulary_size)),
+            "bigrams": bigrams,
+            "tables": scratch.store(corpus.look_up(offers(tallies, {}, _wanted_tables), tables)),
+            "words": scratch.store(corpus.look_up(offers(tallies, {}, partial(_wanted_words, model.samples)), states)),
         }
-        n_tokens, n_words = corpus.grand_totals(answers["words"], 2)
-        menus = corpus.map_blocks(blocks, {"bigrams": answers["bigrams"]}, _menu, "block long, arrays array<binary>")
-        menus = scratch.store(menus)
-        sweeps, seatings = _sample(menus, n_words, shards, model, scratch)
-        summed = corpus.sum_by_key(menus, seatings, partial(_sampled_tables, model, sweeps[:-1]), shards)
-        answers["tables"] = scratch.store(summed)
-        scratch.release(menus, seatings.pop(sweeps[0].name))
-        score = partial(_score, model, sweeps[1:], n_tokens, n_words)
-        scores = corpus.map_blocks(blocks, answers | seatings, score, SCORES)
+        scratch.release(tallies, menus, *seatings.values())
+        scores = corpus.map_blocks(blocks, answers, partial(_score, model, sweeps[1:], n_tokens, n_words), SCORES)
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
         return materialize(scores.withColumns({"train_tokens": F.lit(n_tokens).cast("long"), "perplexity": perplexity}))
 
 
 def _sample(
-    menus: DataFrame, n_words: float, shards: int, model: PitmanYor, scratch: Scratch
+    offers: Callable[..., DataFrame], n_words: float, model: PitmanYor, scratch: Scratch
 ) -> tuple[list[Sweep], dict[str, DataFrame]]:
     """Run the sampler. Returns the averaged sweeps, preceded by the one that the first was drawn from."""
     sweeps: list[Sweep] = []
@@ -117,7 +152,7 @@ def _sample(
         rate = openness.item() / (n_words + 1)
         known = {last.name: seatings[last.name]} if last else {}
         offer, finish = partial(_tables_by_word, model, last), partial(_seat_root, model, number, rate)
-        seating = scratch.store(corpus.sum_by_key(menus, known, offer, shards, finish))
+        seating = scratch.store(corpus.sum_by_key(offers(known, offer), finish))
         customers, tables, mass = corpus.grand_totals(seating, 3)
         unknown = draw_root_mass(root, np.zeros(1), np.zeros(1), rate).item()
         sweeps.append(Sweep(number, rate, customers, tables, mass + unknown))
@@ -127,75 +162,79 @@ def _sample(
     return sweeps, seatings
 
 
-def _tokens(arrays: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's word keys, tokens and their texts, with a boundary after each text."""
-    steps, tokens, lengths = arrays
-    return np.append(BOUNDARY, corpus.keys_of(steps)), np.insert(tokens + 1, np.cumsum(lengths), 0), owners(lengths + 1)
-
-
 def _pair_keys(words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
     return (words * GOLDEN_RATIO)[context] + words[dish]
 
 
 def _bigrams(arrays: Arrays) -> Bigrams:
-    words, tokens, text = _tokens(arrays)
+    steps, tokens, lengths = arrays
+    words, tokens = np.append(BOUNDARY, corpus.keys_of(steps)), np.insert(tokens + 1, np.cumsum(lengths), 0)
     first, place = distinct(_pair_keys(words, np.roll(tokens, 1), tokens))
-    return Bigrams(words, tokens[first - 1], tokens[first], place, text)
+    return Bigrams(words, tokens[first - 1], tokens[first], place, owners(lengths + 1))
 
 
 def _trained(block: pa.Table) -> np.ndarray:
     return block["rows"][0].values.field("trained").to_numpy(zero_copy_only=False)
 
 
-def _count_words(block: pa.Table, arrays: Arrays, _: Answers) -> Arrays:
-    words, tokens, text = _tokens(arrays)
-    return [words, np.bincount(tokens[_trained(block)[text]], minlength=len(words))]
-
-
-def _vocabulary_size(_: np.ndarray, sums: Arrays) -> tuple[Arrays, list[float]]:
-    return sums, [sums[0].sum(), np.count_nonzero(sums[0])]
-
-
 def _count_bigrams(block: pa.Table, arrays: Arrays, _: Answers) -> Arrays:
     words, context, dish, of_token, text = _bigrams(arrays)
     return [_pair_keys(words, context, dish), np.bincount(of_token[_trained(block)[text]], minlength=len(dish))]
 
 
-def _menu(block: pa.Table, arrays: Arrays, answers: Answers) -> pa.Table:
-    """What a block needs for the sweeps. A bigram seen once always has one table, so only sums of those are kept."""
-    words, context, dish, *_ = _bigrams(arrays)
+def _tally(block: pa.Table, arrays: Arrays, answers: Answers) -> pa.Table:
+    """A menu of all the block's words, with its own part of their sums, and of all its repeated bigrams."""
+    words, context, dish, of_token, text = _bigrams(arrays)
     customers, own = answers["bigrams"]
     once, repeated = (customers == 1) & (own == 1), customers > 1
-    fixed = [np.bincount(word[once], minlength=len(words)) for word in (context, dish)]
-    menu = [corpus.gaps(words), *fixed, *(column[repeated] for column in (context, dish, customers * own))]
-    return pa.table({"block": block["block"], "arrays": [[corpus.pack(column) for column in menu]]})
+    counted = dish[of_token[_trained(block)[text]]], context[once], dish[once]
+    sums = (np.bincount(word, minlength=len(words)) for word in counted)
+    return Menu(corpus.gaps(words), *sums, context[repeated], dish[repeated], (customers * own)[repeated]).packed(block)
+
 
+def _word_sums(_: pa.Table, arrays: Arrays, __: Answers) -> Arrays:
+    tally = Menu(*arrays)
+    return [tally.words(), tally.count, tally.lone_in_restaurant, tally.lone_serving]
+
+
+def _vocabulary_size(_: np.ndarray, sums: Arrays) -> tuple[Arrays, list[float]]:
+    return sums, [sums[0].sum(), np.count_nonzero(sums[0])]
 
-def _reseat(model: PitmanYor, last: Sweep | None, menu: Arrays, answers: Answers) -> np.ndarray:
-    """New numbers of tables for a menu's repeated bigrams; 0 for those that another block seats."""
-    steps, _, _, context, dish, customers = menu
-    if last is None:
+
+def _menu(block: pa.Table, arrays: Arrays, answers: Answers) -> pa.Table:
+    """What the sweeps need of a tally: the bigrams that the block seats, their words, and the words it accounts for."""
+    tally = Menu(*arrays)
+    *sums, own = answers["words"]
+    seated = tally.customers > 0
+    context, dish = tally.context[seated], tally.dish[seated]
+    kept = own == 1
+    kept[context] = kept[dish] = True
+    place = np.cumsum(kept) - 1
+    by_word = corpus.gaps(tally.words()[kept]), *((column * own)[kept] for column in sums)
+    return Menu(*by_word, place[context], place[dish], tally.customers[seated]).packed(block)
+
+
+def _reseat(model: PitmanYor, last: Sweep | None, menu: Menu, answers: Answers) -> np.ndarray:
+    """New numbers of tables for a menu's bigrams."""
+    *_, context, dish, customers = menu
+    if last is None or not len(customers):
         return np.rint(np.sqrt(customers)).astype(np.int64)
-    own = np.flatnonzero(customers)
-    context, dish = context[own], dish[own]
-    words = salted(corpus.keys_of(steps), model.seed, last.number)
+    words = salted(menu.words(), model.seed, last.number)
     open_tables, root_customers, root_tables = answers[last.name]
     openness, mass = np.zeros((2, len(words)))
     used = np.flatnonzero(np.bincount(context))
     openness[used] = draw_openness(words[used], open_tables[used], model.strength, model.discount)
     used = np.flatnonzero(np.bincount(dish))
     mass[used] = draw_root_mass(words[used], root_customers[used], root_tables[used], last.rate)
-    tables = np.zeros_like(customers)
     keys, rate = salted(_pair_keys(words, context, dish), "tables"), openness[context] * mass[dish] / last.mass
-    tables[own] = draw_tables(keys, customers[own], rate, model.discount)
-    return tables
+    return draw_tables(keys, customers, rate, model.discount)
 
 
-def _tables_by_word(model: PitmanYor, last: Sweep | None, _: pa.Table, menu: Arrays, answers: Answers) -> Arrays:
-    steps, in_restaurant, serving, context, dish, _ = menu
+def _tables_by_word(model: PitmanYor, last: Sweep | None, _: pa.Table, arrays: Arrays, answers: Answers) -> Arrays:
+    menu = Menu(*arrays)
     tables = _reseat(model, last, menu, answers)
-    sums = [in_restaurant + np.bincount(context, tables, len(steps)), serving + np.bincount(dish, tables, len(steps))]
-    return [corpus.keys_of(steps), *sums]
+    in_restaurant, serving = (np.bincount(word, tables, len(menu.steps)) for word in (menu.context, menu.dish))
+    return [menu.words(), menu.lone_in_restaurant + in_restaurant, menu.lone_serving + serving]
 
 
 def _seat_root(
@@ -208,11 +247,27 @@ def _seat_root(
     return [open_tables, customers, tables], [customers.sum(), tables.sum(), mass.sum()]
 
 
-def _sampled_tables(model: PitmanYor, sweeps: list[Sweep], _: pa.Table, menu: Arrays, answers: Answers) -> Arrays:
+def _sampled_tables(model: PitmanYor, sweeps: list[Sweep], _: pa.Table, arrays: Arrays, answers: Answers) -> Arrays:
     """The tables of each repeated bigram, summed over the samples. Draws are repeatable, so they were not stored."""
-    steps, _, _, context, dish, _ = menu
-    tables = sum(_reseat(model, sweep, menu, answers) for sweep in sweeps)
-    return [_pair_keys(corpus.keys_of(steps), context, dish), tables]
+    menu = Menu(*arrays)
+    return [menu.bigrams(), sum(_reseat(model, sweep, menu, answers) for sweep in sweeps)]
+
+
+def _wanted_tables(_: pa.Table, arrays: Arrays, __: Answers) -> Arrays:
+    keys = Menu(*arrays).bigrams()
+    return [keys, np.zeros_like(keys)]
+
+
+def _sampled_words(samples: list[Sweep], _: pa.Table, arrays: Arrays, answers: Answers) -> Arrays:
+    """Each word's count, followed by its three figures in every sample."""
+    menu = Menu(*arrays)
+    columns = [menu.words(), menu.count, *(column for sweep in samples for column in answers[sweep.name])]
+    return [column[menu.count > 0] for column in columns]
+
+
+def _wanted_words(n_samples: int, _: pa.Table, arrays: Arrays, __: Answers) -> Arrays:
+    keys = Menu(*arrays).words()
+    return [keys, *[np.zeros_like(keys)] * (1 + 3 * n_samples)]
 
 
 def _score(
@@ -225,13 +280,12 @@ def _score(
     answers: Answers,
 ) -> pa.Table:
     _, context, dish, of_token, text = _bigrams(arrays)
-    counts, customers = answers["words"][0], answers["bigrams"][0]
+    (counts, *figures), customers = answers["words"], answers["bigrams"][0]
     tables = np.minimum(customers, 1.0)
     if answers["tables"]:
         tables[customers > 1] = answers["tables"][0] / len(samples)
     share = customers - model.discount * tables
-    for sweep in samples:
-        open_tables, root_customers, root_tables = answers[sweep.name]
+    for sweep, (open_tables, root_customers, root_tables) in zip(samples, batched(figures, 3)):
         unseated = (model.root_strength + ROOT_DISCOUNT * sweep.tables) / (n_words + 1)
         parent = (root_customers - ROOT_DISCOUNT * root_tables + unseated) / (model.root_strength + sweep.customers)
         share += (model.strength + model.discount * open_tables)[context] * parent[dish] / len(samples)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beatcast.llm.blocks import Answers, Arrays, keys_of, map_blocks, measure, sum_by_key
+from beatcast.llm.blocks import Answers, Arrays, keys_of, map_blocks, measure, send_offers, sum_by_key
 from beatcast.llm.hashing import GOLDEN_RATIO, mix, run_starts, salted, stable_order
 from beatcast.llm.scratch import Scratch
 from beatcast.llm.text import owners
@@ -94,7 +94,7 @@ def shingle_vectors(blocks: DataFrame, similarity: Similarity, scratch: Scratch)
             rows.append((nodes[at], total[at], shared[at], buckets, keys[own].tobytes(), weights[own].tobytes()))
         return pa.Table.from_struct_array(pa.array(rows, VECTOR_TYPES))
 
-    frequencies = scratch.store(sum_by_key(blocks.drop("rows"), {}, count_texts, shards))
+    frequencies = scratch.store(sum_by_key(send_offers(blocks.drop("rows"), {}, count_texts, shards)))
     return map_blocks(blocks, {"frequencies": frequencies}, vectorize, VECTORS)
 
 

@@ -60,7 +60,7 @@ def test_every_block_learns_the_corpus_counts_and_a_hot_key_travels_once_per_blo
 
     with Scratch(spark) as scratch:
         stored = scratch.store(blocks.word_blocks(documents(spark, texts).repartition(5), pc.ascii_lower))
-        answers = scratch.store(blocks.sum_by_key(stored, {}, offer, shards=7, mark_first=True))
+        answers = scratch.store(blocks.sum_by_key(blocks.send_offers(stored, {}, offer, shards=7), mark_first=True))
         assert answers.count() == 5 * 7
         found = blocks.map_blocks(stored, {"counts": answers}, report, "key long, n long, first long").collect()
     counts = Counter(" ".join(texts).split())

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 from itertools import pairwise, product
 from types import SimpleNamespace
 
@@ -80,22 +81,21 @@ def test_a_long_run_converges_to_the_exact_posterior(spark, monkeypatch):
     expected = [sum(math.log10(exact[pair]) for pair in pairwise([END, *tokens(text)])) for text in asked]
 
     # So many sweeps would take too long as Spark jobs. With a single block, the sums by key are its own offer.
-    def exchange(menu, answers, offer, _, finish):
-        keys, *sums = offer(None, menu, {name: columns for name, (columns, _) in answers.items()})
-        return finish(keys, [values.astype(np.int64) for values in sums])
+    def offers(answers, offer):
+        return offer(None, menu, {name: columns for name, (columns, _) in answers.items()})
 
-    monkeypatch.setattr(blocks, "sum_by_key", exchange)
+    monkeypatch.setattr(blocks, "sum_by_key", lambda offer, finish: finish(offer[0], np.int64(offer[1:])))
     monkeypatch.setattr(blocks, "grand_totals", lambda answers, _: answers[1])
     texts = documents(spark, known + asked).select("doc_id", (F.col("doc_id") < 2).alias("trained"), "text")
     block = blocks.word_blocks(texts.coalesce(1), pc.ascii_lower).toArrow()
-    arrays = unpacked(block)
-    counts, customers = lm._count_words(block, arrays, {})[1], lm._count_bigrams(block, arrays, {})[1]
-    answers = {"words": [counts], "bigrams": [customers, np.ones_like(customers)]}
-    menu = unpacked(lm._menu(block, arrays, answers))
-    sweeps, seatings = lm._sample(menu, 3, 1, model, SimpleNamespace(store=lambda kept: kept, release=id))
-    answers |= {name: columns for name, (columns, _) in seatings.items()}
-    answers["tables"] = lm._sampled_tables(model, sweeps[:-1], None, menu, answers)[1:]
-    scores = lm._score(model, sweeps[1:], counts.sum(), 3, block, arrays, answers)["score"].to_pylist()
+    customers = lm._count_bigrams(block, unpacked(block), {})[1]
+    answers = {"bigrams": [customers, np.ones_like(customers)]}
+    menu = unpacked(lm._tally(block, unpacked(block), answers))
+    sweeps, seatings = lm._sample(offers, 3, model, SimpleNamespace(store=lambda kept: kept, release=id))
+    answers["tables"] = offers(seatings, partial(lm._sampled_tables, model, sweeps[:-1]))[1:]
+    keys, *figures = offers(seatings, partial(lm._sampled_words, sweeps[1:]))
+    answers["words"] = list(figures @ (keys[:, None] == lm.Menu(*menu).words()))
+    scores = lm._score(model, sweeps[1:], 14, 3, block, unpacked(block), answers)["score"].to_pylist()
     assert scores[2:] == pytest.approx(expected, abs=0.015)
 
 
@@ -125,6 +125,12 @@ def test_counts_and_base_scores_of_odd_rows_equal_plain_counting(spark):
         assert 1 < row["perplexity"] < math.inf
 
 
+def test_blocks_whose_every_bigram_is_seated_elsewhere_score_alike(spark):
+    scores = score_documents(documents(spark, ["the same text"] * 600).repartition(4), F.lit(True), BRIEF)
+    (perplexity,) = set(column(scores, "perplexity"))
+    assert 1 < perplexity < 1.2
+
+
 def test_without_training_rows_or_any_rows(spark):
     untrained = score_documents(documents(spark, ["a b", None]), F.lit(False), BRIEF)
     assert column(untrained, "score") == column(untrained, "base_score") == [0, 0]
