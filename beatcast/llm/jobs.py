@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatcast.llm.decontamination import flag_contaminated
+from beatcast.llm.fingerprints import fingerprint
 from beatcast.llm.flow import Source
 from beatcast.llm.language_id import fit_languages
 from beatcast.llm.language_model import score_documents
@@ -118,6 +119,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint that does not depend on the order of its paragraphs."""
+    return read(spark, data_dir).select("doc_id", fingerprint().alias("fingerprint"))
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 

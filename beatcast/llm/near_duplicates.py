@@ -71,7 +71,8 @@ def link_vectors(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -
     links = pairs.where(_are_near("node_vector", "hub_vector", similarity)).select("node", F.col("hub").alias("label"))
     classes = connected_components(links, scratch)
 
-    labelled = spokes.where("crowd > 2").join(classes, "node", "left").join(classes.toDF("hub", "of_hub"), "hub", "left")
+    crowded = spokes.where("crowd > 2")
+    labelled = crowded.join(classes, "node", "left").join(classes.toDF("hub", "of_hub"), "hub", "left")
     label = F.coalesce("label", "node")
     labelled = scratch.store(labelled.withColumns({"label": label, "stray": label != F.coalesce("of_hub", "hub")}))
     if labelled.where("stray").isEmpty():

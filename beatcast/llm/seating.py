@@ -2,8 +2,8 @@
 
 Only the number of tables that serve a dish matters for prediction, so that is what is drawn, with the customers'
 places summed out. Given a restaurant's gamma variable and its parent's distribution, its dishes are independent:
-``t`` tables for ``c`` customers have a probability in proportion to ``S(c, t) * rate^t``, where ``S`` is the generalised
-Stirling number. So all dishes of all restaurants can be reseated at once, on any number of machines.
+``t`` tables for ``c`` customers have a probability in proportion to ``S(c, t) * rate^t``, where ``S`` is the
+generalised Stirling number. So all dishes of all restaurants can be reseated at once, on any number of machines.
 """
 
 import numpy as np

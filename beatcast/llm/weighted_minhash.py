@@ -68,9 +68,9 @@ def weighted_samples(keys: np.ndarray, weights: np.ndarray, n_samples: int, seed
 def shingle_vectors(blocks: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The vector and the buckets of every text in ``blocks`` that can have a near duplicate.
 
-    A shingle weighs ``(1 + ln(count)) * (1 + ln((1 + texts) / (1 + texts that have it)))``. Those that no other text has
-    can match nothing, so they are sampled as one shingle of their joint weight, and are not stored. Where they weigh so
-    much that no similarity can reach the threshold, the text is left out. Neither shortcut changes any similarity.
+    A shingle weighs ``(1 + ln(count)) * (1 + ln((1 + texts) / (1 + texts that have it)))``. Those that no other text
+    has can match nothing, so they are sampled as one shingle of their joint weight, and not stored. Where they weigh
+    so much that no similarity can reach the threshold, the text is left out. Neither shortcut changes any similarity.
     """
     n_texts, shards = measure(blocks)
 

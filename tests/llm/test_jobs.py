@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatcast.llm import jobs
+from beatcast.llm.__main__ import main
 from beatcast.llm.jobs_sql import SOURCE_SIZES, URL_VERDICTS
 from tests.comparing import assert_same
 from tests.llm.corpus import run_sql
@@ -15,7 +16,7 @@ from tests.llm.corpus import run_sql
     ("job", "label", "fold", "accuracy"),
     [(jobs.quality_scores, "quality", (3, 1), 0.97), (jobs.toxicity_scores, "toxic", (5, 0), 0.95)],
 )
-def test_classifiers_do_well_on_labels_that_they_never_see(spark, larger_sample_dir, tmp_path, job, label, fold, accuracy):
+def test_classifiers_do_well_on_unseen_labels(spark, larger_sample_dir, tmp_path, job, label, fold, accuracy):
     labels = jobs.read(spark, larger_sample_dir, "labels")
     flipped = F.when(jobs.held_out(*fold), 1 - F.col(label)).otherwise(F.col(label))
     labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -45,7 +46,8 @@ def test_the_mix_has_the_sizes_of_its_sql_and_shares_all_words(spark, sample_dir
     mixed = jobs.source_mix(spark, sample_dir).toArrow()
     expected = run_sql(SOURCE_SIZES, documents=jobs.read(spark, sample_dir))
     assert_same(mixed.select(expected.column_names), expected)
-    sources = mixed.to_pandas().groupby("source").agg({"target": "first", "source_size": "first", "taken": "sum", "size": "max"})
+    merges = {"target": "first", "source_size": "first", "taken": "sum", "size": "max"}
+    sources = mixed.to_pandas().groupby("source").agg(merges)
     assert sources.target.sum() == pytest.approx(sources.source_size.sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2 + 1).all()
 
@@ -71,3 +73,9 @@ def test_the_configured_secret_decides_the_pseudonyms(spark, sample_dir):
         spark.conf.unset(jobs.KEY_SETTING)
     assert trial.n_replaced.sum() > 0
     assert ((trial.text != secret.text) == (trial.n_replaced > 0)).all()
+
+
+def test_the_command_line_writes_a_result_in_which_equal_texts_have_one_fingerprint(spark, sample_dir, tmp_path):
+    main(["document_fingerprints", "--input", sample_dir, "--result", f"{tmp_path}/result"])
+    rows = spark.read.parquet(f"{tmp_path}/result").join(jobs.read(spark, sample_dir), "doc_id").toPandas()
+    assert len(rows) > rows.text.nunique() == rows.fingerprint.nunique()

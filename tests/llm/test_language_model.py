@@ -69,7 +69,8 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, rate):
 def test_the_drawn_root_distribution_has_the_predictive_mean():
     customers, tables, strength = np.array([7, 1, 0]), np.array([2, 1, 0]), 1.5
     rates = ROOT_DISCOUNT * np.random.default_rng(0).gamma(strength / ROOT_DISCOUNT + 3, size=3000) / 3
-    masses = np.array([draw_root_mass(keys, customers, tables, rate) for keys, rate in zip(KEYS[2:].reshape(-1, 3), rates)])
+    draws = zip(KEYS[:9000].reshape(-1, 3), rates)
+    masses = np.array([draw_root_mass(keys, customers, tables, rate) for keys, rate in draws])
     expected = (customers - ROOT_DISCOUNT * tables + (strength + ROOT_DISCOUNT * 3) / 3) / (strength + 8)
     assert (masses / masses.sum(axis=1, keepdims=True)).mean(axis=0) == pytest.approx(expected, abs=0.01)
 

@@ -51,7 +51,8 @@ def test_no_flow_is_larger_or_as_large_and_cheaper(seed):
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     rows = [(at, ["web", "books"] if at < 50 else ["web"], 10) for at in range(100)]
     mixed = repeat_copies(mix(spark, rows, {"web": 1, "books": 1}))
-    assert rows_of(mixed, "doc_id", "mix_source", "copy") == [(at, "books" if at < 50 else "web", 1) for at in range(100)]
+    expected = [(at, "books" if at < 50 else "web", 1) for at in range(100)]
+    assert rows_of(mixed, "doc_id", "mix_source", "copy") == expected
 
 
 def test_targets_are_met_evenly_and_repeatably_with_a_hot_source_in_slices(spark, monkeypatch):

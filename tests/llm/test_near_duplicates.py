@@ -37,8 +37,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
     draw = np.random.default_rng(0)
     keys, first = salted(np.arange(300, dtype=np.uint64)), draw.exponential(3, 300)
     for second in (first * 2, first * draw.uniform(0.6, 1.4, 300), draw.exponential(0.3, 300)):
-        agreement = np.mean(weighted_samples(keys, first, 4000, 0) == weighted_samples(keys[::-1], second[::-1], 4000, 0))
-        assert agreement == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.025)
+        same = weighted_samples(keys, first, 4000, 0) == weighted_samples(keys[::-1], second[::-1], 4000, 0)
+        similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
+        assert same.mean() == pytest.approx(similarity, abs=0.025)
 
 
 def test_classes_equal_those_from_all_pairs(spark, monkeypatch):

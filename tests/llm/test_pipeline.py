@@ -14,7 +14,7 @@ def corpus_dir(spark, tmp_path_factory):
     """Forty clean documents, and five that each give a stage something to do. The address is made up."""
     folder = tmp_path_factory.mktemp("corpus")
     clean = [prose(seed, 200) for seed in range(40)]
-    planted = ["1234 ---", clean[0], substitute(clean[1], [70]), f"{prose(41, 99)} {ITEM}", f"{prose(42, 199)} 192.0.2.7"]
+    planted = ["12 --", clean[0], substitute(clean[1], [70]), f"{prose(41, 99)} {ITEM}", f"{prose(42, 199)} 192.0.2.7"]
     docs = documents(spark, clean + planted, source=["books", "web", "web"] * 15)
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

@@ -45,7 +45,8 @@ def test_the_trie_finds_what_a_scan_of_all_rules_does(spark):
     rules = [Rule(draw.choice([ALLOW, BLOCK]), *address()) for _ in range(80)]
     urls = pages(spark, ["http://" + "".join(address()) for _ in range(1000)])
     for row in judge_urls(urls, rules, default=BLOCK).collect():
-        fitting = [rule for rule in rules if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)]
+        on_host = (rule for rule in rules if f".{row.host}".endswith(f".{rule.host}"))
+        fitting = [rule for rule in on_host if row.path.startswith(rule.path)]
         best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
         assert (row.rule, row.verdict) == ((best.host + best.path, best.verdict) if best else (None, BLOCK))
 
