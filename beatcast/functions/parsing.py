@@ -47,8 +47,11 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     """The value, if the whole text is one well-formed JSON document of this type.
 
     On its own, ``from_json`` ignores whatever follows the document and takes a lone object for an array.
-    Parsing the text as the first of exactly two array elements rules out both.
+    Parsing the text as the first of exactly two array elements rules out both, unless the text itself closes that
+    array. It does so just if it needs no more than an opening bracket to be one.
     """
-    enclosed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), _STRICT_JSON)
+    opened = F.concat(F.lit("["), text)
+    closes_it = text.rlike(r",\s*null\s*\]") & F.json_array_length(opened).isNotNull()
+    enclosed = F.from_json(F.when(~closes_it, F.concat(opened, F.lit(",null]"))), ArrayType(data_type), _STRICT_JSON)
     # The one-element array gives the parsed value a name, so that the text is parsed only once.
-    return F.transform(F.array(enclosed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    return F.transform(F.array(enclosed), lambda pair: F.when((F.size(pair) == 2) & pair[1].isNull(), pair[0]))[0]

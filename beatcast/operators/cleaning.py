@@ -65,6 +65,11 @@ def has_malformed_date() -> Column:
 
 
 def harmonize_legacy(records: DataFrame) -> DataFrame:
-    """The older system's complete records as current reports, without those whose date is malformed."""
-    complete = drop_incomplete(rename_legacy(records.where(~has_malformed_date())))
-    return convert_legacy(complete).select("case_no", *TRAINING_COLUMNS)
+    """The older system's complete records as current reports, and those with a malformed date with that ``reason``.
+
+    ``raw`` is such a record as JSON.
+    """
+    checked = records.withColumn("reason", F.when(has_malformed_date(), "invalid date"))
+    checked = checked.withColumn("raw", F.when(F.isnotnull("reason"), F.to_json(F.struct(records["*"]))))
+    kept = rename_legacy(checked).where(is_complete() | F.isnotnull("reason"))
+    return convert_legacy(kept).select("case_no", *TRAINING_COLUMNS, "reason", "raw")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatcast.reports import audits, eras
 from beatcast.sources.boundaries import boundary_features
+from beatcast.sources.pages import RECORDS_PER_PAGE
 from beatcast.sources.tables import read_table, read_tables
 
 
@@ -17,9 +18,9 @@ def repeated_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_reports(read_table(spark, data_dir, "incident_history"))
 
 
-def portal_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def portal_scan_audit(spark: SparkSession, data_dir: str, page_size: int = RECORDS_PER_PAGE) -> DataFrame:
     """Each paged scan's failed responses, missing pages and repeated records."""
-    return audits.scan_health(read_table(spark, data_dir, "portal_pages"))
+    return audits.scan_health(read_table(spark, data_dir, "portal_pages"), page_size)
 
 
 def record_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Loading raw portal responses, CSV snapshots and outlines, and keeping stored tables up to date.
 
-A load that is given ``files_dir`` reads the raw files in that folder instead of the table that holds them.
+A load that is given a folder of raw files (``files_dir``, ``history_dir``, ``legacy_dir``) reads those instead of
+the table that holds them.
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,10 @@ from beatcast.operators.merging import classify_reports, refreshed_days
 from beatcast.operators.ranking import drop_copies
 from beatcast.operators.series import daily_counts, fill_gaps
 from beatcast.reports import dashboard, eras
+from beatcast.schemas import LEGACY_RECORD, REPORT
 from beatcast.sources import boundaries, pages, snapshots
-from beatcast.sources.portal import Portal, RecordedPortal, scan_portal
+from beatcast.sources.portal import PAGE, IncompleteScanError, recorded_scan, scan_portal
+from beatcast.sources.portal_http import HttpPortal
 from beatcast.sources.sinks import write_dataset, write_with_quarantine
 from beatcast.sources.stored_table import StoredTable
 from beatcast.sources.tables import read_table, read_tables
@@ -28,29 +32,38 @@ def portal_live_scan(
     spark: SparkSession,
     data_dir: str | None,
     output_dir: str | None = None,
-    portal: Portal | None = None,
+    portal: HttpPortal | None = None,
+    limit: int | None = None,
     legacy: bool = False,
 ) -> DataFrame:
-    """Fetch a dataset page by page into a typed report table, asking again for the pages that fail.
+    """Fetch a dataset's first ``limit`` records, or all, page by page into a typed report table.
 
-    Without a ``portal``, the responses recorded in the input folder answer the requests. Calling this again
-    with the same ``output_dir`` resumes the scan; ``missing_pages`` lists what is still outstanding.
-    With ``legacy``, the dataset is the older system's and keeps that system's columns.
+    Pages that fail are asked for again. If some still lack, the job fails without writing the table, and calling it
+    again with the same ``output_dir`` resumes the scan. Without a ``portal``, the scans recorded in the input folder
+    are loaded instead; pages that they never got cannot be asked for, and are only reported. Either way
+    ``missing_pages`` lists them. With ``legacy``, the dataset is the older system's and keeps that system's columns.
     """
     folder = output_folder(spark, output_dir, "scan")
-    scanned = scan_portal(spark, portal or RecordedPortal(read_table(spark, data_dir, "portal_pages")), folder)
+    if portal:
+        scanned = scan_portal(spark, portal if limit is None else replace(portal, limit=limit), folder)
+    else:
+        scanned = recorded_scan(read_table(spark, data_dir, "portal_pages"), limit)
     if n_missing := write_dataset(scanned.missing, f"{folder}/missing_pages").count():
-        logger.warning("%d pages could not be fetched; see %s/missing_pages", n_missing, folder)
+        problem = f"{n_missing} pages have no complete response; see {folder}/missing_pages"
+        if portal:
+            raise IncompleteScanError(problem)
+        logger.warning(problem)
+    parsed = pages.first_answers(pages.parse_pages(scanned.responses, (LEGACY_RECORD if legacy else REPORT).names))
     if legacy:
-        return pages.store_legacy_records(scanned.responses, f"{folder}/legacy_records").accepted
-    return pages.store_records(pages.parse_pages(scanned.responses), f"{folder}/page_reports").accepted
+        return pages.store_legacy_records(parsed, f"{folder}/legacy_records").accepted
+    return pages.store_records(parsed, f"{folder}/page_reports").accepted
 
 
 def portal_page_ingest(
     spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
     """Turn the portal's raw responses into a typed report table, quarantining bad pages and records."""
-    responses = pages.read_page_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "portal_pages")
+    responses = _responses(spark, data_dir, files_dir)
     path = f"{output_folder(spark, output_dir, 'page_ingest')}/page_reports"
     return pages.store_records(pages.drop_superseded(pages.parse_pages(responses)), path).accepted
 
@@ -65,6 +78,28 @@ def pages_to_daily_trend(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_dataset(dashboard.daily_trend(tally.where(F.isnotnull("day"))), f"{folder}/daily_trend")
 
 
+def pages_to_snapshot(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Freeze a bulk fetch of any dataset as CSV with a column for every key, and return its report fields as read back.
+
+    Each page's last well-formed response is used, and no record is typed or rejected. ``unanswered_pages`` lists the
+    pages without such a response. ``n_columns`` and ``n_filled`` count a record's fields and those that are not empty.
+    """
+    folder = output_folder(spark, output_dir, "page_snapshot")
+    parsed = _responses(spark, data_dir, files_dir).withColumn("records", pages.page_records(pages.ANY_RECORD))
+    current = materialize(pages.drop_superseded(parsed.drop("body")))
+    answers = current.groupBy(*PAGE).agg(F.count("records").alias("n_good"))
+    if n_missing := write_dataset(answers.where("n_good = 0").select(*PAGE), f"{folder}/unanswered_pages").count():
+        logger.warning("%d pages have no good response; see %s/unanswered_pages", n_missing, folder)
+    stored = snapshots.freeze_records(current.select(F.explode("records").alias("record")), f"{folder}/snapshot")
+    return stored.select(
+        *(F.col("record")[name].alias(name) for name in (*REPORT.names, "point")),
+        F.size("record").alias("n_columns"),
+        F.size(F.array_compact(F.map_values("record"))).alias("n_filled"),
+    )
+
+
 def snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Freeze the history as CSV files, and return it as read back from them."""
     path = f"{output_folder(spark, output_dir, 'export')}/snapshot"
@@ -72,6 +107,13 @@ def snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return snapshots.read_snapshot(spark, path)
 
 
+def legacy_snapshot_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Freeze the older system's records as CSV files, and return them as read back."""
+    path = f"{output_folder(spark, output_dir, 'export')}/legacy_snapshot"
+    snapshots.write_snapshot(use_all_cores(read_table(spark, data_dir, "legacy_incidents")), path)
+    return snapshots.read_snapshot(spark, path, LEGACY_RECORD)
+
+
 def snapshot_load(
     spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
@@ -90,9 +132,16 @@ def legacy_snapshot_load(
     return write_with_quarantine(records, path, snapshots.RECORD_POSITION).accepted
 
 
-def snapshots_to_training_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def snapshots_to_training_series(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    history_dir: str | None = None,
+    legacy_dir: str | None = None,
+) -> DataFrame:
     """Write both eras' daily series straight from CSV snapshots; ``record_counts`` tells what was dropped."""
-    current, legacy = (_snapshot_files(spark, data_dir, era) for era in (eras.CURRENT, eras.LEGACY))
+    current = _snapshot_files(spark, data_dir, eras.CURRENT, history_dir)
+    legacy = _snapshot_files(spark, data_dir, eras.LEGACY, legacy_dir)
     tally = materialize(eras.tally_snapshots(current, legacy))
     folder = output_folder(spark, output_dir, "training_series")
     kept = F.isnotnull("day")
@@ -105,9 +154,8 @@ def snapshots_to_training_series(spark: SparkSession, data_dir: str, output_dir:
 def harmonize_legacy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The older system's records under the current names, types and case; quarantines malformed dates."""
     records = read_table(spark, data_dir, "legacy_incidents")
-    rejected = records.where(cleaning.has_malformed_date()).withColumn("reason", F.lit("invalid date"))
-    write_dataset(rejected, f"{output_folder(spark, output_dir, 'harmonize')}/legacy_quarantine")
-    return cleaning.harmonize_legacy(records)
+    path = f"{output_folder(spark, output_dir, 'harmonize')}/harmonized"
+    return write_with_quarantine(cleaning.harmonize_legacy(records), path, ["case_no"]).accepted
 
 
 def boundary_features(
@@ -118,7 +166,7 @@ def boundary_features(
         files = boundaries.read_boundary_files(spark, files_dir)
     else:
         files = read_table(spark, data_dir, "boundary_files")
-    parsed = boundaries.parse_boundaries(files)
+    parsed = materialize(boundaries.parse_boundaries(files))
     write_dataset(boundaries.problems_of(parsed), f"{output_folder(spark, output_dir, 'boundaries')}/boundary_problems")
     return boundaries.features_of(parsed)
 
@@ -151,7 +199,11 @@ def daily_counts_overwrite(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read().where(F.isnotnull("district"))
 
 
-def _snapshot_files(spark: SparkSession, data_dir: str, dataset: str, files_dir: str | None = None) -> DataFrame:
-    if files_dir:
-        return snapshots.read_snapshot_files(spark, files_dir)
+def _responses(spark: SparkSession, data_dir: str | None, files_dir: str | None) -> DataFrame:
+    return pages.read_page_files(spark, files_dir) if files_dir else read_table(spark, data_dir, "portal_pages")
+
+
+def _snapshot_files(spark: SparkSession, data_dir: str | None, dataset: str, folder: str | None) -> snapshots.Exports:
+    if folder:
+        return snapshots.ExportFolder(spark, folder)
     return use_all_cores(read_table(spark, data_dir, "snapshot_files").where(F.col("dataset") == dataset))

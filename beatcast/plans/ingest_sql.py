@@ -152,3 +152,18 @@ WHERE {IS_PLACED} AND (origin = 'feed') = coalesce(
 )
 GROUP BY ALL
 """
+
+LEGACY_SNAPSHOT_EXPORT = f"""
+SELECT case_no,
+    CASE WHEN COLUMNS(* EXCLUDE (case_no, x, y)) NOT IN {_MISSING} THEN COLUMNS(* EXCLUDE (case_no, x, y)) END,
+    nullif(x, 'NaN') AS x, nullif(y, 'NaN') AS y
+FROM legacy_incidents
+"""
+
+PAGES_TO_SNAPSHOT = f"""
+WITH {PAGES}
+SELECT {", ".join(f"nullif(item ->> '{name}', '') AS {name}" for name in (*schemas.REPORT_COLUMNS, "point"))},
+    (SELECT count(DISTINCT key) FROM (SELECT unnest(json_keys(item)) AS key FROM records))::INT AS n_columns,
+    len([value FOR value IN json_extract_string(item, '$.*') IF value <> ''])::INT AS n_filled
+FROM records
+"""

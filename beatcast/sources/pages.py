@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from beatcast.functions.parsing import parse_day, parse_json
-from beatcast.operators.ranking import latest_per_key
-from beatcast.schemas import LEGACY_RECORD, REPORT_COLUMNS
-from beatcast.sources.records import check_reports, text_record, type_legacy, type_reports
+from beatcast.operators.ranking import first_per_key, latest_per_key
+from beatcast.schemas import REPORT_COLUMNS
+from beatcast.sources.records import check_reports, text_record, type_legacy
 from beatcast.sources.sinks import Loaded, write_with_quarantine
 
 RECORDS_PER_PAGE = 25
@@ -29,11 +29,6 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(*numbers, F.col("value").alias("body"))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Typed reports from trusted files that each hold a JSON array. A malformed file fails the read."""
-    return type_reports(spark.read.json(path, text_record(REPORT_COLUMNS), multiLine=True, mode="FAILFAST"))
-
-
 def page_records(record_type: DataType) -> Column:
     """The records in ``body``, or null unless it is a well-formed JSON array of objects."""
     parsed = parse_json(F.col("body"), ArrayType(record_type))
@@ -49,8 +44,13 @@ def parse_pages(pages: DataFrame, keys: Sequence[str] = REPORT_COLUMNS) -> DataF
 
 def drop_superseded(parsed: DataFrame) -> DataFrame:
     """Of the well-formed responses to one offset of a scan, keep the last. Malformed ones all stay."""
-    on_its_own = F.when(F.isnull("records"), F.col("page_id"))
-    return latest_per_key(parsed, ["scan_id", "page_offset", on_its_own], ["page_id"])
+    return latest_per_key(parsed, _retry_group(), ["page_id"])
+
+
+def first_answers(parsed: DataFrame) -> DataFrame:
+    """What a scan takes: each offset's first well-formed response, up to its ``page_limit``. Malformed ones stay."""
+    wanted = F.filter("records", lambda _, at: at < F.col("page_limit"))
+    return first_per_key(parsed.withColumn("records", wanted), _retry_group(), ["page_id"])
 
 
 def checked_records(parsed: DataFrame, check: Callable[[DataFrame], DataFrame] = check_reports) -> DataFrame:
@@ -74,10 +74,9 @@ def store_records(parsed: DataFrame, path: str) -> Loaded:
     return write_with_quarantine(checked_records(parsed), path, RECORD_POSITION)
 
 
-def store_legacy_records(pages: DataFrame, path: str) -> Loaded:
-    """Store the records of the older system's responses at ``path``, and quarantine malformed pages."""
-    records = checked_records(parse_pages(pages, LEGACY_RECORD.names), type_legacy)
-    return write_with_quarantine(records, path, RECORD_POSITION)
+def store_legacy_records(parsed: DataFrame, path: str) -> Loaded:
+    """Store the records of the older system's parsed responses at ``path``, and quarantine malformed pages."""
+    return write_with_quarantine(checked_records(parsed, type_legacy), path, RECORD_POSITION)
 
 
 def tally_days(pages: DataFrame) -> DataFrame:
@@ -106,3 +105,7 @@ def left_out(pages: DataFrame, tally: DataFrame) -> DataFrame:
         (F.lit(pages.count()) - total("n_pages")).alias("superseded_pages"),
         total(F.when(F.isnull("day"), F.col("n"))).alias("records_without_time"),
     )
+
+
+def _retry_group() -> list[Column | str]:
+    return ["scan_id", "page_offset", F.when(F.isnull("records"), F.col("page_id"))]

@@ -1,57 +1,54 @@
 """Paged scans of an open-data portal.
 
-A scan is a table of pages to fetch and a stored log of responses. Each pass asks for the pages that have
-no well-formed response yet and appends what comes back, so retrying and resuming are the same step.
+A scan is a table of pages to fetch and a stored log of responses. Each pass asks for the pages that have no complete
+response yet and appends what comes back, so retrying and resuming are the same step.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from time import sleep
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatcast.operators.distribution import broadcast_if_small
-from beatcast.operators.ranking import top_rows_per_key
 from beatcast.schemas import PORTAL_PAGE
 from beatcast.sources.pages import RECORDS_PER_PAGE, page_records
+from beatcast.sources.portal_http import HttpPortal
 from beatcast.sources.records import text_record
 from beatcast.sources.stored_table import StoredTable
-from beatcast.workspace import materialize
 
 PAGE = ["scan_id", "page_offset"]
+REQUEST = [*PAGE, "page_limit"]
+LOG = StructType([*PORTAL_PAGE]).add("page_limit", "long").add("n_records", "integer").add("listing", "string")
 MAX_ATTEMPTS = 3
 
 # The pages of one long scan are listed in stretches of this many, by different tasks.
 PAGES_PER_STRETCH = 10_000
 
 
-class Portal(Protocol):
-    """Something that answers requests for pages."""
-
-    retry_pause_seconds: float
-
-    def plan(self, spark: SparkSession) -> Sequence[DataFrame]:
-        """The ``scan_id`` and ``page_offset`` of all pages, in the portions after which progress is stored."""
-
-    def fetch(self, requests: DataFrame, pass_number: int) -> DataFrame:
-        """At most one response per request. Passes are numbered from 0, across portions and restarts."""
+class IncompleteScanError(RuntimeError):
+    """Some pages of a live scan have not arrived. Those that have are stored, and the scan can be resumed."""
 
 
 class Scan(NamedTuple):
-    """Every response so far, and the planned pages that still have no well-formed one."""
+    """The responses to use, each with the ``page_limit`` of records to take from it, and the pages that have none."""
 
     responses: DataFrame
     missing: DataFrame
 
 
-def scan_portal(spark: SparkSession, portal: Portal, folder: str, max_attempts: int = MAX_ATTEMPTS) -> Scan:
-    """Fetch whatever the log in ``folder`` lacks, pausing twice as long before each further attempt."""
-    log = StoredTable(spark, f"{folder}/responses", StructType([*PORTAL_PAGE]).add("is_good", "boolean"))
-    is_good = page_records(text_record(["row_id"])).isNotNull()
+def scan_portal(spark: SparkSession, portal: HttpPortal, folder: str, max_attempts: int = MAX_ATTEMPTS) -> Scan:
+    """Fetch whatever the log in ``folder`` lacks, pausing twice as long before each further attempt.
+
+    A response is complete if it holds exactly the number of records that is wanted from its page now. So a short page
+    is asked for again, and so is the last page of a scan that is resumed with another limit. A scan cannot be resumed
+    with another address, order or page size.
+    """
+    log = StoredTable(spark, f"{folder}/responses", LOG)
+    if other := log.read().where(F.col("listing") != portal.listing).select("listing").first():
+        raise ValueError(f"{folder} holds a scan of {other.listing}, not of {portal.listing}")
+    facts = {"n_records": F.array_size(page_records(text_record(["row_id"]))), "listing": F.lit(portal.listing)}
     portions = portal.plan(spark)
     for planned in portions:
         for attempt in range(max_attempts):
@@ -61,37 +58,28 @@ def scan_portal(spark: SparkSession, portal: Portal, folder: str, max_attempts:
                 break
             if attempt:
                 sleep(portal.retry_pause_seconds * 2 ** (attempt - 1))
-            log.update(portal.fetch(requests, pass_number).withColumn("is_good", is_good), pass_number)
-    responses = log.read()
-    return Scan(responses, _outstanding(reduce(DataFrame.unionByName, portions), responses).select(*PAGE))
+            log.update(portal.fetch(requests, pass_number).withColumns(facts), pass_number)
+    planned, responses = reduce(DataFrame.unionByName, portions), log.read()
+    usable = responses.where("n_records = page_limit OR n_records IS NULL").join(planned, REQUEST, "left_semi")
+    return Scan(usable, _outstanding(planned, responses).select(*PAGE))
 
 
-def _outstanding(planned: DataFrame, responses: DataFrame) -> DataFrame:
-    return planned.join(responses.where("is_good"), PAGE, "left_anti")
-
-
-@dataclass(frozen=True)
-class RecordedPortal:
-    """Answers from a table of earlier responses, to repeat scans without the network.
+def recorded_scan(recorded: DataFrame, limit: int | None = None, page_size: int = RECORDS_PER_PAGE) -> Scan:
+    """Earlier scans up to their first ``limit`` records each, from every response that they logged.
 
-    A page gets its recorded responses in their order, failed ones included, and none once they run out.
+    Missing are the offsets with only malformed responses, and those that a scan lost before its highest one.
     """
+    remaining = F.lit(2**62 if limit is None else limit) - F.col("page_offset")
+    is_good = page_records(text_record(["row_id"])).isNotNull()
+    stride = page_size * PAGES_PER_STRETCH
+    scans = recorded.groupBy("scan_id").agg(F.max("page_offset").alias("highest")).where("highest >= 0")
+    stretches = scans.withColumn("start", F.explode(F.sequence(F.lit(0), "highest", F.lit(stride))))
+    offsets = F.sequence("start", F.least("highest", F.col("start") + stride - 1), F.lit(page_size))
+    expected = stretches.repartition("scan_id", "start").select("scan_id", F.explode(offsets), F.lit(False))
+    pages = recorded.select(*PAGE, is_good.alias("is_good")).union(expected).where(remaining > 0)
+    missing = pages.groupBy(*PAGE).agg(F.max("is_good").alias("answered")).where("NOT answered").select(*PAGE)
+    return Scan(recorded.where(remaining > 0).withColumn("page_limit", remaining), missing)
+
 
-    recorded: DataFrame
-    page_size: int = RECORDS_PER_PAGE
-    retry_pause_seconds: float = 0
-
-    def plan(self, spark: SparkSession) -> Sequence[DataFrame]:
-        """The offsets that were recorded, and those that a scan must have lost before its highest one."""
-        stride = self.page_size * PAGES_PER_STRETCH
-        scans = self.recorded.groupBy("scan_id").agg(F.max("page_offset").alias("highest")).where("highest >= 0")
-        stretches = scans.withColumn("start", F.explode(F.sequence(F.lit(0), "highest", F.lit(stride))))
-        offsets = F.sequence("start", F.least("highest", F.col("start") + stride - 1), F.lit(self.page_size))
-        expected = stretches.repartition("scan_id", "start").select("scan_id", F.explode(offsets))
-        return [materialize(self.recorded.select(*PAGE).union(expected).distinct())]
-
-    def fetch(self, requests: DataFrame, pass_number: int) -> DataFrame:
-        """The next recorded response to each request. They are chosen by id, so their bodies are not ranked."""
-        numbered = top_rows_per_key(self.recorded.select(*PAGE, "page_id"), pass_number + 1, PAGE, ["page_id"])
-        due = numbered.where(F.col("place") > pass_number).join(requests, PAGE, "left_semi").select("page_id")
-        return self.recorded.join(broadcast_if_small(due), "page_id")
+def _outstanding(planned: DataFrame, responses: DataFrame) -> DataFrame:
+    return planned.join(responses.where("n_records = page_limit"), REQUEST, "left_anti")

@@ -23,7 +23,7 @@ PASSING_CLIENT_ERRORS = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUEST
 # A response's id is its offset plus this much for every earlier pass, so that later responses have higher ids.
 IDS_PER_PASS = 2**40
 
-_RESPONSES = "page_id long, scan_id long, page_offset long, fetched_at timestamp_ntz, body string"
+_RESPONSES = "page_id long, scan_id long, page_offset long, page_limit long, fetched_at timestamp_ntz, body string"
 
 
 def http_get(request: Request) -> str:
@@ -51,8 +51,16 @@ class HttpPortal:
     retry_pause_seconds: float = 5
     get: Callable[[Request], str] = http_get
 
+    @property
+    def listing(self) -> str:
+        """Everything that decides which records a page holds."""
+        return f"{self.url} by {self.order} in pages of {self.page_size}"
+
     def plan(self, spark: SparkSession) -> Sequence[DataFrame]:
-        """Asks the portal for its number of records, and lists the pages that cover the wanted ones."""
+        """Asks the portal for its number of records, and lists the pages that cover the wanted ones.
+
+        They come in portions, after each of which a scan stores its progress.
+        """
         (counted,) = json.loads(self.get(self._request(select="count(*) AS n")))
         wanted = int(counted["n"]) if self.limit is None else min(int(counted["n"]), self.limit)
         stride = self.page_size * self.pages_per_portion
@@ -75,7 +83,7 @@ class HttpPortal:
         for batch in batches:
             for at, page in enumerate(batch.to_pylist()):
                 request = self._request(order=self.order, limit=page["page_limit"], offset=page["page_offset"])
-                keys = batch.slice(at, 1).drop_columns("page_limit").append_column("fetched_at", [datetime.now()])
+                keys = batch.slice(at, 1).append_column("fetched_at", [datetime.now()])
                 yield keys.append_column("body", pa.array([self._body(request)], pa.string()))
 
     def _body(self, request: Request) -> str | None:

@@ -1,12 +1,18 @@
 """CSV snapshots of the portal's datasets.
 
-Snapshots that this library wrote share one header and go through Spark's CSV reader. Collected exports
-do not: each lists its own columns, and Spark's reader would match all of them by the first header it
-sees. Those are read as one document per row and cut into records and fields by expressions.
+Snapshots that this library wrote share one header. Collected exports do not: each lists its own columns, and Spark's
+CSV reader would match all of them by the first header it sees. So a folder of exports is streamed through that reader
+by position, and each file's own header then says which field is which. Exports that are held as cells of a table are
+cut into records and fields by expressions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
+from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,14 +20,17 @@ from pyspark.sql.types import StructType
 from beatcast.functions.parsing import format_time
 from beatcast.functions.text import null_if_missing
 from beatcast.operators.cleaning import LEGACY_NAMES, TRAINING_COLUMNS, convert_legacy, rename_legacy
+from beatcast.operators.distribution import broadcast_if_small
+from beatcast.operators.ranking import index_keys
 from beatcast.schemas import REPORT, REPORT_COLUMNS
-from beatcast.sources.files import read_documents
 from beatcast.sources.records import check_reports, text_record, type_legacy
+from beatcast.workspace import materialize, setting
 
 RECORD_POSITION = ("file_id", "record_no")
 
 # A file with line breaks inside its values can only be read by a single task, so none may grow large.
 RECORDS_PER_FILE = 500_000
+MAX_COLUMNS = 10_000
 
 # Quotes are doubled, backslashes are plain, and neither blanks nor line breaks in a value are altered.
 CSV_DIALECT = {
@@ -40,6 +49,17 @@ RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
 BYTE_ORDER_MARK = "\ufeff"
 
 
+class ExportFolder(NamedTuple):
+    """A folder of CSV exports of any size, each with a header on one line. ``file_id`` is a file's place by path."""
+
+    spark: SparkSession
+    path: str
+
+
+# Exports are such a folder, or a table of ``file_id`` and ``csv_text``.
+type Exports = ExportFolder | DataFrame
+
+
 def write_snapshot(rows: DataFrame, path: str) -> None:
     """Replace the snapshot at ``path`` with CSV files that each have a header."""
     times = {name: format_time(F.col(name)) for name, kind in rows.dtypes if kind in ("date", "timestamp_ntz")}
@@ -53,48 +73,55 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType = REPORT) -
     return texts.withColumns({name: null_if_missing(F.col(name)).cast(schema[name].dataType) for name in schema.names})
 
 
-def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV exports as a table of ``file_id``, ``file_name`` and ``csv_text``."""
-    return read_documents(spark, folder, "csv_text")
-
+def freeze_records(records: DataFrame, path: str) -> DataFrame:
+    """Replace the snapshot at ``path`` with the maps in ``record``, one column per key, and return them as read back.
 
-def text_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    Each then has every key. Empty fields are null, and no other text is.
+    """
+    spark = records.sparkSession
+    found = records.select(F.explode(F.map_keys("record"))).distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys")
+    keys = sorted(key for (key,) in found)
+    header = keys or [""]
+    # A lone empty field is written in quotes, as its record would otherwise be a blank line.
+    blank = F.lit("" if len(header) == 1 else None)
+    rows = records.select(*(F.coalesce(F.col("record")[key], blank) for key in header)).toDF(*header)
+    differ_by_case = len({key.lower() for key in keys}) < len(keys)
+    with setting(spark, "spark.sql.caseSensitive", "true") if differ_by_case else nullcontext():
+        write_snapshot(rows, path)
+    stored = spark.read.options(**CSV_DIALECT, multiLine=True).schema(_by_position(len(header))).csv(path)
+    fields = F.array(*(F.nullif(F.col(name), F.lit("")) for name in stored.columns[: len(keys)]))
+    return stored.select(F.map_from_arrays(F.lit(keys), fields).cast("map<string, string>").alias("record"))
+
+
+def text_records(files: Exports, columns: Sequence[str]) -> DataFrame:
     """One row per CSV record, with ``columns`` as text, looked up by name in its own file's header.
 
-    All other columns, the portal's system columns among them, are dropped. ``raw`` is the record as
-    written, and ``reason`` is set if it has more fields than the header.
+    All other columns, the portal's system columns among them, are dropped. ``raw`` is the record as CSV, and
+    ``reason`` is set if it has more fields than the header.
     """
-    text = F.ltrim("csv_text", F.lit(BYTE_ORDER_MARK))
-    lines = files.select("file_id", F.regexp_extract_all(text, F.lit(RECORD), 0).alias("lines"))
-    headed = lines.withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
-    layout = {
-        "width": F.size("header"),
-        "places": F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns)),
-    }
-    body = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "raw")
-    records = headed.withColumns(layout).select("file_id", *layout, body).withColumn("fields", _fields("raw"))
+    records = _cut_cells(files, columns) if isinstance(files, DataFrame) else _stream_folder(files, columns)
     # Repeating these steps for each column would generate a method too long for the JVM to compile.
-    values = F.transform(F.transform("places", lambda place: _unquote(F.get("fields", place))), null_if_missing)
-    return records.withColumn("values", values).select(
-        "file_id",
-        (F.col("at") + 1).alias("record_no"),
+    return records.withColumn("values", F.transform("values", null_if_missing)).select(
+        *RECORD_POSITION,
         *(F.col("values")[at].alias(name) for at, name in enumerate(columns)),
-        F.when(F.size("fields") > F.col("width"), "surplus fields").alias("reason"),
+        F.when(F.col("n_fields") > F.col("width"), "surplus fields").alias("reason"),
         "raw",
     )
 
 
-def current_records(files: DataFrame) -> DataFrame:
+def current_records(files: Exports) -> DataFrame:
     """The current system's records, typed, with the ``reason`` to reject each, if any."""
     return check_reports(text_records(files, REPORT_COLUMNS))
 
 
-def typed_legacy_records(files: DataFrame) -> DataFrame:
+def typed_legacy_records(files: Exports) -> DataFrame:
     """The older system's records under the current names, types and case; a malformed value becomes null."""
     return convert_legacy(rename_legacy(type_legacy(text_records(files, list(LEGACY_NAMES)))))
 
 
-def legacy_records(files: DataFrame) -> DataFrame:
+def legacy_records(files: Exports) -> DataFrame:
     """The older system's records as training reports, with the ``reason`` to reject each, if any."""
     reports = typed_legacy_records(files)
     needed = ("date", "category", "x", "pddistrict")
@@ -102,6 +129,72 @@ def legacy_records(files: DataFrame) -> DataFrame:
     return reports.select(*RECORD_POSITION, *TRAINING_COLUMNS, F.coalesce("reason", *unusable).alias("reason"), "raw")
 
 
+def _cut_cells(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    text = F.ltrim("csv_text", F.lit(BYTE_ORDER_MARK))
+    lines = files.select("file_id", F.regexp_extract_all(text, F.lit(RECORD), 0).alias("lines"))
+    body = F.posexplode(F.slice("lines", 2, F.size("lines"))).alias("at", "raw")
+    records = _with_layout(lines, F.get("lines", 0), columns).select("file_id", "width", "places", body)
+    values = F.transform("places", lambda place: _unquote(F.get("fields", place)))
+    cut = records.withColumn("fields", _fields("raw"))
+    return cut.withColumns({"record_no": F.col("at") + 1, "values": values, "n_fields": F.size("fields")})
+
+
+def _stream_folder(folder: ExportFolder, columns: Sequence[str]) -> DataFrame:
+    """Files whose headers have the same number of fields and the same line ending share one scan."""
+    spark, path = folder.spark, F.col("_metadata.file_path").alias("path")
+    lines = spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    lines = lines.select(path, "value", F.monotonically_increasing_id().alias("at"))
+    headers = lines.where(F.col("value").rlike(f"[^\r{BYTE_ORDER_MARK}]")).groupBy("path")
+    headers = materialize(headers.agg(F.ltrim(F.min_by("value", "at"), F.lit(BYTE_ORDER_MARK)).alias("line")))
+    layouts = _with_layout(headers, F.rtrim("line", F.lit("\r")), columns)
+    ending = F.when(F.col("line").endswith("\r"), "\r\n").otherwise("\n")
+    groups = layouts.groupBy("width", ending).agg(F.collect_list("path")).collect()
+
+    def scan(width: int, line_ending: str, paths: list[str]) -> DataFrame:
+        options = CSV_DIALECT | {"lineSep": line_ending, "columnNameOfCorruptRecord": "uneven"}
+        reader = spark.read.options(**options, multiLine=True, recursiveFileLookup=True)
+        rows = reader.schema(_by_position(width).add("uneven", "string")).csv(folder.path).where(path.isin(paths))
+        return rows.select(path, F.array(*_by_position(width).names).alias("fields"), "uneven")
+
+    scanned = reduce(DataFrame.union, (scan(*group) for group in groups or [(1, "\n", [])]))
+    numbered = scanned.mapInArrow(_number_records, StructType([*scanned.schema]).add("record_no", "integer"))
+    known = layouts.select("path", "width", "places").join(index_keys(headers, "path", "file_id"), "path")
+    return numbered.join(broadcast_if_small(known), "path").withColumns(
+        {
+            "values": F.transform("places", lambda place: F.get("fields", place)),
+            "n_fields": F.array_size(_fields(F.btrim("uneven", F.lit("\r\n")))),
+            "raw": F.coalesce(F.btrim("uneven", F.lit("\r\n")), F.array_join(F.transform("fields", _quote), ",", "")),
+        }
+    )
+
+
+def _number_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each file's records as they pass. A file is read by one task in order, so nothing need be sorted."""
+    last_path, last_number = None, 0
+    for batch in filter(len, batches):
+        file = batch["path"].dictionary_encode().indices.to_numpy()
+        numbers = np.arange(len(file)) - np.searchsorted(file, file) + 1
+        numbers[file == 0] += last_number if batch["path"][0].as_py() == last_path else 0
+        last_path, last_number = batch["path"][-1].as_py(), numbers[-1]
+        yield batch.append_column("record_no", pa.array(numbers, pa.int32()))
+
+
+def _with_layout(files: DataFrame, header: Column, columns: Sequence[str]) -> DataFrame:
+    """Add the header's ``width``, and the ``places`` of these columns in it, which are -1 for absent ones."""
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
+    headed = files.withColumn("header", F.transform(_fields(header), _unquote))
+    return headed.withColumns({"width": F.size("header"), "places": places})
+
+
+def _by_position(width: int) -> StructType:
+    return text_record([f"_c{at}" for at in range(width)])
+
+
+def _quote(field: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(r'[",\r\n]'), quoted).otherwise(field)
+
+
 def _fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
 

@@ -11,8 +11,10 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns that a job needs."""
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_path(data_dir: str | None, table: str) -> str:
     """Where a table lies in the input folder."""
+    if data_dir is None:
+        raise ValueError(f"The job needs the table {table}, but was given no input folder")
     return f"{data_dir}/{table}.parquet"
 
 

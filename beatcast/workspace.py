@@ -46,6 +46,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the duration of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark actions side by side, under the caller's job group and tags."""
     with ThreadPoolExecutor() as pool:

@@ -34,13 +34,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample data set with enough reports per day for models to learn something."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,9 @@ def empty_dir(tmp_path_factory) -> str:
 def dirty_series(dirty_dir) -> pd.DataFrame:
     """The dirty history's daily series with ``is_test`` and ``fold``, by district and day, as DuckDB derives it."""
     return run_sql(f"{SPLIT_AND_FOLDS} ORDER BY district, day", dirty_dir).to_pandas()
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample data set {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -50,7 +50,8 @@ def test_integers_and_numbers_are_parsed_strictly(spark):
 
 
 def test_json_must_be_one_whole_document(spark):
-    expected = {" [1, 2]\n": [1, 2], "[]": []} | dict.fromkeys(["[1] x", "[1],[2]", "[1]]", "[1", "1", "null", ""])
+    malformed = ["[1] x", "[1],[2]", "[1]]", "[1", "1", "null", "", "[1],null] <html>", "[1] , null ]", "[1],[2]] x"]
+    expected = {" [1, 2]\n": [1, 2], "[]": [], "[1,null]": [1, None]} | dict.fromkeys(malformed)
     assert_maps(spark, lambda text: parse_json(text, ArrayType(LongType())), expected)
 
 

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.error import HTTPError
@@ -12,12 +13,13 @@ from urllib.request import Request
 import pytest
 from pyspark.errors import PySparkException
 
+from beatcast.plans.audits import portal_scan_audit
 from beatcast.plans.common_sql import PAGES
 from beatcast.plans.dashboard import daily_refresh_from_raw
 from beatcast.plans.ingest import portal_live_scan
 from beatcast.plans.ingest_sql import PORTAL_PAGE_INGEST
 from beatcast.schemas import LEGACY_RECORD, PORTAL_PAGE
-from beatcast.sources.portal import PAGES_PER_STRETCH, RecordedPortal, scan_portal
+from beatcast.sources.portal import PAGES_PER_STRETCH, IncompleteScanError, recorded_scan, scan_portal
 from beatcast.sources.portal_http import HttpPortal, http_get
 from tests.builders import frame, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
@@ -66,7 +68,9 @@ def test_the_newest_records_are_fetched_up_to_the_limit(spark, tmp_path, limit,
 
 def test_failed_pages_are_retried_and_a_later_run_fetches_only_what_is_missing(spark, tmp_path):
     portal = fake_portal(tmp_path / "notes", {5: [429, '[{"row_id":'], 10: [503, None, "<html>", 500]})
-    assert portal_live_scan(spark, None, f"{tmp_path}/out", portal).count() == 18
+    with pytest.raises(IncompleteScanError):
+        portal_live_scan(spark, None, f"{tmp_path}/out", portal)
+    assert not (tmp_path / "out/page_reports").exists()
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/missing_pages")) == [(0, 10)]
     assert requests_made(tmp_path / "notes") == {0: 1, 5: 3, 10: 3, 15: 1, 20: 1}
 
@@ -75,12 +79,35 @@ def test_failed_pages_are_retried_and_a_later_run_fetches_only_what_is_missing(s
     assert requests_made(tmp_path / "notes") == {0: 1, 5: 3, 10: 5, 15: 1, 20: 1}
 
 
+def test_a_short_page_is_asked_for_again(spark, tmp_path):
+    portal = fake_portal(tmp_path / "notes", {5: ["[]", '[{"row_id": "18"}]']})
+    assert rows_of(portal_live_scan(spark, None, f"{tmp_path}/out", portal), "row_id") == [(n,) for n in range(1, 24)]
+
+
+def test_a_scan_resumed_with_another_limit_equals_a_fresh_one(spark, tmp_path):
+    portal = fake_portal(tmp_path / "notes", {})
+    for limit, lowest in [(12, 12), (None, 1), (7, 17)]:
+        reports = portal_live_scan(spark, None, f"{tmp_path}/out", portal, limit)
+        assert rows_of(reports, "row_id") == [(row_id,) for row_id in range(lowest, 24)]
+    assert requests_made(tmp_path / "notes") == {0: 1, 5: 2, 10: 2, 15: 1, 20: 1}
+    with pytest.raises(ValueError, match="holds a scan of"):
+        portal_live_scan(spark, None, f"{tmp_path}/out", replace(portal, order=":id"))
+
+
+def test_an_unfinished_scan_leaves_the_published_reports_in_place(spark, dirty_dir, tmp_path):
+    daily_refresh_from_raw(spark, dirty_dir, f"{tmp_path}/out", date(2024, 6, 1), fake_portal(tmp_path / "a", {}, 2))
+    failing = fake_portal(tmp_path / "b", {5: [None] * 3})
+    with pytest.raises(IncompleteScanError):
+        daily_refresh_from_raw(spark, dirty_dir, f"{tmp_path}/out", date(2024, 6, 2), failing)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/latest_reports"), "row_id") == [(1,), (2,)]
+
+
 def test_a_refusal_stops_the_scan_and_keeps_the_finished_portions(spark, tmp_path):
     portal = fake_portal(tmp_path / "notes", {20: [403]}, pages_per_portion=2)
     with pytest.raises(PySparkException, match="HTTP Error 403"):
         scan_portal(spark, portal, f"{tmp_path}/out")
     resumed = scan_portal(spark, portal, f"{tmp_path}/out")
-    assert rows_of(resumed.responses, "page_offset", "is_good") == [(offset, True) for offset in range(0, 25, 5)]
+    assert rows_of(resumed.responses, "page_offset", "n_records") == [(0, 5), (5, 5), (10, 5), (15, 5), (20, 3)]
     assert requests_made(tmp_path / "notes") == {0: 1, 5: 1, 10: 1, 15: 1, 20: 2}
 
 
@@ -103,10 +130,9 @@ def test_a_body_is_decoded_as_utf8():
     assert http_get(Request("data:application/json,%5B%22%C3%A9%22%5D")) == '["é"]'
 
 
-def test_a_recorded_scan_takes_each_pages_first_good_response_of_three(spark, dirty_dir, tmp_path):
-    tried = "FROM portal_pages QUALIFY row_number() OVER (PARTITION BY scan_id, page_offset ORDER BY page_id) <= 3"
+def test_a_recorded_scan_takes_each_pages_first_good_response(spark, dirty_dir, tmp_path):
     first_good = f"""
-        WITH {PAGES} SELECT DISTINCT ON (scan_id, page_offset) * FROM ({tried})
+        WITH {PAGES} SELECT DISTINCT ON (scan_id, page_offset) * FROM portal_pages
         WHERE page_id IN (SELECT page_id FROM good_pages) ORDER BY page_id
     """
     answered = run_sql(first_good, dirty_dir).to_pylist()
@@ -114,8 +140,25 @@ def test_a_recorded_scan_takes_each_pages_first_good_response_of_three(spark, di
     assert_same(portal_live_scan(spark, dirty_dir, f"{tmp_path}/out"), expected)
 
 
-def test_a_recorded_scan_plans_the_offsets_that_were_lost(spark):
+def test_a_recorded_scan_keeps_its_limit_and_uses_responses_that_arrive_later(spark, tmp_path):
+    def page(offset: int) -> str:
+        return json.dumps([{"row_id": str(offset + at)} for at in range(25)])
+
+    answers = [(25, page(25)), (75, page(75)), *[(0, "<html>")] * 5, (0, page(0))]
+    log = [{"page_id": n, "scan_id": 1, "page_offset": at, "body": body} for n, (at, body) in enumerate(answers)]
+    for recorded, first, missing in [(log[:-1], 25, [(1, 0)]), (log, 0, [])]:
+        reports = portal_live_scan(spark, write_tables(tmp_path, portal_pages=recorded), f"{tmp_path}/out", limit=30)
+        assert rows_of(reports, "row_id") == [(row_id,) for row_id in range(first, 30)]
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out/missing_pages")) == missing
+
+
+def test_a_recorded_scan_reports_the_offsets_that_were_lost(spark):
     n_pages = 2 * PAGES_PER_STRETCH + 1
     recorded = frame(spark, ({"scan_id": 1, "page_offset": at} for at in (30, 25 * (n_pages - 1))), PORTAL_PAGE)
-    (planned,) = RecordedPortal(recorded).plan(spark)
-    assert rows_of(planned) == [(1, offset) for offset in sorted([30, *range(0, 25 * n_pages, 25)])]
+    missing = recorded_scan(recorded).missing
+    assert rows_of(missing) == [(1, offset) for offset in sorted([30, *range(0, 25 * n_pages, 25)])]
+
+
+def test_a_scan_is_audited_with_its_own_page_size(spark, tmp_path):
+    log = [{"page_id": offset, "scan_id": 1, "page_offset": offset, "body": "[]"} for offset in (0, 1000, 3000)]
+    assert portal_scan_audit(spark, write_tables(tmp_path, portal_pages=log), page_size=1000).first().n_missing == 1

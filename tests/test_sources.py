@@ -6,7 +6,7 @@ import json
 from datetime import datetime
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,13 +14,14 @@ from pyspark.errors import PySparkException
 from beatcast.functions.text import MISSING_MARKERS
 from beatcast.plans import ingest
 from beatcast.schemas import SNAPSHOT_FILE
-from beatcast.sources import boundaries, pages, snapshots
+from beatcast.sources import boundaries, snapshots
 from beatcast.sources.sinks import write_with_quarantine
 from tests.builders import frame, report, write_tables
 from tests.comparing import assert_same, rows_of
+from tests.dirty_tables import dirty_tables
 
 awkward_text = st.text(alphabet=',"\\\r\n \t#aé\u2028\U0001d400', max_size=6) | st.sampled_from(MISSING_MARKERS)
-few_examples = settings(max_examples=10, deadline=None, derandomize=True, database=None)
+few_examples = settings(max_examples=10, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
 
 def page(page_id: int, offset: int, body: str | list | None) -> dict:
@@ -30,10 +31,16 @@ def page(page_id: int, offset: int, body: str | list | None) -> dict:
 
 @few_examples
 @given(records=st.lists(st.lists(awkward_text, min_size=1, max_size=4), min_size=20, max_size=40))
-def test_csv_is_cut_as_pythons_reader_cuts_it(spark, records):
+@pytest.mark.parametrize("source", ["cell", "folder"])
+def test_csv_is_cut_as_pythons_reader_cuts_it(spark, tmp_path_factory, source, records):
     text = io.StringIO()
     csv.writer(text).writerows([["b", ":id", "a"], *records])
-    files = frame(spark, [{"file_id": 1, "csv_text": f"\ufeff{text.getvalue()}"}], SNAPSHOT_FILE)
+    if source == "cell":
+        files = frame(spark, [{"file_id": 1, "csv_text": f"\ufeff{text.getvalue()}"}], SNAPSHOT_FILE)
+    else:
+        folder = tmp_path_factory.mktemp("exports")
+        (folder / "a.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+        files = snapshots.ExportFolder(spark, str(folder))
     cut = snapshots.text_records(files, ["a", "b", "absent"])
     padded = [[None if field in MISSING_MARKERS else field for field in [*fields, "", ""]] for fields in records]
     assert rows_of(cut, "record_no", "a", "b", "absent", "reason") == [
@@ -42,6 +49,23 @@ def test_csv_is_cut_as_pythons_reader_cuts_it(spark, records):
     ]
 
 
+def test_a_folder_of_dirty_files_loads_as_their_cells_do(spark, tmp_path):
+    long = "row_id,resolution\n" + "".join(f'{at},"a\nb"{"," * (at % 7 == 0)}\n' for at in range(120_000))
+    texts = [*(row["csv_text"] for row in dirty_tables()["snapshot_files"]), "\nrow_id\n\n1\n\n2,\n", long]
+    for file_id, text in enumerate(texts):
+        (tmp_path / f"export [{file_id:03}].csv").write_bytes(text.encode())
+    cells = frame(spark, [{"file_id": at, "csv_text": text} for at, text in enumerate(texts)], SNAPSHOT_FILE)
+    streamed, cut = map(snapshots.current_records, (snapshots.ExportFolder(spark, str(tmp_path)), cells))
+    assert_same(streamed.drop("raw"), cut.drop("raw"))
+
+
+def test_exported_legacy_records_can_be_loaded(spark, tmp_path):
+    record = {"case_no": 1, "date": "2021-01-01T00:00:00.000", "category": 'A, "B"', "pddistrict": "PARK", "x": 1e-7}
+    ingest.legacy_snapshot_export(spark, write_tables(tmp_path, legacy_incidents=[record] * 2), str(tmp_path))
+    loaded = ingest.legacy_snapshot_load(spark, None, files_dir=f"{tmp_path}/legacy_snapshot")
+    assert rows_of(loaded, "police_district", "incident_category") == [("Park", 'A, "b"')] * 2
+
+
 @few_examples
 @given(texts=st.lists(awkward_text, min_size=20, max_size=40))
 def test_any_text_survives_a_snapshot(spark, tmp_path_factory, texts):
@@ -55,7 +79,7 @@ def test_any_text_survives_a_snapshot(spark, tmp_path_factory, texts):
 def test_an_exported_snapshot_loads_as_a_folder_of_files(spark, tmp_path):
     rows = frame(spark, [report("2024-03-10 02:30", incident_description='"long",\n' * 20_000, longitude=0.1 + 0.2)])
     snapshots.write_snapshot(rows, str(tmp_path))
-    loaded = snapshots.current_records(snapshots.read_snapshot_files(spark, str(tmp_path)))
+    loaded = snapshots.current_records(snapshots.ExportFolder(spark, str(tmp_path)))
     assert_same(loaded.where("reason IS NULL").select(*rows.columns), rows)
 
 
@@ -98,9 +122,25 @@ def test_page_files_load_once_however_often_the_load_runs(spark, tmp_path):
         assert rows_of(quarantined, "page_id", "record_no", "reason", "raw") == expected
 
 
-def test_plain_json_records_are_typed(spark, tmp_path):
-    (tmp_path / "records.json").write_text('[\n{"row_id": "1", "latitude": "1.5"},\n{"row_id": "2"}\n]')
-    assert rows_of(pages.read_records(spark, str(tmp_path)), "row_id", "latitude") == [(1, 1.5), (2, None)]
+@pytest.mark.parametrize(
+    "records",
+    [
+        [{"row_id": "NA", "Row_Id": 1, ":a.b`,": " x\r\n", "point": {"x": [1]}}, {"": "e", "resolution": None}],
+        [{"a": ""}, {}],
+    ],
+    ids=["awkward keys", "one empty column"],
+)
+def test_any_records_are_frozen_under_one_header(spark, tmp_path, records):
+    data_dir = write_tables(tmp_path, portal_pages=[page(1, 0, [{"old": "1"}]), page(2, 0, records), page(3, 25, "[")])
+    frozen = ingest.pages_to_snapshot(spark, data_dir, f"{tmp_path}/out")
+    header = sorted({key for record in records for key in record})
+    values = [[record.get(key) or "" for key in header] for record in records]
+    fields = [[v if isinstance(v, str) else json.dumps(v, separators=",:") for v in row] for row in values]
+    (file,) = tmp_path.glob("out/snapshot/*.csv")
+    assert list(csv.reader(io.StringIO(file.read_bytes().decode(), newline=""))) == [header, *fields]
+    assert rows_of(frozen, "n_filled", "n_columns") == sorted((sum(map(bool, row)), len(header)) for row in fields)
+    assert {row_id for (row_id,) in rows_of(frozen, "row_id")} == {record.get("row_id") for record in records}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/unanswered_pages")) == [(1, 25)]
 
 
 def test_the_trend_from_pages_reports_what_it_left_out(spark, tmp_path):
@@ -116,7 +156,8 @@ def test_legacy_records_with_a_malformed_date_are_quarantined(spark, tmp_path):
     rows = [{"case_no": at, "date": text, "category": "", "pddistrict": "A", "x": 1.0} for at, text in enumerate(dates)]
     kept = ingest.harmonize_legacy(spark, write_tables(tmp_path, legacy_incidents=rows), f"{tmp_path}/out")
     assert rows_of(kept, "case_no") == [(0,), (1,)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/legacy_quarantine"), "case_no", "date") == [(2, "unknown")]
+    (rejected,) = spark.read.parquet(f"{tmp_path}/out/harmonized/status=quarantined").collect()
+    assert (rejected.reason, json.loads(rejected.raw)) == ("invalid date", rows[2])
 
 
 def test_boundary_files_keep_their_geometry_and_report_problems(spark, tmp_path):
