@@ -21,6 +21,21 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The option of each job parameter that has one.
+OPTIONS = {
+    "output_dir": ("--output", {"required": True, "help": "folder for what the job stores"}),
+    "files_dir": ("--files", {"help": "folder of raw files, in place of the input table"}),
+    "history_dir": ("--history", {"help": "folder of the current system's CSV exports"}),
+    "legacy_dir": ("--legacy-history", {"help": "folder of the older system's CSV exports"}),
+    "boundaries_dir": ("--boundaries", {"help": "folder of GeoJSON files"}),
+    "model_dir": ("--model", {"help": "a saved model to use instead of training one"}),
+    "seed": ("--seed", {"type": int, "help": "of the split and the folds; default: %(default)s"}),
+    "outside_district": ("--outside", {"help": "district of incidents outside the region; default: %(default)s"}),
+    "listed_districts": ("--districts", {"nargs": "+", "help": "districts with a column in the forecast table"}),
+    "page_size": ("--page-size", {"type": int, "help": "records in a full page; default: %(default)s"}),
+    "legacy": ("--legacy", {"action": "store_true", "help": "the older system's data; give --order :id"}),
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
@@ -30,28 +45,20 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job).replace("``", "")
         takes = inspect.signature(job).parameters
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        # A job that can do without the input tables takes either them or its other source.
+        # A job that can read raw files or a portal may do without the input tables.
         needs_tables = takes["data_dir"].annotation is str
-        source = command if needs_tables else command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--input", dest="data_dir", required=needs_tables, help="folder of input tables")
+        command.add_argument("--input", dest="data_dir", required=needs_tables, help="folder of input tables")
         command.add_argument("--result", help="write the result to RESULT/JOB instead of showing its first rows")
-        if "output_dir" in takes:
-            command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job stores")
-        if "files_dir" in takes:
-            source.add_argument("--files", dest="files_dir", help="folder of raw files")
+        for parameter, (flag, settings) in OPTIONS.items():
+            if parameter in takes:
+                command.add_argument(flag, dest=parameter, default=takes[parameter].default, **settings)
         if "run_date" in takes:
             command.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-        if "seed" in takes:
-            command.add_argument("--seed", type=int, default=takes["seed"].default, help="of the split and the folds")
-        if "model_dir" in takes:
-            command.add_argument("--model", dest="model_dir", help="a saved model to use instead of training one")
         if "portal" in takes:
-            source.add_argument("--url", help="JSON endpoint of the dataset to fetch")
+            command.add_argument("--url", help="JSON endpoint of the dataset to fetch")
             command.add_argument("--token-file", type=Path, help="local file that holds your application token")
             command.add_argument("--order", default=HttpPortal.order, help="default: %(default)s")
             command.add_argument("--limit", type=int, help="number of records to fetch; default: all")
-        if "legacy" in takes:
-            command.add_argument("--legacy", action="store_true", help="the older system's data; give --order :id")
     return parser
 
 

@@ -1,9 +1,9 @@
 """The interface that the regressors share. They are ``pyspark.ml`` estimators and fit into pipelines."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
@@ -34,6 +34,13 @@ class CountRegressor(Estimator):
         return self.fit(split_rows(training.rows())[0])
 
 
+class Trial(NamedTuple):
+    """Partial sums of the candidates' errors, and a function that gives a candidate's model on all training rows."""
+
+    error_sums: DataFrame
+    refit: Callable[[int], CountModel]
+
+
 class TunableRegressor(CountRegressor):
     """A regressor that can score a whole grid of settings, on all folds, in shared passes over the data."""
 
@@ -43,8 +50,11 @@ class TunableRegressor(CountRegressor):
 
     @classmethod
     @abstractmethod
-    def error_sums(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int]) -> DataFrame:
-        """Fit every candidate once per held-out fold, and return partial sums of its errors."""
+    def try_out(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int], refit: bool) -> Trial:
+        """Fit and score every candidate once per held-out fold.
+
+        ``refit`` announces that a model will be asked for, so that the same passes can fit on all training rows too.
+        """
 
     def _fit(self, dataset: DataFrame) -> CountModel:
         return self.fit_packed(TrainingSet.of(dataset))

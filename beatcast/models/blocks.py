@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -76,20 +76,23 @@ def pack(rows: DataFrame, column: str = "series") -> DataFrame:
     return rows.groupBy("district").agg(F.sort_array(F.collect_list(entry)).alias(column))
 
 
-def spread(packed: DataFrame) -> DataFrame:
-    """Deal districts out evenly. They are few bytes for much work, so Spark would merge their partitions."""
-    return packed.repartition(packed.sparkSession.sparkContext.defaultParallelism)
+def count_tasks(spark: SparkSession, n_districts: int) -> int:
+    """A task per block of districts, and more where that would leave cores idle."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(n_districts / LEAST_DISTRICTS_PER_TASK))
+    return max(ceil(n_districts / DISTRICTS_PER_BLOCK), to_fill_cores, 1)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """A packed series in the shared folder, which any number of fits and passes can read.
 
-    ``scalings`` describes the rows of each fit, under the fold that the fit holds out.
+    ``scalings`` describes the rows of each fit, under the fold that the fit holds out. ``n_districts`` includes
+    those that have only test rows.
     """
 
     packed: DataFrame
     scalings: Mapping[int, Scaling]
+    n_districts: int
 
     @classmethod
     def of(cls, series: DataFrame, folds: Sequence[int] = FOLDS) -> "TrainingSet":
@@ -98,9 +101,11 @@ class TrainingSet:
             raise TypeError("n must be a column of whole counts")
         if "fold" not in series.columns:
             return cls.of(series.withColumn("fold", F.lit(0)), folds=())
-        packed = materialize(spread(pack(series)))
-        scalings = fit_scalings(_unpack(packed), [TEST, *folds])
-        return cls(packed.coalesce(ceil(scalings[TEST].n_districts.sum() / LEAST_DISTRICTS_PER_TASK)), scalings)
+        packed = materialize(pack(series))
+        n_districts = packed.count()
+        # Districts are few bytes for much work, so Spark would leave them in too few partitions.
+        packed = materialize(packed.repartition(count_tasks(series.sparkSession, n_districts)))
+        return cls(packed, fit_scalings(_unpack(packed), [TEST, *folds]), n_districts)
 
     @property
     def folds(self) -> list[int]:

@@ -55,7 +55,7 @@ class Forest:
     @property
     def mean(self) -> np.ndarray:
         """What each node would predict as a leaf."""
-        return self.total / self.n_rows
+        return self.total / np.maximum(self.n_rows, 1)
 
     def split(self, splits: pa.Table) -> "Forest":
         """The forest in which the leaves at positions ``node`` have been split as given."""
@@ -82,6 +82,18 @@ class Forest:
         grown["left"][node] = first + 2 * np.arange(len(node))
         return replace(self, names=list(numbers), **grown)
 
+    def cut(self, fit: int, max_depth: int, min_split: int) -> "Forest":
+        """One fit's tree as it would have grown within these tighter limits."""
+        splits = (self.feature != LEAF) & (self.depth < max_depth) & (self.n_rows >= min_split)
+        levels = [np.array([self.fits.index(fit)])]
+        while len(parents := levels[-1][splits[levels[-1]]]):
+            levels.append((self.left[parents, None] + [0, 1]).ravel())
+        kept = np.sort(np.concatenate(levels))
+        nodes = _leaves(0, **{name: getattr(self, name)[kept] for name in ("label", "depth", "n_rows", "total")})
+        rules = {"feature": self.feature, "threshold": self.threshold, "left": np.searchsorted(kept, self.left)}
+        nodes |= {name: np.where(splits[kept], values[kept], nodes[name]) for name, values in rules.items()}
+        return Forest([fit], self.names, **nodes)
+
     def routes(self, districts: Sequence[str], owner: np.ndarray, day: np.ndarray) -> Routes:
         """Rows of one day take the same way unless a rule names their district, so they are routed together."""
         numbers = self._numbers()

@@ -40,14 +40,12 @@ class PolynomialMap:
     factors: np.ndarray
 
     @classmethod
-    def of(cls, scaling: Scaling, gamma: float, coef0: float, degree: int, negligible: float) -> "PolynomialMap":
-        """Leaves out the monomials whose weight in the kernel is below ``negligible``."""
+    def of(cls, scaling: Scaling, gamma: float, coef0: float, degree: int) -> "PolynomialMap":
+        """Has every monomial up to the degree."""
         exponents = np.array([powers for powers in product(range(degree + 1), repeat=3) if sum(powers) <= degree])
         orders = exponents.sum(axis=1)
         ways = [comb(degree, sum(row)) * factorial(sum(row)) / prod(map(factorial, row)) for row in exponents]
-        factors = ways * gamma**orders
-        kept = (factors * (coef0 + 1.0) ** (degree - orders) >= negligible) | (orders == 0)
-        return cls(scaling, gamma, coef0, degree, exponents[kept], np.sqrt(factors[kept]))
+        return cls(scaling, gamma, coef0, degree, exponents, np.sqrt(ways * gamma**orders))
 
     @property
     def size(self) -> int:
@@ -68,7 +66,7 @@ class PolynomialMap:
         of two small differences otherwise.
         """
         half = self._half(sizes)
-        typical = self._half(self.scaling.sizes.min(keepdims=True))
+        typical = self._half(self.scaling.sizes.min(keepdims=True, initial=self.scaling.n_rows))
         across = (half + typical) / np.sqrt(2 * typical)
         within = 2 * half + self.gamma / self.scaling.indicator_deviation(sizes) ** 2
         remaining = self.degree - self.exponents.sum(axis=1)
@@ -76,7 +74,7 @@ class PolynomialMap:
         return Loadings(shared, np.sqrt(np.maximum(within[:, None] ** remaining - shared**2, 0)))
 
     def _half(self, sizes: np.ndarray) -> np.ndarray:
-        overlap = sizes / self.scaling.n_rows / self.scaling.indicator_deviation(sizes) ** 2
+        overlap = sizes / max(self.scaling.n_rows, 1) / self.scaling.indicator_deviation(sizes) ** 2
         return self.coef0 / 2 + self.gamma * (self.scaling.unset_length / 2 - overlap)
 
 
@@ -94,13 +92,12 @@ class GaussianMap:
     projection: np.ndarray
 
     @classmethod
-    def of(cls, scaling: Scaling, gamma: float, negligible: float) -> "GaussianMap":
-        """Leaves out the eigenfunctions whose weight in the kernel is below ``negligible``."""
+    def of(cls, scaling: Scaling, gamma: float) -> "GaussianMap":
+        """Has every eigenfunction whose eigenvalue can be told from rounding error."""
         ticks = np.linspace(scaling.lowest, scaling.highest, LANDMARKS_PER_PART).round()
         landmarks = scaling.standardize(np.array(list(product(*map(np.unique, ticks.T)))))
         values, vectors = np.linalg.eigh(_gaussian(landmarks, landmarks, gamma))
-        noise = values[-1] * len(values) * np.finfo(float).eps
-        kept = values >= np.clip(negligible * len(values), noise, values[-1])
+        kept = values >= values[-1] * len(values) * np.finfo(float).eps
         return cls(scaling, gamma, landmarks, vectors[:, kept] / np.sqrt(values[kept]))
 
     @property

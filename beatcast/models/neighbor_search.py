@@ -74,7 +74,10 @@ class _Moves:
 
     def rank(self, costs: np.ndarray) -> np.ndarray:
         """Candidates at these costs, still without their row numbers."""
-        return np.rint(costs ** (1 / self.p) * 10**TIE_DECIMALS).astype(np.int64) << ROW_BITS
+        rounded = np.rint(costs ** (1 / self.p) * 10**TIE_DECIMALS)
+        if rounded.max() >= NO_ROW >> ROW_BITS:
+            raise OverflowError(f"A distance of {rounded.max() / 10**TIE_DECIMALS:.0f} is too large to rank")
+        return rounded.astype(np.int64) << ROW_BITS
 
 
 class _Lattice(NamedTuple):
@@ -90,6 +93,8 @@ class Pool:
 
     def __init__(self, space: SearchSpace, own: Block) -> None:
         shortlist = space.shortlist
+        if len(own.day) + len(shortlist.day) > 1 << ROW_BITS:
+            raise OverflowError(f"A task cannot search more than {1 << ROW_BITS} rows")
         self.space = space
         self.districts = sorted({*own.districts, *shortlist.districts})
         numbers = {name: number for number, name in enumerate(self.districts)}

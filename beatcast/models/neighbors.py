@@ -3,8 +3,8 @@
 Rows of two districts differ in just two indicators, so leaving one's own district costs an amount that
 does not depend on the date. On any one day, all queries therefore rank the other districts' rows alike,
 and only the first ``k`` can be anyone's neighbour. Spark picks that shortlist, which holds ``k + 1``
-districts per calendar day however large the data is, and sends it to every task. A task then searches its
-own districts and the shortlist, so the work grows in line with the number of districts.
+districts per calendar day however large the data is, and deals a copy to every group of districts. A task then
+searches its own districts and the shortlist, so the work grows in line with the number of districts.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -16,13 +16,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from beatcast.models.base import CountModel, TunableRegressor
-from beatcast.models.blocks import Block, TrainingSet, in_blocks, pack, spread
+from beatcast.models.base import CountModel, Trial, TunableRegressor
+from beatcast.models.blocks import Block, TrainingSet, count_tasks, in_blocks, pack
 from beatcast.models.errors import ERROR_SUMS, ErrorSums
 from beatcast.models.neighbor_search import Pool, SearchSpace, running_estimates
-from beatcast.models.splits import TEST, is_fitting
+from beatcast.models.scaling import Scaling
+from beatcast.models.splits import TEST, fits_for, is_fitting
 from beatcast.operators.ranking import top_rows_per_key
+from beatcast.workspace import materialize
+
+type Spaces = Mapping[int, SearchSpace]
 
 WEIGHTS = ("uniform", "distance")
 MANHATTAN, EUCLIDEAN = 1, 2
@@ -40,19 +46,21 @@ class NeighborsModel(CountModel):
 
     settings: "NeighborsRegressor"
     packed: DataFrame
-    space: SearchSpace
+    shortlist: DataFrame
+    scaling: Scaling
 
     def neighbors(self, rows: DataFrame) -> DataFrame:
         """One row per distinct district-day of ``rows`` and neighbour, with its ``place`` and ``distance``."""
-        return self._search(rows, partial(_list_neighbors, self.space, self.settings.k, self.settings.p), _NEIGHBORS)
+        return self._search(rows, partial(_list_neighbors, self.settings.k, self.settings.p), _NEIGHBORS)
 
     def estimates(self, rows: DataFrame, powers: Sequence[int]) -> DataFrame:
         """One row per distinct district-day of ``rows`` and distance ``p``, with a column per weighting."""
-        return self._search(rows, partial(_estimate, self.space, self.settings.k, powers), _ESTIMATES)
+        return self._search(rows, partial(_estimate, self.settings.k, powers), _ESTIMATES)
 
     def _search(self, rows: DataFrame, search: Callable, schema: str) -> DataFrame:
         asked = rows.select("district", "day").dropna().distinct().withColumns({"n": F.lit(0), "fold": F.lit(TEST)})
-        return spread(pack(asked, "queries").join(self.packed, "district", "left")).mapInArrow(search, schema)
+        districts = pack(asked, "queries").join(self.packed, "district", "left")
+        return self.settings.search_groups(districts, self.shortlist, {TEST: self.scaling}, search, schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         key = ["district", "day"]
@@ -81,29 +89,48 @@ class NeighborsRegressor(TunableRegressor):
             raise ValueError(f"k and p must be at least 1, and weights one of {WEIGHTS}")
 
     def fit_packed(self, training: TrainingSet) -> NeighborsModel:
-        return NeighborsModel(training.districts(), self, training.packed, self._spaces(training, [TEST])[TEST])
+        shortlist = self._shortlists(training, [TEST])
+        return NeighborsModel(training.districts(), self, training.packed, shortlist, training.scalings[TEST])
 
     @classmethod
-    def error_sums(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int]) -> DataFrame:
+    def try_out(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int], refit: bool) -> Trial:
         """One search per fold and distance finds the most neighbours needed; running sums give every ``k``."""
         if len({(candidate.standardize, candidate.exact) for candidate in candidates}) > 1:
             raise ValueError("All candidates must agree on standardize and exact")
-        spaces = max(candidates, key=lambda candidate: candidate.k)._spaces(training, folds)
-        settings = [(candidate.p, candidate.weights, candidate.k) for candidate in candidates]
-        return training.packed.mapInArrow(partial(_score, spaces, settings), ERROR_SUMS)
-
-    def _spaces(self, training: TrainingSet, fits: Sequence[int]) -> dict[int, SearchSpace]:
-        shortlists = self._shortlists(training, fits).toArrow()
-        spaces = {}
-        for fit in fits:
-            rows = shortlists.filter(shortlists["held_out"].to_numpy() == fit)
-            rows = rows.sort_by([(name, "ascending") for name in ("district", "day", "n")])
-            names = rows["district"].combine_chunks().dictionary_encode()
-            columns = (rows[name].to_numpy() for name in ("day", "n", "fold"))
-            block = Block(names.dictionary.to_pylist(), names.indices.to_numpy(), *columns)
-            sizes = rows["size"].to_numpy()[np.unique(block.owner, return_index=True)[1]]
-            spaces[fit] = SearchSpace(training.scalings[fit], self.standardize, block, sizes)
-        return spaces
+        widest = max(candidates, key=lambda candidate: candidate.k)
+        shortlists = materialize(widest._shortlists(training, fits_for(folds, refit)))
+        score = partial(_score, [(candidate.p, candidate.weights, candidate.k) for candidate in candidates])
+        scalings = {fold: training.scalings[fold] for fold in folds}
+
+        def model(number: int) -> NeighborsModel:
+            parts = training.packed, shortlists.where(F.col("held_out") == TEST), training.scalings[TEST]
+            return NeighborsModel(training.districts(), candidates[number], *parts)
+
+        return Trial(widest.search_groups(training.packed, shortlists, scalings, score, ERROR_SUMS), model)
+
+    def search_groups(
+        self, packed: DataFrame, shortlists: DataFrame, scalings: Mapping[int, Scaling], search: Callable, schema: str
+    ) -> DataFrame:
+        """Call ``search`` with the search space of each of these fits and the batches of one group of districts."""
+        standardize = self.standardize
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def search_group(districts: pa.Table, copy: pa.Table) -> pa.Table:
+            if not len(copy):
+                return arrow_schema.empty_table()
+            listed, spaces = pa.Table.from_struct_array(copy["listed"]), {}
+            for fit, scaling in scalings.items():
+                for rows in listed.filter(listed["held_out"].to_numpy() == fit).combine_chunks().to_batches():
+                    spaces[fit] = SearchSpace(scaling, standardize, Block.of(rows), rows["size"].to_numpy())
+            return pa.Table.from_batches(search(spaces, districts.to_batches()), arrow_schema)
+
+        n_groups = count_tasks(packed.sparkSession, max(int(fit.n_districts.sum()) for fit in scalings.values()))
+        grouped = packed.withColumn("group", F.pmod(F.hash("district"), F.lit(n_groups)))
+        # Both sides stem from one table, and a cogroup cannot tell their columns apart unless they are nested.
+        every_group = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))).alias("group")
+        copies = shortlists.select(F.struct("held_out", "district", "size", "series").alias("listed"), every_group)
+        own, shared = (side.repartitionById(n_groups, "group").groupBy("group") for side in (grouped, copies))
+        return own.cogroup(shared).applyInArrow(search_group, schema)
 
     def _shortlists(self, training: TrainingSet, fits: Sequence[int]) -> DataFrame:
         """Per fit and day, the rows of the ``k + 1`` cheapest districts: one may be the query's own."""
@@ -114,22 +141,23 @@ class NeighborsRegressor(TunableRegressor):
         # The more an indicator varies, the less it weighs once it is standardised.
         variance = F.col("size") * (F.col("n_rows") - F.col("size"))
         cheapest = [variance.desc(), "district"] if self.standardize else ["district"]
-        columns = ("held_out", "district", "size", "n_rows", F.inline("series"))
         if not self.exact:
-            return top_rows_per_key(sized.where("size > 0"), self.k + 1, ["held_out"], cheapest).select(*columns)
+            return top_rows_per_key(sized.where("size > 0"), self.k + 1, ["held_out"], cheapest)
         rank = F.dense_rank().over(Window.partitionBy("day", "held_out").orderBy(*cheapest))
-        return sized.select(*columns).withColumn("rank", rank).where(F.col("rank") <= self.k + 1).drop("rank")
+        listed = sized.select("*", F.inline("series")).withColumn("rank", rank).where(F.col("rank") <= self.k + 1)
+        series = F.sort_array(F.collect_list(F.struct("day", "n", "fold"))).alias("series")
+        return listed.groupBy("held_out", "district", "size").agg(series)
 
 
-def _asked(space: SearchSpace, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, Pool]]:
+def _asked(spaces: Spaces, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, Pool]]:
     """Each block's queries, with the rows to search for them."""
     for batch in in_blocks(batches):
         known = Block.of(batch)
-        yield Block.of(batch, "queries"), Pool(space, known.where(known.fitting(TEST)))
+        yield Block.of(batch, "queries"), Pool(spaces[TEST], known.where(known.fitting(TEST)))
 
 
-def _list_neighbors(space: SearchSpace, k: int, p: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for queries, pool in _asked(space, batches):
+def _list_neighbors(k: int, p: int, spaces: Spaces, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for queries, pool in _asked(spaces, batches):
         names = pa.array(pool.districts, pa.string())
         for found in pool.nearest(queries, k, p):
             rows, width = found.rows.ravel(), found.rows.shape[1]
@@ -144,9 +172,9 @@ def _list_neighbors(space: SearchSpace, k: int, p: int, batches: Iterable[pa.Rec
 
 
 def _estimate(
-    space: SearchSpace, k: int, powers: Sequence[int], batches: Iterable[pa.RecordBatch]
+    k: int, powers: Sequence[int], spaces: Spaces, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for queries, pool in _asked(space, batches):
+    for queries, pool in _asked(spaces, batches):
         for p in powers:
             for found in pool.nearest(queries, k, p):
                 columns = queries.where(found.queries).keys() | {"p": np.full(len(found.queries), p, np.int32)}
@@ -156,7 +184,7 @@ def _estimate(
 
 
 def _score(
-    spaces: Mapping[int, SearchSpace], settings: Sequence[tuple[int, str, int]], batches: Iterable[pa.RecordBatch]
+    settings: Sequence[tuple[int, str, int]], spaces: Spaces, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's errors for every ``(p, weights, k)`` on every fold."""
     powers, weightings, ks = map(np.array, zip(*settings))

@@ -17,10 +17,6 @@ from beatcast.functions.calendar import CALENDAR_PARTS, calendar_parts
 from beatcast.models.splits import TEST, is_fitting
 
 
-class NoTrainingRowsError(ValueError):
-    """A model was asked to learn from a series without training rows."""
-
-
 def calendar_matrix(days: np.ndarray) -> np.ndarray:
     """Year, month and day of month, in three columns, of days counted from 1970-01-01."""
     dates = days.astype("datetime64[D]")
@@ -49,15 +45,11 @@ class Scaling:
         """The number of fitting rows."""
         return int(self.sizes @ self.n_districts)
 
-    @property
-    def n_features(self) -> int:
-        """The number of indicators and calendar parts."""
-        return int(self.n_districts.sum()) + len(CALENDAR_PARTS)
-
     @property
     def n_varying(self) -> int:
-        """The number of features that are not constant."""
-        return self.n_features - int(self.n_districts.sum() == 1) - int(np.sum(self.lowest == self.highest))
+        """The number of indicators and calendar parts that are not constant."""
+        n_districts = int(self.n_districts.sum())
+        return (n_districts if n_districts > 1 else 0) + int(np.sum(self.lowest < self.highest))
 
     @property
     def unset_length(self) -> float:
@@ -66,7 +58,7 @@ class Scaling:
 
     def indicator_deviation(self, sizes: np.ndarray) -> np.ndarray:
         """What the indicators of districts with these numbers of fitting rows are divided by."""
-        deviation = np.sqrt(sizes * (float(self.n_rows) - sizes)) / self.n_rows
+        deviation = np.sqrt(sizes * (float(self.n_rows) - sizes)) / max(self.n_rows, 1)
         return np.where(deviation > 0, deviation, 1.0)
 
     def standardize(self, parts: np.ndarray) -> np.ndarray:
@@ -77,7 +69,8 @@ class Scaling:
 def fit_scalings(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Scaling]:
     """The scaling of each of these fits that has rows, from one pass.
 
-    Districts are grouped by their number of rows, so the calendar bounds what is collected.
+    Districts are grouped by their number of rows, so the calendar bounds what is collected. Without any training row,
+    the fit on all of them has a scaling that changes nothing.
     """
     measures = {"label": F.sum("n")}
     for part, value in calendar_parts("day").items():
@@ -92,9 +85,9 @@ def fit_scalings(rows: DataFrame, held_out: Sequence[int]) -> dict[int, Scaling]
     merges = {"min": F.min, "max": F.max}
     merged = (merges.get(name.partition("_")[0], F.sum)(name).alias(name) for name in measures)
     groups = sorted(by_district.groupBy("held_out", "size").agg(F.count("*").alias("districts"), *merged).collect())
-    if not groups:
-        raise NoTrainingRowsError("There are no training rows")
-    return {fit: _scaling(list(of_fit)) for fit, of_fit in groupby(groups, lambda group: group.held_out)}
+    scalings = {fit: _scaling(list(of_fit)) for fit, of_fit in groupby(groups, lambda group: group.held_out)}
+    nothing, zeros = np.zeros(0, dtype=int), np.zeros(len(CALENDAR_PARTS))
+    return {TEST: Scaling(nothing, nothing, 0, zeros, zeros + 1, zeros, zeros)} | scalings
 
 
 def standardize(rows: DataFrame) -> DataFrame:
@@ -111,7 +104,7 @@ def standardize(rows: DataFrame) -> DataFrame:
     parts = zip(("z_year", "z_month", "z_day"), calendar_parts("day").values(), scaling.mean, scaling.deviation)
     scores |= {name: (part - float(mean)) / float(spread) for name, part, mean, spread in parts}
     other_indicators = scaling.unset_length - (share / deviation) ** 2
-    scored = rows.withColumn("share", size / scaling.n_rows).withColumns(scores)
+    scored = rows.withColumn("share", size / max(scaling.n_rows, 1)).withColumns(scores)
     return scored.withColumn("squared_length", sum((F.col(z) ** 2 for z in scores), other_indicators)).drop("share")
 
 

@@ -5,12 +5,12 @@ family share its work between candidates and folds.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatcast.models.base import CountModel, TunableRegressor
@@ -26,6 +26,10 @@ METRICS = ("train_mae", "valid_mae", "train_mse", "valid_mse")
 CHOICE_DECIMALS = 6
 
 
+class NoTrainingRowsError(ValueError):
+    """A series has too few training rows to hold any out."""
+
+
 @dataclass(frozen=True)
 class Grid:
     """A regressor and the settings to try it with. A candidate's number is its position in ``settings``."""
@@ -58,6 +62,18 @@ class Winner:
     model: CountModel
 
 
+@dataclass(eq=False)
+class ChosenModel(CountModel):
+    """The model that won a comparison, with the name of its family and its settings as JSON."""
+
+    family: str
+    settings: str
+    model: CountModel
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.model.transform(dataset)
+
+
 @dataclass(frozen=True)
 class Search:
     """A finished search. ``scores`` has one row per candidate and held-out fold."""
@@ -65,6 +81,7 @@ class Search:
     training: TrainingSet
     grid: Grid
     scores: DataFrame
+    refit: Callable[[int], CountModel]
 
     def results(self) -> DataFrame:
         """One row per candidate: its errors averaged equally over the folds, and its ``place`` by them."""
@@ -74,18 +91,20 @@ class Search:
         return summary.withColumn("place", place(F.asc_nulls_last("valid_mae"), "candidate"))
 
     def refit_best(self) -> Winner:
-        """Refit the candidate with the lowest mean held-out absolute error."""
+        """The candidate with the lowest mean held-out absolute error, of a search that was run with ``refit``."""
         error = F.round("valid_mae", CHOICE_DECIMALS).asc_nulls_last()
         best = self.results().select("candidate", "valid_mae").orderBy(error, "candidate").first()
-        model = self.grid.candidates()[best.candidate].fit_packed(self.training)
-        return Winner(self.grid.settings[best.candidate], best.valid_mae, model)
+        return Winner(self.grid.settings[best.candidate], best.valid_mae, self.refit(best.candidate))
 
 
-def grid_search(training: TrainingSet, grid: Grid, folds: Sequence[int] | None = None) -> Search:
+def grid_search(training: TrainingSet, grid: Grid, folds: Sequence[int] | None = None, refit: bool = False) -> Search:
     """Score every candidate on each held-out fold, refitting the scaling each time. Test rows stay unseen."""
-    scores = fold_scores(grid.base.error_sums(training, grid.candidates(), folds or training.folds))
-    described = scores.join(grid.to_frame(scores.sparkSession), "candidate")
-    return Search(training, grid, materialize(described))
+    folds = folds or training.folds
+    if not (folds and training.scalings[TEST].n_rows):
+        raise NoTrainingRowsError("There are too few training rows to compare settings")
+    trial = grid.base.try_out(training, grid.candidates(), folds, refit)
+    described = fold_scores(trial.error_sums).join(grid.to_frame(training.packed.sparkSession), "candidate")
+    return Search(training, grid, materialize(described), trial.refit)
 
 
 def holdout_sweep(training: TrainingSet, grid: Grid) -> DataFrame:
@@ -111,3 +130,32 @@ def holdout_errors(model: CountModel, training: TrainingSet) -> DataFrame:
     return model.transform(training.rows()).agg(
         F.avg(F.when(~is_test, error)).alias("train_mae"), F.avg(F.when(is_test, error)).alias("test_mae")
     )
+
+
+def estimates_of(models: Mapping[str, CountModel], rows: DataFrame) -> DataFrame:
+    """Add each model's estimate to the rows, as a column of its name."""
+    for name, model in models.items():
+        rows = model.transform(rows).select(*rows.columns, F.col("estimate").alias(name))
+    return rows
+
+
+def compare_on_shared_rows(models: Mapping[str, CountModel], training: TrainingSet) -> DataFrame:
+    """Each ``family``'s errors on the rows that all of them can estimate, so that none gains by skipping hard ones.
+
+    ``n_scored`` and ``n_unscored`` count the test rows that are and are not among those.
+    """
+    shared = F.forall(F.array(*models), F.isnotnull)
+    is_test = F.col("fold") == TEST
+
+    def errors(name: str) -> Column:
+        error = F.abs(F.col(name) - F.col("n"))
+        sides = {"train_mae": shared & ~is_test, "test_mae": shared & is_test}
+        means = (F.avg(F.when(side, error)).alias(metric) for metric, side in sides.items())
+        return F.struct(F.lit(name).alias("family"), *means)
+
+    summary = estimates_of(models, training.rows()).agg(
+        F.array(*map(errors, models)).alias("errors"),
+        F.count_if(is_test & shared).alias("n_scored"),
+        F.count_if(is_test & ~shared).alias("n_unscored"),
+    )
+    return summary.select(F.inline("errors"), "n_scored", "n_unscored")

@@ -42,6 +42,11 @@ def is_fitting[Folds](fold: Folds, held_out: Folds | int) -> Folds:
     return (fold != TEST) & (fold != held_out)
 
 
+def fits_for(folds: Sequence[int], refit: bool) -> list[int]:
+    """The fits of a search: one per held-out fold, followed by that on all training rows if it is to be refitted."""
+    return [*folds, TEST] if refit and TEST not in folds else list(folds)
+
+
 def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows."""
     return rows.where(F.col("fold") != TEST), rows.where(F.col("fold") == TEST)

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatcast.models.base import CountModel
-from beatcast.models.blocks import Block
 from beatcast.models.forest import Forest
 from beatcast.models.kernels import GaussianMap, PolynomialMap
-from beatcast.models.neighbor_search import SearchSpace
 from beatcast.models.neighbors import NeighborsModel, NeighborsRegressor
 from beatcast.models.scaling import Scaling
+from beatcast.models.search import ChosenModel
 from beatcast.models.seasonal import FullTreeModel, SeasonalModel
 from beatcast.models.svr import SvrModel
 from beatcast.models.svr_training import Problem
@@ -26,8 +25,8 @@ from beatcast.models.tree import TreeModel
 from beatcast.sources.sinks import write_dataset
 from beatcast.sources.stored_table import StoredTable
 
-_MODELS = (SeasonalModel, FullTreeModel, TreeModel, NeighborsModel, SvrModel)
-_PARTS = (Scaling, Forest, NeighborsRegressor, SearchSpace, Block, Problem, PolynomialMap, GaussianMap)
+_MODELS = (SeasonalModel, FullTreeModel, TreeModel, NeighborsModel, SvrModel, ChosenModel)
+_PARTS = (Scaling, Forest, NeighborsRegressor, Problem, PolynomialMap, GaussianMap)
 _CLASSES = {kind.__name__: kind for kind in (*_MODELS, *_PARTS)}
 
 

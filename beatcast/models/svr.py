@@ -1,7 +1,7 @@
 """Support vector regression on standardised district indicators, year, month and day of month.
 
-The fit is approximate in two controlled ways: kernel terms too weak to move an estimate are left out
-(see ``kernels``), and the loss is minimised in a fixed number of passes (see ``svr_training``).
+The kernels are written as short feature maps (see ``kernels``), and the loss is minimised until a pass no longer
+changes it (see ``svr_training``).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,20 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatcast.models.base import CountModel, TunableRegressor
+from beatcast.functions.calendar import CALENDAR_PARTS
+from beatcast.models.base import CountModel, Trial, TunableRegressor
 from beatcast.models.blocks import Block, TrainingSet, in_blocks
 from beatcast.models.errors import ERROR_SUMS, ErrorSums
 from beatcast.models.kernels import GaussianMap, PolynomialMap
-from beatcast.models.scaling import Scaling
-from beatcast.models.splits import TEST
-from beatcast.models.svr_training import Cells, Problem, coefficients_of, train
-from beatcast.workspace import materialize
+from beatcast.models.splits import TEST, fits_for
+from beatcast.models.svr_training import DISTRICTS_AT_ONCE, Problem, coefficients_of, train
 
 KERNELS = ("poly", "rbf")
 
-# A kernel term is left out if it could shift a typical estimate by less than this with every row pulling on it.
-NEGLIGIBLE_SHIFT = 0.1
-
 
 @dataclass(eq=False)
 class SvrModel(CountModel):
@@ -46,8 +42,7 @@ class SvrModel(CountModel):
         def estimate(known: pa.Array, day: pa.Array) -> pa.Array:
             coefficients = np.repeat(unseen, len(day), axis=0)
             coefficients[np.asarray(known.is_valid())] = known.flatten().to_numpy().reshape(-1, problem.size)
-            days, slot = np.unique(day.fill_null(0), return_inverse=True)
-            return pa.array(np.vecdot(coefficients, problem.basis(days)[slot]), mask=np.asarray(day.is_null()))
+            return pa.array(np.vecdot(coefficients, problem.design(day.fill_null(0))), mask=np.asarray(day.is_null()))
 
         matched = dataset.join(self.coefficients, "district", "left")
         return matched.select(*dataset.columns, estimate("coefficients", F.unix_date("day")).alias("estimate"))
@@ -76,47 +71,55 @@ class SvrRegressor(TunableRegressor):
             raise ValueError("c and degree must be positive, epsilon not negative, and coef0 above 1")
 
     def fit_packed(self, training: TrainingSet) -> SvrModel:
-        problem = self._problem(training.scalings[TEST], TEST)
-        fitted, (shared_weights,) = train(training.packed, [problem])
-        return SvrModel(training.districts(), problem, materialize(fitted.drop("series")), shared_weights)
+        return self.try_out(training, [self], folds=(), refit=True).refit(0)
 
     @classmethod
-    def error_sums(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int]) -> DataFrame:
+    def try_out(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int], refit: bool) -> Trial:
         """Candidates that differ only in settings which their kernel ignores are fitted once."""
         alike: dict[tuple, list[int]] = {}
         for number, candidate in enumerate(candidates):
             alike.setdefault(candidate._effective_settings(), []).append(number)
-        fits = list(product(alike.values(), folds))
-        problems = [candidates[numbers[0]]._problem(training.scalings[fold], fold) for numbers, fold in fits]
-        fitted, _ = train(training.packed, problems)
-        return fitted.mapInArrow(partial(_score, problems, [numbers for numbers, _ in fits]), ERROR_SUMS)
+        stands_for, fits = zip(*product(alike.values(), fits_for(folds, refit)))
+        problems = [candidates[numbers[0]]._problem(training, fit) for numbers, fit in zip(stands_for, fits)]
+        fitted, shared_weights = train(training.packed, problems)
+
+        def model(number: int) -> SvrModel:
+            at = next(at for at, fit in enumerate(fits) if fit == TEST and number in stands_for[at])
+            own = F.slice("coefficients", 1 + sum(problem.size for problem in problems[:at]), problems[at].size)
+            coefficients = fitted.select("district", own.alias("coefficients"))
+            return SvrModel(training.districts(), problems[at], coefficients, shared_weights[at])
+
+        return Trial(fitted.mapInArrow(partial(_score, problems, stands_for, folds), ERROR_SUMS), model)
 
     def _effective_settings(self) -> tuple:
         shape = (self.coef0, self.degree) if self.kernel == "poly" else ()
         return self.kernel, self.c, self.epsilon, self.gamma, *shape
 
-    def _problem(self, scaling: Scaling, held_out: int) -> Problem:
-        gamma = 1 / max(scaling.n_varying if self.gamma == "scale" else scaling.n_features, 1)
-        negligible = NEGLIGIBLE_SHIFT / (self.c * scaling.n_rows)
+    def _problem(self, training: TrainingSet, held_out: int) -> Problem:
+        scaling = training.scalings[held_out]
+        gamma = 1 / max(scaling.n_varying if self.gamma == "scale" else training.n_districts + len(CALENDAR_PARTS), 1)
         if self.kernel == "poly":
-            features = PolynomialMap.of(scaling, gamma, self.coef0, self.degree, negligible)
+            features = PolynomialMap.of(scaling, gamma, self.coef0, self.degree)
         else:
-            features = GaussianMap.of(scaling, gamma, negligible)
+            features = GaussianMap.of(scaling, gamma)
         return Problem(features, self.c, self.epsilon, held_out)
 
 
 def _score(
-    problems: Sequence[Problem], candidates: Sequence[list[int]], batches: Iterable[pa.RecordBatch]
+    problems: Sequence[Problem],
+    candidates: Sequence[list[int]],
+    folds: Sequence[int],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A task's errors for every problem, under the numbers of all the candidates that it stands for."""
     n_candidates = 1 + max(map(max, candidates))
-    for batch in in_blocks(batches):
+    for batch in in_blocks(batches, DISTRICTS_AT_ONCE):
         block = Block.of(batch)
         fitted = coefficients_of(batch, problems)
-        for held_out in {problem.held_out for problem in problems}:
-            cells = Cells(block.where(block.scored(held_out)))
+        for held_out in folds:
+            rows = block.where(block.scored(held_out))
             sums = ErrorSums(n_candidates, held_out)
             for problem, numbers, coefficients in zip(problems, candidates, fitted):
                 if problem.held_out == held_out:
-                    sums.add(numbers, problem.estimate(coefficients, cells)[:, None], cells.rows)
+                    sums.add(numbers, np.vecdot(coefficients[rows.owner], problem.design(rows.day))[:, None], rows)
             yield sums.to_batch()

@@ -19,8 +19,12 @@ from beatcast.models.blocks import Block, in_blocks
 from beatcast.models.kernels import GaussianMap, Loadings, PolynomialMap
 from beatcast.workspace import materialize
 
-# One pass per entry: how far from its two kinks the loss is smoothed, as a share of a district's typical error.
-SMOOTHING = (1, 0.3, 0.15, 0.07, 0.03, 0.003)
+# How far from its two kinks the loss is smoothed in each pass, as a share of a district's typical error. The last
+# entry holds until no problem's objective changes by more than the tolerated share in a pass.
+SMOOTHING = (1, 0.3, 0.1, 0.03, 0.01)
+TOLERANCE = 1e-3
+MAX_PASSES = 60
+DISTRICTS_AT_ONCE = 32
 STEPS_PER_PASS = 3
 # Any step shorter than twice the way to the bound's minimum lowers the loss, and long ones lower it faster.
 STEP_LENGTH = 1.8
@@ -28,6 +32,10 @@ STEP_LENGTH = 1.8
 LEAST_ERROR = 0.05
 
 
+class NotConvergedError(RuntimeError):
+    """Training was still changing the objective after the last allowed pass."""
+
+
 @dataclass(frozen=True)
 class Problem:
     """One model to fit. Its last basis function is the constant whose weight is the intercept."""
@@ -42,53 +50,34 @@ class Problem:
         """The number of coefficients per district."""
         return self.features.size + 1
 
-    def basis(self, days: np.ndarray) -> np.ndarray:
-        """One row per day and one column per coefficient."""
-        return np.column_stack([self.features.basis(days), np.ones(len(days))])
+    def design(self, days: np.ndarray) -> np.ndarray:
+        """One row per entry of ``days`` and one column per coefficient."""
+        different, slot = np.unique(days, return_inverse=True)
+        return np.column_stack([self.features.basis(different), np.ones(len(different))])[slot]
 
     def loadings(self, sizes: np.ndarray) -> Loadings:
         """The kernel's loadings, and those of the intercept, which is wholly shared."""
         shared, own = self.features.loadings(sizes)
         return Loadings(np.column_stack([shared, np.ones(len(sizes))]), np.column_stack([own, np.zeros(len(sizes))]))
 
-    def estimate(self, coefficients: np.ndarray, cells: "Cells") -> np.ndarray:
-        """The estimates for some rows, from one row of coefficients per district."""
-        return cells.of_table(coefficients @ self.basis(cells.days).T)
-
-
-class Cells:
-    """Some of a block's rows as cells of a district-by-day table. The rows of two eras can share a cell."""
-
-    def __init__(self, rows: Block) -> None:
-        self.rows, self.sizes = rows, rows.sizes()
-        self.days, slot = np.unique(rows.day, return_inverse=True)
-        self.position = rows.owner * len(self.days) + slot
-
-    def of_table(self, table: np.ndarray) -> np.ndarray:
-        """Each row's value in a table."""
-        return table.take(self.position)
-
-    def to_table(self, values: np.ndarray) -> np.ndarray:
-        """The rows' values, summed by cell."""
-        shape = (len(self.sizes), len(self.days))
-        return np.bincount(self.position, values, shape[0] * shape[1]).reshape(shape)
-
-    def district_means(self, values: np.ndarray) -> np.ndarray:
-        """The mean of each district's values, or 0."""
-        return np.bincount(self.rows.owner, values, len(self.sizes)) / np.maximum(self.sizes, 1)
-
 
 def train(packed: DataFrame, problems: Sequence[Problem]) -> tuple[DataFrame, list[np.ndarray]]:
-    """The packed series with each district's ``coefficients`` for all problems, and their shared weights."""
-    unset = F.lit(None).cast("array<double>")
-    state = packed.withColumns({"coefficients": unset, "equations": unset})
-    shared = None
-    for smoothing in SMOOTHING[:-1]:
+    """The packed series with each district's ``coefficients`` for all problems, and their shared weights.
+
+    The series is stored again with the coefficients after each pass, which spares every pass a join.
+    """
+    unset = {"coefficients": "array<double>", "sums": "array<array<double>>"}
+    state = packed.withColumns({name: F.lit(None).cast(kind) for name, kind in unset.items()})
+    shared, before = None, None
+    for number in range(MAX_PASSES):
+        smoothing = SMOOTHING[min(number, len(SMOOTHING) - 1)]
         state = materialize(state.mapInArrow(partial(_advance, problems, shared, smoothing), state.schema))
-        solved = _solve_shared(state, problems)
-        shared = list(map(_step, shared, solved)) if shared else solved
-    last = state.mapInArrow(partial(_advance, problems, shared, SMOOTHING[-1]), state.schema)
-    return last.drop("equations"), shared
+        solved, objectives = zip(*map(_solve_shared, problems, _add_up(state, problems)))
+        objectives = np.add(objectives, [weights[:-1] @ weights[:-1] / 2 for weights in shared or solved])
+        if smoothing == SMOOTHING[-1] and np.all(np.abs(objectives - before) <= TOLERANCE * objectives):
+            return state.drop("sums"), shared
+        shared, before = list(map(_step, shared, solved) if shared else solved), objectives
+    raise NotConvergedError(f"Support vector training did not settle within {MAX_PASSES} passes")
 
 
 def coefficients_of(batch: pa.RecordBatch, problems: Sequence[Problem]) -> list[np.ndarray]:
@@ -101,54 +90,61 @@ def _step(current: np.ndarray, minimum: np.ndarray) -> np.ndarray:
     return current + STEP_LENGTH * (minimum - current)
 
 
-def _solve_shared(state: DataFrame, problems: Sequence[Problem]) -> list[np.ndarray]:
-    terms = state.select(F.posexplode("equations")).groupBy("pos").agg(F.sum("col").alias("total"))
-    totals = terms.toArrow().sort_by("pos")["total"].to_numpy()
-    ends = np.cumsum([problem.size * (problem.size + 1) for problem in problems])
-    solutions = []
-    for problem, flat in zip(problems, np.split(totals, ends[:-1])):
-        equations = flat.reshape(problem.size, -1)
-        penalty = np.diag([*np.ones(problem.size - 1), 0])
-        solutions.append(np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1]))
-    return solutions
+def _add_up(state: DataFrame, problems: Sequence[Problem]) -> list[np.ndarray]:
+    """For each problem, the sum over all blocks of its shared equations and, last, of its objective."""
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for part in parts:
+            total += part["sums"].flatten().to_numpy().reshape(len(part), -1).sum(axis=0)
+        yield pa.record_batch({"problem": part["problem"][:1], "sums": [total]})
+
+    parts = state.select(F.posexplode("sums").alias("problem", "sums"))
+    totals = parts.groupBy("problem").applyInArrow(add, parts.schema).toArrow().sort_by("problem")
+    nothing = [np.zeros(problem.size * (problem.size + 1) + 1) for problem in problems]
+    return [total.values.to_numpy() for total in totals["sums"]] or nothing
+
+
+def _solve_shared(problem: Problem, sums: np.ndarray) -> tuple[np.ndarray, float]:
+    equations = sums[:-1].reshape(problem.size, -1)
+    # The intercept is free. Its token penalty only keeps the equations solvable without any rows.
+    penalty = np.diag([*np.ones(problem.size - 1), 1e-12])
+    return np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1]), sums[-1]
 
 
 def _advance(
     problems: Sequence[Problem], shared: list[np.ndarray] | None, smoothing: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One pass. A block's first row carries the block's part of the shared ``equations``."""
-    for batch in in_blocks(batches):
+    """One pass. A block's first row carries the block's part of each problem's ``sums``."""
+    for batch in in_blocks(batches, DISTRICTS_AT_ONCE):
         block = Block.of(batch)
-        cells = {fit: Cells(block.where(block.fitting(fit))) for fit in {problem.held_out for problem in problems}}
         before = coefficients_of(batch, problems) if shared else None
-        coefficients, equations = [], []
+        coefficients, sums = [], []
         for number, problem in enumerate(problems):
-            fit = _BlockFit(problem, cells[problem.held_out], smoothing)
+            fit = _BlockFit(problem, block.where(block.fitting(problem.held_out)), smoothing)
             coefficients.append(fit.refine(before[number], shared[number]) if shared else fit.start())
-            equations.append(fit.shared_equations(coefficients[-1]))
-        carried = [np.concatenate(equations, axis=None), *[None] * (len(batch) - 1)]
-        updated = (pa.array(rows, pa.list_(pa.float64())) for rows in (list(np.hstack(coefficients)), carried))
-        yield pa.record_batch([batch["district"], batch["series"], *updated], names=batch.schema.names)
+            objective = fit.objective(coefficients[-1], shared[number]) if shared else np.inf
+            sums.append(np.append(fit.shared_equations(coefficients[-1]), objective))
+        carried = pa.array([sums, *[None] * (len(batch) - 1)], batch["sums"].type)
+        updated = pa.array(list(np.hstack(coefficients)), batch["coefficients"].type)
+        yield pa.record_batch([batch["district"], batch["series"], updated, carried], names=batch.schema.names)
 
 
 class _BlockFit:
     """One problem on one block. The first axis of every argument and result runs over the districts."""
 
-    def __init__(self, problem: Problem, cells: Cells, smoothing: float) -> None:
+    def __init__(self, problem: Problem, rows: Block, smoothing: float) -> None:
         self.problem = problem
-        self.cells = cells
+        self.rows = rows
         self.smoothing = smoothing
-        self.shared, self.own = problem.loadings(cells.sizes)
-        self.basis = np.ascontiguousarray(problem.basis(cells.days).T)
-        # With the products of all pairs of basis functions, one multiplication gives every district's Gram matrix.
-        first, second = np.triu_indices(problem.size)
-        self.products = self.basis[first] * self.basis[second]
-        self.pair = np.empty((problem.size, problem.size), dtype=int)
-        self.pair[first, second] = self.pair[second, first] = np.arange(len(first))
+        self.sizes = rows.sizes()
+        self.shared, self.own = problem.loadings(self.sizes)
+        self.design = problem.design(rows.day)
+        self.spans = [slice(end - size, end) for size, end in zip(self.sizes, self.sizes.cumsum())]
 
     def start(self) -> np.ndarray:
         """Coefficients that estimate each district by its mean."""
-        return np.outer(self.cells.district_means(self.cells.rows.n), np.eye(self.problem.size)[-1])
+        return np.outer(self._district_means(self.rows.n), np.eye(self.problem.size)[-1])
 
     def refine(self, coefficients: np.ndarray, shared_weights: np.ndarray) -> np.ndarray:
         """Improve every district's own weights while the shared ones stay as they are."""
@@ -160,6 +156,13 @@ class _BlockFit:
             coefficients = _step(coefficients, minimum) if step else minimum
         return coefficients
 
+    def objective(self, coefficients: np.ndarray, shared_weights: np.ndarray) -> float:
+        """The loss and the penalty of the own weights, plus the least error, which gives a perfect fit a scale."""
+        private = coefficients - self.shared * shared_weights
+        own_weights = np.divide(private, self.own, out=np.zeros_like(private), where=self.own > 0)
+        errors = np.maximum(np.abs(self._residuals(coefficients)) - self.problem.epsilon, 0) + LEAST_ERROR
+        return self.problem.c * errors.sum() + np.square(own_weights).sum() / 2
+
     def shared_equations(self, coefficients: np.ndarray) -> np.ndarray:
         """The block's normal equations of the shared weights, once the districts' own have been eliminated."""
         gram, moment = self._bound(coefficients)
@@ -168,17 +171,22 @@ class _BlockFit:
 
     def _bound(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The squared-error bound. Up to a constant, the loss is the mean distance to the tube's two edges."""
-        cells = self.cells
-        n = self.cells.rows.n
         epsilon = self.problem.epsilon
         half_c = self.problem.c / 2
-        residual = n - cells.of_table(coefficients @ self.basis)
-        width = np.repeat(self.smoothing * (cells.district_means(np.abs(residual)) + LEAST_ERROR), cells.sizes)
+        residual = self._residuals(coefficients)
+        width = np.repeat(self.smoothing * (self._district_means(np.abs(residual)) + LEAST_ERROR), self.sizes)
         lower = half_c / np.maximum(np.abs(residual - epsilon), width)
         upper = half_c / np.maximum(np.abs(residual + epsilon), width)
-        gram = (cells.to_table(lower + upper) @ self.products.T).take(self.pair, axis=1)
-        moment = cells.to_table(lower * (n - epsilon) + upper * (n + epsilon)) @ self.basis.T
-        return gram, moment[..., None]
+        root = np.sqrt(lower + upper)[:, None]
+        pull = (lower * (self.rows.n - epsilon) + upper * (self.rows.n + epsilon))[:, None]
+        gram = [rows.T @ rows for rows in (self.design[span] * root[span] for span in self.spans)]
+        return np.array(gram), np.array([self.design[span].T @ pull[span] for span in self.spans])
+
+    def _residuals(self, coefficients: np.ndarray) -> np.ndarray:
+        return self.rows.n - np.concatenate([self.design[span] @ own for span, own in zip(self.spans, coefficients)])
+
+    def _district_means(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows.owner, values, len(self.sizes)) / np.maximum(self.sizes, 1)
 
     def _own_response(self, gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
         """The part of the coefficients that the districts' own weights contribute for these moments."""

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatcast.models.base import CountModel, TunableRegressor
+from beatcast.models.base import CountModel, Trial, TunableRegressor
 from beatcast.models.blocks import Block, TrainingSet, in_blocks
 from beatcast.models.errors import ERROR_SUMS, ErrorSums
 from beatcast.models.forest import DAY, MAX_DEPTH, MONTH, YEAR, Forest
-from beatcast.models.splits import TEST
+from beatcast.models.splits import TEST, fits_for
 from beatcast.models.tree_growing import grow
 
 # Scoring holds every candidate's error for every row of this many districts at once.
@@ -27,7 +27,7 @@ DISTRICTS_SCORED_AT_ONCE = 32
 
 @dataclass(eq=False)
 class TreeModel(CountModel):
-    """Adds ``leaf`` and ``estimate``, the mean training count in that leaf."""
+    """Adds ``leaf`` and ``estimate``, the mean training count in that leaf, or 0 without training rows."""
 
     forest: Forest
 
@@ -67,13 +67,17 @@ class TreeRegressor(TunableRegressor):
         return TreeModel(training.districts(), self._grow(training, [TEST]))
 
     @classmethod
-    def error_sums(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int]) -> DataFrame:
+    def try_out(cls, training: TrainingSet, candidates: Sequence[Self], folds: Sequence[int], refit: bool) -> Trial:
         """Greedy trees nest, so one tree per fold is grown and each candidate is that tree cut short."""
         if len({candidate.use_year for candidate in candidates}) > 1:
             raise ValueError("All candidates must use the same features")
         depths, sizes = zip(*((candidate.max_depth, candidate.min_split) for candidate in candidates))
-        forest = cls(max(depths), min(sizes), candidates[0].use_year)._grow(training, folds)
-        return training.packed.mapInArrow(partial(_score, forest, depths, sizes), ERROR_SUMS)
+        forest = cls(max(depths), min(sizes), candidates[0].use_year)._grow(training, fits_for(folds, refit))
+
+        def model(number: int) -> TreeModel:
+            return TreeModel(training.districts(), forest.cut(TEST, depths[number], sizes[number]))
+
+        return Trial(training.packed.mapInArrow(partial(_score, forest, folds, depths, sizes), ERROR_SUMS), model)
 
     def _grow(self, training: TrainingSet, fits: Sequence[int]) -> Forest:
         parts = (YEAR, MONTH, DAY) if self.use_year else (MONTH, DAY)
@@ -81,12 +85,16 @@ class TreeRegressor(TunableRegressor):
 
 
 def _score(
-    forest: Forest, max_depths: Sequence[int], min_splits: Sequence[int], batches: Iterable[pa.RecordBatch]
+    forest: Forest,
+    folds: Sequence[int],
+    max_depths: Sequence[int],
+    min_splits: Sequence[int],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A task's errors for every pair of limits, from one walk down each fold's tree."""
     for block in map(Block.of, in_blocks(batches, DISTRICTS_SCORED_AT_ONCE)):
         routes = forest.routes(block.districts, block.owner, block.day)
-        for root, held_out in enumerate(forest.fits):
+        for root, held_out in enumerate(folds):
             paths = np.stack(list(forest.descend(root, routes)))
             reach = {size: (forest.n_rows[paths[:-1]] >= size).sum(axis=0) for size in set(min_splits)}
             stops = np.stack([np.minimum(reach[size], depth) for depth, size in zip(max_depths, min_splits)])

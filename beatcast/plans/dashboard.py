@@ -1,58 +1,121 @@
 """The daily dashboard: each of its reports alone, and the job that publishes them together."""
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatcast.models.base import CountModel
+from beatcast.models.search import ChosenModel
 from beatcast.models.seasonal import SeasonalRegressor
+from beatcast.models.storage import has_model, load_model
+from beatcast.operators.cleaning import is_complete, is_placed
 from beatcast.operators.series import daily_counts, stack, weekly_counts, weeks_of
-from beatcast.plans import ingest
-from beatcast.plans.defaults import RUN_DATE
-from beatcast.plans.inputs import feed_counts
+from beatcast.plans import ingest, tuning
+from beatcast.plans.defaults import LISTED_DISTRICTS, OUTSIDE_DISTRICT, RUN_DATE
+from beatcast.plans.inputs import feed_counts, read_boundaries, read_history
 from beatcast.reports import dashboard, forecast
 from beatcast.sources.boundaries import boundary_features
-from beatcast.sources.portal import Portal
+from beatcast.sources.portal_http import HttpPortal
 from beatcast.sources.sinks import write_dataset
 from beatcast.sources.tables import read_required, read_table, read_tables
 from beatcast.workspace import map_concurrently, materialize, output_folder
 
-BOUNDARY_INPUTS = ("file_id", "geojson")
+# Reports by name, each as a function that builds it, since building may already run Spark jobs.
+type Reports = Mapping[str, Callable[[], DataFrame]]
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    model_dir: str | None = None,
+    outside_district: str = OUTSIDE_DISTRICT,
 ) -> DataFrame:
-    """Recompute and replace all six published reports, retraining the forecast; returns their row counts.
+    """Recompute and replace all six published reports; returns their row counts.
 
-    Inputs are checked before anything is written, and a run that stopped midway can simply be repeated.
+    The forecast is retrained unless a saved model is given. Inputs are checked before anything is written, and a run
+    that stopped midway can simply be repeated.
     """
     feed = read_required(spark, data_dir, "incident_feed", list(dashboard.DISPLAY_NAMES))
-    history = read_required(spark, data_dir, "incident_history", forecast.SERIES_INPUTS)
-    boundaries = read_required(spark, data_dir, "boundary_files", BOUNDARY_INPUTS)
-    return _publish(feed, history, boundaries, output_folder(spark, output_dir, "daily_refresh"), run_date)
+    boundaries = read_boundaries(spark, data_dir, None)
+    if model_dir:
+        basis = load_model(spark, model_dir)
+    else:
+        basis = read_required(spark, data_dir, "incident_history", forecast.SERIES_INPUTS)
+    reports = _daily_reports(feed, _count(feed), boundaries, basis, run_date, outside_district)
+    return _row_counts(_publish(spark, reports, output_folder(spark, output_dir, "daily_refresh")))
 
 
 def daily_refresh_from_raw(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
-    portal: Portal | None = None,
+    portal: HttpPortal | None = None,
+    history_dir: str | None = None,
+    boundaries_dir: str | None = None,
+    outside_district: str = OUTSIDE_DISTRICT,
 ) -> DataFrame:
     """Publish the same six reports with the portal's responses as the feed and the CSV snapshots as the history.
 
-    Given a ``portal``, the responses are fetched from it, in one resumable scan per run date. What was
-    loaded and what was quarantined is kept under ``loaded``.
+    Given a ``portal``, the responses are fetched from it, in one resumable scan per run date; while that is unfinished,
+    the job fails and the earlier reports stay. With folders of CSV and GeoJSON files too, it needs no input tables.
+    What was loaded and what was quarantined is kept under ``loaded``.
     """
     folder = output_folder(spark, output_dir, "raw_refresh")
-    boundaries = read_required(spark, data_dir, "boundary_files", BOUNDARY_INPUTS)
-    history = ingest.snapshot_load(spark, data_dir, f"{folder}/loaded")
+    boundaries = read_boundaries(spark, data_dir, boundaries_dir)
     if portal:
         feed = ingest.portal_live_scan(spark, data_dir, f"{folder}/loaded/scan-{run_date}", portal)
     else:
         feed = ingest.portal_page_ingest(spark, data_dir, f"{folder}/loaded")
-    return _publish(feed, history, boundaries, folder, run_date)
+    history = ingest.snapshot_load(spark, data_dir, f"{folder}/loaded", history_dir)
+    reports = _daily_reports(feed, _count(feed), boundaries, history, run_date, outside_district)
+    return _row_counts(_publish(spark, reports, folder))
+
+
+def chosen_model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    model_dir: str | None = None,
+    history_dir: str | None = None,
+    legacy_dir: str | None = None,
+    boundaries_dir: str | None = None,
+    outside_district: str = OUTSIDE_DISTRICT,
+    listed_districts: Sequence[str] = LISTED_DISTRICTS,
+) -> DataFrame:
+    """Run the daily job with the winner of model selection, and return its estimates by district and day.
+
+    ``model_dir`` is the ``chosen`` model of a selection. Without it, the first run selects one under ``selection``, and
+    later runs load that. Publishes the six daily reports, ``backcast``, ``forecast_pivot`` and ``district_outlook``.
+    Districts that only the older system knew are not forecast.
+    """
+    folder = output_folder(spark, output_dir, "chosen_refresh")
+    feed = read_required(spark, data_dir, "incident_feed", [*dashboard.DISPLAY_NAMES, "latitude"])
+    boundaries = read_boundaries(spark, data_dir, boundaries_dir)
+    if not model_dir and not has_model(spark, model_dir := f"{folder}/selection/chosen"):
+        tuning.model_selection(spark, data_dir, f"{folder}/selection", history_dir=history_dir, legacy_dir=legacy_dir)
+    model = load_model(spark, model_dir)
+    if not isinstance(model, ChosenModel):
+        raise ValueError(f"{model_dir} is not the chosen model of a selection")
+    history = read_history(spark, data_dir, history_dir, f"{folder}/loaded").where(is_complete() & is_placed())
+    model = replace(model, districts=materialize(history.select(F.col("police_district").alias("district")).distinct()))
+
+    counts = _count(feed, complete=F.count_if(is_complete()))
+    reports = {
+        **_daily_reports(feed, counts, boundaries, model, run_date, outside_district),
+        "backcast": lambda: forecast.backcast(counts, model),
+        "forecast_pivot": lambda: forecast.pivot_forecast(model, forecast.forecast_days(run_date), listed_districts),
+        "district_outlook": lambda: forecast.district_outlook(counts, model, run_date),
+    }
+    outlook = _publish(spark, reports, folder)["district_outlook"]
+    origin = F.lit(model.family).alias("family"), F.lit(model.settings).alias("best_params")
+    return outlook.select("district", "day", *origin, "actual", "estimate", "prediction", "day_total")
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +123,14 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.daily_trend(feed_counts(spark, data_dir))
 
 
-def district_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_trends(spark: SparkSession, data_dir: str, outside_district: str = OUTSIDE_DISTRICT) -> DataFrame:
     """Each district's daily counts on the trend's date axis."""
-    return dashboard.district_trends(materialize(feed_counts(spark, data_dir)))
+    return dashboard.district_trends(materialize(feed_counts(spark, data_dir)), outside_district)
 
 
-def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_districts(spark: SparkSession, data_dir: str, outside_district: str = OUTSIDE_DISTRICT) -> DataFrame:
     """The three busiest districts, whose lines the district chart shows first."""
-    return dashboard.top_districts(materialize(feed_counts(spark, data_dir)))
+    return dashboard.top_districts(materialize(feed_counts(spark, data_dir)), outside_district)
 
 
 def weekly_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,24 +149,46 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_categories(dashboard.category_counts(read_table(spark, data_dir, "incident_feed")))
 
 
-def chart_series_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chart_series_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, outside_district: str = OUTSIDE_DISTRICT
+) -> DataFrame:
     """Export every chart line as JSON lists with real nulls, replacing the earlier export."""
-    series = dashboard.chart_series(materialize(feed_counts(spark, data_dir)))
+    series = dashboard.chart_series(materialize(feed_counts(spark, data_dir)), outside_district)
     return write_dataset(series, f"{output_folder(spark, output_dir, 'charts')}/chart_series", "json")
 
 
-def _publish(feed: DataFrame, history: DataFrame, boundaries: DataFrame, folder: str, run_date: date) -> DataFrame:
-    """Write the six reports side by side, and count their rows as read back."""
-    counts = materialize(daily_counts(feed))
-    series = forecast.production_series(history)
-    reports = {
+def _count(feed: DataFrame, **measures: Column) -> DataFrame:
+    return materialize(daily_counts(feed, **measures))
+
+
+def _daily_reports(
+    feed: DataFrame,
+    counts: DataFrame,
+    boundaries: DataFrame,
+    basis: CountModel | DataFrame,
+    run_date: date,
+    outside_district: str,
+) -> Reports:
+    """The six reports. The forecast's ``basis`` is a model, or a history to train the usual one on."""
+
+    def model() -> CountModel:
+        return basis if isinstance(basis, CountModel) else SeasonalRegressor().fit(forecast.production_series(basis))
+
+    return {
         "daily_trend": lambda: dashboard.daily_trend(counts),
-        "district_trends": lambda: dashboard.district_trends(counts),
+        "district_trends": lambda: dashboard.district_trends(counts, outside_district),
         "weekly_map": lambda: dashboard.weekly_map(weeks_of(counts), boundary_features(boundaries)),
         "latest_reports": lambda: dashboard.latest_reports(feed),
         "top_categories": lambda: dashboard.top_categories(dashboard.category_counts(feed)),
-        "forecast_overlay": lambda: forecast.forecast_overlay(counts, SeasonalRegressor().fit(series), run_date),
+        "forecast_overlay": lambda: forecast.forecast_overlay(counts, model(), run_date),
     }
-    spark = feed.sparkSession
+
+
+def _publish(spark: SparkSession, reports: Reports, folder: str) -> dict[str, DataFrame]:
+    """Write the reports side by side, and return them as read back."""
     written = map_concurrently(spark, lambda name: write_dataset(reports[name](), f"{folder}/{name}"), reports)
-    return stack("report", {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in zip(reports, written)})
+    return dict(zip(reports, written))
+
+
+def _row_counts(published: Mapping[str, DataFrame]) -> DataFrame:
+    return stack("report", {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in published.items()})

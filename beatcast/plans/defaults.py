@@ -1,10 +1,13 @@
-"""Defaults of the runnable jobs."""
+"""Defaults of the runnable jobs. Each is a parameter of the jobs that use it, and an option of their commands."""
 
 from datetime import date
 
 # A job that is called without a run date reproduces this daily run. The command line defaults to today.
 RUN_DATE = date(2024, 6, 18)
 
+# The district under which incidents outside the region are filed. It counts in totals but has no chart line.
+OUTSIDE_DISTRICT = "Out of Town"
+
 # The districts that have a column of their own in the forecast table.
 LISTED_DISTRICTS = (
     "Brelmoor",
@@ -17,5 +20,5 @@ LISTED_DISTRICTS = (
     "Isterly",
     "Jorvane",
     "Kestwold",
-    "Out of Town",
+    OUTSIDE_DISTRICT,
 )

@@ -1,5 +1,6 @@
 """Forecasts of daily counts. Every job trains its model anew unless it is given a saved one."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from beatcast.functions.calendar import date_range
 from beatcast.models.neighbors import NeighborsRegressor
 from beatcast.models.seasonal import FullTreeRegressor, SeasonalRegressor
-from beatcast.models.storage import load_model, save_model
+from beatcast.models.storage import save_model
 from beatcast.operators.cleaning import is_complete
+from beatcast.operators.series import daily_counts, fill_gaps
 from beatcast.operators.versions import current_reports
 from beatcast.plans.defaults import LISTED_DISTRICTS, RUN_DATE
-from beatcast.plans.inputs import feed_counts, train_on_history
+from beatcast.plans.inputs import feed_counts, forecast_model, train_on_history
 from beatcast.reports import forecast
 from beatcast.reports.dashboard import chart_lists, overall_lines
 from beatcast.sources.sinks import write_dataset
 from beatcast.sources.tables import read_table, read_tables
-from beatcast.workspace import output_folder
+from beatcast.workspace import materialize, output_folder
 
 
 def production_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,32 +33,43 @@ def district_forecast(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, model_dir: str | None = None
 ) -> DataFrame:
     """Every district's forecast from ten days before the run date to the day after it."""
-    model = load_model(spark, model_dir) if model_dir else train_on_history(spark, data_dir)
-    return forecast.predict_districts(model, forecast.forecast_days(run_date))
+    return forecast.predict_districts(forecast_model(spark, data_dir, model_dir), forecast.forecast_days(run_date))
 
 
-def forecast_pivot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def forecast_pivot(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    model_dir: str | None = None,
+    listed_districts: Sequence[str] = LISTED_DISTRICTS,
+) -> DataFrame:
     """The twelve-day forecast with one column per listed district and an overall total."""
-    model = train_on_history(spark, data_dir)
-    return forecast.pivot_forecast(model, forecast.forecast_days(run_date), LISTED_DISTRICTS)
+    model = forecast_model(spark, data_dir, model_dir)
+    return forecast.pivot_forecast(model, forecast.forecast_days(run_date), listed_districts)
 
 
-def forecast_overlay(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def forecast_overlay(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, model_dir: str | None = None
+) -> DataFrame:
     """The observed daily totals and the twelve-day forecast, joined so that the two lines meet."""
-    return forecast.forecast_overlay(feed_counts(spark, data_dir), train_on_history(spark, data_dir), run_date)
+    return forecast.forecast_overlay(feed_counts(spark, data_dir), forecast_model(spark, data_dir, model_dir), run_date)
 
 
 def forecast_series_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Export the overlay's actual and forecast lines as JSON lists for the chart, replacing the earlier export."""
-    lists = chart_lists(overall_lines(forecast_overlay(spark, data_dir, run_date)))
+    lists = chart_lists(overall_lines(forecast_overlay(spark, data_dir, run_date, model_dir)))
     return write_dataset(lists, f"{output_folder(spark, output_dir, 'charts')}/forecast_series", "json")
 
 
-def backcast(spark: SparkSession, data_dir: str) -> DataFrame:
+def backcast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The predicted total for every date of the trend's axis, beside the observed one."""
-    return forecast.backcast(feed_counts(spark, data_dir), train_on_history(spark, data_dir))
+    return forecast.backcast(feed_counts(spark, data_dir), forecast_model(spark, data_dir, model_dir))
 
 
 def knn_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -84,8 +97,10 @@ def retrained_forecast(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's forecast error on the days observed after the history ends."""
     history, feed = read_tables(spark, data_dir, "incident_history", "incident_feed")
-    last_day = history.agg(F.to_date(F.max("incident_datetime"))).scalar()
-    return forecast.forecast_errors(feed, train_on_history(spark, data_dir), last_day)
+    counts = materialize(daily_counts(history, complete=F.count_if(is_complete())))
+    series = fill_gaps(counts.where("complete > 0").withColumn("n", F.col("complete")), ["district"])
+    model = SeasonalRegressor().fit(forecast.drop_unsettled_rows(series))
+    return forecast.forecast_errors(feed, model, counts.agg(F.max("day")).scalar())
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

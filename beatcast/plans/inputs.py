@@ -8,9 +8,37 @@ from beatcast.models.base import CountModel, CountRegressor
 from beatcast.models.blocks import TrainingSet
 from beatcast.models.seasonal import SeasonalRegressor
 from beatcast.models.splits import FOLDS, assign_folds
+from beatcast.models.storage import load_model
+from beatcast.operators.cleaning import LEGACY_NAMES
 from beatcast.operators.series import daily_counts
-from beatcast.reports.forecast import complete_series, production_series
-from beatcast.sources.tables import read_table
+from beatcast.plans.ingest import snapshot_load
+from beatcast.reports.forecast import SERIES_INPUTS, complete_series, production_series
+from beatcast.sources.boundaries import read_boundary_files
+from beatcast.sources.records import type_legacy
+from beatcast.sources.snapshots import ExportFolder, text_records
+from beatcast.sources.tables import read_required, read_table
+
+
+def read_history(spark: SparkSession, data_dir: str | None, history_dir: str | None, loaded_dir: str) -> DataFrame:
+    """The history's table, or else the CSV exports in ``history_dir`` as loaded and checked into ``loaded_dir``."""
+    if history_dir:
+        return snapshot_load(spark, None, loaded_dir, history_dir)
+    return read_required(spark, data_dir, "incident_history", SERIES_INPUTS)
+
+
+def read_legacy(spark: SparkSession, data_dir: str | None, legacy_dir: str | None) -> DataFrame:
+    """What a series needs of the older system's table, or else of the CSV exports in ``legacy_dir``."""
+    columns = [name for name, current in LEGACY_NAMES.items() if current in SERIES_INPUTS]
+    if legacy_dir:
+        return type_legacy(text_records(ExportFolder(spark, legacy_dir), columns)).where("reason IS NULL")
+    return read_required(spark, data_dir, "legacy_incidents", columns)
+
+
+def read_boundaries(spark: SparkSession, data_dir: str | None, boundaries_dir: str | None) -> DataFrame:
+    """The table of boundary files, or else the GeoJSON files in ``boundaries_dir``."""
+    if boundaries_dir:
+        return read_boundary_files(spark, boundaries_dir)
+    return read_required(spark, data_dir, "boundary_files", ("file_id", "geojson"))
 
 
 def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +52,11 @@ def train_on_history(spark: SparkSession, data_dir: str, regressor: CountRegress
     return (regressor or SeasonalRegressor()).fit(series)
 
 
+def forecast_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> CountModel:
+    """The model saved in ``model_dir``, or else the published forecast's, trained anew."""
+    return load_model(spark, model_dir) if model_dir else train_on_history(spark, data_dir)
+
+
 def history_training_set(spark: SparkSession, data_dir: str, folds: Sequence[int] = FOLDS) -> TrainingSet:
     """The history's daily series, split 70/30 and packed for training and for holding out these folds."""
     return TrainingSet.of(assign_folds(complete_series(read_table(spark, data_dir, "incident_history"))), folds)

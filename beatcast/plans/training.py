@@ -81,7 +81,9 @@ def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test counts predicted from the twenty nearest training rows, by both distances and both weightings."""
     model, rows = _fit(spark, data_dir, NeighborsRegressor(k=20))
     test = rows.where(_is_test())
-    return test.join(model.estimates(test, [MANHATTAN, EUCLIDEAN]), ["district", "day"]).select(
+    powers = [MANHATTAN, EUCLIDEAN]
+    asked = test.withColumn("p", F.explode(F.lit(powers)))
+    return asked.join(model.estimates(test, powers), ["district", "day", "p"], "left").select(
         "district",
         "day",
         "p",

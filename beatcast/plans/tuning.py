@@ -12,9 +12,13 @@ from beatcast.models.neighbors import EUCLIDEAN, MANHATTAN, WEIGHTS, NeighborsRe
 from beatcast.models.search import (
     CHOICE_DECIMALS,
     METRICS,
+    ChosenModel,
     Grid,
     Search,
+    Winner,
     best_candidates,
+    compare_on_shared_rows,
+    estimates_of,
     grid_search,
     holdout_errors,
     holdout_sweep,
@@ -22,18 +26,19 @@ from beatcast.models.search import (
     validation_curve,
 )
 from beatcast.models.seasonal import SeasonalRegressor
-from beatcast.models.splits import SEED, assign_folds, hold_out_latest
-from beatcast.models.storage import save_model
+from beatcast.models.splits import SEED, TEST, assign_folds, hold_out_latest
+from beatcast.models.storage import load_model, save_model
 from beatcast.models.svr import KERNELS, SvrRegressor
 from beatcast.models.tree import TreeRegressor
-from beatcast.operators.cleaning import LEGACY_NAMES, drop_incomplete
+from beatcast.operators.cleaning import drop_incomplete
 from beatcast.operators.ranking import place
 from beatcast.operators.series import stack
-from beatcast.plans.inputs import history_training_set
+from beatcast.plans import ingest
+from beatcast.plans.inputs import history_training_set, read_history, read_legacy
 from beatcast.reports import eras
-from beatcast.reports.forecast import SERIES_INPUTS, settled_series
+from beatcast.reports.forecast import settled_series
 from beatcast.sources.sinks import write_dataset
-from beatcast.sources.tables import read_required, read_table
+from beatcast.sources.tables import read_table
 from beatcast.workspace import map_concurrently, materialize, output_folder
 
 logger = logging.getLogger(__name__)
@@ -54,46 +59,66 @@ FORECASTERS = {
 }
 
 
-def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def model_selection(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    history_dir: str | None = None,
+    legacy_dir: str | None = None,
+) -> DataFrame:
     """Tune trees, nearest neighbours and support vectors on both record systems, and compare the winners.
 
-    All families share one split and the same folds, and the test rows only score the refitted winners.
-    Writes ``candidates`` (every setting's errors), ``tree_depth_curve``, ``comparison`` and the ``winners``.
+    The records come from the tables, or from the folders of CSV exports ``history_dir`` and ``legacy_dir``. All
+    families share one split and the same folds, and the test rows only score the refitted winners. Writes
+    ``candidates`` (every setting's errors), ``tree_depth_curve``, ``comparison``, each family's model under
+    ``winners``, and the best of them as ``chosen``, which forecasts the districts of the current system.
     """
-    legacy_inputs = [name for name, current in LEGACY_NAMES.items() if current in SERIES_INPUTS]
-    history = read_required(spark, data_dir, "incident_history", SERIES_INPUTS)
-    legacy = read_required(spark, data_dir, "legacy_incidents", legacy_inputs)
-    series = eras.selection_series(eras.stack_eras(history, legacy))
-    training = TrainingSet.of(assign_folds(series, eras.SERIES_KEY, seed))
     folder = output_folder(spark, output_dir, "model_selection")
-
-    searches, winners = zip(*map_concurrently(spark, partial(_tune_family, training, folder), FAMILIES))
-    results = {family: search.results() for family, search in zip(FAMILIES, searches)}
-    candidates = stack("family", results).select("family", "params", *METRICS, "valid_mae_std", "place")
-    write_dataset(candidates, f"{folder}/candidates")
-    write_dataset(validation_curve(results["tree"], "max_depth", "min_split"), f"{folder}/tree_depth_curve")
-    comparison = stack("family", dict(zip(FAMILIES, winners))).select(
-        "family",
-        "candidates",
-        training.rows().agg(F.count("*")).scalar().alias("n_rows"),
-        "best_params",
-        "cv_mae",
-        "train_mae",
-        "test_mae",
-        place("test_mae", "family").alias("place"),
+    history = read_history(spark, data_dir, history_dir, f"{folder}/loaded")
+    stacked = eras.stack_eras(history, read_legacy(spark, data_dir, legacy_dir))
+    return _select_model(materialize(assign_folds(eras.selection_series(stacked), eras.SERIES_KEY, seed)), folder)
+
+
+def snapshots_to_chosen_model(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    history_dir: str | None = None,
+    legacy_dir: str | None = None,
+) -> DataFrame:
+    """Go from both eras' CSV snapshots to a saved model, and score every district-day with each family's winner.
+
+    Writes what ``snapshots_to_training_series`` and ``model_selection`` do. A day that both eras cover is a test day
+    in both or in neither. ``prediction`` comes from the ``chosen`` model as loaded again.
+    """
+    folder = output_folder(spark, output_dir, "chosen_model")
+    stacked = ingest.snapshots_to_training_series(spark, data_dir, folder, history_dir, legacy_dir)
+    rows = materialize(assign_folds(eras.selection_series(stacked)))
+    _select_model(rows, folder)
+    chosen = load_model(spark, f"{folder}/chosen")
+    winners = {f"{family}_prediction": load_model(spark, f"{folder}/winners/{family}/model") for family in FAMILIES}
+    return estimates_of(winners | {"prediction": chosen}, rows).select(
+        *eras.SERIES_KEY,
+        "n",
+        (F.col("fold") == TEST).alias("is_test"),
+        *winners,
+        F.lit(chosen.family).alias("family"),
+        F.lit(chosen.settings).alias("best_params"),
+        "prediction",
     )
-    return write_dataset(comparison, f"{folder}/comparison")
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str, days_ahead: int = 12) -> DataFrame:
     """Rank the model families by how well they forecast the last settled days from everything before them.
 
-    A random split only measures how well a model fills gaps between known days, which flatters some of them.
+    A random split only measures how well a model fills gaps between known days, which flatters some of them. All
+    families are scored on the same rows; ``n_unscored`` counts the test rows that some family has no estimate for.
     """
     series = materialize(settled_series(drop_incomplete(read_table(spark, data_dir, "incident_history"))))
     training = TrainingSet.of(hold_out_latest(series, days_ahead), folds=())
     models = map_concurrently(spark, lambda regressor: regressor.fit_packed(training), FORECASTERS.values())
-    errors = stack("family", {name: holdout_errors(model, training) for name, model in zip(FORECASTERS, models)})
+    errors = compare_on_shared_rows(dict(zip(FORECASTERS, models)), training)
     return errors.withColumn("place", place("test_mae", "family"))
 
 
@@ -114,16 +139,16 @@ def svr_wide_grid_search(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def svr_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each fold's errors with the cubic and the Gaussian kernel; refits the better and saves it as ``winner``."""
-    search = grid_search(history_training_set(spark, data_dir), SVR_GRID)
-    _refit_and_report(search, f"{output_folder(spark, output_dir, 'svr_search')}/winner")
+    search = grid_search(history_training_set(spark, data_dir), SVR_GRID, refit=True)
+    _save_and_report(search, search.refit_best(), f"{output_folder(spark, output_dir, 'svr_search')}/winner")
     return search.scores.select("kernel", "fold", "n_train", "n_valid", *METRICS)
 
 
 def refit_best(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick the best of 40 nearest-neighbour settings, refit and save it as ``winner``, and report its errors."""
     grid = param_grid(NeighborsRegressor(), k=range(1, 21), weights=WEIGHTS)
-    search = grid_search(history_training_set(spark, data_dir), grid)
-    winner = _refit_and_report(search, f"{output_folder(spark, output_dir, 'refit')}/winner")
+    search = grid_search(history_training_set(spark, data_dir), grid, refit=True)
+    winner = _save_and_report(search, search.refit_best(), f"{output_folder(spark, output_dir, 'refit')}/winner")
     return winner.select("k", "weights", "cv_mae", "train_mae", "test_mae")
 
 
@@ -166,18 +191,44 @@ def _sweep(spark: SparkSession, data_dir: str, output_dir: str | None, grid: Gri
     return scores
 
 
-def _tune_family(training: TrainingSet, folder: str, family: str) -> tuple[Search, DataFrame]:
-    search = grid_search(training, FAMILIES[family])
-    return search, _refit_and_report(search, f"{folder}/winners/{family}")
-
-
-def _refit_and_report(search: Search, folder: str) -> DataFrame:
-    """Refit and save a search's best candidate, and write and return one row with its settings and errors."""
-    winner = search.refit_best()
-    save_model(winner.model, f"{folder}/model")
+def _select_model(rows: DataFrame, folder: str) -> DataFrame:
+    """Tune all families on rows with folds, write what they found, and return their comparison."""
+    spark, training = rows.sparkSession, TrainingSet.of(rows)
+
+    def tune(family: str) -> tuple[DataFrame, Winner, DataFrame]:
+        search = grid_search(training, FAMILIES[family], refit=True)
+        winner = search.refit_best()
+        return search.results(), winner, _save_and_report(search, winner, f"{folder}/winners/{family}")
+
+    tuned = zip(*map_concurrently(spark, tune, FAMILIES))
+    results, winners, summaries = (dict(zip(FAMILIES, values)) for values in tuned)
+    tables = {
+        "candidates": stack("family", results).select("family", "params", *METRICS, "valid_mae_std", "place"),
+        "tree_depth_curve": validation_curve(results["tree"], "max_depth", "min_split"),
+        "comparison": stack("family", summaries).select(
+            "family",
+            "candidates",
+            training.rows().agg(F.count("*")).scalar().alias("n_rows"),
+            "best_params",
+            "cv_mae",
+            "train_mae",
+            "test_mae",
+            place("test_mae", "family").alias("place"),
+        ),
+    }
+    *_, comparison = map_concurrently(spark, lambda name: write_dataset(tables[name], f"{folder}/{name}"), tables)
+    best = comparison.where("place = 1").first()
+    current = rows.where(F.col("era") == eras.CURRENT).select("district").distinct()
+    save_model(ChosenModel(current, best.family, best.best_params, winners[best.family].model), f"{folder}/chosen")
+    return comparison
+
+
+def _save_and_report(search: Search, winner: Winner, folder: str) -> DataFrame:
+    """Save a search's winner, and write and return one row with its settings and errors."""
     logger.info("Best settings %s have a cross-validated error of %s", winner.settings, winner.cv_mae)
     facts = {**winner.settings, "best_params": json.dumps(winner.settings), "candidates": len(search.grid.settings)}
     summary = holdout_errors(winner.model, search.training).withColumns(
         {name: F.lit(value) for name, value in facts.items()} | {"cv_mae": F.lit(winner.cv_mae).cast("double")}
     )
-    return write_dataset(summary, f"{folder}/summary")
+    writes = partial(save_model, winner.model, f"{folder}/model"), partial(write_dataset, summary, f"{folder}/summary")
+    return map_concurrently(summary.sparkSession, lambda write: write(), writes)[-1]

@@ -21,9 +21,6 @@ from beatcast.operators.series import (
 )
 from beatcast.operators.smoothing import smooth
 
-# The district under which incidents outside the region are filed. It counts in totals but has no chart line.
-OUTSIDE_DISTRICT = "Out of Town"
-
 # The columns of the list of latest reports, and the names under which they are shown.
 DISPLAY_NAMES = {
     "row_id": "row_id",
@@ -52,22 +49,22 @@ def daily_trend(counts: DataFrame) -> DataFrame:
     return extend_horizon(moving_trend(observed_totals(counts)))
 
 
-def district_trends(counts: DataFrame, outside: str = OUTSIDE_DISTRICT) -> DataFrame:
-    """Every charted district's count on every observed day."""
+def district_trends(counts: DataFrame, outside: str) -> DataFrame:
+    """The count on every observed day of every charted district, that is all but the ``outside`` one."""
     return align_to_axis(counts.where(F.col("district") != outside), date_axis(observed_totals(counts)), ["district"])
 
 
-def top_districts(counts: DataFrame, k: int = 3, outside: str = OUTSIDE_DISTRICT) -> DataFrame:
+def top_districts(counts: DataFrame, outside: str, k: int = 3) -> DataFrame:
     """The charted districts with the most reports on observed days."""
     is_observed = F.col("day") > counts.agg(F.min("day")).scalar()
     totals = sum_counts(counts.where(is_observed & (F.col("district") != outside)), "district")
     return top_rows(totals, k, [F.desc("n"), "district"])
 
 
-def chart_series(counts: DataFrame) -> DataFrame:
+def chart_series(counts: DataFrame, outside: str) -> DataFrame:
     """The total, its moving average and each district as lists of ``points`` over the same ``days``."""
     trend = daily_trend(counts).withColumnsRenamed({"n": "total", "moving_avg": "average"})
-    districts = extend_horizon(district_trends(counts), by=["district"]).select(
+    districts = extend_horizon(district_trends(counts, outside), by=["district"]).select(
         F.lit("district").alias("kind"), F.col("district").alias("name"), "day", F.col("n").alias("value")
     )
     return chart_lists(overall_lines(trend).unionByName(districts))

@@ -38,7 +38,12 @@ def production_series(history: DataFrame) -> DataFrame:
 
     That usually trims only the district whose name sorts last. ``settled_series`` trims every district instead.
     """
-    return drop_tail(complete_series(history), UNSETTLED_ROWS, ["district", "day"])
+    return drop_unsettled_rows(complete_series(history))
+
+
+def drop_unsettled_rows(series: DataFrame) -> DataFrame:
+    """A series less its last ten rows by district and day."""
+    return drop_tail(series, UNSETTLED_ROWS, ["district", "day"])
 
 
 def settled_series(complete: DataFrame) -> DataFrame:
@@ -93,6 +98,24 @@ def backcast(counts: DataFrame, model: CountModel) -> DataFrame:
     return axis.join(total_forecast(model, date_axis(axis)), "day")
 
 
+def district_outlook(counts: DataFrame, model: CountModel, run_date: date) -> DataFrame:
+    """Each district's estimates on the trend's axis and the forecast's days, with their ``day_total``.
+
+    ``counts`` has the feed's ``complete`` reports, which are the ``actual`` count on observed days.
+    """
+    axis = materialize(extend_horizon(observed_totals(counts)))
+    days = F.array_union(F.coalesce(date_axis(axis), F.array()), forecast_days(run_date))
+    matched = predict_districts(model, days).join(counts.drop("n"), ["district", "day"], "left")
+    return matched.join(axis, "day", "left").select(
+        "district",
+        "day",
+        F.when(F.isnotnull("n"), F.zeroifnull("complete")).alias("actual"),
+        "estimate",
+        "prediction",
+        F.sum("prediction").over(Window.partitionBy("day")).alias("day_total"),
+    )
+
+
 def forecast_errors(feed: DataFrame, model: CountModel, trained_through: Column) -> DataFrame:
     """Each district's error on the feed's days after ``trained_through``, counting complete reports only."""
     later = feed.where(F.to_date("incident_datetime") > trained_through)

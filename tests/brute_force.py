@@ -64,9 +64,11 @@ def tree_estimates(nodes: dict, matrix: np.ndarray) -> np.ndarray:
     return np.array([estimate(row) for row in matrix])
 
 
-def kernel_matrix(rows: np.ndarray, known: np.ndarray, kernel: str, coef0: float = 3, degree: int = 3) -> np.ndarray:
-    """The kernel between all pairs, with gamma one over the number of features that vary among the known rows."""
-    gamma = 1 / np.count_nonzero(np.ptp(known, axis=0))
+def kernel_matrix(
+    rows: np.ndarray, known: np.ndarray, kernel: str, coef0: float = 3, degree: int = 3, count_all: bool = False
+) -> np.ndarray:
+    """The kernel between all pairs. Gamma is one over the number of all features, or of those that vary if known."""
+    gamma = 1 / (known.shape[1] if count_all else np.count_nonzero(np.ptp(known, axis=0)))
     dots = rows @ known.T
     if kernel == "poly":
         return (gamma * dots + coef0) ** degree

@@ -10,7 +10,6 @@ import pyarrow as pa
 import pytest
 
 from beatcast.cli import JOBS
-from beatcast.models.scaling import NoTrainingRowsError
 from tests.comparing import assert_same, run_sql
 
 RESTATED = {
@@ -20,9 +19,7 @@ RESTATED = {
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
-NEED_TRAINING_ROWS = ("knn_forecast", "knn_regression", "nearest_neighbors", "standardize_features")
-REFUSED = [("empty_dir", name) for name in NEED_TRAINING_ROWS]
-COMPARED = [case for case in product(("sample_dir", "dirty_dir", "empty_dir"), RESTATED) if case not in REFUSED]
+COMPARED = list(product(("sample_dir", "dirty_dir", "empty_dir"), RESTATED))
 
 
 @pytest.fixture(scope="module")
@@ -44,9 +41,3 @@ def test_a_job_returns_what_its_sql_does(results, tables, name):
     actual, expected = results[tables, name].result()
     assert len(expected) > 0 or tables != "dirty_dir"
     assert_same(actual, expected)
-
-
-@pytest.mark.parametrize(("tables", "name"), REFUSED)
-def test_scaling_refuses_empty_tables(results, tables, name):
-    with pytest.raises(NoTrainingRowsError):
-        results[tables, name].result()

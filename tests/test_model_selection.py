@@ -16,13 +16,13 @@ from beatcast.functions.calendar import CALENDAR_PARTS
 from beatcast.models.blocks import TrainingSet
 from beatcast.models.features import build_features
 from beatcast.models.neighbors import NeighborsRegressor
-from beatcast.models.search import grid_search, param_grid
+from beatcast.models.search import NoTrainingRowsError, grid_search, param_grid
 from beatcast.models.seasonal import FullTreeRegressor, SeasonalRegressor
 from beatcast.models.splits import TEST, assign_folds, split_rows
 from beatcast.models.storage import load_model, save_model
 from beatcast.models.svr import SvrRegressor
 from beatcast.models.tree import TreeRegressor
-from beatcast.plans import history, tuning
+from beatcast.plans import forecasts, history, tuning
 from beatcast.reports.eras import SERIES_KEY, selection_series
 from tests import brute_force
 from tests.builders import days_from, report, series, write_tables
@@ -100,8 +100,45 @@ def test_forecasters_are_compared_on_days_that_none_has_seen(spark, tmp_path):
     assert list(errors.test_mae) == pytest.approx([3] * 4, abs=0.1)
 
 
+def test_a_district_that_opens_late_counts_for_no_family(spark, tmp_path):
+    days = days_from("2024-01-01", 82)
+    reports = [report(str(day)) for at, day in enumerate(days) for _ in range(2 if at < 31 else 10)]
+    reports += [report(str(day), "Late") for day in days[66:] for _ in range(90)]
+    errors = by_key(tuning.forecast_model_comparison(spark, write_tables(tmp_path, incident_history=reports)), "family")
+    assert set(zip(errors.n_scored, errors.n_unscored)) == {(12, 6)}
+    assert errors.test_mae["tree"] == 0 and errors.test_mae["seasonal"] == pytest.approx(10 - (2 * 31 + 10 * 29) / 60)
+    assert set(errors.place[["knn", "tree"]]) == {1, 2}
+
+
+def test_a_history_too_short_to_train_on_gives_empty_forecasts_but_no_search(spark, empty_dir, tmp_path):
+    data_dir = write_tables(tmp_path, incident_history=[report(str(day)) for day in days_from("2024-01-01", 8)])
+    assert rows_of(forecasts.knn_forecast(spark, data_dir), "forecast", "uncut") == [(0, 0)] * 12
+    assert forecasts.full_tree_year_ahead(spark, data_dir).isEmpty()
+    asked = series(spark, [("A", date(2024, 1, 1), 1)])
+    for regressor in (TreeRegressor(), SvrRegressor("poly"), SvrRegressor("rbf")):
+        assert rows_of(regressor.fit(series(spark, [])).transform(asked), "estimate") == [(0,)]
+    with pytest.raises(NoTrainingRowsError):
+        tuning.model_selection(spark, empty_dir)
+
+
+@pytest.mark.parametrize(
+    "grid",
+    [
+        param_grid(TreeRegressor(), max_depth=(6, 2), min_split=(2, 30)),
+        param_grid(NeighborsRegressor(), k=(9, 2)),
+        param_grid(SvrRegressor(), kernel=("poly", "rbf")),
+    ],
+    ids=lambda grid: type(grid.base).__name__,
+)
+def test_a_model_from_the_passes_of_a_search_equals_a_separate_fit(counts, grid):
+    training = TrainingSet.of(assign_folds(counts))
+    shared, separate = grid_search(training, grid, refit=True).refit(1), grid.candidates()[1].fit_packed(training)
+    found, expected = (by_key(model.transform(counts), "district", "day").estimate for model in (shared, separate))
+    assert (found - expected).abs().mean() <= (0.03 if isinstance(grid.base, SvrRegressor) else 0)
+
+
 def test_task_code_runs_where_the_package_is_not_installed(counts, tmp_path):
-    parts = (TreeRegressor(1).fit(counts).forest, NeighborsRegressor().fit(counts).space)
+    parts = (TreeRegressor(1).fit(counts).forest, NeighborsRegressor().fit(counts).scaling)
     program = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'beatcast' not in sys.modules"
     subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(parts), cwd=tmp_path, check=True)
 

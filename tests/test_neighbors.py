@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from beatcast.models import neighbor_search
 from beatcast.models.blocks import in_blocks
@@ -113,6 +114,29 @@ def test_dates_decades_apart_and_at_the_ends_of_months(spark, p):
     assert_finds_the_nearest(spark, rows, fitting, NeighborsRegressor(k=20, p=p))
 
 
+def test_a_mistyped_year_is_searched_exactly_and_no_training_row_is_collected(spark, monkeypatch):
+    recent = days_from("2024-01-01", 20)
+    cells = [("A", day) for day in days_from("1924-01-01", 36_545)] + [(name, day) for name in "BC" for day in recent]
+    rows = pd.DataFrame([(*cell, 0) for cell in cells], columns=["district", "day", "n"])
+    known = series(spark, rows.to_numpy().tolist())
+    with monkeypatch.context() as patch:
+        patch.setattr(type(known), "toArrow", None)
+        model = NeighborsRegressor(k=25).fit(known)
+    asked = [0, 36_544, 36_545, len(rows) - 1]
+    found = by_key(model.neighbors(series(spark, rows.iloc[asked].to_numpy().tolist())), "district", "day", "place")
+    matrix = brute_force.standardized(brute_force.features(rows).to_numpy(), slice(None))
+    expected, _ = brute_force.neighbors(matrix[asked], matrix, 25, 2)
+    assert list(zip(found.neighbor_district, found.neighbor_day)) == [cells[at] for at in expected.ravel()]
+
+
+@pytest.mark.parametrize(("bits", "problem"), [(1, "cannot search more"), (45, "too large to rank")])
+def test_rows_or_distances_that_do_not_fit_their_bits_are_refused(spark, monkeypatch, bits, problem):
+    monkeypatch.setattr(neighbor_search, "ROW_BITS", bits)
+    known = series(spark, [("A", day, 0) for day in days_from("2024-01-01", 5)])
+    with pytest.raises(PySparkException, match=problem):
+        NeighborsRegressor().fit(known).transform(known).collect()
+
+
 def test_rows_at_distance_zero_take_all_the_weight(spark):
     day, later = days_from("2024-01-01", 2)
     known = series(spark, [("A", day, 2), ("A", day, 4), ("A", later, 9)])

@@ -6,10 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from beatcast.models import svr_training
+from beatcast.models.kernels import GaussianMap, PolynomialMap
+from beatcast.models.scaling import Scaling
+from beatcast.models.splits import TEST, assign_folds
 from beatcast.models.svr import KERNELS, SvrRegressor
 from beatcast.plans import training, tuning
 from tests import brute_force
-from tests.builders import days_from, series
+from tests.builders import days_from, report, series, write_tables
 from tests.comparing import by_key, rows_of
 
 REGRESSIONS = {"poly": training.svr_poly_regression, "rbf": training.svr_rbf_regression}
@@ -97,15 +101,53 @@ def test_wide_grid_ranks_all_settings(spark, dirty_dir, dirty_series):
         assert by_settings[kernel, c, coef0, degree] == pytest.approx(exact, rel=0.03)
 
 
-def test_holdout_sweep_scores_both_kernels(spark, dirty_dir, dirty_series):
-    rows = dirty_series
-    scores = by_key(tuning.svr_holdout_sweep(spark, dirty_dir), "kernel")
+def test_holdout_sweep_counts_the_indicators_of_districts_with_only_test_rows(spark, tmp_path):
+    waves = [(day, round(20 + 18 * np.sin(day.day / 2.5))) for day in days_from("2024-01-01", 120)]
+    reports = [report(str(day)) for day, n in waves for _ in range(n)]
+    single = assign_folds(series(spark, [(f"D{at}", date(2024, 1, 1), 1) for at in range(30)]))
+    reports += [report("2024-01-01", row.district) for row in single.collect() if row.fold == TEST]
+    data_dir = write_tables(tmp_path, incident_history=reports)
+    rows = by_key(training.split_and_folds(spark, data_dir), "district", "day").reset_index()
+    scores = by_key(tuning.svr_holdout_sweep(spark, data_dir), "kernel")
     for kernel in KERNELS:
-        errors = (rows.n - exact_estimates(rows, ~rows.is_test, kernel)).abs()
-        assert scores.test_mae[kernel] == pytest.approx(errors[rows.is_test].mean(), rel=0.03)
+        errors = (rows.n - exact_estimates(rows, ~rows.is_test, kernel, count_all=True)).abs().groupby(rows.is_test)
+        assert list(scores.loc[kernel, ["train_mae", "test_mae"]]) == pytest.approx(list(errors.mean()), rel=0.03)
+    by_varying = (rows.n - exact_estimates(rows, ~rows.is_test, "rbf")).abs()[~rows.is_test].mean()
+    assert scores.train_mae["rbf"] > 1.3 * by_varying
     assert scores.place[scores.test_mae.idxmin()] == 1
 
 
+def test_kernels_are_not_cut_by_the_size_of_the_data():
+    def scaling(n_districts: int, size: int) -> Scaling:
+        calendar = [2023, 6, 16], [0.7, 3.5, 8.8], [2022, 1, 1], [2024, 12, 31]
+        return Scaling(np.array([size]), np.array([n_districts]), 0, *map(np.array, calendar))
+
+    assert PolynomialMap.of(scaling(4000, 595), 1 / 4003, coef0=3, degree=3).size == 20
+    assert GaussianMap.of(scaling(20, 5), 1 / 23).size == GaussianMap.of(scaling(4000, 595), 1 / 23).size
+
+
+@pytest.mark.parametrize("kernel", KERNELS)
+def test_many_short_districts_are_fitted_nearly_exactly(spark, kernel):
+    random = np.random.default_rng(2)
+    cells = [
+        (f"D{at:03}", day, int(random.poisson((2 + at % 9) * (1.5 + np.sin(day.day / 5)))))
+        for at in range(150)
+        for day in sorted(random.choice(days_from("2023-11-01", 90), 10, replace=False))
+    ]
+    rows, fitting = pd.DataFrame(cells, columns=["district", "day", "n"]), pd.Series(random.random(len(cells)) < 0.7)
+    model = SvrRegressor(kernel).fit(series(spark, rows[fitting].to_numpy().tolist()))
+    estimates = by_key(model.transform(series(spark, cells)), "district", "day").estimate.to_numpy()
+    exact = exact_estimates(rows, fitting, kernel)
+    assert (rows.n - estimates)[~fitting].abs().mean() <= 1.1 * (rows.n - exact)[~fitting].abs().mean()
+
+
+def test_training_that_does_not_settle_fails(spark, monkeypatch):
+    monkeypatch.setattr(svr_training, "MAX_PASSES", 6)
+    monkeypatch.setattr(svr_training, "TOLERANCE", 1e-12)
+    with pytest.raises(svr_training.NotConvergedError):
+        SvrRegressor().fit(series(spark, [("A", day, day.day**2 % 7) for day in days_from("2024-01-01", 60)]))
+
+
 @pytest.mark.parametrize("kernel", KERNELS)
 def test_one_training_row_is_enough(spark, kernel):
     day = date(2024, 1, 1)
