@@ -1,12 +1,9 @@
-"""Working out what a new feed or batch changes in a stored table."""
-
-from collections.abc import Sequence
+"""Working out what a new feed changes in a stored table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatcast.functions.calendar import date_range
-from beatcast.operators.ranking import latest_per_key
 from beatcast.schemas import REPORT_COLUMNS
 
 
@@ -18,17 +15,6 @@ def classify_reports(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return paired.select(*REPORT_COLUMNS, outcome.alias("outcome"))
 
 
-def newer_versions(incoming: DataFrame, stored: DataFrame, order: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The latest incoming version of each report, where it is higher in ``order`` than the stored one.
-
-    The struct ``previous`` holds the ``order`` and ``keep`` columns of the version that it replaces.
-    """
-    previous = stored.select("row_id", F.struct(*order, *keep).alias("previous"))
-    paired = latest_per_key(incoming, ["row_id"], order).join(previous, "row_id", "left")
-    # Null sorts lowest, so any version beats one that is absent or was never delivered.
-    return paired.where(F.struct(*order) > F.struct(*(f"previous.{name}" for name in order)))
-
-
 def refreshed_days(counts: DataFrame) -> DataFrame:
     """A fetch's district counts for the days that it covers in full: all of its span but the first day.
 

@@ -20,6 +20,13 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isDirectory()
 
 
+def file_version(spark: SparkSession, location: str) -> str:
+    """A file's size and time of last change, which differ once it has been written again."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def read_documents(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """One row per file: ``file_id`` (its position by path), ``file_name``, and its text as ``column``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

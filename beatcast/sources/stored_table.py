@@ -75,10 +75,12 @@ class StoredTable:
     def update(self, rows: DataFrame, commit: int) -> DataFrame:
         """Upsert ``rows``, or append them if the table has no key, and return them as stored.
 
-        After ``compact_after`` upserts the table is written in full again, which keeps reads short.
+        To keep reads short, the table is written in full again once it has had ``compact_after`` upserts, and as many
+        as went into its last full copy. So all rewrites together cost about twice the last.
         """
         stored = self._write(rows, Commit(commit, CHANGES))
-        if self.key and len(self.commits(commit + 1)) > self.compact_after:
+        commits = self.commits(commit + 1) if self.key else []
+        if commits and len(commits) > max(self.compact_after, commits[0].number):
             self.replace(self.read(commit + 1), commit)
         return stored
 

@@ -1,7 +1,7 @@
 """Dashboard reports that follow a stream of deliveries, in which a report can be revised at any time.
 
-Spark's streaming aggregates cannot take a report back once it is counted. These jobs store each report's
-current version instead, and carry a small summary forward by what each batch replaces.
+Spark's streaming aggregates cannot take a report back once it is counted. These jobs keep each report's current
+version in keyed state instead, and carry a small summary forward by what each batch replaces.
 """
 
 from abc import abstractmethod
@@ -11,55 +11,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatcast.functions.calendar import week_end
-from beatcast.operators.merging import newer_versions
+from beatcast.operators.distribution import broadcast_if_small
 from beatcast.operators.series import sum_counts
 from beatcast.operators.versions import DELIVERY_ORDER, net_changes
 from beatcast.reports import dashboard
 from beatcast.reports.districts import newest_by_district
-from beatcast.schemas import DELIVERY, subset
-from beatcast.sources.sinks import write_dataset
+from beatcast.schemas import DELIVERY
 from beatcast.sources.stored_table import StoredTable
 from beatcast.streaming.base import StreamJob
+from beatcast.streaming.versions import revisions
+from beatcast.workspace import cached
 
 VERSION_COLUMNS = ("row_id", *DELIVERY_ORDER)
 
 
 class LiveReport(StreamJob):
-    """A report over the current versions of all reports, published anew after every batch."""
+    """A report over the current versions of all reports. Each batch publishes a new one, whole or not at all."""
+
+    # The column that the summary has beside the tracked ones.
+    summary_column = "n"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.version_schema = self.prepare(spark.createDataFrame([], DELIVERY)).schema
-        previous = subset(self.version_schema, [*DELIVERY_ORDER, *self.tracked()])
-        stored = StructType([*self.version_schema]).add("previous", previous)
-        self.versions = StoredTable(spark, f"{folder}/versions", stored, ["row_id"])
+        tracked = spark.createDataFrame([], DELIVERY).withColumns(self.tracked()).select(*self.tracked())
+        summary = StructType([*tracked.schema]).add(self.summary_column, "long")
+        self.summary = StoredTable(spark, f"{folder}/summary", summary)
+        self.published = StoredTable(spark, f"{folder}/published", self.report(self.summary.read()).schema)
 
     @abstractmethod
     def tracked(self) -> dict[str, Column]:
         """What the report needs to know about each version."""
 
     @abstractmethod
-    def report(self, revisions: DataFrame, number: int) -> DataFrame:
-        """The report after the batch that brought these new current versions."""
+    def report(self, summary: DataFrame) -> DataFrame:
+        """The report that a summary gives."""
+
+    def summarize(self, before: DataFrame, revised: DataFrame, number: int) -> DataFrame:
+        """The summary after a batch of revisions: the number of current versions per tracked value."""
+        changes = net_changes(revised, list(self.tracked())).withColumnRenamed("delta", "n")
+        return sum_counts(changes.unionByName(before), *self.tracked()).where(F.col("n") > 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumns(self.tracked()).select(*VERSION_COLUMNS, *self.tracked())
+        return revisions(stream.withColumns(self.tracked()).select(*VERSION_COLUMNS, *self.tracked()))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        stored = self.versions.lookup(batch, "row_id", before=number)
-        revisions = self.versions.update(newer_versions(batch, stored, DELIVERY_ORDER, list(self.tracked())), number)
-        write_dataset(self.report(revisions, number), f"{self.folder}/published")
+        with cached(batch) as revised:
+            summary = self.summary.replace(self.summarize(self.summary.read(before=number), revised, number), number)
+        self.published.replace(self.report(summary), number)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/published")
-
-    def _recount(self, revisions: DataFrame, number: int) -> DataFrame:
-        """The number of current versions per tracked value."""
-        keys = list(self.tracked())
-        counts = StoredTable(self.spark, f"{self.folder}/counts", subset(self.version_schema, keys).add("n", "long"))
-        changes = net_changes(revisions, keys).withColumnRenamed("delta", "n")
-        updated = sum_counts(changes.unionByName(counts.read(before=number)), *keys)
-        return counts.replace(updated.where(F.col("n") > 0), number)
+        return self.published.read()
 
 
 class DailyTrend(LiveReport):
@@ -70,8 +71,8 @@ class DailyTrend(LiveReport):
     def tracked(self) -> dict[str, Column]:
         return {"day": F.to_date("incident_datetime")}
 
-    def report(self, revisions: DataFrame, number: int) -> DataFrame:
-        return dashboard.moving_trend(self._recount(revisions, number))
+    def report(self, summary: DataFrame) -> DataFrame:
+        return dashboard.moving_trend(summary)
 
 
 class WeeklyMap(LiveReport):
@@ -82,8 +83,8 @@ class WeeklyMap(LiveReport):
     def tracked(self) -> dict[str, Column]:
         return {"district": F.col("police_district"), "week_end": week_end("incident_datetime")}
 
-    def report(self, revisions: DataFrame, number: int) -> DataFrame:
-        return dashboard.settled_week(self._recount(revisions, number))
+    def report(self, summary: DataFrame) -> DataFrame:
+        return dashboard.settled_week(summary)
 
 
 class TopCategories(LiveReport):
@@ -94,8 +95,8 @@ class TopCategories(LiveReport):
     def tracked(self) -> dict[str, Column]:
         return {"category": F.col("incident_category")}
 
-    def report(self, revisions: DataFrame, number: int) -> DataFrame:
-        return dashboard.top_categories(self._recount(revisions, number))
+    def report(self, summary: DataFrame) -> DataFrame:
+        return dashboard.top_categories(summary)
 
 
 class LatestReports(LiveReport):
@@ -103,19 +104,28 @@ class LatestReports(LiveReport):
 
     shown_columns = ("incident_datetime", "incident_category", "resolution")
     input_columns = (*VERSION_COLUMNS, "police_district", *shown_columns)
+    summary_column = "row_id"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.versions = StoredTable(spark, f"{folder}/versions", self.summary.schema, ["row_id"])
 
     def tracked(self) -> dict[str, Column]:
         return {name: F.col(name) for name in ("police_district", *self.shown_columns)}
 
-    def report(self, revisions: DataFrame, number: int) -> DataFrame:
-        """Only a district whose list loses a report to a revision is ranked again from all its reports."""
-        lists = StoredTable(self.spark, f"{self.folder}/lists", self.version_schema)
-        listed = lists.read(before=number)
-        disturbed = listed.join(revisions, "row_id", "left_semi").select("police_district")
-        contenders = listed.unionByName(revisions.drop("previous"))
+    def summarize(self, before: DataFrame, revised: DataFrame, number: int) -> DataFrame:
+        """The listed reports. The stored versions are read only if one of them leaves its district or is backdated."""
+        current = self.versions.update(revised, number)
+        district, time = F.col("previous.police_district"), F.col("previous.incident_datetime")
+        holds_its_place = (F.col("police_district") == district) & (F.col("incident_datetime") >= time)
+        slipped = revised.where(~holds_its_place.eqNullSafe(True)).select("row_id")
+        disturbed = broadcast_if_small(before.join(slipped, "row_id", "left_semi").select("police_district"))
+        contenders = before.join(current, "row_id", "left_anti").unionByName(current)
         if not disturbed.isEmpty():
             refills = self.versions.read(before=number + 1).join(disturbed, "police_district", "left_semi")
-            undisturbed = contenders.join(disturbed, "police_district", "left_anti")
-            contenders = undisturbed.unionByName(refills.drop("previous"))
-        ranked = newest_by_district(lists.replace(newest_by_district(contenders), number))
-        return ranked.select(F.col("police_district").alias("district"), "place", "row_id", *self.shown_columns)
+            contenders = contenders.join(disturbed, "police_district", "left_anti").unionByName(refills)
+        return newest_by_district(contenders)
+
+    def report(self, summary: DataFrame) -> DataFrame:
+        district = F.col("police_district").alias("district")
+        return newest_by_district(summary).select(district, "place", "row_id", *self.shown_columns)

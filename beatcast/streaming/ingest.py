@@ -1,19 +1,18 @@
 """Streams that land deliveries and portal responses in stored tables.
 
-Their memory of earlier batches is the stored table itself, so no state grows inside the executors.
+Their memory of earlier batches is Spark's keyed state, so a batch never reads what has been stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatcast.operators.merging import newer_versions
-from beatcast.operators.ranking import drop_copies
 from beatcast.operators.versions import DELIVERY_ORDER
 from beatcast.schemas import DELIVERY, REPORT_COLUMNS, subset
 from beatcast.sources.pages import RECORD_POSITION, checked_records, parse_pages
 from beatcast.sources.stored_table import StoredTable
 from beatcast.streaming.base import StreamJob
+from beatcast.streaming.versions import newest_versions
 from beatcast.workspace import cached
 
 SUMMARY_COLUMNS = ("incident_datetime", "police_district", "incident_category", "resolution")
@@ -29,10 +28,11 @@ class DeliveryArchive(StreamJob):
         schema = subset(DELIVERY, self.input_columns).add("fetch_day", "date")
         self.archive = StoredTable(spark, f"{folder}/archive", schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["delivery_id"])
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        resent = self.archive.lookup(batch, "delivery_id", before=number)
-        new = drop_copies(batch, "delivery_id").join(resent, "delivery_id", "left_anti")
-        self.archive.update(new.withColumn("fetch_day", F.to_date("fetched_at")), number)
+        self.archive.update(batch.withColumn("fetch_day", F.to_date("fetched_at")), number)
 
     def result(self) -> DataFrame:
         return self.archive.read().select("delivery_id", "fetch_day", *self.input_columns[1:])
@@ -53,10 +53,11 @@ class CurrentReports(StreamJob):
             undelivered = {name: F.lit(None).cast(DELIVERY[name].dataType) for name in DELIVERY_ORDER}
             self.reports.replace(feed.withColumns(undelivered), 0)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return newest_versions(stream, ["row_id"], DELIVERY_ORDER)
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        commit = number + 1
-        stored = self.reports.lookup(batch, "row_id", before=commit)
-        self.reports.update(newer_versions(batch, stored, DELIVERY_ORDER), commit)
+        self.reports.update(batch, number + 1)
 
     def result(self) -> DataFrame:
         return self.reports.read()
@@ -76,14 +77,14 @@ class PageIngest(StreamJob):
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, ["page_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return checked_records(parse_pages(stream, ["row_id", *SUMMARY_COLUMNS]))
+        records = checked_records(parse_pages(stream, ["row_id", *SUMMARY_COLUMNS]))
+        on_its_own = [F.when(F.isnotnull("reason"), F.col(name)) for name in RECORD_POSITION]
+        return newest_versions(records, ["row_id", *on_its_own], RECORD_POSITION)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         with cached(batch) as records:
             self.quarantine.update(records.where(F.isnotnull("reason")), number)
-            accepted = records.where(F.isnull("reason"))
-            stored = self.reports.lookup(accepted, "row_id", before=number)
-            self.reports.update(newer_versions(accepted, stored, RECORD_POSITION), number)
+            self.reports.update(records.where(F.isnull("reason")), number)
 
     def result(self) -> DataFrame:
         return self.reports.read().select("row_id", "page_id", *SUMMARY_COLUMNS)

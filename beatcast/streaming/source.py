@@ -5,11 +5,12 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatcast.sources.files import find_paths, is_folder
+from beatcast.sources.files import file_version, find_paths, is_folder
 from beatcast.sources.sinks import COMPLETION_MARKER, write_dataset
 from beatcast.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 256
 
 
 def stream_table(
@@ -20,16 +21,21 @@ def stream_table(
     staging_dir: str,
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """These columns of a table as a stream that takes about ``batches`` batches to catch up.
+    """These columns of a table as a stream that catches up in ``batches`` batches, or more if they would be large.
 
-    A folder is read in place, so files that are added to it later arrive too. Spark cannot stream a single
-    file in parts; such a table is cut into several files under ``staging_dir``, once.
+    A folder is read in place, so files that are added to it later arrive too. Spark cannot stream a single file in
+    parts; such a table is cut into several files under ``staging_dir``, once, and is refused if it has changed since.
     """
     rows = read_table(spark, data_dir, table).select(*columns)
-    path = table_path(data_dir, table)
-    if not is_folder(spark, path):
-        path = staging_dir
-        if not find_paths(spark, f"{path}/{COMPLETION_MARKER}"):
+    path = source = table_path(data_dir, table)
+    if not is_folder(spark, source):
+        copy = f"of-{file_version(spark, source)}"
+        path = f"{staging_dir}/{copy}"
+        staged = [marker.split("/")[-2] for marker in find_paths(spark, f"{staging_dir}/*/{COMPLETION_MARKER}")]
+        if not staged:
             write_dataset(rows, path, maxRecordsPerFile=ceil(rows.count() / batches))
+        elif copy not in staged:
+            raise ValueError(f"{source} has changed since it was streamed; a table that grows must be a folder")
     n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(n_files // batches, 1)).parquet(path)
+    per_batch = min(max(n_files // batches, 1), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(path)

@@ -58,6 +58,12 @@ def test_compaction_and_repeated_commits_keep_the_rows(table):
     assert table.read(before=3).count() == 6
 
 
+def test_compactions_grow_rarer_as_the_table_grows(table, tmp_path):
+    for commit in range(1, 12):
+        upsert(table, commit, "new", 10 + commit)
+    assert sorted(int(path.parent.name.partition("=")[2]) for path in tmp_path.glob("*/kind=full")) == [0, 3, 6]
+
+
 def test_a_table_without_a_key_appends_in_the_order_of_numbers(spark, tmp_path):
     log = StoredTable(spark, str(tmp_path), SCHEMA)
     assert log.read().isEmpty()

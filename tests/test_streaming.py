@@ -10,7 +10,8 @@ from beatcast.cli import JOBS
 from beatcast.plans import streams, streams_sql
 from beatcast.schemas import DELIVERY
 from beatcast.sources.stored_table import CHANGES, FULL, Commit, StoredTable
-from beatcast.streaming.dashboards import TopCategories
+from beatcast.streaming.dashboards import DailyTrend, LatestReports
+from beatcast.streaming.ingest import CurrentReports, DeliveryArchive
 from tests.builders import add_file, report, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.dirty_tables import dirty_tables
@@ -36,13 +37,13 @@ def test_a_job_that_stops_in_the_middle_of_a_batch_resumes_exactly(spark, tmp_pa
     add_file(tmp_path, streamed, rows[2::3])
     JOBS[name](spark, data_dir, output_dir)
 
-    def store_and_stop(*arguments, update=StoredTable.update):
-        update(*arguments)
+    def store_and_stop(*arguments, write=StoredTable._write):
+        write(*arguments)
         raise RuntimeError("stopped by the test")
 
     add_file(tmp_path, streamed, rows[::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(StoredTable, "update", store_and_stop)
+        patch.setattr(StoredTable, "_write", store_and_stop)
         JOBS[name](spark, data_dir, output_dir)
 
     resent = rows[:40] if streamed in ("feed_deliveries", "portal_pages") else []
@@ -56,9 +57,44 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, dirty
     assert len(list(tmp_path.glob("counts/commit=*"))) == 3
 
 
+def test_a_single_file_that_has_changed_is_refused(spark, tmp_path):
+    rows = [report("2024-01-01")]
+    streams.stream_daily_counts(spark, write_tables(tmp_path, incident_history=rows), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_daily_counts(spark, write_tables(tmp_path, incident_history=rows * 9), f"{tmp_path}/out")
+
+
+@pytest.mark.parametrize("kind", [DailyTrend, LatestReports, CurrentReports, DeliveryArchive])
+def test_a_batch_costs_the_same_on_a_table_ten_times_as_large(spark, tmp_path, monkeypatch, kind):
+    def cost(n_reports: int) -> tuple[int, int]:
+        """The stored rows read and the state entries touched by a new report and a revision of the oldest."""
+        folder = tmp_path / str(n_reports)
+        folder.mkdir()
+        add_file(folder, "feed_deliveries", [delivery(at, at, "2024-01-02") for at in range(n_reports)])
+        job = kind(spark, f"{folder}/out")
+        stream = spark.readStream.schema(DELIVERY).parquet(f"{folder}/feed_deliveries.parquet")
+        job.catch_up(stream)
+        add_file(folder, "feed_deliveries", [delivery(10**6, 0, "2024-01-01"), delivery(10**7, 10**7, "2024-01-03")])
+        scanned = []
+
+        def scan_and_count(*arguments, scan=StoredTable._scan):
+            scanned.append(scan(*arguments).count())
+            return scan(*arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "_scan", scan_and_count)
+            query = job.writer(stream).trigger(availableNow=True).start()
+            query.awaitTermination()
+        return sum(scanned), query.lastProgress.stateOperators[0].numRowsUpdated
+
+    n_read, n_touched = cost(1_000)
+    assert n_read <= 5 and n_touched == 2
+    assert cost(10_000) == (n_read, n_touched)
+
+
 def test_a_running_job_follows_new_files_through_a_compaction(spark, tmp_path):
     rows = dirty_tables()["feed_deliveries"]
-    job = TopCategories(spark, f"{tmp_path}/out")
+    job = LatestReports(spark, f"{tmp_path}/out")
     job.versions = replace(job.versions, compact_after=2)
     add_file(tmp_path, "feed_deliveries", rows[::4])
     query = job.writer(spark.readStream.schema(DELIVERY).parquet(f"{tmp_path}/feed_deliveries.parquet")).start()
@@ -69,7 +105,7 @@ def test_a_running_job_follows_new_files_through_a_compaction(spark, tmp_path):
             # The first call can return on a listing that began before the file was there.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert_same(job.result(), run_sql(streams_sql.STREAM_TOP_CATEGORIES, str(tmp_path)))
+            assert_same(job.result(), run_sql(streams_sql.STREAM_LATEST_REPORTS, str(tmp_path)))
     finally:
         query.stop()
     assert job.versions.commits() == [Commit(2, FULL), Commit(3, CHANGES)]
