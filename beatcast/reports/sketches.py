@@ -7,12 +7,7 @@ from beatcast.functions.calendar import seconds_between
 from beatcast.operators.ranking import top_rows
 from beatcast.operators.series import count_rows, weekly_counts
 from beatcast.reports.revisions import new_reports
-from beatcast.workspace import materialize
 
-# A frequent-items sketch of this size miscounts by at most 0.022% of all rows.
-ITEMS_TRACKED = 10_000
-# The tasks' sketches are merged in this many groups first, so that no task has to read them all.
-MERGE_GROUPS = 512
 # A HyperLogLog sketch with two to this power of registers has a standard error of 1.2%.
 REGISTER_BITS = 13
 # A quantile's rank is off by at most one part in this many.
@@ -20,23 +15,11 @@ QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def busiest_intersections(reports: DataFrame, k: int = 20, items_tracked: int = ITEMS_TRACKED) -> DataFrame:
-    """The intersections with the most reports. Tasks exchange one small sketch each instead of all keys.
-
-    The sketch lists only what stands out from its own error. If fewer than ``k`` do, all are counted exactly.
-    """
-    located = reports.where(F.isnotnull("intersection"))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("intersection"), F.lit(items_tracked))
-    groups = count_rows(located.withColumn("group", F.spark_partition_id() % MERGE_GROUPS), "group", sketch=sketch)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(items_tracked))
-    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(k))
-    # Without a grouping key, an empty partition would hand on an empty sketch, which Spark cannot serialise.
-    summary = materialize(groups.groupBy(F.lit("all")).agg(frequent.alias("frequent"), F.sum("n").alias("n_total")))
-    counts = summary.select(F.inline("frequent").alias("intersection", "n"))
-    if len(counts.take(k)) < k:
-        counts = count_rows(located, "intersection")
+def busiest_intersections(reports: DataFrame, k: int = 20) -> DataFrame:
+    """The intersections with the most reports. Counts shrink before the shuffle, so they are simply exact."""
+    counts = count_rows(reports.where(F.isnotnull("intersection")), "intersection")
     ranked = top_rows(counts, k, [F.desc("n"), "intersection"]).withColumnRenamed("n", "n_estimate")
-    return ranked.withColumn("n_total", summary.select("n_total").scalar())
+    return ranked.withColumn("n_total", counts.agg(F.sum("n")).scalar())
 
 
 def distinct_reports(deliveries: DataFrame) -> DataFrame:

@@ -31,13 +31,13 @@ def test_busiest_intersections_are_within_the_error_bound(spark, data_dir):
 
 
 @pytest.mark.parametrize("n_hot", [5, 1])
-def test_a_sketch_that_overflows_still_finds_the_hot_keys(spark, n_hot):
+def test_hot_keys_among_many_are_counted_exactly(spark, n_hot):
     number = F.when(F.col("id") < 3_000 * n_hot, F.col("id") % n_hot).otherwise(F.col("id"))
     reports = spark.range(45_000, numPartitions=6).select(number.cast("string").alias("intersection"))
-    listed = rows_of(busiest_intersections(reports, k=5, items_tracked=100))
+    listed = rows_of(busiest_intersections(reports, k=5))
     assert len(listed) == 5
     estimates = {int(name): n for _, name, n, _ in listed[:n_hot]}
-    assert estimates == dict.fromkeys(range(n_hot), pytest.approx(3_000, abs=900))
+    assert estimates == dict.fromkeys(range(n_hot), 3_000)
 
 
 def test_distinct_reports_are_close(spark, data_dir):
