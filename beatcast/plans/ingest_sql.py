@@ -156,7 +156,7 @@ GROUP BY ALL
 LEGACY_SNAPSHOT_EXPORT = f"""
 SELECT case_no,
     CASE WHEN COLUMNS(* EXCLUDE (case_no, x, y)) NOT IN {_MISSING} THEN COLUMNS(* EXCLUDE (case_no, x, y)) END,
-    nullif(x, 'NaN') AS x, nullif(y, 'NaN') AS y
+    if(isnan(x), NULL, x) AS x, if(isnan(y), NULL, y) AS y
 FROM legacy_incidents
 """
 
