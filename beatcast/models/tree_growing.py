@@ -14,6 +14,7 @@ import pyarrow as pa
 
 from beatcast.models.blocks import Block, TrainingSet, in_blocks
 from beatcast.models.forest import DISTRICT, Forest, Routes
+from beatcast.workspace import cached
 
 # Splits whose error reductions differ by less than this share tie; the earlier feature and threshold win.
 TIE_TOLERANCE = 1e-9
@@ -55,12 +56,13 @@ def grow(training: TrainingSet, fits: Sequence[int], parts: Sequence[int], max_d
     """One tree for each of ``fits``, on the district indicators and these calendar ``parts``."""
     spark = training.packed.sparkSession
     forest = Forest.of_roots({fit: training.scalings[fit] for fit in fits})
-    for depth in range(max_depth):
-        is_open = (forest.depth == depth) & (forest.n_rows >= min_split)
-        if not is_open.any():
-            break
-        bins = training.packed.mapInArrow(partial(_count, forest, is_open, parts), _BINS).repartition("node")
-        forest = forest.split(spark.sql(_BEST_SPLITS, bins=bins, tolerance=TIE_TOLERANCE).toArrow())
+    with cached(training.packed) as packed:
+        for depth in range(max_depth):
+            is_open = (forest.depth == depth) & (forest.n_rows >= min_split)
+            if not is_open.any():
+                break
+            bins = packed.mapInArrow(partial(_count, forest, is_open, parts), _BINS).repartition("node")
+            forest = forest.split(spark.sql(_BEST_SPLITS, bins=bins, tolerance=TIE_TOLERANCE).toArrow())
     return forest
 
 
