@@ -36,8 +36,8 @@ class QualityModel:
         """
 
         def compute(texts: pa.Array) -> pa.Array:
-            passages, sizes = encode_passages(texts)
-            bags = forward(self.parameters, passages, sizes)
+            counts, sizes = count_passages(texts)
+            bags = forward(self.parameters, features(counts), sizes)
             columns = [sigmoid(bags.logits.astype(float)), as_lists(bags.attention.astype(float), sizes)]
             return pa.StructArray.from_arrays(columns, ["score", "attention"])
 
@@ -62,25 +62,26 @@ def fit_quality(
     """
 
     def flat_bags(texts: pa.Array) -> pa.Array:
-        passages, sizes = encode_passages(texts)
-        return as_lists(passages.ravel(), sizes * N_FEATURES)
+        counts, sizes = count_passages(texts)
+        return as_lists(counts.ravel(), sizes * N_FEATURES)
 
-    sample = training_sample(docs, labels, over_texts("text", flat_bags, "array<float>"), max_documents, max_bytes, seed)
+    counted = over_texts("text", flat_bags, "array<tinyint>")
+    sample = training_sample(docs, labels, counted, max_documents, max_bytes, seed)
     bags = [bag.values.to_numpy().reshape(-1, N_FEATURES) for bag in sample["features"]]
     targets, weights = (sample[name].to_numpy().astype(np.float32) for name in ("label", "weight"))
 
     def slopes(parameters: Parameters, batch: np.ndarray) -> Parameters:
         chosen = [bags[index] for index in batch]
-        sizes = np.array([len(bag) for bag in chosen])
-        found = gradient(parameters, np.concatenate(chosen), sizes, targets[batch], weights[batch] / len(batch))
+        passages, sizes = features(np.concatenate(chosen)), np.array([len(bag) for bag in chosen])
+        found = gradient(parameters, passages, sizes, targets[batch], weights[batch] / len(batch))
         return {name: slope + decay * parameters[name] for name, slope in found.items()}
 
     start = initial_parameters(width, seed)
     return QualityModel(minimise(start, slopes, len(bags), steps=steps, batch_size=48, rate=0.01, seed=seed))
 
 
-def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The features of all passages, and each text's number of passages. A text is cut into equal parts."""
+def count_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The histograms of all passages, and each text's number of passages. A text is cut into equal parts."""
     vocabulary, tokens, lengths = split_words(texts)
     sizes = np.maximum(-(-lengths // PASSAGE_WORDS), 1)
     text = owners(lengths)
@@ -88,7 +89,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def histogram(bins: np.ndarray, n_bins: int) -> np.ndarray:
         cells = passage * n_bins + bins.astype(np.int64)
-        return np.bincount(cells, minlength=sizes.sum() * n_bins).reshape(-1, n_bins).astype(np.float32)
+        return np.bincount(cells, minlength=sizes.sum() * n_bins).reshape(-1, n_bins).astype(np.int8)
 
     shapes = vocabulary
     for run, mark in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9")):
@@ -101,9 +102,17 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         histogram(words % WORD_BINS, WORD_BINS),
         histogram(_repeat_bins(in_text), REPEAT_BINS),
         histogram(_repeat_bins(in_text + np.roll(words, 1) * GOLDEN_RATIO * ~run_starts(text)), REPEAT_BINS),
+        histogram(np.zeros_like(tokens), 1),
     ]
-    n_words = histograms[1].sum(axis=1, keepdims=True)
-    return np.sqrt(np.hstack([np.hstack(histograms) / np.maximum(n_words, 1), n_words / PASSAGE_WORDS])), sizes
+    return np.hstack(histograms), sizes
+
+
+def features(counts: np.ndarray) -> np.ndarray:
+    """The square roots of the counts as shares of their passage, and of its length as a share of a full one."""
+    shares = counts.astype(np.float32)
+    shares[:, :-1] /= np.maximum(shares[:, -1:], 1)
+    shares[:, -1] /= PASSAGE_WORDS
+    return np.sqrt(shares)
 
 
 def _repeat_bins(keys: np.ndarray) -> np.ndarray:
