@@ -32,13 +32,13 @@ def test_the_trend_reproduces_published_values(spark):
 def test_a_feed_of_one_day_has_no_trend(spark):
     counts = daily_counts(frame(spark, [report("2024-01-01 10:00"), report(None)]))
     assert dashboard.daily_trend(counts).isEmpty()
-    assert dashboard.chart_series(counts).isEmpty()
+    assert dashboard.chart_series(counts, "Out of Town").isEmpty()
 
 
 def test_an_empty_day_does_not_shift_a_districts_line(spark):
     events = [("01", "Early"), ("02", "North"), ("03", None), ("05", "North"), ("05", "North"), ("05", "Out of Town")]
     counts = daily_counts(frame(spark, (report(f"2024-01-{day}", district) for day, district in events)))
-    lines = [(district, day.day, n) for district, day, n in rows_of(dashboard.district_trends(counts))]
+    lines = [(name, day.day, n) for name, day, n in rows_of(dashboard.district_trends(counts, "Out of Town"))]
     assert lines == [*[("Early", day, 0) for day in (2, 3, 5)], ("North", 2, 1), ("North", 3, 0), ("North", 5, 2)]
 
 
