@@ -28,9 +28,8 @@ type Answers = Mapping[str, Arrays]
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers by byte position, so that their unused high bytes cost nothing."""
-    values = values.astype(np.uint64)
-    values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    """Compress unsigned integers by byte position, so that their unused high bytes cost nothing."""
+    values = _narrow(values)
     planes = values.view(np.uint8).reshape(-1, values.itemsize).T
     return bytes([values.itemsize]) + zstandard.compress(planes.tobytes(), 1)
 
@@ -97,7 +96,7 @@ def map_blocks(
 
     def answered(block: pa.Table, messages: pa.Table) -> pa.Table:
         messages = messages.sort_by("shard")
-        return run(block, {name: _columns(messages.filter(pc.field("name") == name)) for name in names})
+        return run(block, {name: _columns(messages.filter(pc.equal(messages["name"], name))) for name in names})
 
     names = list(answers)
     if not names:
@@ -147,9 +146,10 @@ def sum_by_key(
         sent = [keys_of(unpack(packed)) for packed in messages["keys"].to_pylist()]
         keys = np.concatenate(sent)
         first, place = distinct(keys)
+        place = place.astype(np.intp)
         sums = [np.bincount(place, column).astype(np.int64) for column in _columns(messages)]
         sums, figures = finish(keys[first], sums) if finish else (sums, [])
-        columns = [column[place] for column in sums]
+        columns = [_narrow(column).take(place) for column in sums]
         if mark_first:
             columns.append(np.bincount(first, minlength=len(keys)))
         parts = [slice(*bounds) for bounds in pairwise(offsets([len(part) for part in sent]))]
@@ -177,6 +177,10 @@ def grand_totals(answers: DataFrame, n_figures: int) -> list[float]:
     return [total or 0.0 for total in totals]
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def _messages(columns: Arrays, parts: Sequence[slice]) -> pa.Array:
     return pa.array([[pack(column[part]) for column in columns] for part in parts], pa.list_(pa.binary()))
 

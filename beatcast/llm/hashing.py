@@ -27,15 +27,23 @@ def salted(keys: np.ndarray, *purpose: int | str) -> np.ndarray:
     return mix(keys ^ np.uint64(xxhash.xxh3_64_intdigest(repr(purpose).encode())))
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` that is fast for hashes.
+def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in ascending order and where each came from, equal ones as they stood. It is fast for hashes.
 
     Sorting plain values is vectorised and sorting indices is not, so the index rides in the keys' low bits.
-    The second sort only has to mend the few keys that differ in those bits alone.
+    A second sort is needed only if some keys differ in those bits alone.
     """
     low = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
-    return order[np.argsort(keys[order], kind="stable")]
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.min_scalar_type(low))
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ascending = keys.take(order)
+    if (ascending[1:] >= ascending[:-1]).all():
+        return ascending, order
+    mended = np.argsort(ascending, kind="stable")
+    return ascending[mended], order[mended]
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -47,11 +55,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first occurs, in ascending order of keys, and each key's place in that order."""
-    order = stable_order(keys)
-    starts = run_starts(keys[order])
-    place = np.empty(len(keys), np.int64)
-    place[order] = np.cumsum(starts) - 1
-    return order[starts], place
+    ascending, order = stable_sort(keys)
+    starts = run_starts(ascending)
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(starts, dtype=np.int32)
+    place -= 1
+    return order.compress(starts), place
 
 
 def uniform(keys: np.ndarray) -> np.ndarray:

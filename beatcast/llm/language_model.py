@@ -25,10 +25,10 @@ from beatcast.llm.blocks import Answers, Arrays
 from beatcast.llm.hashing import GOLDEN_RATIO, distinct, salted
 from beatcast.llm.scratch import Scratch
 from beatcast.llm.seating import ROOT_DISCOUNT, draw_openness, draw_root_mass, draw_tables
-from beatcast.llm.text import owners
+from beatcast.llm.text import offsets
 from beatcast.workspace import materialize
 
-PACKED = "block long, arrays array<binary>"
+PACKED = "block long, n_words long, arrays array<binary>"
 SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 # The keys of the token between two texts, and of the root restaurant and its unknown word.
 BOUNDARY, ROOT = np.zeros(1, np.uint64), np.ones(1, np.uint64)
@@ -66,13 +66,13 @@ class Sweep(NamedTuple):
 
 
 class Bigrams(NamedTuple):
-    """A block's word keys; the places among them of its distinct bigrams, by key; and each token's bigram and text."""
+    """A block's word keys, its distinct bigrams as places among them, each token's bigram, and the texts' lengths."""
 
     words: np.ndarray
     context: np.ndarray
     dish: np.ndarray
     of_token: np.ndarray
-    text: np.ndarray
+    lengths: np.ndarray
 
 
 class Menu(NamedTuple):
@@ -100,7 +100,8 @@ class Menu(NamedTuple):
 
     def packed(self, block: pa.Table) -> pa.Table:
         """The menu as a row that stands in for this block."""
-        return pa.table({"block": block["block"], "arrays": [[corpus.pack(column) for column in self]]})
+        arrays = [corpus.pack(column) for column in self]
+        return pa.table({"block": block["block"], "n_words": [len(self.steps)], "arrays": [arrays]})
 
 
 def score_documents(docs: DataFrame, train: Column, model: PitmanYor = PitmanYor()) -> DataFrame:
@@ -125,7 +126,9 @@ def score_documents(docs: DataFrame, train: Column, model: PitmanYor = PitmanYor
         menus = scratch.store(corpus.map_blocks(tallies, {"words": words}, _menu, PACKED))
         scratch.release(words)
 
-        sweeps, seatings = _sample(partial(offers, menus), n_words, model, scratch)
+        # A sweep sends far fewer keys than there are tokens, though several figures go with each.
+        shards = 4 * (menus.agg(F.sum("n_words")).first()[0] or 0) // corpus.SHARD_KEYS + 1
+        sweeps, seatings = _sample(partial(offers, menus, shards=shards), n_words, model, scratch)
         tables = offers(menus, seatings, partial(_sampled_tables, model, sweeps[:-1]))
         states = offers(menus, seatings, partial(_sampled_words, sweeps[1:]))
         answers = {
@@ -163,14 +166,16 @@ def _sample(
 
 
 def _pair_keys(words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
-    return (words * GOLDEN_RATIO)[context] + words[dish]
+    return (words * GOLDEN_RATIO).take(context) + words.take(dish)
 
 
 def _bigrams(arrays: Arrays) -> Bigrams:
     steps, tokens, lengths = arrays
     words, tokens = np.append(BOUNDARY, corpus.keys_of(steps)), np.insert(tokens + 1, np.cumsum(lengths), 0)
-    first, place = distinct(_pair_keys(words, np.roll(tokens, 1), tokens))
-    return Bigrams(words, tokens[first - 1], tokens[first], place, owners(lengths + 1))
+    keys = words.take(tokens)
+    keys[1:] += keys[:-1] * GOLDEN_RATIO
+    first, place = distinct(keys)
+    return Bigrams(words, tokens.take(first - 1), tokens.take(first), place, lengths + 1)
 
 
 def _trained(block: pa.Table) -> np.ndarray:
@@ -178,16 +183,17 @@ def _trained(block: pa.Table) -> np.ndarray:
 
 
 def _count_bigrams(block: pa.Table, arrays: Arrays, _: Answers) -> Arrays:
-    words, context, dish, of_token, text = _bigrams(arrays)
-    return [_pair_keys(words, context, dish), np.bincount(of_token[_trained(block)[text]], minlength=len(dish))]
+    words, context, dish, of_token, lengths = _bigrams(arrays)
+    trained = of_token[_trained(block).repeat(lengths)]
+    return [_pair_keys(words, context, dish), np.bincount(trained, minlength=len(dish))]
 
 
 def _tally(block: pa.Table, arrays: Arrays, answers: Answers) -> pa.Table:
     """A menu of all the block's words, with its own part of their sums, and of all its repeated bigrams."""
-    words, context, dish, of_token, text = _bigrams(arrays)
+    words, context, dish, of_token, lengths = _bigrams(arrays)
     customers, own = answers["bigrams"]
-    once, repeated = (customers == 1) & (own == 1), customers > 1
-    counted = dish[of_token[_trained(block)[text]]], context[once], dish[once]
+    once, repeated = np.flatnonzero((customers == 1) & (own == 1)), np.flatnonzero(customers > 1)
+    counted = dish.take(of_token[_trained(block).repeat(lengths)]), context[once], dish[once]
     sums = (np.bincount(word, minlength=len(words)) for word in counted)
     return Menu(corpus.gaps(words), *sums, context[repeated], dish[repeated], (customers * own)[repeated]).packed(block)
 
@@ -279,7 +285,7 @@ def _score(
     arrays: Arrays,
     answers: Answers,
 ) -> pa.Table:
-    _, context, dish, of_token, text = _bigrams(arrays)
+    _, context, dish, of_token, lengths = _bigrams(arrays)
     (counts, *figures), customers = answers["words"], answers["bigrams"][0]
     tables = np.minimum(customers, 1.0)
     if answers["tables"]:
@@ -291,15 +297,15 @@ def _score(
         share += (model.strength + model.discount * open_tables)[context] * parent[dish] / len(samples)
 
     def by_text(by_bigram: np.ndarray) -> np.ndarray:
-        return np.bincount(text, by_bigram[of_token])
+        return np.add.reduceat(by_bigram.take(of_token), offsets(lengths)[:-1])
 
     # A word's restaurant has as many customers as the word has occurrences, since something follows each.
     return pa.table(
         {
             "doc_id": block["rows"][0].values.field("doc_id"),
             "trained": _trained(block),
-            "n_tokens": np.bincount(text),
-            "n_known": by_text(counts[dish] > 0).astype(np.int64),
+            "n_tokens": lengths,
+            "n_known": by_text((counts > 0)[dish]),
             "base_score": by_text(np.log10((counts + 1) / (n_tokens + n_words + 1))[dish]),
             "score": by_text(np.log10(share / (model.strength + counts[context]))),
         }

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from beatcast.llm.hashing import GOLDEN_RATIO, hash_strings, mix, run_starts, stable_order
+from beatcast.llm.hashing import GOLDEN_RATIO, hash_strings, mix, run_starts, stable_sort
 from beatcast.llm.text import as_lists, offsets, over_texts, owners, split_words
 from beatcast.llm.training import Parameters, minimise, sigmoid, training_sample
 
@@ -117,9 +117,9 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 def _repeat_bins(keys: np.ndarray) -> np.ndarray:
     """0 for a key's first occurrence, else the size class of the distance to the one before."""
-    order = stable_order(keys)
+    ascending, order = stable_sort(keys)
     distance = np.empty(len(keys))
-    distance[order] = np.diff(order, prepend=0) * ~run_starts(keys[order])
+    distance[order] = np.diff(order, prepend=0) * ~run_starts(ascending)
     return np.minimum(np.frexp(distance)[1], REPEAT_BINS - 1)
 
 

@@ -6,6 +6,8 @@ places summed out. Given a restaurant's gamma variable and its parent's distribu
 generalised Stirling number. So all dishes of all restaurants can be reseated at once, on any number of machines.
 """
 
+from itertools import pairwise
+
 import numpy as np
 
 from beatcast.llm.hashing import gamma, inverse_gaussian, normal, salted, uniform
@@ -34,11 +36,12 @@ def draw_tables(keys: np.ndarray, customers: np.ndarray, rate: np.ndarray, disco
     log_rate = np.log(np.maximum(rate, 1e-100))
     for width in 2 ** np.arange(1, widest.bit_length()):
         dishes = np.flatnonzero((customers > width // 2) & (customers <= width))
-        for part in np.array_split(dishes, len(dishes) * width // CELLS_AT_ONCE + 1):
-            log_weights = stirling[customers[part], 1 : width + 1] + np.outer(log_rate[part], np.arange(width))
+        for part in _parts(dishes, width):
+            log_weights = stirling.T[1 : width + 1].take(customers[part], axis=1)
+            log_weights += np.outer(np.arange(width), log_rate[part])
             tables[part] += _pick(keys[part], log_weights)
     crowded = np.flatnonzero(customers > TABULATED)
-    for part in np.array_split(crowded, len(crowded) * TABULATED // CELLS_AT_ONCE + 1):
+    for part in _parts(crowded, TABULATED):
         tables[part] += _further_tables(keys[part], customers[part] - 1, log_rate[part], discount)
     return tables
 
@@ -56,9 +59,18 @@ def draw_root_mass(keys: np.ndarray, customers: np.ndarray, tables: np.ndarray,
     return mass
 
 
+def _parts(dishes: np.ndarray, width: int) -> list[np.ndarray]:
+    size = CELLS_AT_ONCE // width
+    return [dishes[start : start + size] for start in range(0, len(dishes), size)]
+
+
 def _pick(keys: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
-    cumulative = np.exp(log_weights - log_weights.max(axis=1, keepdims=True)).cumsum(axis=1)
-    return (cumulative < uniform(keys)[:, None] * cumulative[:, -1:]).sum(axis=1)
+    """For each column, a row drawn by its weights. Most columns are short, so all steps run along the rows."""
+    log_weights -= log_weights.max(axis=0)
+    cumulative = np.exp(np.maximum(log_weights, -60.0, dtype=np.float32))
+    for before, row in pairwise(cumulative):
+        row += before
+    return (cumulative < uniform(keys).astype(np.float32) * cumulative[-1]).sum(axis=0)
 
 
 def _further_tables(keys: np.ndarray, others: np.ndarray, log_rate: np.ndarray, discount: float) -> np.ndarray:
@@ -73,6 +85,6 @@ def _further_tables(keys: np.ndarray, others: np.ndarray, log_rate: np.ndarray,
     chance = np.minimum(others * rest / (1 - discount + discount * rest) / mean, 1 - 1e-12)
     before = np.arange(TABULATED)
     ratios = np.maximum(mean[:, None] - np.outer(chance, before), 1e-300) / np.outer(1 - chance, before + 1)
-    few = _pick(keys, np.pad(np.log(ratios).cumsum(axis=1), ((0, 0), (1, 0))))
+    few = _pick(keys, np.pad(np.log(ratios).cumsum(axis=1), ((0, 0), (1, 0))).T)
     many = np.rint(mean + np.sqrt(mean * (1 - chance)) * normal(keys))
     return np.clip(np.where(mean < TABULATED / 2, few, many), 0, others).astype(np.int64)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beatcast.llm.blocks import Answers, Arrays, keys_of, map_blocks, measure, send_offers, sum_by_key
-from beatcast.llm.hashing import GOLDEN_RATIO, mix, run_starts, salted, stable_order
+from beatcast.llm.hashing import GOLDEN_RATIO, mix, run_starts, salted, stable_sort
 from beatcast.llm.scratch import Scratch
 from beatcast.llm.text import owners
 
@@ -108,8 +108,8 @@ def _shingles(arrays: Arrays, words: int) -> tuple[np.ndarray, np.ndarray, np.nd
     for shift in range(words):
         keys = keys * GOLDEN_RATIO + hashes[shift : shift + len(keys)]
     inside = np.flatnonzero(text[: len(keys)] == text[words - 1 :])
-    order = inside[stable_order(keys[inside])]
-    keys, text = keys[order], text[order]
+    keys, order = stable_sort(keys[inside])
+    text = text[inside][order]
     starts = np.flatnonzero(run_starts(keys) | run_starts(text))
     return keys[starts], text[starts], np.diff(starts, append=len(keys))
 

@@ -22,7 +22,9 @@ keys = st.lists(st.integers(0, 20) | st.integers(0, 2**64 - 1)).map(lambda value
 
 @given(keys)
 def test_the_fast_order_is_the_stable_one(values):
-    assert hashing.stable_order(values).tolist() == np.argsort(values, kind="stable").tolist()
+    ascending, order = hashing.stable_sort(values)
+    assert ascending.tolist() == sorted(values)
+    assert order.tolist() == np.argsort(values, kind="stable").tolist()
 
 
 @given(keys)
