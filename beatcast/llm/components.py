@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatcast.llm.scratch import Scratch
+from beatcast.llm.skew import salted_join
 
 LINKS = "node long, label long"
 
@@ -15,17 +16,18 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For undirected links (``node``, ``label``): each node but the lowest of its component, with that as ``label``."""
     edges = scratch.store(links.distinct().mapInArrow(_contract, LINKS))
     while not _are_stars(edges):
-        above = scratch.store(_lowest(edges)).withColumnRenamed("node", "label")
-        large = edges.join(above, "label", "left").select("node", F.coalesce("lowest", "label").alias("label"))
-        large = scratch.store(large.distinct())
+        above = scratch.store(_lowest(edges)).select(F.col("node").alias("label"), "lowest")
+        large = salted_join(edges, above, edges.groupBy("label").count(), "node", "left")
+        large = scratch.store(large.select("node", F.coalesce("lowest", "label").alias("label")).distinct())
+        lowest = scratch.store(_lowest(large))
         moved = F.when(F.col("label") == F.col("lowest"), F.col("node")).otherwise(F.col("label"))
-        small = large.join(scratch.store(_lowest(large)), "node").select(moved, "lowest").toDF("node", "label")
-        edges = scratch.store(small.distinct().mapInArrow(_contract, LINKS))
+        small = salted_join(large, lowest, lowest.select("node", "labels"), "label").select(moved, "lowest")
+        edges = scratch.store(small.toDF("node", "label").distinct().mapInArrow(_contract, LINKS))
     return edges
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("label").alias("lowest"))
+    return edges.groupBy("node").agg(F.min("label").alias("lowest"), F.count("*").alias("labels"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -11,8 +11,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatcast.llm.skew import salted_join
 from beatcast.llm.text import document_key
 from beatcast.operators.distribution import broadcast_if_small
+from beatcast.workspace import materialize
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # The Bloom filter of the benchmark's seeds has at most 2^21 words of 64 bits, whatever the benchmark's size.
@@ -72,9 +74,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     bloom = items.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
     seeds = _seeds(docs.select(document_key().alias("doc_id"), "text"), overlap, padding=">")
     likely = seeds.select("*", cell).join(F.broadcast(bloom), "cell").where(F.col("bits").bitwiseAND(bits) == bits)
-    hits = likely.select("doc_id", "seed", "span", "position", around.alias("tokens")).join(
-        broadcast_if_small(index, BROADCAST_SEEDS), "seed"
-    )
+    hits = _join_seeds(likely.select("doc_id", "seed", "span", "position", around.alias("tokens")), materialize(index))
     return (
         hits.withColumn("agreement", _agreement("tokens", "item_tokens", overlap))
         .where(F.col("agreement") >= F.col("needed"))
@@ -104,6 +104,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return keyed.join(leaked, "key", "left_anti").select("row.*")
 
 
+def _join_seeds(likely: DataFrame, index: DataFrame) -> DataFrame:
+    """A small index is broadcast. A large one is shuffled, and the seeds of widely copied passages are then split."""
+    if index.count() <= BROADCAST_SEEDS:
+        return likely.join(F.broadcast(index), "seed")
+    stored = materialize(likely)
+    return salted_join(stored, index, stored.groupBy("seed").count(), "doc_id")
+
+
 def _agreement(left: str, right: str, overlap: Overlap) -> Column:
     """The most places in one window at which two lists of tokens agree, counted on one bit per place."""
 

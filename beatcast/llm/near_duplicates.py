@@ -3,7 +3,8 @@
 Equal texts are merged first. In each bucket of a band, every member is then compared with one central member, the
 hub, which links a group of copies at a cost in line with its size. Members that end up outside their hub's class are
 compared with all the rest of the bucket, in tiles of bounded size. So the classes are those that comparing all pairs
-of every bucket would give, yet no bucket is capped, gathered in one task or expanded into pairs.
+of every bucket would give, yet no bucket is capped, gathered in one task or expanded into pairs. Joins of documents to
+their text, bucket, hub or class are salted, since a group of copies has one value of each.
 """
 
 import numpy as np
@@ -16,6 +17,7 @@ from beatcast.llm.blocks import word_blocks
 from beatcast.llm.components import LINKS, connected_components
 from beatcast.llm.hashing import run_starts
 from beatcast.llm.scratch import Scratch
+from beatcast.llm.skew import salted_join
 from beatcast.llm.text import document_key, whole_text
 from beatcast.llm.weighted_minhash import Similarity, shingle_vectors
 from beatcast.workspace import materialize
@@ -36,14 +38,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     texts = docs.select("doc_id", document_key().alias("key"), whole_text().alias("text"))
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     with Scratch(docs.sparkSession) as scratch:
-        different = texts.groupBy("text").agg(F.min("key").alias("node")).select("node", digest, "text")
-        blocks = scratch.store(word_blocks(different, pc.utf8_lower))
+        different = texts.groupBy("text").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
+        blocks = scratch.store(word_blocks(different.select("*", digest), pc.utf8_lower))
         nodes = scratch.store(blocks.select(F.inline("rows")))
         vectors = scratch.store(shingle_vectors(blocks, similarity, scratch))
         scratch.release(blocks)
         labelled = nodes.join(link_vectors(vectors, similarity, scratch), "node", "left")
-        classes = scratch.store(labelled.select("digest", F.coalesce("label", "node").alias("class_id")))
-        members = texts.select("doc_id", "key", digest).join(classes, "digest")
+        classes = scratch.store(labelled.select("digest", "copies", F.coalesce("label", "node").alias("class_id")))
+        members = salted_join(texts.select("doc_id", "key", digest), classes, classes.select("digest", "copies"), "key")
         is_duplicate = (F.col("key") != F.col("class_id")).alias("is_duplicate")
         return materialize(members.select("doc_id", "class_id", is_duplicate))
 
@@ -61,18 +63,19 @@ def link_vectors(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -
     centrality = F.struct(F.col("shared") / F.col("total"), -F.col("total"), "node").alias("centrality")
     members = vectors.select("node", size, centrality, F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.max("centrality")["node"].alias("hub"), F.count("*").alias("crowd"))
-    spokes = members.drop("centrality").join(scratch.store(hubs.where("crowd > 1")), "bucket").where("node != hub")
-    spokes = scratch.store(spokes)
-
-    pairs = spokes.select("node", "hub").distinct()
-    for end in ("node", "hub"):
-        vector = F.struct("keys", "weights", "total").alias(f"{end}_vector")
-        pairs = pairs.join(vectors.select(F.col("node").alias(end), vector), end)
+    hubs = scratch.store(hubs.where("crowd > 1"))
+    spokes = salted_join(members.drop("centrality"), hubs, hubs.select("bucket", "crowd"), "node")
+    spokes = scratch.store(spokes.where("node != hub"))
+    by_hub = hubs.groupBy("hub").agg(F.sum("crowd").alias("spokes"))
+
+    ends = vectors.select("node", F.struct("keys", "weights", "total").alias("node_vector"))
+    pairs = spokes.select("node", "hub").distinct().join(ends, "node")
+    pairs = salted_join(pairs, ends.toDF("hub", "hub_vector"), by_hub, "node")
     links = pairs.where(_are_near("node_vector", "hub_vector", similarity)).select("node", F.col("hub").alias("label"))
     classes = connected_components(links, scratch)
 
-    crowded = spokes.where("crowd > 2")
-    labelled = crowded.join(classes, "node", "left").join(classes.toDF("hub", "of_hub"), "hub", "left")
+    crowded = spokes.where("crowd > 2").join(classes, "node", "left")
+    labelled = salted_join(crowded, classes.toDF("hub", "of_hub"), by_hub, "node", "left")
     label = F.coalesce("label", "node")
     labelled = scratch.store(labelled.withColumns({"label": label, "stray": label != F.coalesce("of_hub", "hub")}))
     if labelled.where("stray").isEmpty():
@@ -85,12 +88,15 @@ def _link_strays(spokes: DataFrame, vectors: DataFrame, similarity: Similarity,
 
     Texts are tiled by the hub of their most crowded bucket, so that a tile meets few others.
     """
-    unsettled = spokes.join(scratch.store(spokes.where("stray").select("bucket").distinct()), "bucket")
+    buckets = scratch.store(spokes.where("stray").select("bucket", "crowd").distinct())
+    unsettled = scratch.store(salted_join(spokes, buckets.select("bucket"), buckets, "node"))
     home = F.xxhash64(F.max(F.struct("crowd", "hub"))["hub"], F.max("stray")).alias("home")
     homes = scratch.store(unsettled.groupBy("node", "label", "bytes").agg(home))
-    parts = scratch.store(homes.groupBy("home").agg(F.ceil(F.sum("bytes") / TILE_BYTES).alias("parts")))
+    sums = F.count("*").alias("texts"), F.ceil(F.sum("bytes") / TILE_BYTES).alias("parts")
+    parts = scratch.store(homes.groupBy("home").agg(*sums))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("tile")
-    tiles = scratch.store(homes.join(parts, "home").select("node", "label", tile))
+    housed = salted_join(homes, parts, parts.select("home", "texts"), "node")
+    tiles = scratch.store(housed.select("node", "label", tile))
 
     present = scratch.store(unsettled.join(tiles, "node").select("bucket", "tile", "stray").distinct())
     meetings = present.where("stray").select("bucket", F.col("tile").alias("other")).join(present, "bucket")

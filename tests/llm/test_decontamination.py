@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from beatcast.llm import decontamination, skew
 from beatcast.llm.decontamination import Overlap, drop_contaminated, find_overlaps, flag_contaminated
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, odd_documents, prose, substitute
@@ -22,7 +23,10 @@ def overlapping_shifts(text, item):
             yield shift
 
 
-def test_every_overlap_is_found_and_no_other(spark):
+@pytest.mark.parametrize("broadcast_seeds", [decontamination.BROADCAST_SEEDS, 0], ids=["broadcast", "salted"])
+def test_every_overlap_is_found_and_no_other(spark, monkeypatch, broadcast_seeds):
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast_seeds)
+    monkeypatch.setattr(skew, "PART_ROWS", 2)
     draw = random.Random(0)
     texts, items = ([" ".join(draw.choices("abc", k=draw.randint(7, 40))) for _ in range(n)] for n in (200, 30))
     expected = [

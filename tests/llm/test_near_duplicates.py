@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from beatcast.llm import blocks, near_duplicates
+from beatcast.llm import blocks, near_duplicates, skew
 from beatcast.llm.components import LINKS, connected_components
 from beatcast.llm.hashing import salted
 from beatcast.llm.near_duplicates import drop_near_duplicates, link_vectors, near_duplicate_classes
@@ -45,6 +45,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
 def test_classes_equal_those_from_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(blocks, "SHARD_KEYS", 5000)
     monkeypatch.setattr(near_duplicates, "TILE_BYTES", 20_000)
+    monkeypatch.setattr(skew, "PART_ROWS", 1)
     draw = random.Random(0)
     texts = [f"{prose(seed, 90)} {prose(99, 30)} " + "again " * seed for seed in range(12)]
     for edit in range(150):
@@ -71,7 +72,8 @@ def test_large_groups_of_exact_and_near_copies_are_one_class_each(spark):
     assert found == [0] * 1001 + [1001] * 1000 + list(range(2001, 3001))
 
 
-def test_long_chains_are_connected_across_batches(spark):
+def test_long_chains_are_connected_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PART_ROWS", 1)
     nodes = random.Random(0).sample(range(200), 200)
     chains = nodes[:150], nodes[150:]
     links = spark.createDataFrame([pair for chain in chains for pair in zip(chain, chain[1:])], LINKS)
