@@ -33,10 +33,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     A class holds the documents that chains of near duplicates connect. Its id is their lowest ``doc_id``, and all the
     others are duplicates. Words are lower-cased and split at white space. A text shorter than a shingle is one shingle,
     so null, empty and blank texts form one class. Repeated rows get the same result, other columns are ignored, a null
-    ``doc_id`` ranks as in ``document_key``, and an empty table has no classes.
+    ``doc_id`` ranks as in ``document_key``, and an empty table has no classes. Different texts whose lowest ``doc_id``
+    is the same are versions of one document, and so of one class.
     """
+    return _classify(docs, similarity).drop("digest")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One unchanged row of ``docs`` for each class of ``near_duplicate_classes``: that with the lowest ``doc_id``.
+
+    If that document comes in several versions, each of them stays.
+    """
+    kept = _classify(docs, similarity).where(~F.col("is_duplicate")).select(F.col("class_id").alias("key"), "digest")
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"), _digest())
+    return keyed.dropDuplicates(kept.columns).join(kept, kept.columns, "left_semi").select("row.*")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
+def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", document_key().alias("key"), whole_text().alias("text"))
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digest = _digest()
     with Scratch(docs.sparkSession) as scratch:
         different = texts.groupBy("text").agg(F.min("key").alias("node"), F.count("*").alias("copies"))
         blocks = scratch.store(word_blocks(different.select("*", digest), pc.utf8_lower))
@@ -47,14 +66,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         classes = scratch.store(labelled.select("digest", "copies", F.coalesce("label", "node").alias("class_id")))
         members = salted_join(texts.select("doc_id", "key", digest), classes, classes.select("digest", "copies"), "key")
         is_duplicate = (F.col("key") != F.col("class_id")).alias("is_duplicate")
-        return materialize(members.select("doc_id", "class_id", is_duplicate))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of ``docs`` for each class of ``near_duplicate_classes``: that with the lowest ``doc_id``."""
-    kept = near_duplicate_classes(docs, similarity).where(~F.col("is_duplicate")).select(F.col("class_id").alias("key"))
-    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key")).dropDuplicates(["key"])
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+        return materialize(members.select("doc_id", "class_id", is_duplicate, "digest"))
 
 
 def link_vectors(vectors: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

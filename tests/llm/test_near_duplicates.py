@@ -95,5 +95,11 @@ def test_odd_rows(spark):
     assert column(kept, "doc_id") == [0, 3, 4, 5, 6, 7, 8, None]
 
 
+def test_a_copy_is_not_kept_in_place_of_another_text_with_its_id(spark):
+    texts = [prose(0, 50), prose(0, 50), prose(1, 50), prose(2, 50)]
+    kept = drop_near_duplicates(documents(spark, texts, doc_id=[1, 5, 5, 5]))
+    assert rows_of(kept, "doc_id", "text") == sorted([(1, texts[0]), (5, texts[2]), (5, texts[3])])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
