@@ -7,18 +7,17 @@ in the order it sent them. However frequent a key is, a shard hears of it once p
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from beatcast.llm.hashing import distinct, hash_strings
-from beatcast.llm.text import chunks, offsets, split_words, whole_text
+from beatcast.llm.hashing import distinct, hash_strings, run_starts
+from beatcast.llm.packing import gaps, narrow, pack, pack_keys, pack_parts, unpack, unpack_keys, unpack_parts
+from beatcast.llm.text import as_lists, chunks, split_words, whole_text
 
 BLOCK_BYTES = 2**23
 SHARD_KEYS = 2**21
@@ -27,29 +26,6 @@ type Arrays = list[np.ndarray]
 type Answers = Mapping[str, Arrays]
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress unsigned integers by byte position, so that their unused high bytes cost nothing."""
-    values = _narrow(values)
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    return bytes([values.itemsize]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The integers that ``pack`` took, as signed 64-bit values."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return planes.T.copy().view(f"u{packed[0]}").ravel().astype(np.int64)
-
-
-def gaps(keys: np.ndarray) -> np.ndarray:
-    """Ascending keys as the steps between them, which pack better."""
-    return np.diff(keys, prepend=np.uint64(0))
-
-
-def keys_of(steps: np.ndarray) -> np.ndarray:
-    """The keys that ``gaps`` took."""
-    return np.cumsum(steps.view(np.uint64))
-
-
 def word_blocks(docs: DataFrame, lower: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Cut documents into blocks: ``block``, ``rows`` (all columns but ``text``), ``n_tokens`` and ``arrays``.
 
@@ -116,14 +92,15 @@ def send_offers(
 
     def send(block: pa.Table, arrays: Arrays, received: Answers) -> pa.Table:
         keys, *columns = offer(block, arrays, received)
-        targets, starts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
-        parts = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+        targets = (keys >> 32) * np.uint64(shards) >> 32
+        starts = np.flatnonzero(run_starts(targets))
+        lengths = np.diff(starts, append=len(keys))
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(parts)),
-                "shard": targets.astype(np.int64),
-                "keys": pa.array([pack(gaps(keys[part])) for part in parts], pa.binary()),
-                "values": _messages(columns, parts),
+                "block": pa.repeat(block["block"][0], len(starts)),
+                "shard": targets[starts].astype(np.int64),
+                "keys": pack_keys(keys, lengths),
+                "values": _messages(columns, lengths),
             }
         )
 
@@ -143,22 +120,21 @@ def sum_by_key(
 
     def answer(messages: pa.Table) -> pa.Table:
         messages = messages.sort_by("block")
-        sent = [keys_of(unpack(packed)) for packed in messages["keys"].to_pylist()]
-        keys = np.concatenate(sent)
+        keys, lengths = unpack_keys(messages["keys"].combine_chunks())
         first, place = distinct(keys)
         place = place.astype(np.intp)
         sums = [np.bincount(place, column).astype(np.int64) for column in _columns(messages)]
         sums, figures = finish(keys[first], sums) if finish else (sums, [])
-        columns = [_narrow(column).take(place) for column in sums]
+        columns = [narrow(column).take(place) for column in sums]
         if mark_first:
             columns.append(np.bincount(first, minlength=len(keys)))
-        parts = [slice(*bounds) for bounds in pairwise(offsets([len(part) for part in sent]))]
+        reported = pa.array([list(map(float, figures))], pa.list_(pa.float64()))
         return pa.table(
             {
                 "block": messages["block"],
                 "shard": messages["shard"],
-                "values": _messages(columns, parts),
-                "figures": pa.array([list(map(float, figures))] + [None] * (len(parts) - 1), pa.list_(pa.float64())),
+                "values": _messages(columns, lengths),
+                "figures": pa.concat_arrays([reported, pa.nulls(len(lengths) - 1, reported.type)]),
             }
         )
 
@@ -177,13 +153,13 @@ def grand_totals(answers: DataFrame, n_figures: int) -> list[float]:
     return [total or 0.0 for total in totals]
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
-
-
-def _messages(columns: Arrays, parts: Sequence[slice]) -> pa.Array:
-    return pa.array([[pack(column[part]) for column in columns] for part in parts], pa.list_(pa.binary()))
+def _messages(columns: Arrays, lengths: np.ndarray) -> pa.Array:
+    """For each stretch of these lengths, the list of its packed part of every column."""
+    by_column = pa.concat_arrays([pack_parts(column, lengths) for column in columns])
+    by_message = by_column.take(np.arange(len(by_column)).reshape(len(columns), -1).T.ravel())
+    return as_lists(by_message, np.full(len(lengths), len(columns)))
 
 
 def _columns(messages: pa.Table) -> Arrays:
-    return [np.concatenate([unpack(packed) for packed in column]) for column in zip(*messages["values"].to_pylist())]
+    lists = messages["values"].combine_chunks()
+    return [unpack_parts(pc.list_element(lists, at))[0] for at in range(len(lists[0]) if len(lists) else 0)]

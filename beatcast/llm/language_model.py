@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from beatcast.llm import blocks as corpus
 from beatcast.llm.blocks import Answers, Arrays
 from beatcast.llm.hashing import GOLDEN_RATIO, distinct, salted
+from beatcast.llm.packing import gaps, keys_of, pack
 from beatcast.llm.scratch import Scratch
 from beatcast.llm.seating import ROOT_DISCOUNT, draw_openness, draw_root_mass, draw_tables
 from beatcast.llm.text import offsets
@@ -92,7 +93,7 @@ class Menu(NamedTuple):
 
     def words(self) -> np.ndarray:
         """The words' keys."""
-        return corpus.keys_of(self.steps)
+        return keys_of(self.steps)
 
     def bigrams(self) -> np.ndarray:
         """The bigrams' keys."""
@@ -100,7 +101,7 @@ class Menu(NamedTuple):
 
     def packed(self, block: pa.Table) -> pa.Table:
         """The menu as a row that stands in for this block."""
-        arrays = [corpus.pack(column) for column in self]
+        arrays = [pack(column) for column in self]
         return pa.table({"block": block["block"], "n_words": [len(self.steps)], "arrays": [arrays]})
 
 
@@ -171,7 +172,7 @@ def _pair_keys(words: np.ndarray, context: np.ndarray, dish: np.ndarray) -> np.n
 
 def _bigrams(arrays: Arrays) -> Bigrams:
     steps, tokens, lengths = arrays
-    words, tokens = np.append(BOUNDARY, corpus.keys_of(steps)), np.insert(tokens + 1, np.cumsum(lengths), 0)
+    words, tokens = np.append(BOUNDARY, keys_of(steps)), np.insert(tokens + 1, np.cumsum(lengths), 0)
     keys = words.take(tokens)
     keys[1:] += keys[:-1] * GOLDEN_RATIO
     first, place = distinct(keys)
@@ -195,7 +196,7 @@ def _tally(block: pa.Table, arrays: Arrays, answers: Answers) -> pa.Table:
     once, repeated = np.flatnonzero((customers == 1) & (own == 1)), np.flatnonzero(customers > 1)
     counted = dish.take(of_token[_trained(block).repeat(lengths)]), context[once], dish[once]
     sums = (np.bincount(word, minlength=len(words)) for word in counted)
-    return Menu(corpus.gaps(words), *sums, context[repeated], dish[repeated], (customers * own)[repeated]).packed(block)
+    return Menu(gaps(words), *sums, context[repeated], dish[repeated], (customers * own)[repeated]).packed(block)
 
 
 def _word_sums(_: pa.Table, arrays: Arrays, __: Answers) -> Arrays:
@@ -216,7 +217,7 @@ def _menu(block: pa.Table, arrays: Arrays, answers: Answers) -> pa.Table:
     kept = own == 1
     kept[context] = kept[dish] = True
     place = np.cumsum(kept) - 1
-    by_word = corpus.gaps(tally.words()[kept]), *((column * own)[kept] for column in sums)
+    by_word = gaps(tally.words()[kept]), *((column * own)[kept] for column in sums)
     return Menu(*by_word, place[context], place[dish], tally.customers[seated]).packed(block)
 
 

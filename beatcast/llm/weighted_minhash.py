@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beatcast.llm.blocks import Answers, Arrays, keys_of, map_blocks, measure, send_offers, sum_by_key
+from beatcast.llm.blocks import Answers, Arrays, map_blocks, measure, send_offers, sum_by_key
 from beatcast.llm.hashing import GOLDEN_RATIO, mix, run_starts, salted, stable_sort
+from beatcast.llm.packing import keys_of
 from beatcast.llm.scratch import Scratch
 from beatcast.llm.text import owners
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from beatcast.llm import blocks, hashing
+from beatcast.llm import blocks, hashing, packing
 from beatcast.llm.scratch import SHUFFLE_CLEANUP, Scratch
 from beatcast.llm.text import split_words
 from tests.llm.corpus import documents, prose
@@ -29,7 +29,15 @@ def test_the_fast_order_is_the_stable_one(values):
 
 @given(keys)
 def test_packed_keys_come_back(values):
-    assert blocks.keys_of(blocks.unpack(blocks.pack(blocks.gaps(values)))).tolist() == values.tolist()
+    assert packing.keys_of(packing.unpack(packing.pack(packing.gaps(values)))).tolist() == values.tolist()
+
+
+@given(st.lists(st.tuples(st.integers(0, 63), st.lists(st.integers(1, 2 * packing.SHORTEST_COMPRESSED))), min_size=1))
+def test_short_and_long_parts_of_different_widths_come_back_together(senders):
+    sent = [(np.sort(KEYS[: sum(sizes)] >> np.uint64(shift)), np.array(sizes, np.int64)) for shift, sizes in senders]
+    for pack, unpack in ((packing.pack_parts, packing.unpack_parts), (packing.pack_keys, packing.unpack_keys)):
+        values, lengths = unpack(pa.concat_arrays([pack(*of_sender) for of_sender in sent]))
+        assert [values.view(np.uint64).tolist(), lengths.tolist()] == [np.hstack(each).tolist() for each in zip(*sent)]
 
 
 @given(st.lists(st.text("ab \t\n\x0b\x1c ")))
@@ -51,19 +59,20 @@ def test_inverse_gaussian_draws_have_the_right_moments():
     assert (draws.mean(), draws.var()) == pytest.approx((2, 8 / 5), rel=0.03)
 
 
-def test_every_block_learns_the_corpus_counts_and_a_hot_key_travels_once_per_block(spark):
+@pytest.mark.parametrize("shards", [7, 30], ids=["long messages", "short messages"])
+def test_every_block_learns_the_corpus_counts_and_a_hot_key_travels_once_per_block(spark, shards):
     texts = ["hot " * 100 + prose(seed, 200) for seed in range(40)]
 
     def offer(_, arrays, __):
-        return blocks.keys_of(arrays[0]), np.bincount(arrays[1])
+        return packing.keys_of(arrays[0]), np.bincount(arrays[1])
 
     def report(_, arrays, answers):
-        return pa.table([blocks.keys_of(arrays[0]).view(np.int64), *answers["counts"]], ["key", "n", "first"])
+        return pa.table([packing.keys_of(arrays[0]).view(np.int64), *answers["counts"]], ["key", "n", "first"])
 
     with Scratch(spark) as scratch:
         stored = scratch.store(blocks.word_blocks(documents(spark, texts).repartition(5), pc.ascii_lower))
-        answers = scratch.store(blocks.sum_by_key(blocks.send_offers(stored, {}, offer, shards=7), mark_first=True))
-        assert answers.count() == 5 * 7
+        answers = scratch.store(blocks.sum_by_key(blocks.send_offers(stored, {}, offer, shards), mark_first=True))
+        assert answers.count() == 5 * shards
         found = blocks.map_blocks(stored, {"counts": answers}, report, "key long, n long, first long").collect()
     counts = Counter(" ".join(texts).split())
     expected = dict(zip(hashing.hash_strings(pa.array(counts.keys())).view(np.int64).tolist(), counts.values()))

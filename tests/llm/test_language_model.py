@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from beatcast.llm import blocks
+from beatcast.llm import blocks, packing
 from beatcast.llm import language_model as lm
 from beatcast.llm.hashing import salted
 from beatcast.llm.language_model import PitmanYor, score_documents
@@ -30,7 +30,7 @@ def tokens(text):
 
 
 def unpacked(block):
-    return [blocks.unpack(packed) for packed in block["arrays"][0].as_py()]
+    return [packing.unpack(packed) for packed in block["arrays"][0].as_py()]
 
 
 def posterior_probabilities(texts, model):
