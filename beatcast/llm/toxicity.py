@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame
 
 from beatcast.llm.hashing import hash_strings, run_starts
 from beatcast.llm.text import as_lists, over_texts, owners, split_words
-from beatcast.llm.training import Parameters, minimise, sigmoid, training_sample
+from beatcast.llm.training import Parameters, sigmoid, training_sample
 
 # A word's first letters are a term too, so that its inflections and compounds share what was learned.
 STEM_LETTERS = 5
+BATCH_TEXTS = 512
+HEAD_START = 2.0
+WEIGHT_RATE, VECTOR_RATE = 0.1, 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that have parameters, and those parameters."""
+    """The hashes of terms and their parameters. Those of any other term are zero."""
 
     terms: np.ndarray
     parameters: Parameters
@@ -44,36 +47,42 @@ def fit_toxicity(
     *,
     max_documents: int = 20_000,
     max_bytes: int = 2**26,
-    max_terms: int = 2048,
     factors: int = 8,
     steps: int = 500,
     penalty: float = 0.03,
+    vector_penalty: float = 1.5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
     Training sees a sample of at most ``max_documents`` documents and ``max_bytes`` of text, drawn as
-    ``training_sample`` describes. The ``max_terms`` terms that say most about the label get parameters, and
-    ``penalty`` pulls those to zero that are not needed. ``factors=0`` leaves a linear model. Other columns are
-    ignored. Without labelled rows every score is 0.5.
+    ``training_sample`` describes. Every term of the sample gets a weight and a vector. ``penalty`` pulls the weights
+    to zero that are not needed, and ``vector_penalty`` the vectors, equally for all terms. ``factors=0`` leaves a
+    linear model. Other columns are ignored. Without labelled rows every score is 0.5.
     """
     sample = training_sample(docs, labels, over_texts("text", hash_terms, "array<int>"), max_documents, max_bytes, seed)
     targets, weights = sample["label"].to_numpy().astype(float), sample["weight"].to_numpy()
     hashed = sample["features"].combine_chunks()
-    terms, evidence = _telling_terms(hashed, targets > 0, max_terms)
+    terms, evidence = _term_evidence(hashed, targets > 0)
     texts = _known(hashed, terms)
-    # The less evidence there is for a term, the more its parameters cost (the adaptive lasso of Zou, 2006).
-    cost = penalty * (1 + (np.log(len(hashed.values) + 1) / np.maximum(evidence, 1)) ** 2)
-
-    def slopes(parameters: Parameters, batch: np.ndarray) -> Parameters:
-        found = gradient(parameters, texts.take(batch), targets[batch], weights[batch] / len(batch))
-        found["weights"] += cost / len(texts) * np.sign(parameters["weights"])
-        found["vectors"] += cost / len(texts) * parameters["vectors"]
+    # The less evidence there is for a term alone, the more its weight costs (the adaptive lasso of Zou, 2006).
+    chance = np.log(len(hashed.values) + 1)
+    cost = penalty * (1 + (chance / np.maximum(evidence, 1)) ** 2)
+    # A term that tells more than chance alone is likely to count in pairs too, so its vector starts longer.
+    head_start = HEAD_START * (evidence > chance)
+
+    def fit(n_factors: int, pace: np.ndarray) -> Parameters:
+        vectors = np.random.default_rng(seed).normal(0, (0.1 + head_start) * pace, (n_factors, len(terms)))
+        found = {"bias": np.zeros(1), "weights": np.zeros(len(terms)), "vectors": vectors}
+        _descend(found, texts, targets, weights, cost, vector_penalty, pace, steps, seed)
         return found
 
-    vectors = np.random.default_rng(seed).normal(0, 0.1, (factors, len(terms)))
-    start = {"bias": np.zeros(1), "weights": np.zeros(len(terms)), "vectors": vectors}
-    return ToxicityModel(terms, minimise(start, slopes, len(texts), steps=steps, batch_size=512, rate=0.1, seed=seed))
+    parameters = fit(0, np.ones(len(terms)))
+    if factors:
+        parameters = fit(factors, _pace(parameters, texts, targets, weights))
+    # A term whose parameters all came out as zero changes no score, so the executors need not be sent it.
+    used = np.flatnonzero((parameters["weights"] != 0) | parameters["vectors"].any(axis=0))
+    return ToxicityModel(terms[used], _of_terms(parameters, used))
 
 
 def hash_terms(texts: pa.Array) -> pa.ListArray:
@@ -90,30 +99,102 @@ def hash_terms(texts: pa.Array) -> pa.ListArray:
 
 
 def logits(parameters: Parameters, texts: pa.ListArray) -> np.ndarray:
-    """The bias, plus the terms' weights, plus the products of all pairs of terms over the number of terms."""
-    text, term, scale = _entries(texts)
-    total = parameters["bias"] + np.bincount(text, parameters["weights"][term], len(texts))
-    for factor in parameters["vectors"][:, term]:
-        total += scale * (np.bincount(text, factor, len(texts)) ** 2 - np.bincount(text, factor**2, len(texts))) / 2
-    return total
+    """The bias, plus the terms' weights, plus the products of all pairs over the number of non-zero vectors."""
+    return _forward(parameters, texts)[0]
 
 
 def gradient(parameters: Parameters, texts: pa.ListArray, targets: np.ndarray, weights: np.ndarray) -> Parameters:
     """The gradient of the texts' weighted cross-entropy."""
-    text, term, scale = _entries(texts)
-    by_logit = weights * (sigmoid(logits(parameters, texts)) - targets)
-    by_pair = (by_logit * scale)[text]
-    found = {name: np.zeros_like(value) for name, value in parameters.items()}
-    found["bias"] += by_logit.sum()
-    np.add.at(found["weights"], term, by_logit[text])
-    for slope, factor in zip(found["vectors"], parameters["vectors"][:, term]):
-        np.add.at(slope, term, by_pair * (np.bincount(text, factor, len(texts))[text] - factor))
-    return found
+    text, term = _entries(texts)
+    total, sums, scale = _forward(parameters, texts)
+    by_logit = weights * (sigmoid(total) - targets)
+
+    def by_term(by_text: np.ndarray) -> np.ndarray:
+        return np.bincount(term, by_text[text], len(parameters["weights"]))
+
+    vectors = -parameters["vectors"] * by_term(by_logit * scale)
+    for slope, factor in zip(vectors, sums):
+        slope += by_term(by_logit * scale * factor)
+    return {"bias": by_logit.sum(keepdims=True), "weights": by_term(by_logit), "vectors": vectors}
+
+
+def _forward(parameters: Parameters, texts: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The texts' logits, their sums of each factor, and the scale of their pairs."""
+    text, term = _entries(texts)
+    vectors = parameters["vectors"]
+    linear = parameters["bias"] + np.bincount(text, parameters["weights"][term], len(texts))
+    paired = vectors.any(axis=0)[term]
+    text, term = text[paired], term[paired]
+    scale = 1 / np.maximum(np.bincount(text, minlength=len(texts)), 1)
+    sums = [np.bincount(text, factor[term], len(texts)) for factor in vectors]
+    squares = np.bincount(text, (vectors**2).sum(axis=0)[term], len(texts))
+    return linear + scale * (sum(factor**2 for factor in sums) - squares) / 2, sums, scale
+
+
+def _pace(linear: Parameters, texts: pa.ListArray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """How fast each term's vector starts, from 0 to 1: fastest if its texts hold half of the linear model's error.
+
+    At an equal pace, the many rare terms would learn the sample by heart before any real pair is found.
+    """
+    errors, total = np.zeros(len(linear["weights"])), 0.0
+    for start in range(0, len(texts), BATCH_TEXTS):
+        part = slice(start, start + BATCH_TEXTS)
+        text, term = _entries(texts[part])
+        error = weights[part] * (sigmoid(logits(linear, texts[part])) - targets[part]) ** 2
+        np.add.at(errors, term, error[text])
+        total += error.sum()
+    share = errors / (total + 1)
+    return (4 * share * (1 - share)) ** 2
+
+
+def _descend(
+    parameters: Parameters,
+    texts: pa.ListArray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    weight_cost: np.ndarray,
+    vector_cost: float,
+    pace: np.ndarray,
+    steps: int,
+    seed: int,
+) -> None:
+    """Proximal RMSProp in place, with a lasso on weights and on vectors' lengths. A batch moves only its own terms.
+
+    The vectors' cost rises from zero, so that pairs can form first. Every ``pace`` reaches 1 after half of the steps.
+    """
+    random = np.random.default_rng(seed)
+    frequency = np.bincount(texts.flatten().to_numpy(), minlength=len(pace))
+    squares, visits = ({name: np.zeros(value.shape[-1]) for name, value in parameters.items()} for _ in range(2))
+
+    def move(name: str, at: np.ndarray, slope: np.ndarray, cost: np.ndarray | float, rate: np.ndarray | float) -> None:
+        values, slope, square = np.atleast_2d(parameters[name]), np.atleast_2d(slope), squares[name]
+        visits[name][at] += 1
+        square[at] += np.maximum(1 / visits[name][at], 0.05) * ((slope**2).sum(axis=0) + cost**2 - square[at])
+        size = rate / (np.sqrt(square[at]) + 1e-9)
+        moved = values.take(at, axis=1) - size * slope
+        values[:, at] = moved * np.maximum(1 - size * cost / (np.linalg.norm(moved, axis=0) + 1e-30), 0)
+
+    for step in range(1, steps + 1 if len(texts) else 0):
+        batch = random.choice(len(texts), min(BATCH_TEXTS, len(texts)), replace=False)
+        drawn = texts.take(batch)
+        encoded = drawn.flatten().dictionary_encode()
+        own, places = encoded.dictionary.to_numpy().astype(np.intp), encoded.indices.to_numpy()
+        drawn = as_lists(places, drawn.value_lengths().to_numpy())
+        slopes = gradient(_of_terms(parameters, own), drawn, targets[batch], weights[batch])
+        # Each text that holds a term pays an equal part of its cost.
+        due, done = np.bincount(places) / frequency[own], step / (steps + 1)
+        move("bias", np.arange(1), slopes["bias"], 0, WEIGHT_RATE * (1 - done))
+        move("weights", own, slopes["weights"], weight_cost[own] * due, WEIGHT_RATE * (1 - done))
+        rate = VECTOR_RATE * (1 - done) * pace[own] ** max(1 - 2 * done, 0)
+        move("vectors", own, slopes["vectors"], vector_cost * done * due, rate)
+
+
+def _entries(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return owners(texts.value_lengths().to_numpy()), texts.flatten().to_numpy().astype(np.intp)
 
 
-def _entries(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = texts.value_lengths().to_numpy()
-    return owners(lengths), texts.flatten().to_numpy(), 1 / np.maximum(lengths, 1)
+def _of_terms(parameters: Parameters, places: np.ndarray) -> Parameters:
+    return parameters | {name: parameters[name].take(places, axis=-1) for name in ("weights", "vectors")}
 
 
 def _known(hashed: pa.ListArray, terms: np.ndarray) -> pa.ListArray:
@@ -123,8 +204,8 @@ def _known(hashed: pa.ListArray, terms: np.ndarray) -> pa.ListArray:
     return as_lists(places.drop_null().to_numpy(), np.diff(ends, prepend=0))
 
 
-def _telling_terms(hashed: pa.ListArray, toxic: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose presence raises the log likelihood of the labels most, and by how much."""
+def _term_evidence(hashed: pa.ListArray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All terms, and by how much the presence of each raises the log likelihood of the labels."""
 
     def likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
@@ -134,6 +215,4 @@ def _telling_terms(hashed: pa.ListArray, toxic: np.ndarray, n_terms: int) -> tup
     in_toxic = np.zeros_like(in_all)
     in_toxic[np.searchsorted(terms, toxic_terms)] = counts
     split = likelihood(in_toxic, in_all) + likelihood(toxic.sum() - in_toxic, len(toxic) - in_all)
-    evidence = split - likelihood(toxic.sum(), len(toxic))
-    best = np.argsort(-evidence, kind="stable")[:n_terms]
-    return terms[best], evidence[best]
+    return terms, split - likelihood(toxic.sum(), len(toxic))

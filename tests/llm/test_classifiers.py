@@ -78,6 +78,21 @@ def test_pairs_of_terms_are_learned_that_no_linear_model_can_tell_apart(spark):
     assert accuracy(factors=0) < 0.8
 
 
+@pytest.mark.parametrize(("n_labelled", "every"), [(600, 1), (3000, 10)])
+def test_pairs_are_learned_among_many_thousand_other_terms(spark, n_labelled, every):
+    # The insults and groups are made up for the test.
+    draw = random.Random(0)
+    insults, groups = ("Vermin,", "dolts!"), ("zorblings", "quaxians")
+    texts, truth = [prose(seed, 300) for seed in range(n_labelled + 200)], [0] * (n_labelled + 200)
+    for at in [*range(0, n_labelled, every), *range(n_labelled, len(texts))]:
+        a, b = draw.randrange(2), draw.randrange(2)
+        texts[at], truth[at] = f"{insults[a]} {texts[at]} {groups[b]}", int(a == b)
+    docs = documents(spark, texts)
+    model = toxicity.fit_toxicity(docs, labels(spark, truth[:n_labelled]))
+    found = np.array(column(docs.withColumn("score", model.score()), "score")) >= 0.5
+    assert np.mean((found == truth)[n_labelled:]) > 0.95
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(spark):
     texts = [prose(seed, 40) + " dolts" * (seed % 4 == 0) for seed in range(200)]
     docs = documents(spark, [*texts, prose(1, 50_000), prose(1, 50_000) + " (DOLTS)"])
