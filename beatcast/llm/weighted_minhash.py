@@ -66,12 +66,21 @@ def weighted_samples(keys: np.ndarray, weights: np.ndarray, n_samples: int, seed
     return samples
 
 
+def rarity(frequency: np.ndarray, n_texts: int) -> np.ndarray:
+    """The IDF ``1 + ln((1 + n_texts) / (1 + frequency))``, but at least half of that of a shingle in one text.
+
+    Every near copy adds to the frequency of its group's shingles, so without the floor a group would fall apart as it
+    grows. With it, a similarity of ``s`` without the IDF is at least ``s / (2 - s)`` with it: 8/9 always reaches 0.8.
+    """
+    return np.maximum(1 + np.log((1 + n_texts) / (1 + frequency)), (1 + np.log((1 + n_texts) / 2)) / 2)
+
+
 def shingle_vectors(blocks: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The vector and the buckets of every text in ``blocks`` that can have a near duplicate.
 
-    A shingle weighs ``(1 + ln(count)) * (1 + ln((1 + texts) / (1 + texts that have it)))``. Those that no other text
-    has can match nothing, so they are sampled as one shingle of their joint weight, and not stored. Where they weigh
-    so much that no similarity can reach the threshold, the text is left out. Neither shortcut changes any similarity.
+    A shingle weighs ``1 + ln(count)`` times its ``rarity``. Those that no other text has can match nothing, so they
+    are sampled as one shingle of their joint weight, and not stored. Where they weigh so much that no similarity can
+    reach the threshold, the text is left out. Neither shortcut changes any similarity.
     """
     n_texts, shards = measure(blocks)
 
@@ -84,7 +93,7 @@ def shingle_vectors(blocks: DataFrame, similarity: Similarity, scratch: Scratch)
         nodes = block["rows"][0].values.field("node").to_numpy()
         keys, text, counts = _shingles(arrays, similarity.words)
         frequency = answers["frequencies"][0][np.cumsum(run_starts(keys)) - 1]
-        weights = ((1 + np.log(counts)) * (1 + np.log((1 + n_texts) / (1 + frequency)))).astype(np.float32)
+        weights = ((1 + np.log(counts)) * rarity(frequency, n_texts)).astype(np.float32)
         total, shared = np.bincount(text, weights), np.bincount(text, weights * (frequency > 1))
         kept = np.flatnonzero(similarity.reached(shared, total + shared)[text] & (frequency > 1))
         kept = kept[np.argsort(text[kept], kind="stable")]

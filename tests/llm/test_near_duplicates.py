@@ -23,7 +23,8 @@ def classes_from_all_pairs(texts):
     split = (text.lower().split() for text in different)
     counts = [Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))) for words in split]
     frequency = Counter(shingle for of_text in counts for shingle in of_text)
-    idf = {shingle: 1 + math.log((1 + len(different)) / (1 + n)) for shingle, n in frequency.items()}
+    floor = (1 + math.log((1 + len(different)) / 2)) / 2
+    idf = {shingle: max(1 + math.log((1 + len(different)) / (1 + n)), floor) for shingle, n in frequency.items()}
     vectors = [Counter({key: (1 + math.log(n)) * idf[key] for key, n in of_text.items()}) for of_text in counts]
     labels = [texts.index(text) for text in different]
     for a, b in combinations(range(len(different)), 2):
@@ -72,6 +73,15 @@ def test_large_groups_of_exact_and_near_copies_are_one_class_each(spark):
     assert found == [0] * 1001 + [1001] * 1000 + list(range(2001, 3001))
 
 
+def test_short_near_copies_that_make_up_a_third_of_the_corpus_are_one_class(spark):
+    base, footer = prose(0, 100), prose(1, 60)
+    near = [substitute(base, [at % 100], f"copy{at}-") for at in range(999)]
+    others = [f"{prose(seed, 40)} {footer}" for seed in range(2, 2002)]
+    found = column(near_duplicate_classes(documents(spark, [base, *near, *others])), "class_id")
+    assert len(set(found[:1000])) == 1
+    assert found[1000:] == list(range(1000, 3000))
+
+
 def test_long_chains_are_connected_across_batches(spark, monkeypatch):
     monkeypatch.setattr(skew, "PART_ROWS", 1)
     nodes = random.Random(0).sample(range(200), 200)
