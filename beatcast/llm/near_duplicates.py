@@ -7,6 +7,8 @@ of every bucket would give, yet no bucket is capped, gathered in one task or exp
 their text, bucket, hub or class are salted, since a group of copies has one value of each.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 
 from beatcast.llm.blocks import word_blocks
 from beatcast.llm.components import LINKS, connected_components
-from beatcast.llm.hashing import run_starts
+from beatcast.llm.hashing import distinct, run_starts
 from beatcast.llm.scratch import Scratch
 from beatcast.llm.skew import salted_join
-from beatcast.llm.text import document_key, whole_text
+from beatcast.llm.text import document_key, offsets, whole_text
 from beatcast.llm.weighted_minhash import Similarity, shingle_vectors
 from beatcast.workspace import materialize
 
@@ -123,23 +125,44 @@ def _link_strays(spokes: DataFrame, vectors: DataFrame, similarity: Similarity,
 
 def _spanning_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare two tiles, skipping the pairs that are connected by now or whose shared weight is too small."""
+    rows = rows.sort_by("tile")
     labels = rows["label"].to_numpy().copy()
     tile, total, shared = (rows[name].to_numpy() for name in ("tile", "total", "shared"))
     buckets = pc.list_flatten(rows["buckets"]).to_numpy().reshape(len(rows), -1)
-    vectors = rows.select(["keys", "weights", "total"]).to_pylist()
+    overlaps = _overlaps(rows)
     low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
     waiting, links = tile == high, []
     for row in np.flatnonzero(tile == low):
         waiting[row] = False
         possible = similarity.reached(np.minimum(shared, shared[row]), total + total[row])
         others = np.flatnonzero(waiting & possible & (labels != labels[row]))
-        for other in others[(buckets[others] == buckets[row]).any(axis=1)]:
-            if labels[other] != labels[row] and _is_near(vectors[row], vectors[other], similarity):
-                links.append((labels[row], labels[other]))
-                labels[labels == labels[row]] = labels[other]
+        others = others[(buckets[others] == buckets[row]).any(axis=1)]
+        if len(others):
+            near = others[similarity.reached(overlaps(row, others), total[others] + total[row])]
+            for label in np.unique(labels[near]):
+                links.append((labels[row], label))
+                labels[labels == labels[row]] = label
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "label"])
 
 
+def _overlaps(vectors: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that sums the minima of one of these vectors with each of several, given as ascending rows."""
+    first, place = distinct(np.frombuffer(b"".join(vectors["keys"].to_pylist()), np.uint64))
+    place = place.astype(np.intp)
+    weights = np.frombuffer(b"".join(vectors["weights"].to_pylist()), np.float32)
+    bounds = offsets(pc.binary_length(vectors["weights"]).to_numpy() // weights.itemsize)
+
+    def overlaps(row: int, others: np.ndarray) -> np.ndarray:
+        own, theirs = slice(*bounds[row : row + 2]), slice(bounds[others[0]], bounds[others[-1] + 1])
+        dense = np.zeros(len(first), np.float32)
+        dense[place[own]] = weights[own]
+        minima = np.minimum(dense.take(place[theirs]), weights[theirs])
+        starts = bounds[others[0] : others[-1] + 1] - theirs.start
+        return np.add.reduceat(minima, starts, dtype=float)[others - others[0]]
+
+    return overlaps
+
+
 def _are_near(left: str, right: str, similarity: Similarity) -> Column:
     @F.arrow_udf("boolean")
     def verify(firsts: pa.Array, seconds: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from beatcast.llm.blocks import Answers, Arrays, map_blocks, measure, send_offer
 from beatcast.llm.hashing import GOLDEN_RATIO, mix, run_starts, salted, stable_sort
 from beatcast.llm.packing import keys_of
 from beatcast.llm.scratch import Scratch
-from beatcast.llm.text import owners
+from beatcast.llm.text import offsets, owners
 
 VECTORS = "node long, total double, shared double, buckets array<long>, keys binary, weights binary"
 VECTOR_TYPES = pa.struct(
@@ -67,20 +67,34 @@ def weighted_samples(keys: np.ndarray, weights: np.ndarray, n_samples: int, seed
 
 
 def rarity(frequency: np.ndarray, n_texts: int) -> np.ndarray:
-    """The IDF ``1 + ln((1 + n_texts) / (1 + frequency))``, but at least half of that of a shingle in one text.
+    """The IDF ``1 + ln((1 + n_texts) / (1 + frequency))``, but at least half of that of a shingle in one text."""
+    return np.maximum(1 + np.log((1 + n_texts) / (1 + frequency)), (1 + np.log((1 + n_texts) / 2)) / 2)
+
+
+def rarity_in_groups(frequency: np.ndarray, text: np.ndarray, n_texts: int, words: int) -> np.ndarray:
+    """The ``rarity`` of the shingles of whole texts, in reading order, with less weight on the edits of near copies.
 
-    Every near copy adds to the frequency of its group's shingles, so without the floor a group would fall apart as it
-    grows. With it, a similarity of ``s`` without the IDF is at least ``s / (2 - s)`` with it: 8/9 always reaches 0.8.
+    Every copy makes its group's shingles more frequent while its edits stay rare, so by the IDF alone a group would
+    fall apart as it grows. An edit is a run of shingles that are each in fewer texts than half of the group. They weigh
+    no more than the group's own, and the fewer of the group have them, the nearer the run comes to counting once for
+    each new word. A long passage of a text's own thus counts almost in full, and one at either end of it in full.
     """
-    return np.maximum(1 + np.log((1 + n_texts) / (1 + frequency)), (1 + np.log((1 + n_texts) / 2)) / 2)
+    first = run_starts(text)
+    group = _group_sizes(frequency, np.cumsum(first) - 1)
+    support = 2 * frequency / group
+    run = np.cumsum(first | run_starts(support < 1)) - 1
+    length, at_end = np.bincount(run), np.bincount(run, first | np.roll(first, -1)) > 0
+    new_words = np.where(at_end, length, np.maximum(length - words + 1, 1))
+    of_edit = np.maximum(support, (new_words / length)[run]) * rarity(group, n_texts)
+    return np.where(support < 1, of_edit, rarity(frequency, n_texts))
 
 
 def shingle_vectors(blocks: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The vector and the buckets of every text in ``blocks`` that can have a near duplicate.
 
-    A shingle weighs ``1 + ln(count)`` times its ``rarity``. Those that no other text has can match nothing, so they
-    are sampled as one shingle of their joint weight, and not stored. Where they weigh so much that no similarity can
-    reach the threshold, the text is left out. Neither shortcut changes any similarity.
+    A shingle weighs ``1 + ln(count)`` times its ``rarity_in_groups``. Those that no other text has can match nothing,
+    so they are sampled as one shingle of their joint weight, and not stored. Where they weigh so much that no
+    similarity can reach the threshold, the text is left out. Neither shortcut changes any similarity.
     """
     n_texts, shards = measure(blocks)
 
@@ -91,9 +105,14 @@ def shingle_vectors(blocks: DataFrame, similarity: Similarity, scratch: Scratch)
 
     def vectorize(block: pa.Table, arrays: Arrays, answers: Answers) -> pa.Table:
         nodes = block["rows"][0].values.field("node").to_numpy()
-        keys, text, counts = _shingles(arrays, similarity.words)
+        keys, text, counts, position = _shingles(arrays, similarity.words)
         frequency = answers["frequencies"][0][np.cumsum(run_starts(keys)) - 1]
-        weights = ((1 + np.log(counts)) * rarity(frequency, n_texts)).astype(np.float32)
+        weights = rarity(frequency, n_texts)
+        # Only a text that has most of its shingles in three texts or more can have an edit.
+        grouped = np.flatnonzero((2 * np.bincount(text, frequency > 2) > np.bincount(text))[text])
+        grouped = grouped[np.argsort(position[grouped])]
+        weights[grouped] = rarity_in_groups(frequency[grouped], text[grouped], n_texts, similarity.words)
+        weights = ((1 + np.log(counts)) * weights).astype(np.float32)
         total, shared = np.bincount(text, weights), np.bincount(text, weights * (frequency > 1))
         kept = np.flatnonzero(similarity.reached(shared, total + shared)[text] & (frequency > 1))
         kept = kept[np.argsort(text[kept], kind="stable")]
@@ -108,8 +127,24 @@ def shingle_vectors(blocks: DataFrame, similarity: Similarity, scratch: Scratch)
     return map_blocks(blocks, {"frequencies": frequencies}, vectorize, VECTORS)
 
 
-def _shingles(arrays: Arrays, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key, text and count of each text's distinct shingles, by key. A short text is padded to one shingle."""
+def _group_sizes(frequency: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each shingle, the geometric mean frequency of the second rarest quarter of its text's shingles.
+
+    Neither edits in a quarter of a text nor boilerplate in half of it move this much. Unlike a median it has no jump
+    between the two, which would give unlike weights to texts that are alike.
+    """
+    lengths = np.bincount(text)
+    rank = np.arange(len(text)) - offsets(lengths)[text]
+    quarter = (rank >= (lengths // 4)[text]) & (2 * rank < lengths[text])
+    logs = np.log(frequency[np.lexsort((frequency, text))][quarter])
+    return np.rint(np.exp(np.bincount(text[quarter], logs) / np.bincount(text[quarter])))[text]
+
+
+def _shingles(arrays: Arrays, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The key, text, count and first position of each text's distinct shingles, by key.
+
+    A short text is padded to one shingle.
+    """
     steps, tokens, lengths = arrays
     padding = np.maximum(words - lengths, 0)
     hashes = np.insert(keys_of(steps)[tokens], np.repeat(np.cumsum(lengths), padding), 0)
@@ -121,7 +156,7 @@ def _shingles(arrays: Arrays, words: int) -> tuple[np.ndarray, np.ndarray, np.nd
     keys, order = stable_sort(keys[inside])
     text = text[inside][order]
     starts = np.flatnonzero(run_starts(keys) | run_starts(text))
-    return keys[starts], text[starts], np.diff(starts, append=len(keys))
+    return keys[starts], text[starts], np.diff(starts, append=len(keys)), order[starts]
 
 
 def _buckets(keys: np.ndarray, weights: np.ndarray, node: int, unshared: float, similarity: Similarity) -> np.ndarray:

@@ -3,7 +3,8 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
+from statistics import geometric_mean
 
 import numpy as np
 import pytest
@@ -18,14 +19,28 @@ from tests.comparing import rows_of
 from tests.llm.corpus import column, documents, odd_documents, prose, substitute
 
 
+def vector_of(counts, frequency, n_texts):
+    def idf(n):
+        return max(1 + math.log((1 + n_texts) / (1 + n)), (1 + math.log((1 + n_texts) / 2)) / 2)
+
+    ascending = sorted(frequency[key] for key in counts)
+    group = round(geometric_mean(ascending[len(counts) // 4 : (len(counts) + 1) // 2]))
+    runs = [(is_edit, list(run)) for is_edit, run in groupby(counts, lambda key: 2 * frequency[key] < group)]
+    vector = Counter()
+    for at, (is_edit, run) in enumerate(runs):
+        new_words = len(run) if at in (0, len(runs) - 1) else max(len(run) - 4, 1)
+        for key in run:
+            share = max(new_words / len(run), 2 * frequency[key] / group)
+            vector[key] = (1 + math.log(counts[key])) * (share * idf(group) if is_edit else idf(frequency[key]))
+    return vector
+
+
 def classes_from_all_pairs(texts):
     different = list(dict.fromkeys(texts))
     split = (text.lower().split() for text in different)
     counts = [Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))) for words in split]
     frequency = Counter(shingle for of_text in counts for shingle in of_text)
-    floor = (1 + math.log((1 + len(different)) / 2)) / 2
-    idf = {shingle: max(1 + math.log((1 + len(different)) / (1 + n)), floor) for shingle, n in frequency.items()}
-    vectors = [Counter({key: (1 + math.log(n)) * idf[key] for key, n in of_text.items()}) for of_text in counts]
+    vectors = [vector_of(of_text, frequency, len(different)) for of_text in counts]
     labels = [texts.index(text) for text in different]
     for a, b in combinations(range(len(different)), 2):
         if (vectors[a] & vectors[b]).total() >= 0.8 * (vectors[a] | vectors[b]).total():
@@ -53,6 +68,17 @@ def test_classes_equal_those_from_all_pairs(spark, monkeypatch):
         texts.append(substitute(draw.choice(texts), draw.sample(range(120), draw.randint(0, 3)), f"edit{edit % 3}-"))
     draw.shuffle(texts)
     expected = classes_from_all_pairs(texts)
+    assert 21 == len(set(expected)) < len(set(texts)) - 30
+    assert column(near_duplicate_classes(documents(spark, texts).repartition(4)), "class_id") == expected
+
+
+def test_classes_of_heavily_edited_copies_equal_those_from_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", 20_000)
+    draw = random.Random(1)
+    texts = [f"{prose(seed, 90)} {prose(99, 30)}" for seed in range(3)]
+    for edit in range(200):
+        texts.append(substitute(draw.choice(texts), draw.sample(range(120), draw.randint(1, 6)), f"edit{edit % 3}-"))
+    expected = classes_from_all_pairs(texts)
     assert 30 < len(set(expected)) < len(set(texts)) - 30
     assert column(near_duplicate_classes(documents(spark, texts).repartition(4)), "class_id") == expected
 
@@ -82,6 +108,32 @@ def test_short_near_copies_that_make_up_a_third_of_the_corpus_are_one_class(spar
     assert found[1000:] == list(range(1000, 3000))
 
 
+@pytest.mark.parametrize("n_copies", [1, 5, 300])
+@pytest.mark.parametrize("places", [range(0, 120, 30), range(16)], ids=["scattered", "passage"])
+def test_a_copy_that_is_near_on_its_own_is_near_in_a_group(spark, places, n_copies):
+    base, shifts = prose(0, 200), [5 + 37 * at % (190 - places[-1]) for at in range(n_copies)]
+    near = [substitute(base, [shift + place for place in places], f"copy{at}-") for at, shift in enumerate(shifts)]
+    texts = [base, *near, *(prose(seed, 50) for seed in range(1, 1001))]
+    found = column(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert found == [0] * (1 + n_copies) + list(range(1 + n_copies, len(texts)))
+
+
+def test_edits_that_a_few_copies_share_do_not_split_them_from_their_group(spark):
+    base, draw = prose(0, 200), random.Random(0)
+    near = [substitute(base, range(draw.randrange(5, 40), 195, draw.randrange(32, 40))) for _ in range(300)]
+    rewritten = [substitute(base, range(at, at + 70), f"new{at}-") for at in range(0, 130, 13)]
+    found = column(near_duplicate_classes(documents(spark, [base, *near, *rewritten])), "class_id")
+    assert found == [0] * 301 + list(range(301, 311))
+
+
+def test_boilerplate_neither_joins_different_texts_nor_splits_copies(spark):
+    header, footer = prose(0, 50), prose(1, 50)
+    pages = [f"{header} {prose(n_words, n_words)} {footer}" for n_words in range(30, 130)]
+    texts = [text for page in pages for text in (page, substitute(page, [20], f"copy{len(page)}-"))]
+    found = column(near_duplicate_classes(documents(spark, texts)), "class_id")
+    assert found == [at - at % 2 for at in range(200)]
+
+
 def test_long_chains_are_connected_across_batches(spark, monkeypatch):
     monkeypatch.setattr(skew, "PART_ROWS", 1)
     nodes = random.Random(0).sample(range(200), 200)
