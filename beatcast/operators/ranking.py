@@ -9,6 +9,11 @@ from beatcast.workspace import materialize
 
 type Columns = Sequence[Column | str]
 
+# Sorting this many whole reports takes a task about 150 MB.
+SORT_ROWS = 500_000
+# Keys are counted in this many slots, by their hash, so that the counts of a table of any size are few.
+KEY_SLOTS = 4096
+
 
 def place(*order: Column | str) -> Column:
     """The position from 1 within a table of fixed size, such as a list of candidates."""
@@ -35,8 +40,18 @@ def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One of the identical rows that share a key. On wide rows this takes half the time of ``dropDuplicates``."""
-    return first_per_key(rows, [key], [key])
+    """One of the identical rows that share a key. The rows are counted now, and sorted in parts of bounded size.
+
+    A split of a compressed file can unpack to gigabytes, so it is not sorted as a whole. Only the rows of crowded
+    slots are cut down before the shuffle, which keeps a key with very many copies from filling one task.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(KEY_SLOTS))
+    counts = dict(rows.groupBy(slot).count().collect())
+    n_rows = sum(counts.values())
+    crowded = slot.isin([number for number, count in counts.items() if count > 2 * n_rows / KEY_SLOTS])
+    thinned = rows.where(~crowded).union(first_per_key(rows.where(crowded), [key], [key]))
+    parts = max(n_rows // SORT_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return first_per_key(thinned.repartition(parts, key), [key], [key])
 
 
 def nth_latest(rows: DataFrame, n: int, keys: Columns, order: Columns) -> DataFrame:

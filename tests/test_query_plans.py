@@ -1,11 +1,14 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatcast.cli import JOBS
+from beatcast.operators import ranking
 from beatcast.operators.distribution import broadcast_if_small
 from beatcast.operators.ranking import drop_copies
 from beatcast.operators.recency import newest_rows
@@ -75,6 +78,22 @@ def test_hot_keys_are_cut_down_before_the_first_shuffle(plan_of, table, step):
     assert re.search(r"WindowGroupLimit .* Partial", plan.rpartition("Exchange")[2])
 
 
+@pytest.mark.parametrize("n_keys", [10_000, 40_000])
+def test_copies_are_dropped_in_tasks_that_do_not_grow_with_the_table(static_session, monkeypatch, n_keys):
+    monkeypatch.setattr(ranking, "SORT_ROWS", 2000)
+    key = F.when(F.col("id") < 2 * n_keys, F.col("id") % n_keys).when(F.col("id") % 2 == 0, 7)
+    kept = drop_copies(static_session.range(3 * n_keys).select(key.alias("row_id")), "row_id")
+    found = kept.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.row_id for row in found) == Counter([*range(n_keys), None])
+    assert max(Counter(row.task for row in found).values()) <= 2000
+
+
+def test_a_scan_without_hot_keys_is_not_sorted_to_drop_copies(plan_of):
+    plan = plan_of(lambda spark, _: drop_copies(spark.range(10**6).selectExpr("id div 2 AS row_id"), "row_id"))
+    assert plan.count("Exchange") == plan.count("Range") == 1
+    assert "Sort" not in plan.rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize(
     "select",
     [
